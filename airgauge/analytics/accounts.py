@@ -14,7 +14,7 @@ from airgauge.functions.times import (
     utc_midnight,
 )
 from airgauge.operators import roster
-from airgauge.operators.readings import filter_trailing_window, key_label, minutes_by, union_by_name
+from airgauge.operators.readings import filter_trailing_window, minutes_by_key, union_by_name
 from airgauge.operators.responses import has_failed
 from airgauge.operators.scaling import join_lookup, with_running_total
 from airgauge.settings import MIN_SAMPLES
@@ -104,7 +104,7 @@ def versus_fleet(telemetry: DataFrame, min_peer_minutes: int = MIN_SAMPLES) -> D
     Only drivers that others ran for ``min_peer_minutes`` count. The peers' sums are the fleet's
     less the account's own, so accounts are never paired up.
     """
-    cells = minutes_by(telemetry, "account_id", key_label())
+    cells = minutes_by_key(telemetry, "account_id")
     fleet = cells.groupBy("adapter_driver").agg(
         F.sum("total_minutes").alias("fleet_minutes"),
         F.sum("critical_minutes").alias("fleet_critical"),

@@ -12,8 +12,8 @@ from airgauge.functions.times import utc_date
 from airgauge.operators.poor import filter_poor
 from airgauge.operators.readings import (
     adapter_label,
-    key_label,
     minutes_by,
+    minutes_by_key,
     named_readings,
     union_by_name,
 )
@@ -79,7 +79,7 @@ def poor_driver_reach(telemetry: DataFrame, below: float = POOR_BELOW) -> DataFr
     poor, critical = account_score() < below, F.col("critical_minutes")
     worst = F.min(F.when(poor, F.struct(-critical, "account_id")))
     return (
-        minutes_by(telemetry, "account_id", key_label())
+        minutes_by_key(telemetry, "account_id")
         .groupBy("adapter_driver")
         .agg(
             F.count("*").alias("accounts"),

@@ -9,7 +9,7 @@ from airgauge.functions.text import adapter_fingerprint
 from airgauge.functions.times import utc_date, utc_week
 from airgauge.functions.versions import is_numeric_version, version_numbers, version_order
 from airgauge.operators import releases
-from airgauge.operators.readings import adapter_label, minutes_by, named_readings
+from airgauge.operators.readings import adapter_label, minutes_by_adapter, named_readings
 from airgauge.operators.scaling import join_lookup
 from airgauge.workspace import materialize
 
@@ -82,7 +82,7 @@ def offered_versions(pages: DataFrame) -> DataFrame:
 
 def outdated_drivers(telemetry: DataFrame, pages: DataFrame) -> DataFrame:
     """The drivers that accounts run although the vendor offers a higher version for the adapter."""
-    in_use = minutes_by(telemetry, "account_id", adapter_label(), "driver").withColumn(
+    in_use = minutes_by_adapter(telemetry, "account_id").withColumn(
         "fingerprint", adapter_fingerprint("adapter")
     )
     behind = version_numbers("driver") < version_numbers("latest_version")
@@ -102,8 +102,10 @@ def favourite_upgrades(telemetry: DataFrame) -> DataFrame:
     first_seen = (
         named_readings(telemetry)
         .where(is_numeric_version("driver"))
-        .groupBy("account_id", adapter_label(), "driver")
+        .groupBy("account_id", "provider", "driver")
         .agg(F.min("observed_at").alias("since"))
+        .groupBy("account_id", adapter_label(), "driver")
+        .agg(F.min("since").alias("since"))
         .withColumn("version", version_order("driver"))
     )
     in_time = Window.partitionBy("account_id", "adapter").orderBy("since", "version")
@@ -158,4 +160,4 @@ def upgrade_paths(telemetry: DataFrame) -> DataFrame:
 
 def _weekly_minutes(telemetry: DataFrame) -> DataFrame:
     week = utc_week("observed_at").alias("week_start")
-    return minutes_by(telemetry, "account_id", adapter_label(), "driver", week)
+    return minutes_by_adapter(telemetry, "account_id", week)

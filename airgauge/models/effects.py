@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgauge.functions.columns import sums
-from airgauge.operators.readings import key_label, minutes_by
+from airgauge.operators.readings import minutes_by_key
 from airgauge.operators.scaling import broadcast_limit, join_lookup
 from airgauge.workspace import materialize
 
@@ -38,7 +38,7 @@ class Factors(NamedTuple):
 
 def account_driver_effects(telemetry: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """One factor per account and per driver; above 1 is worse than the fleet."""
-    factors = fit_factors(minutes_by(telemetry, "account_id", key_label()), tolerance)
+    factors = fit_factors(minutes_by_key(telemetry, "account_id"), tolerance)
 
     def side(kind: str, rows: DataFrame, key: str) -> DataFrame:
         named = rows.withColumnRenamed(key, "name")

@@ -7,53 +7,51 @@ however many accounts there are.
 """
 
 import sys
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airgauge.operators.readings import adapter_label, minutes_by
+from airgauge.operators.readings import minutes_by_adapter
 
 # The task functions travel with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_MINUTES = 1_000
-SHARDS = 16
-TOLERANCE = 1e-9
+TOLERANCE = 1e-7
 MAX_STEPS = 500
 
+_TALLIES = "adapter string, drivers array<string>, wins array<double>, meetings array<double>"
+_RATINGS = "adapter string, driver string, matches bigint, wins double, strength double"
 
-def driver_head_to_head(
-    telemetry: DataFrame, min_minutes: int = MIN_MINUTES, shards: int = SHARDS
-) -> DataFrame:
+
+def driver_head_to_head(telemetry: DataFrame, min_minutes: int = MIN_MINUTES) -> DataFrame:
     """Each version's matches, wins and strength. The lower critical share wins; a tie is half.
 
-    A popular adapter's lineups are tallied in ``shards`` tasks before its strengths are solved.
+    Equal lineups are counted together, and that shuffle scatters a popular adapter over all
+    partitions. Each tallies its share, so the solver gets at most one matrix per partition.
     """
-    lineup = Window.partitionBy("account_id", "adapter")
     share = F.col("critical_minutes") / F.col("total_minutes")
-    worst_first = lineup.orderBy(share.desc())
+    worst_first = Window.partitionBy("account_id", "adapter").orderBy(share.desc())
     beaten, beaten_or_tied = F.rank().over(worst_first) - 1, F.count("*").over(worst_first) - 1
-    entry = F.struct("driver", "wins")
-    tallies = (
-        minutes_by(telemetry, "account_id", adapter_label(), "driver")
+    return (
+        minutes_by_adapter(telemetry, "account_id")
         .where(F.col("total_minutes") >= max(min_minutes, 1))
         .withColumn("wins", (beaten + beaten_or_tied) / 2)
         .groupBy("account_id", "adapter")
-        .agg(F.sort_array(F.collect_list(entry)).alias("lineup"))
+        .agg(F.sort_array(F.collect_list(F.struct("driver", "wins"))).alias("lineup"))
         .where(F.array_size("lineup") > 1)
         .groupBy("adapter", F.col("lineup.driver").alias("drivers"), "lineup.wins")
         .agg(F.count("*").alias("accounts"))
-        .groupBy("adapter", F.pmod(F.hash("drivers", "wins"), F.lit(shards)).alias("shard"))
-        .applyInPandas(
-            _tally_lineups,
-            "adapter string, drivers array<string>, wins array<double>, meetings array<double>",
-        )
-    )
-    return tallies.groupBy("adapter").applyInPandas(
-        _rate_adapter, "adapter string, driver string, matches bigint, wins double, strength double"
+        .sortWithinPartitions("adapter")
+        .mapInArrow(_tally_lineups, _TALLIES)
+        .groupBy("adapter")
+        .applyInArrow(_rate_adapter, _RATINGS)
     )
 
 
@@ -92,20 +90,29 @@ def _add_up(parts: list[tuple]) -> tuple[list[str], np.ndarray, np.ndarray]:
     return drivers, wins, meetings
 
 
-def _tally_lineups(key: tuple, lineups: pd.DataFrame) -> pd.DataFrame:
-    rows = zip(lineups["drivers"], lineups["wins"], lineups["accounts"])
-    drivers, wins, meetings = _add_up([(names, won * times, times) for names, won, times in rows])
-    return pd.DataFrame([(key[0], drivers, wins, meetings.ravel())])
+def _tally_lineups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lineups = (row for batch in batches for row in batch.to_pylist())
+    for adapter, rows in groupby(lineups, itemgetter("adapter")):
+        drivers, wins, meetings = _add_up(
+            [
+                (row["drivers"], np.multiply(row["wins"], row["accounts"]), row["accounts"])
+                for row in rows
+            ]
+        )
+        tally = {"adapter": adapter, "drivers": drivers, "wins": wins, "meetings": meetings.ravel()}
+        yield pa.RecordBatch.from_pylist([tally])
 
 
-def _rate_adapter(key: tuple, tallies: pd.DataFrame) -> pd.DataFrame:
-    rows = zip(tallies["drivers"], tallies["wins"], tallies["meetings"])
+def _rate_adapter(tallies: pa.Table) -> pa.Table:
     drivers, wins, meetings = _add_up(
-        [(names, won, met.reshape(len(names), len(names))) for names, won, met in rows]
+        [
+            (row["drivers"], row["wins"], np.reshape(row["meetings"], (len(row["drivers"]), -1)))
+            for row in tallies.to_pylist()
+        ]
     )
-    return pd.DataFrame(
+    return pa.table(
         {
-            "adapter": key[0],
+            "adapter": pa.repeat(tallies["adapter"][0], len(drivers)),
             "driver": drivers,
             "matches": meetings.sum(axis=1).astype("int64"),
             "wins": wins,

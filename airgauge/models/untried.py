@@ -10,7 +10,7 @@ from airgauge.functions.scores import total_minutes
 from airgauge.functions.text import driver_key
 from airgauge.functions.times import as_instant
 from airgauge.models.effects import fit_factors, shrunk_ratio
-from airgauge.operators.readings import adapter_label, minutes_by
+from airgauge.operators.readings import minutes_by_adapter
 from airgauge.operators.scaling import join_lookup
 from airgauge.workspace import materialize
 
@@ -34,7 +34,7 @@ def untried_driver_scores(telemetry: DataFrame, cutoff: date | datetime) -> Data
     """
     is_past = (F.col("observed_at") < F.lit(as_instant(cutoff))).alias("is_past")
     usable = telemetry.where(total_minutes() > 0)
-    cells = materialize(minutes_by(usable, is_past, "account_id", adapter_label(), "driver"))
+    cells = materialize(minutes_by_adapter(usable, is_past, "account_id"))
     past = cells.where("is_past").withColumn("adapter_driver", driver_key("adapter", "driver"))
     later = cells.where(~F.col("is_past")).select(*_CELL, _share().alias("actual_share"))
 

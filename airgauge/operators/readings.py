@@ -1,12 +1,13 @@
 """Flat readings, whether decoded from replies or delivered flat by the telemetry feed."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airgauge.functions.columns import ColumnOrName, or_zero
+from airgauge.functions.columns import ColumnOrName, or_zero, sums
 from airgauge.functions.scores import total_minutes
 from airgauge.functions.text import clean_key, strip_provider
 from airgauge.functions.times import in_trailing_window
@@ -31,13 +32,18 @@ def union_by_name(*tables: DataFrame) -> DataFrame:
 
 
 def adapter_label() -> Column:
-    """A reading's ``adapter``: its provider without the publisher."""
-    return strip_provider("provider").alias("adapter")
+    """A named reading's ``adapter``: its provider without the publisher."""
+    return _never_null(strip_provider("provider")).alias("adapter")
 
 
 def key_label() -> Column:
-    """A reading's ``adapter_driver``: its provider and version without the publisher."""
-    return clean_key("provider", "driver").alias("adapter_driver")
+    """A named reading's ``adapter_driver``: its provider and version without the publisher."""
+    return _never_null(clean_key("provider", "driver")).alias("adapter_driver")
+
+
+def _never_null(label: Column) -> Column:
+    # A join on a nullable label makes Spark compute it for every scanned row just to test for null.
+    return F.coalesce(label, F.lit(""))
 
 
 def minutes_by(readings: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -54,3 +60,22 @@ def minutes_by(readings: DataFrame, *keys: ColumnOrName) -> DataFrame:
             F.sum(or_zero("critical_sum")).alias("critical_minutes"),
         )
     )
+
+
+def minutes_by_adapter(readings: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """As :func:`minutes_by`, per ``keys``, ``adapter`` and ``driver``."""
+    return _minutes_by_labels(readings, keys, [adapter_label(), "driver"])
+
+
+def minutes_by_key(readings: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """As :func:`minutes_by`, per ``keys`` and ``adapter_driver``."""
+    return _minutes_by_labels(readings, keys, [key_label()])
+
+
+def _minutes_by_labels(
+    readings: DataFrame, keys: Sequence[ColumnOrName], labels: Sequence[ColumnOrName]
+) -> DataFrame:
+    # Cleaning a name costs about as much as reading the row, so sums are cleaned, not readings.
+    raw = minutes_by(readings, *keys, "provider", "driver")
+    grouped = raw.groupBy(*raw.columns[: len(keys)], *labels)
+    return grouped.agg(*sums("total_minutes", "critical_minutes"))

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airgauge.operators import releases, vintage
 from airgauge.sinks.reports import write_csv_report
@@ -33,7 +32,7 @@ def vintage_cache_upsert(
     output_dir = output_dir or scratch_folder(spark, "vintages")
     cache = WholeTable(spark, f"{output_dir}/vintage_cache", vintage.VINTAGE_CACHE)
     pages = read_table(spark, data_dir, "catalog_pages")
-    for delivery in split_deliveries(pages, F.col("page_id"), deliveries):
+    for delivery in split_deliveries(pages, "page_id", deliveries):
         cache.merge(partial(vintage.upsert_vintages, pages=delivery))
     return vintage.known_vintages(cache.read())
 
@@ -72,8 +71,8 @@ def release_version_history(
     sightings = WholeTable(spark, f"{output_dir}/version_sightings", releases.SIGHTINGS)
     periods = WholeTable(spark, f"{output_dir}/version_periods", releases.PERIODS)
     pages = read_table(spark, data_dir, "release_pages")
-    for delivery in split_deliveries(pages, F.col("page_id"), deliveries):
-        seen = materialize(releases.version_sightings(delivery))
-        sightings.append(seen)
-        periods.merge(partial(releases.correct_periods, sightings=sightings.read(), delivered=seen))
+    for delivery in split_deliveries(pages, "page_id", deliveries):
+        sightings.append(releases.version_sightings(delivery))
+        correct = partial(releases.correct_periods, sightings=sightings.read(), delivered=delivery)
+        periods.merge(correct)
     return periods.read()

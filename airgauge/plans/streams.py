@@ -5,7 +5,6 @@ job's class from :mod:`airgauge.streaming` on :func:`airgauge.sources.tables.rea
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airgauge.sources.tables import read_table
 from airgauge.streaming.alerts import CriticalIncidents, FetchOutages
@@ -23,7 +22,7 @@ def stream_response_ingest(
     accounts = read_table(spark, data_dir, "accounts")
     job = ResponseIngest(spark, _job_folder(spark, output_dir, "ingest"), accounts)
     landed = read_table(spark, data_dir, "kpi_responses")
-    return replay(job, landed, F.unix_micros("landed_at"), deliveries)
+    return replay(job, landed, "landed_at", deliveries)
 
 
 def stream_daily_snapshot(
@@ -33,7 +32,7 @@ def stream_daily_snapshot(
     accounts = read_table(spark, data_dir, "accounts")
     job = DailySnapshots(spark, _job_folder(spark, output_dir, "snapshots"), accounts)
     telemetry = read_table(spark, data_dir, "telemetry")
-    return replay(job, telemetry, F.unix_micros("landed_at"), deliveries)
+    return replay(job, telemetry, "landed_at", deliveries)
 
 
 def stream_poor_drivers(
@@ -43,7 +42,7 @@ def stream_poor_drivers(
     accounts = read_table(spark, data_dir, "accounts")
     job = PoorDriverWindows(spark, _job_folder(spark, output_dir, "poor_drivers"), accounts)
     telemetry = read_table(spark, data_dir, "telemetry")
-    return replay(job, telemetry, F.unix_micros("landed_at"), deliveries)
+    return replay(job, telemetry, "landed_at", deliveries)
 
 
 def stream_critical_incidents(
@@ -52,7 +51,7 @@ def stream_critical_incidents(
     """Group each account's severely critical readings into incidents as telemetry arrives."""
     job = CriticalIncidents(spark, _job_folder(spark, output_dir, "incidents"))
     telemetry = read_table(spark, data_dir, "telemetry")
-    return replay(job, telemetry, F.unix_micros("landed_at"), deliveries)
+    return replay(job, telemetry, "landed_at", deliveries)
 
 
 def stream_fetch_outages(
@@ -61,7 +60,7 @@ def stream_fetch_outages(
     """Alert on accounts whose fetches keep failing, and record when they recover."""
     job = FetchOutages(spark, _job_folder(spark, output_dir, "outages"))
     landed = read_table(spark, data_dir, "kpi_responses").drop("body")
-    return replay(job, landed, F.unix_micros("landed_at"), deliveries)
+    return replay(job, landed, "landed_at", deliveries)
 
 
 def stream_critical_time(
@@ -69,7 +68,7 @@ def stream_critical_time(
 ) -> DataFrame:
     """Keep the time-lost headline current as snapshot files land."""
     job = CriticalTime(spark, _job_folder(spark, output_dir, "critical_time"))
-    return replay(job, read_table(spark, data_dir, "snapshot_files"), F.col("file_id"), deliveries)
+    return replay(job, read_table(spark, data_dir, "snapshot_files"), "file_id", deliveries)
 
 
 def stream_scorecard(
@@ -79,7 +78,7 @@ def stream_scorecard(
     denylist = read_table(spark, data_dir, "denylist")
     job = Scorecard(spark, _job_folder(spark, output_dir, "scorecard"), denylist)
     history = read_table(spark, data_dir, "roaming_history")
-    return replay(job, history, F.unix_date("snapshot_date"), deliveries)
+    return replay(job, history, "snapshot_date", deliveries)
 
 
 def _job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:

@@ -1,0 +1,70 @@
+"""Many small text files with names of their own, written by the tasks that hold their lines.
+
+Spark's writer makes a folder per value and then moves the folders into place one by one from a
+single process, which takes longer than all other work once there is one per account. Here each
+task puts its own files in place. A file gets its name only when it is whole, and a task that is
+repeated writes the same files again, so losing an executor does no harm.
+"""
+
+import sys
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+
+from airgauge import workspace
+
+# The task function travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_BUFFER_BYTES = 64 * 1024
+
+
+def arrow_uri(spark: SparkSession, folder: str) -> str | None:
+    """Create ``folder`` and return the URI at which Arrow sees it, or None if it cannot."""
+    workspace.make_folder(spark, folder)
+    uri = workspace.full_uri(spark, folder).replace("s3a://", "s3://", 1)
+    try:
+        file_system, path = FileSystem.from_uri(uri)
+        return uri if file_system.get_file_info(path).type == FileType.Directory else None
+    except (pa.ArrowException, OSError):
+        return None
+
+
+def write_named_files(lines: DataFrame, uri: str, header: str) -> DataFrame:
+    """The index of the files, ``file_name`` and ``records``. Computing it writes them.
+
+    ``lines`` has the columns ``file_name`` and ``line``, with each file's lines adjacent, in order
+    and in one partition.
+    """
+    write = partial(_write_partition, uri=uri, header=header)
+    return lines.mapInArrow(write, "file_name string, records bigint")
+
+
+def _write_partition(
+    batches: Iterator[pa.RecordBatch], uri: str, header: str
+) -> Iterator[pa.RecordBatch]:
+    file_system, folder = FileSystem.from_uri(uri)
+    lines = (
+        pair
+        for batch in batches
+        for pair in zip(batch["file_name"].to_pylist(), batch["line"].to_pylist())
+    )
+    index = []
+    for name, file_lines in groupby(lines, itemgetter(0)):
+        draft, records = f"{folder}/.{uuid.uuid4().hex}.draft", 0
+        with file_system.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as stream:
+            stream.write(f"{header}\n".encode())
+            for _, line in file_lines:
+                stream.write(f"{line}\n".encode())
+                records += 1
+        file_system.move(draft, f"{folder}/{name}")
+        index.append({"file_name": name, "records": records})
+    if index:
+        yield pa.RecordBatch.from_pylist(index)

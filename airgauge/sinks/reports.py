@@ -1,7 +1,10 @@
 """CSV and JSON reports.
 
-Each report is a folder of part files written through Spark's commit protocol, so a lost or
-repeated task leaves no half or doubled file. Read in name order, the parts keep the row order.
+A single report is a folder of part files written through Spark's commit protocol. Read in name
+order, the parts keep the row order.
+
+Snapshots and account reports are series of files such as ``roaming_data_2024-06-03.csv``. On
+storage that only Spark can reach, each of them is a folder ``file_name=<name>`` with one part.
 """
 
 import math
@@ -15,12 +18,14 @@ from airgauge.functions.columns import ColumnOrName
 from airgauge.operators.headers import project_report_columns
 from airgauge.operators.impact import SECTIONS
 from airgauge.operators.snapshots import snapshot_order
+from airgauge.settings import ACCOUNT_REPORT_PREFIX, IMPACT_REPORT_SUFFIX, SNAPSHOT_PREFIX
+from airgauge.sinks import named_files
 
 ROWS_PER_JSON_PART = 1_000_000
 
 # File systems allow 255 bytes in a name, and a code point takes up to four.
 MAX_NAME_BYTES = 200
-SHORTENED_NAME_LENGTH = 40
+SHORTENED_NAME_LENGTH = 32
 
 _CSV_OPTIONS = {
     "header": True,
@@ -79,8 +84,9 @@ def write_json_records(
 def write_snapshot(snapshots: DataFrame, folder: str) -> None:
     """Write one CSV snapshot per date. Only these dates are replaced; no rows write nothing."""
     if not snapshots.isEmpty():
-        order = snapshot_order()
-        _write_csv_per_value(snapshots, folder, "snapshot_date", layouts.SNAPSHOT, order, "dynamic")
+        name = F.concat(F.lit(f"{SNAPSHOT_PREFIX}_"), "snapshot_date", F.lit(".csv"))
+        files = snapshots.withColumn("file_name", name)
+        _write_series(files, folder, layouts.SNAPSHOT, snapshot_order(), keep_others=True)
 
 
 def write_account_reports(poor: DataFrame, slugs: DataFrame, folder: str) -> None:
@@ -88,41 +94,48 @@ def write_account_reports(poor: DataFrame, slugs: DataFrame, folder: str) -> Non
 
     The reports replace those of the last run as a whole, so a recovered account's is gone.
     """
-    reports = _with_report_name(poor, slugs)
-    _write_csv_per_value(reports, folder, "report_name", layouts.POOR_DRIVERS, ["row_no"], "static")
+    files = _name_by_account(poor, slugs, f"{ACCOUNT_REPORT_PREFIX}%s.csv")
+    _write_series(files, folder, layouts.POOR_DRIVERS, ["row_no"], keep_others=False)
 
 
 def write_impact_reports(report: DataFrame, slugs: DataFrame, folder: str) -> None:
     """Write one CSV impact report per account, section by section, replacing the last run's."""
     order = [F.array_position(F.lit(list(SECTIONS)), F.col("section")), "row_no"]
-    reports = _with_report_name(report, slugs)
-    _write_csv_per_value(reports, folder, "report_name", layouts.IMPACT_REPORT, order, "static")
-
-
-def _with_report_name(rows: DataFrame, slugs: DataFrame) -> DataFrame:
-    names = slugs.select("account_name", _fit_for_folder(F.col("report_name")).alias("report_name"))
-    return rows.join(names, "account_name")
+    files = _name_by_account(report, slugs, f"%s{IMPACT_REPORT_SUFFIX}.csv")
+    _write_series(files, folder, layouts.IMPACT_REPORT, order, keep_others=False)
 
 
-def _fit_for_folder(name: Column) -> Column:
-    """An empty or over-long name is told apart by a digest, behind a dot that no slug has."""
+def _name_by_account(rows: DataFrame, slugs: DataFrame, pattern: str) -> DataFrame:
+    # An over-long name is cut and told apart by a digest, behind a dot that no slug contains.
+    name = F.col("report_name")
     shortened = F.concat(name.substr(1, SHORTENED_NAME_LENGTH), F.lit("."), F.sha2(name, 256))
-    return F.when(F.octet_length(name).between(1, MAX_NAME_BYTES), name).otherwise(shortened)
+    fitting = F.when(F.octet_length(name) <= MAX_NAME_BYTES, name).otherwise(shortened)
+    names = slugs.select("account_name", F.format_string(pattern, fitting).alias("file_name"))
+    return rows.join(names, "account_name")
 
 
-def _write_csv_per_value(
+def _write_series(
     rows: DataFrame,
     folder: str,
-    column: str,
     layout: layouts.Layout,
     order: Sequence[ColumnOrName],
-    overwrite_mode: str,
+    keep_others: bool,
 ) -> None:
-    # A file holds sums, one row per driver, so the task that writes it never sees raw readings.
-    ordered = rows.repartition(column).sortWithinPartitions(column, *order)
-    (
-        project_report_columns(ordered, layout, keep=[column])
-        .write.options(**_CSV_OPTIONS, partitionOverwriteMode=overwrite_mode)
-        .partitionBy(column)
-        .csv(folder, mode="overwrite")
-    )
+    """Write one CSV per ``file_name``. Each holds sums, one row per driver, and so fits a task."""
+    ordered = rows.repartition("file_name").sortWithinPartitions("file_name", *order)
+    uri = named_files.arrow_uri(rows.sparkSession, folder)
+    if uri is None:
+        scope = "dynamic" if keep_others else "static"
+        writer = project_report_columns(ordered, layout, keep=["file_name"]).write
+        writer = writer.options(**_CSV_OPTIONS, partitionOverwriteMode=scope)
+        writer.partitionBy("file_name").csv(folder, mode="overwrite")
+        return
+
+    line = F.to_csv(F.struct(*[field.name for field in layout]), _CSV_OPTIONS).alias("line")
+    header = ",".join(field.header for field in layout)
+    index = named_files.write_named_files(ordered.select("file_name", line), uri, header)
+    if keep_others:
+        index.write.format("noop").save(mode="append")
+    else:
+        # Replacing the folder's index replaces the files that it listed.
+        index.write.json(folder, mode="overwrite")

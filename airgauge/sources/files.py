@@ -1,7 +1,6 @@
 """Inputs that lie in folders as CSV or JSON files.
 
-Snapshots and account reports are read in both of their forms: as named files such as
-``roaming_data_2024-06-03.csv``, and as the folders of part files that this library writes.
+Snapshots and account reports are read in both forms that :mod:`airgauge.sinks.reports` writes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,16 +8,14 @@ from pyspark.sql import functions as F
 
 from airgauge import layouts, schemas
 from airgauge.functions.cells import coerce
+from airgauge.functions.columns import ColumnOrName
 from airgauge.functions.times import date_in_name
 from airgauge.operators import csv_files, report_files, snapshot_files
 from airgauge.operators.headers import normalize_headers, resolve_column
-from airgauge.settings import ACCOUNT_REPORT_PREFIX, SNAPSHOT_PREFIX
+from airgauge.settings import SNAPSHOT_PREFIX
 
 _CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
 
-# The partition columns of this library's CSV sinks, and how the files they stand for begin.
-_PREFIX_OF_PARTITION = {"snapshot_date": f"{SNAPSHOT_PREFIX}_", "report_name": ACCOUNT_REPORT_PREFIX}
-
 
 def scan_responses(spark: SparkSession, path: str) -> DataFrame:
     """Landed replies from JSON Lines, one envelope per line.
@@ -61,7 +58,7 @@ def scan_history(spark: SparkSession, folder: str) -> DataFrame:
         .csv(folder)
     )
     return (
-        cells.withColumn("file_name", _logical_name(F.col("_metadata.file_path")))
+        cells.withColumn("file_name", file_name_of("_metadata.file_path"))
         .where(csv_files.is_named(SNAPSHOT_PREFIX))
         .select(
             date_in_name("file_name").alias("snapshot_date"),
@@ -76,7 +73,7 @@ def scan_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(
         F.xxhash64("path").alias("file_id"),
         F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
-        _logical_name(F.col("path")).alias("file_name"),
+        file_name_of("path").alias("file_name"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
 
@@ -93,14 +90,7 @@ def scan_account_reports(spark: SparkSession, folder: str) -> DataFrame:
     return report_files.load_report_files(scan_files(spark, folder))
 
 
-def _logical_name(path: Column) -> Column:
+def file_name_of(path: ColumnOrName) -> Column:
     """A file's name, or for a part file the name of the file that its folder stands for."""
-    from_folders = [
-        F.concat(
-            F.lit(prefix),
-            F.regexp_substr(path, F.lit(rf"(?<=/{column}=)[^/]+(?=/part-[^/]*\.csv\z)")),
-            F.lit(".csv"),
-        )
-        for column, prefix in _PREFIX_OF_PARTITION.items()
-    ]
-    return F.coalesce(*from_folders, F.substring_index(path, "/", -1))
+    from_folder = F.regexp_substr(path, F.lit(r"(?<=/file_name=)[^/]+(?=/part-[^/]*\z)"))
+    return F.coalesce(from_folder, F.substring_index(path, "/", -1))

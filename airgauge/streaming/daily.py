@@ -146,8 +146,10 @@ class PoorDriverWindows(StreamJob):
 
     def _poor_in_windows(self, account_days: DataFrame, ends: set[date]) -> DataFrame:
         own_ends = F.sequence(F.date_add("observed_date", 1), F.date_add("observed_date", self.days))
+        # The days are shuffled before they are repeated for each window, not after.
         return (
-            account_days.withColumn("end_date", F.explode(own_ends))
+            account_days.repartition(*ACCOUNT_DRIVER)
+            .withColumn("end_date", F.explode(own_ends))
             .where(F.col("end_date").isin(sorted(ends)))
             .groupBy("end_date", *ACCOUNT_DRIVER)
             .agg(*sums(*_WINDOW_COUNTERS))

@@ -1,23 +1,31 @@
 """Feeding a stored table to an incremental job in its order of arrival, as a backfill does."""
 
+from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgauge import workspace
+from airgauge.concurrency import run_together
 from airgauge.sources.tables import read_stream
 from airgauge.streaming.job import StreamJob
 
 DELIVERIES = 3
 
 
-def split_deliveries(rows: DataFrame, arrival: Column, count: int = DELIVERIES) -> list[DataFrame]:
-    """All rows in up to ``count`` consecutive ranges of the integer ``arrival``."""
-    return [rows.where(inside) for inside in _arrival_ranges(rows, arrival, count)]
+def split_deliveries(rows: DataFrame, arrival: str, count: int = DELIVERIES) -> list[DataFrame]:
+    """All rows, in up to ``count`` equally wide ranges of the id, date or time ``arrival``."""
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    if first == last or count == 1:
+        return [rows]
+    cuts = sorted({first + (last - first) * step // count for step in range(1, count)})
+    column = F.col(arrival)
+    middle = [(column > low) & (column <= high) for low, high in pairwise(cuts)]
+    return [rows.where(inside) for inside in (column <= cuts[0], *middle, column > cuts[-1])]
 
 
-def replay(job: StreamJob, rows: DataFrame, arrival: Column, count: int = DELIVERIES) -> DataFrame:
+def replay(job: StreamJob, rows: DataFrame, arrival: str, count: int = DELIVERIES) -> DataFrame:
     """Stream all rows through ``job``, one delivery per micro-batch, and return its result.
 
     The deliveries wait in the job's folder and land in its inbox one after the other. Calling this
@@ -25,29 +33,30 @@ def replay(job: StreamJob, rows: DataFrame, arrival: Column, count: int = DELIVE
     """
     spark = rows.sparkSession
     waiting, inbox = f"{job.output_dir}/waiting", f"{job.output_dir}/inbox"
-    if not workspace.is_complete(spark, waiting):
-        ranges = _arrival_ranges(rows, arrival, count)
-        delivery = F.coalesce(*[F.when(inside, f"{at:06}") for at, inside in enumerate(ranges)])
-        deliveries = rows.withColumn("delivery", delivery)
-        deliveries.write.partitionBy("delivery").parquet(waiting, mode="overwrite")
-
+    names = _prepare_deliveries(rows, arrival, count, waiting)
     workspace.make_folder(spark, inbox)
     query = job.start(read_stream(spark, inbox, rows.schema), every="0 seconds")
     try:
-        query.processAllAvailable()
-        for name in workspace.entries(spark, waiting):
-            if name.startswith("delivery="):
+        for name in names:
+            if workspace.exists(spark, f"{waiting}/{name}"):
                 workspace.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-                query.processAllAvailable()
+            query.processAllAvailable()
     finally:
         query.stop()
     return job.result()
 
 
-def _arrival_ranges(rows: DataFrame, arrival: Column, count: int) -> list[Column]:
-    """Conditions that cut the span of ``arrival`` into equal ranges; each row meets exactly one."""
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return [F.lit(True)]
-    starts = sorted({first + (last - first + 1) * step // count for step in range(count + 1)})
-    return [arrival.between(start, end - 1) for start, end in pairwise(starts)]
+def _prepare_deliveries(rows: DataFrame, arrival: str, count: int, folder: str) -> list[str]:
+    """Write the deliveries unless an earlier call did, and return their names in order."""
+    spark, marker = rows.sparkSession, f"{folder}.marker"
+    names = workspace.read_marker(spark, marker).split()
+    if not names:
+        deliveries = split_deliveries(rows, arrival, count)
+        names = [f"delivery-{number}" for number in range(len(deliveries))]
+        writes = [
+            partial(delivery.write.parquet, f"{folder}/{name}", mode="overwrite")
+            for name, delivery in zip(names, deliveries)
+        ]
+        run_together(spark, *writes)
+        workspace.write_marker(spark, marker, " ".join(names))
+    return names

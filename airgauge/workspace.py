@@ -64,6 +64,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """``location`` as Spark resolves it, with scheme and authority."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def read_marker(spark: SparkSession, location: str) -> str:
     """The text of a small marker file; empty if there is none."""
     file_system, path = _locate(spark, location)
