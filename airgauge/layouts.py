@@ -55,6 +55,7 @@ POOR_DRIVERS = (
 )
 
 IMPACT_REPORT = (
+    ACCOUNT_NAME,
     Field("section", "Section", "string"),
     Field("note", "Note", "string"),
     ADAPTER_DRIVER,

@@ -16,7 +16,7 @@ def response_flatten(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: date | datetime | None = None,
+    as_of: datetime | None = None,
     days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Decode the usable replies into flat readings: all, or those of the days before ``as_of``."""

@@ -19,7 +19,7 @@ NOT_FOUND = "Not Found"
 SNAPSHOT_PREFIX = "roaming_data"
 REPORT_PREFIX = "bad_drivers"
 ACCOUNT_REPORT_PREFIX = "bad_drivers_for_"
-IMPACT_REPORT_SUFFIX = "_driver_summary"
+IMPACT_REPORT_PREFIX = "driver_summary_for_"
 
 # Keys and versions that name no real driver release and are kept off the scorecard.
 DENYLIST = (

@@ -18,7 +18,7 @@ from airgauge.functions.columns import ColumnOrName
 from airgauge.operators.headers import project_report_columns
 from airgauge.operators.impact import SECTIONS
 from airgauge.operators.snapshots import snapshot_order
-from airgauge.settings import ACCOUNT_REPORT_PREFIX, IMPACT_REPORT_SUFFIX, SNAPSHOT_PREFIX
+from airgauge.settings import ACCOUNT_REPORT_PREFIX, IMPACT_REPORT_PREFIX, SNAPSHOT_PREFIX
 from airgauge.sinks import named_files
 
 ROWS_PER_JSON_PART = 1_000_000
@@ -94,24 +94,24 @@ def write_account_reports(poor: DataFrame, slugs: DataFrame, folder: str) -> Non
 
     The reports replace those of the last run as a whole, so a recovered account's is gone.
     """
-    files = _name_by_account(poor, slugs, f"{ACCOUNT_REPORT_PREFIX}%s.csv")
+    files = _name_by_account(poor, slugs, ACCOUNT_REPORT_PREFIX)
     _write_series(files, folder, layouts.POOR_DRIVERS, ["row_no"], keep_others=False)
 
 
 def write_impact_reports(report: DataFrame, slugs: DataFrame, folder: str) -> None:
     """Write one CSV impact report per account, section by section, replacing the last run's."""
     order = [F.array_position(F.lit(list(SECTIONS)), F.col("section")), "row_no"]
-    files = _name_by_account(report, slugs, f"%s{IMPACT_REPORT_SUFFIX}.csv")
+    files = _name_by_account(report, slugs, IMPACT_REPORT_PREFIX)
     _write_series(files, folder, layouts.IMPACT_REPORT, order, keep_others=False)
 
 
-def _name_by_account(rows: DataFrame, slugs: DataFrame, pattern: str) -> DataFrame:
+def _name_by_account(rows: DataFrame, slugs: DataFrame, prefix: str) -> DataFrame:
     # An over-long name is cut and told apart by a digest, behind a dot that no slug contains.
     name = F.col("report_name")
     shortened = F.concat(name.substr(1, SHORTENED_NAME_LENGTH), F.lit("."), F.sha2(name, 256))
     fitting = F.when(F.octet_length(name) <= MAX_NAME_BYTES, name).otherwise(shortened)
-    names = slugs.select("account_name", F.format_string(pattern, fitting).alias("file_name"))
-    return rows.join(names, "account_name")
+    file_name = F.concat(F.lit(prefix), fitting, F.lit(".csv"))
+    return rows.join(slugs.select("account_name", file_name.alias("file_name")), "account_name")
 
 
 def _write_series(

@@ -37,7 +37,7 @@ def scan_accounts(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_stage_csv(spark: SparkSession, path: str, layout: layouts.Layout) -> DataFrame:
     """A published CSV report as a typed table. Headers match in any order, case and padding."""
-    report = normalize_headers(spark.read.options(**_CSV_OPTIONS).csv(path))
+    report = normalize_headers(spark.read.options(**_CSV_OPTIONS, pathGlobFilter="*.csv").csv(path))
     return report.select(
         *[
             coerce(resolve_column(report, [field.header.lower()]), field.type).alias(field.name)
@@ -46,6 +46,14 @@ def scan_stage_csv(spark: SparkSession, path: str, layout: layouts.Layout) -> Da
     )
 
 
+def scan_json_records(spark: SparkSession, folder: str, layout: layouts.Layout) -> DataFrame:
+    """A published JSON array as a typed table. It has a record per line, so any size splits."""
+    schema = ", ".join(f"`{field.header}` {field.type}" for field in layout)
+    record = F.from_json(F.btrim("value", F.lit("[ ,]")), schema)
+    records = spark.read.text(folder).where(F.col("value") != "[]").select(record.alias("record"))
+    return records.select(*[F.col("record")[field.header].alias(field.name) for field in layout])
+
+
 def scan_history(spark: SparkSession, folder: str) -> DataFrame:
     """All snapshots under ``folder`` as a history table, by Spark's own CSV reader.
 
