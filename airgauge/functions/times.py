@@ -1,5 +1,6 @@
 """Dates, windows and durations. Days and weeks are UTC whatever the session's time zone is."""
 
+import re
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta, timezone
 
@@ -17,6 +18,12 @@ MINUTES_PER_YEAR = 525_600
 
 VINTAGE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
 
+_DIGITS_OF_FIELD = {
+    "yyyy": "[0-9]{4}",
+    **dict.fromkeys(["yy", "MM", "dd"], "[0-9]{2}"),
+    **dict.fromkeys(["M", "d"], "[0-9]{1,2}"),
+}
+
 
 def as_instant(moment: date | datetime) -> datetime:
     """A UTC instant. A date means its midnight, and a time without a zone means UTC."""
@@ -78,8 +85,14 @@ def split_duration(minutes: ColumnOrName) -> list[Column]:
 
 def parse_date(text: ColumnOrName, pattern: str = "yyyy-MM-dd") -> Column:
     """The text as a date if all of it follows ``pattern`` and the date is real, else null."""
-    parsed = F.try_to_date(text, pattern)
-    return F.when(F.year(parsed).between(1, 9999), parsed)
+    parsed = F.when(as_column(text).rlike(_date_shape(pattern)), F.try_to_date(text, pattern))
+    return F.when(F.year(parsed) > 0, parsed)
+
+
+def _date_shape(pattern: str) -> str:
+    """How many digits each field may have. Spark alone would read ``003`` as March."""
+    fields = re.findall(r"y+|M+|d+|.", pattern)
+    return rf"\A{''.join(_DIGITS_OF_FIELD.get(field, '[^0-9]*') for field in fields)}\z"
 
 
 def parse_vintage(text: ColumnOrName, formats: Sequence[str] = VINTAGE_FORMATS) -> Column:

@@ -61,14 +61,15 @@ def solve_strengths(wins: np.ndarray, meetings: np.ndarray) -> np.ndarray:
     Each version also wins once and loses once against a standard of strength 1, which makes the
     solution unique and finite. Newton steps are damped so that every one of them is an ascent.
     """
+    # Working with wins less losses keeps large counts from drowning the standard in rounding.
+    margin = 2 * wins - meetings.sum(axis=1)
     log_strength = np.zeros(len(wins))
     for _ in range(MAX_STEPS):
-        strength = np.exp(log_strength)
-        beats = strength[:, None] / np.add.outer(strength, strength)
-        beats_standard = strength / (strength + 1)
-        surplus = wins + 1 - 2 * beats_standard - (meetings * beats).sum(axis=1)
-        coupling = meetings * beats * beats.T
-        curvature = np.diag(coupling.sum(axis=1) + 2 * beats_standard / (strength + 1)) - coupling
+        edge = np.tanh(np.subtract.outer(log_strength, log_strength) / 2)
+        edge_on_standard = np.tanh(log_strength / 2)
+        surplus = margin - (meetings * edge).sum(axis=1) - 2 * edge_on_standard
+        coupling = meetings * (1 - edge**2) / 2
+        curvature = np.diag(coupling.sum(axis=1) + 1 - edge_on_standard**2) - coupling
         step = np.linalg.solve(curvature, surplus)
         length = np.abs(step).max()
         if length < TOLERANCE:

@@ -54,7 +54,6 @@ def account_segments(telemetry: DataFrame, segments: int = SEGMENTS, seed: int =
         for name, (mean, deviation) in zip(FEATURES, moments)
     ]
     points = accounts.withColumn("features", array_to_vector(F.array(*scaled)))
-    k_means = KMeans(
-        k=segments, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS, predictionCol="segment"
-    )
-    return k_means.fit(points).transform(points).drop("features")
+    # The default block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS, solver="row")
+    return k_means.setPredictionCol("segment").fit(points).transform(points).drop("features")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from airgauge.functions.columns import ColumnOrName, or_zero
 from airgauge.workspace import materialize
 
-SALTS = 16
+# Salts are hashed to partitions, so it takes a few dozen for a key to spread evenly.
+SALTS = 32
 SMALL_SCAN_BYTES_PER_CORE = 16 * 1024 * 1024
 
 # monotonically_increasing_id keeps the position within the partition in this many low bits.
