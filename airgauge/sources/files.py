@@ -3,6 +3,7 @@
 Snapshots and account reports are read in both forms that :mod:`airgauge.sinks.reports` writes.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from airgauge.operators import csv_files, report_files, snapshot_files
 from airgauge.operators.headers import normalize_headers, resolve_column
 from airgauge.settings import SNAPSHOT_PREFIX
 
-_CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+_CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 
 
 def scan_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -36,8 +37,18 @@ def scan_accounts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_stage_csv(spark: SparkSession, path: str, layout: layouts.Layout) -> DataFrame:
-    """A published CSV report as a typed table. Headers match in any order, case and padding."""
-    report = normalize_headers(spark.read.options(**_CSV_OPTIONS, pathGlobFilter="*.csv").csv(path))
+    """A published CSV report as a typed table.
+
+    Headers match in any order, case and padding, but all files under ``path`` must agree on them.
+    """
+    reader = spark.read.options(**_CSV_OPTIONS, pathGlobFilter="*.csv")
+    try:
+        report = normalize_headers(reader.csv(path))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # There is no file to take the headers from, as when no account has a report.
+        report = normalize_headers(reader.schema(_text_schema(layout)).csv(path))
     return report.select(
         *[
             coerce(resolve_column(report, [field.header.lower()]), field.type).alias(field.name)
@@ -61,12 +72,12 @@ def scan_history(spark: SparkSession, folder: str) -> DataFrame:
     whose header is not the standard one stops the job instead of having its columns swapped.
     """
     cells = (
-        spark.read.schema(", ".join(f"`{field.header}` string" for field in layouts.SNAPSHOT))
-        .options(**_CSV_OPTIONS, enforceSchema=False, recursiveFileLookup=True)
+        spark.read.schema(_text_schema(layouts.SNAPSHOT))
+        .options(**_CSV_OPTIONS, recursiveFileLookup=True)
         .csv(folder)
     )
     return (
-        cells.withColumn("file_name", file_name_of("_metadata.file_path"))
+        cells.withColumn("file_name", _file_name("_metadata.file_path"))
         .where(csv_files.is_named(SNAPSHOT_PREFIX))
         .select(
             date_in_name("file_name").alias("snapshot_date"),
@@ -81,7 +92,7 @@ def scan_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(
         F.xxhash64("path").alias("file_id"),
         F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
-        file_name_of("path").alias("file_name"),
+        _file_name("path").alias("file_name"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
 
@@ -98,7 +109,11 @@ def scan_account_reports(spark: SparkSession, folder: str) -> DataFrame:
     return report_files.load_report_files(scan_files(spark, folder))
 
 
-def file_name_of(path: ColumnOrName) -> Column:
+def _text_schema(layout: layouts.Layout) -> str:
+    return ", ".join(f"`{field.header}` string" for field in layout)
+
+
+def _file_name(path: ColumnOrName) -> Column:
     """A file's name, or for a part file the name of the file that its folder stands for."""
     from_folder = F.regexp_substr(path, F.lit(r"(?<=/file_name=)[^/]+(?=/part-[^/]*\z)"))
     return F.coalesce(from_folder, F.substring_index(path, "/", -1))
