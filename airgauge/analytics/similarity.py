@@ -59,7 +59,8 @@ def _candidates(contents: DataFrame, min_similarity: float) -> DataFrame:
     bands = math.ceil(math.log(MISS_CHANCE, band_misses)) if band_misses else 1
     minima = [F.min(F.xxhash64("token", "band", F.lit(row))) for row in range(BAND_LENGTH)]
     buckets = (
-        contents.withColumn("token", F.xxhash64(*_DRIVER))
+        contents.select("fleet", "size", F.xxhash64(*_DRIVER).alias("token"))
+        .repartition("fleet")
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("fleet", "size", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airgauge.functions.columns import or_zero
+from airgauge.functions.columns import or_zero, sums
 from airgauge.functions.scores import non_critical_pct, total_minutes
 from airgauge.functions.times import utc_date
 from airgauge.operators.readings import adapter_label, key_label, named_readings
@@ -34,11 +34,13 @@ def reach_summaries(telemetry: DataFrame) -> DataFrame:
     """Per driver and date, the number of readings and a sketch of the accounts behind them."""
     return (
         named_readings(telemetry)
-        .groupBy(key_label(), utc_date("observed_at").alias("run_date"))
+        .groupBy("provider", "driver", utc_date("observed_at").alias("run_date"))
         .agg(
             F.count("*").alias("readings"),
             F.hll_sketch_agg("account_id", SKETCH_BITS).alias("account_sketch"),
         )
+        .groupBy(key_label(), "run_date")
+        .agg(*sums("readings"), F.hll_union_agg("account_sketch").alias("account_sketch"))
     )
 
 

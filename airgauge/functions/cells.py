@@ -7,7 +7,7 @@ reorder their columns and must be rejected whole when broken, so they are split
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airgauge.functions.columns import ColumnOrName, as_column
+from airgauge.functions.columns import ColumnOrName, as_column, using
 from airgauge.functions.times import parse_date
 
 # Cell texts that spreadsheet and data frame tools write for a missing value.
@@ -21,17 +21,23 @@ MISSING_TOKENS = (
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_CELL}(?:,{_CELL})*+"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_LINE = rf"(?:{_BYTE_ORDER_MARK})?+({_RECORD}|(?s:.++))(?:\r?\n|\z)"
 
 
-def quotes_are_closed(text: ColumnOrName) -> Column:
-    """Whether every quoted cell of a CSV text comes to an end."""
-    return as_column(text).rlike(rf"\A\ufeff?+{_RECORD}(?:\r?\n{_RECORD})*+\z")
+def split_records(text: ColumnOrName) -> Column:
+    """The unquoted cells of every line that is not blank, header first, as an array of arrays.
 
+    Null if a quote stays open.
+    """
+    # An open quote takes all remaining text as its line, so only the last line can be unsound.
+    lines = F.filter(F.regexp_extract_all(text, F.lit(_LINE), 1), lambda line: line.rlike(r"\S"))
 
-def split_records(text: ColumnOrName) -> Column:
-    """The unquoted cells of every line that is not blank, header first, as an array of arrays."""
-    lines = F.regexp_extract_all(text, F.lit(rf"\G(?:\A\ufeff)?+({_RECORD})(?:\r?\n|\z)"), 1)
-    return F.transform(F.filter(lines, lambda line: line.rlike(r"\S")), _split_cells)
+    def split(lines: Column) -> Column:
+        last = F.coalesce(F.try_element_at(lines, F.lit(-1)), F.lit(""))
+        return F.when(last.rlike(rf"\A{_RECORD}\z"), F.transform(lines, _split_cells))
+
+    return using(lines, split)
 
 
 def _split_cells(line: Column) -> Column:

@@ -1,5 +1,7 @@
 """Small conveniences shared by all expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body refers to it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """A counter with null read as 0."""
     return F.coalesce(value, F.lit(0))

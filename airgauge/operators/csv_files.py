@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airgauge.functions.cells import quotes_are_closed, split_records
+from airgauge.functions.cells import split_records
+from airgauge.functions.columns import using
 from airgauge.layouts import Field
 from airgauge.operators.scaling import evaluate_once, spread
 
@@ -30,13 +31,16 @@ def split_files(files: DataFrame) -> DataFrame:
     A file is unreadable if it is null or blank, leaves a quote open, or has a record with more
     cells than its header.
     """
-    lines = F.when(quotes_are_closed("content"), split_records("content"))
-    header = F.get("lines", 0)
-    readable = F.array_max(F.transform("lines", F.array_size)) == F.array_size(header)
-    return evaluate_once(spread(files), "lines", lines).select(
+
+    def if_readable(lines: Column) -> Column:
+        widths = F.transform(lines, F.array_size)
+        return F.when(F.array_max(widths) == F.array_size(F.get(lines, 0)), lines)
+
+    split = evaluate_once(spread(files), "lines", using(split_records("content"), if_readable))
+    return split.select(
         *FILE_COLUMNS,
-        F.when(readable, header).alias("header"),
-        F.when(readable, F.slice("lines", 2, F.array_size("lines"))).alias("records"),
+        F.get("lines", 0).alias("header"),
+        F.slice("lines", 2, F.array_size("lines")).alias("records"),
     )
 
 
@@ -47,7 +51,7 @@ def header_index(header: str) -> Column:
 
 def cells_under(header: str) -> Column:
     """One cell per record from the column with this header; null where a record has none."""
-    return F.transform("records", lambda record: F.get(record, header_index(header)))
+    return using(header_index(header), lambda at: F.transform("records", lambda r: F.get(r, at)))
 
 
 def explode_records(files: DataFrame, fields: Sequence[Field], keep: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from airgauge.functions.columns import ColumnOrName, or_zero
 from airgauge.workspace import materialize
 
 # Salts are hashed to partitions, so it takes a few dozen for a key to spread evenly.
-SALTS = 32
+SALTS = 2**5
 SMALL_SCAN_BYTES_PER_CORE = 16 * 1024 * 1024
 
 # monotonically_increasing_id keeps the position within the partition in this many low bits.
@@ -62,7 +62,8 @@ def join_lookup(
         small = estimated_bytes(lookup) <= broadcast_limit(rows.sparkSession)
     if small:
         return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    # A mask, unlike a remainder, is never null and so adds no filter to the scan below.
+    salted = rows.withColumn("_salt", F.hash(*spread_by).bitwiseAND(SALTS - 1))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 

@@ -131,7 +131,6 @@ def test_csv_text_splits_into_the_cells_that_were_written(spark, tables):
         buffer = io.StringIO()
         csv.writer(buffer, lineterminator=line_end, quoting=quoting).writerows(records)
         texts.append(buffer.getvalue())
-    assert all(apply(spark, cells.quotes_are_closed, texts))
     assert apply(spark, cells.split_records, texts) == [records for records, _, _ in tables]
 
 
@@ -142,14 +141,12 @@ def test_csv_text_with_marks_blank_lines_and_stray_quotes(spark):
         'a,5" disk\n"b"c,d': [["a", '5" disk'], ["bc", "d"]],
         mark: [],
     }
-    assert_maps(spark, cells.split_records, cases)
-    open_quotes = dict.fromkeys(['a\n"b', f'{mark}"a', 'a,"b""'], False)
-    assert_maps(spark, cells.quotes_are_closed, dict.fromkeys(cases, True) | open_quotes)
+    open_quotes = dict.fromkeys(['a\n"b', f'{mark}"a', 'a,"b""', 'a\n"b\nc\n\n'])
+    assert_maps(spark, cells.split_records, cases | open_quotes)
 
 
 def test_very_long_csv_text_does_not_overflow_the_stack(spark):
     content = 'a,"' + 'x""' * 100_000 + '"\n' + "1,2\n" * 100_000
-    assert apply(spark, cells.quotes_are_closed, [content]) == [True]
     assert apply(spark, lambda value: F.size(cells.split_records(value)), [content]) == [100_001]
 
 
