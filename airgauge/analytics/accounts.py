@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgauge.functions.columns import or_zero, sums
-from airgauge.functions.times import (
-    SECONDS_PER_HOUR,
-    run_window,
-    split_duration,
-    utc_date,
-    utc_midnight,
-)
+from airgauge.functions.times import hours_later, run_window, split_duration, utc_date, utc_midnight
 from airgauge.operators import roster
 from airgauge.operators.readings import filter_trailing_window, minutes_by_key, union_by_name
 from airgauge.operators.responses import has_failed
@@ -27,7 +21,7 @@ def fetch_health(
     responses: DataFrame, accounts: DataFrame, late_after_hours: int = LATE_AFTER_HOURS
 ) -> DataFrame:
     """Reconcile the roster with the replies: who fails, lands late, is unlisted or is silent."""
-    delay_micros = F.unix_micros("landed_at") - F.unix_micros("observed_at")
+    late = F.col("landed_at") > hours_later("observed_at", late_after_hours)
     replies = (
         responses.select("response_id", "account_id", "observed_at", "landed_at", "status")
         .distinct()
@@ -35,7 +29,7 @@ def fetch_health(
         .agg(
             F.count("*").alias("responses"),
             F.count_if(has_failed()).alias("failed"),
-            F.count_if(delay_micros > late_after_hours * SECONDS_PER_HOUR * 10**6).alias("late"),
+            F.count_if(late).alias("late"),
             F.max(F.when(~has_failed(), F.col("observed_at"))).alias("last_success_at"),
         )
     )
@@ -52,7 +46,7 @@ def fetch_health(
 def reporting_gaps(
     telemetry: DataFrame, accounts: DataFrame, first_date: date, last_date: date
 ) -> DataFrame:
-    """The stretches of days without telemetry from a listed account, with bounds to refetch them."""
+    """The runs of days without telemetry from a listed account, with bounds to refetch them."""
     day_before, day_after = first_date - timedelta(1), last_date + timedelta(1)
     covered = (
         filter_trailing_window(telemetry, day_after, (day_after - first_date).days)

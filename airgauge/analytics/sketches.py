@@ -90,7 +90,7 @@ def critical_heavy_hitters(telemetry: DataFrame, share: float = HEAVY_SHARE) ->
         .groupBy("account_id", "provider")
         .agg(F.sum("weight").alias("critical_minutes"))
         .withColumn("fleet_critical_minutes", losses.agg(F.sum("weight")).scalar())
-        .where(F.col("critical_minutes") >= (share - 1 / counters) * F.col("fleet_critical_minutes"))
+        .where(F.try_divide("critical_minutes", "fleet_critical_minutes") >= share - 1 / counters)
     )
 
 

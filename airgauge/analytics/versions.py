@@ -15,7 +15,7 @@ from airgauge.workspace import materialize
 
 
 def version_adoption(telemetry: DataFrame) -> DataFrame:
-    """Week by week, each version's accounts, its first-time accounts and its share of the adapter."""
+    """Week by week, each version's accounts, first-time accounts and share of its adapter."""
     first_week = F.min("week_start").over(Window.partitionBy("account_id", "adapter", "driver"))
     adapter_minutes = F.sum("total_minutes").over(Window.partitionBy("week_start", "adapter"))
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airgauge.functions.columns import ColumnOrName, as_column
 from airgauge.settings import LOOKBACK_DAYS
 
+MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MINUTES_PER_HOUR = 60
@@ -32,6 +33,11 @@ def as_instant(moment: date | datetime) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def hours_later(instant: ColumnOrName, hours: int) -> Column:
+    """An instant moved by exact hours, which a change to summer time does not stretch."""
+    return F.timestamp_micros(F.unix_micros(instant) + hours * SECONDS_PER_HOUR * MICROS_PER_SECOND)
+
+
 def time_slot(instant: ColumnOrName, seconds: int) -> Column:
     """The number of the ``seconds``-long slot since the epoch in which an instant lies."""
     return _floor_divide(F.unix_seconds(instant), seconds)

@@ -76,7 +76,8 @@ class _Solver:
 
     def __init__(self, cells: DataFrame) -> None:
         self.cells = cells
-        self.totals = cells.groupBy("adapter_driver").agg(*sums("total_minutes", "critical_minutes"))
+        per_driver = cells.groupBy("adapter_driver")
+        self.totals = per_driver.agg(*sums("total_minutes", "critical_minutes"))
         size = F.sum(F.octet_length("adapter_driver") + _FACTOR_ROW_BYTES)
         minutes, critical, size = self.totals.agg(
             *sums("total_minutes", "critical_minutes"), size

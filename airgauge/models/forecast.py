@@ -41,7 +41,7 @@ def forecast_critical_minutes(
     profile = F.lit(_weekday_profile(fleet_minutes, training_days))
 
     def minutes_on(day: Column) -> Column:
-        return or_zero(F.try_element_at("minutes_by_day", day))
+        return or_zero(F.try_element_at("by_day", day))
 
     def weight_of(day: Column) -> Column:
         return F.get(profile, F.pmod(day, F.lit(WEEK)))
@@ -55,7 +55,7 @@ def forecast_critical_minutes(
     return (
         daily.groupBy("account_id")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("day", "critical_sum"))).alias("minutes_by_day"),
+            F.map_from_entries(F.collect_list(F.struct("day", "critical_sum"))).alias("by_day"),
             F.min("day").alias("first_day"),
         )
         .where(F.col("first_day") < 0)
@@ -90,6 +90,5 @@ def _weekday_profile(fleet_minutes: dict[int, int], days: range) -> list[float]:
     def mean(some_days: list[int]) -> float:
         return 1 + sum(max(fleet_minutes.get(day, 0), 0) for day in some_days) / len(some_days)
 
-    return [
-        mean([day for day in days if day % WEEK == weekday] or list(days)) for weekday in range(WEEK)
-    ]
+    weekdays = [[day for day in days if day % WEEK == weekday] for weekday in range(WEEK)]
+    return [mean(same_weekday or list(days)) for same_weekday in weekdays]

@@ -85,7 +85,8 @@ def _examples(period_sums: DataFrame, below: float) -> DataFrame:
 
     def seen_after(period: int) -> Column:
         critical, minutes = F.col(f"critical_{period}"), F.col(f"minutes_{period}")
-        next_critical, next_minutes = F.col(f"critical_{period - 1}"), F.col(f"minutes_{period - 1}")
+        next_critical = F.col(f"critical_{period - 1}")
+        next_minutes = F.col(f"minutes_{period - 1}")
         poor_next = F.when(next_minutes > 0, account_score(next_critical, next_minutes) < below)
         return F.struct(
             F.lit(period > 0).alias("for_training"),

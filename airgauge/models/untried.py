@@ -22,8 +22,6 @@ FIT_TOLERANCE = 0.1
 CARRY_OVERS = (0.0, 0.5, 0.75, 1.0)
 SCALES = (0.6, 0.7, 0.8, 0.9, 1.0)
 
-_CELL = ["account_id", "adapter", "driver"]
-
 
 def untried_driver_scores(telemetry: DataFrame, cutoff: date | datetime) -> DataFrame:
     """Per account, adapter it ran before the cutoff and version that only others ran on it.
@@ -36,7 +34,6 @@ def untried_driver_scores(telemetry: DataFrame, cutoff: date | datetime) -> Data
     usable = telemetry.where(total_minutes() > 0)
     cells = materialize(minutes_by_adapter(usable, is_past, "account_id"))
     past = cells.where("is_past").withColumn("adapter_driver", driver_key("adapter", "driver"))
-    later = cells.where(~F.col("is_past")).select(*_CELL, _share().alias("actual_share"))
 
     factors = fit_factors(past, FIT_TOLERANCE)
     neutral = F.coalesce("factor", F.lit(1.0))
@@ -48,20 +45,28 @@ def untried_driver_scores(telemetry: DataFrame, cutoff: date | datetime) -> Data
     )
     carry_over, scale = _calibrate(past, versions)
 
+    # What an account ran on an adapter is folded into one row before that row meets the adapter's
+    # versions, so the much larger result is never shuffled.
+    later_share = F.when(~F.col("is_past"), F.struct("driver", _share()))
     owners = (
-        past.select("account_id", "adapter")
-        .distinct()
+        cells.groupBy("account_id", "adapter")
+        .agg(
+            F.collect_list(F.when(F.col("is_past"), F.col("driver"))).alias("tried"),
+            F.map_from_entries(F.collect_list(later_share)).alias("later_shares"),
+        )
+        .where(F.array_size("tried") > 0)
         .join(factors.accounts.select("account_id", "factor"), "account_id", "left")
     )
     return (
         join_lookup(owners, versions, ["adapter"], spread_by=["account_id"])
-        .join(past, _CELL, "left_anti")
-        .join(later, _CELL, "left")
+        .where(~F.array_contains("tried", F.col("driver")))
         .select(
-            *_CELL,
+            "account_id",
+            "adapter",
+            "driver",
             "fleet_share",
             _predict(neutral, carry_over, scale).alias("predicted_share"),
-            "actual_share",
+            F.try_element_at("later_shares", "driver").alias("actual_share"),
         )
     )
 

@@ -23,7 +23,9 @@ from airgauge.operators.scaling import spread
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The HTML elements that have no end tag and enclose nothing.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 CODE_TAGS = frozenset({"script", "style"})
 
 

@@ -72,7 +72,8 @@ def filter_poor(scored: DataFrame, below: float = POOR_BELOW) -> DataFrame:
 
 def sort_poor_drivers(poor: DataFrame) -> DataFrame:
     """Number each account's rows from 1, worst first."""
-    worst_first = Window.partitionBy("account_name").orderBy("non_critical_pct", "provider", "driver")
+    account = Window.partitionBy("account_name")
+    worst_first = account.orderBy("non_critical_pct", "provider", "driver")
     return poor.withColumn("row_no", F.row_number().over(worst_first).cast("bigint"))
 
 

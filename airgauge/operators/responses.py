@@ -19,7 +19,7 @@ READINGS = """
     good_sum bigint, critical_sum bigint, warning_sum bigint, client_count bigint
 """
 
-# The two names are read as variants, the only type that tells an explicit null from an absent field.
+# The names are read as variants, the only type that tells an explicit null from an absent field.
 BODY = """
     struct<results: array<struct<
         driverProvider: variant,
@@ -56,7 +56,7 @@ def decode_bodies(responses: DataFrame) -> DataFrame:
     # Spark stops reading after the first JSON value. Putting a field of our own behind the body
     # shows whether the value ended where the body does.
     size = F.octet_length("body")
-    framed = F.concat(F.lit('{"reply":'), "body", F.lit(',"size":'), size.cast("string"), F.lit("}"))
+    framed = F.concat(F.lit('{"reply":'), "body", F.lit(',"size":'), size, F.lit("}"))
     frame = F.from_json(framed, f"reply {BODY}, size int, corrupt string", _STRICT_JSON)
     wrong_names = F.exists(
         "frame.reply.results",
@@ -101,7 +101,7 @@ def flatten_results(decoded: DataFrame) -> DataFrame:
 
 
 def apply_defaults(flat: DataFrame) -> DataFrame:
-    """Absent names become ``Unknown`` and absent counters 0; an explicit null name drops the row."""
+    """Absent names become ``Unknown`` and absent counters 0; an explicit null name drops a row."""
     names = ("provider", "driver")
     return flat.where(~F.is_variant_null("provider") & ~F.is_variant_null("driver")).withColumns(
         {name: F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN)) for name in names}
@@ -132,9 +132,12 @@ def response_flatten(
     return readings_of(decode_bodies(once))
 
 
-def reply_verdict(kpi_type: str = KPI_TYPE) -> Column:
-    """The first reason why a decoded reply of a listed account is of no use, else ``ok``."""
-    return (
+def judge_replies(responses: DataFrame, kpi_type: str = KPI_TYPE) -> DataFrame:
+    """Decode replies and add ``verdict``: the first reason why one is of no use, else ``ok``.
+
+    The raw ``body`` is kept for broken replies only.
+    """
+    verdict = (
         F.when(~F.col("kpi_type").eqNullSafe(kpi_type), "other_kpi")
         .when(F.col("status").isNull(), "no_reply")
         .when(has_failed(), "http_error")
@@ -142,6 +145,8 @@ def reply_verdict(kpi_type: str = KPI_TYPE) -> Column:
         .when(F.array_size("reply.results") > 0, "ok")
         .otherwise("no_results")
     )
+    judged = decode_bodies(responses).withColumn("verdict", verdict)
+    return judged.withColumn("body", F.when(judged.verdict.isin(*BROKEN_VERDICTS), judged.body))
 
 
 def validate_responses(
@@ -149,40 +154,29 @@ def validate_responses(
 ) -> DataFrame:
     """One row per reply: how often it was delivered, its verdict and how many results it has.
 
-    ``body`` is kept for broken replies only. Replies are judged before the shuffle, so sound
-    bodies never cross the network.
+    Replies are judged before the shuffle, so sound bodies never cross the network.
     """
-    verdict = F.col("verdict")
+    envelope = ("observed_at", "status", "body")
     judged = (
-        decode_bodies(spread(responses))
-        .withColumn("verdict", reply_verdict(kpi_type))
+        judge_replies(spread(responses), kpi_type)
         .groupBy(
             "response_id",
             "account_id",
-            "observed_at",
-            "status",
             "verdict",
             F.array_size("reply.results").alias("results"),
             F.array_size(F.filter("reply.results", _yields_nothing)).alias("dropped_results"),
-            F.when(verdict.isin(*BROKEN_VERDICTS), F.col("body")).alias("body"),
+            *envelope,
         )
         .agg(F.count("*").alias("deliveries"))
     )
     roster = listed_ids(accounts).withColumn("listed", F.lit(True))
-    return (
-        join_lookup(judged, roster, ["account_id"], spread_by=["response_id"], how="left")
-        .withColumn("verdict", F.when(F.col("listed"), verdict).otherwise("unlisted_account"))
-        .select(
-            "response_id",
-            "account_id",
-            "deliveries",
-            "verdict",
-            F.when(verdict == "ok", F.col("results").cast("bigint")).alias("results"),
-            F.when(verdict == "ok", F.col("dropped_results").cast("bigint")).alias("dropped_results"),
-            "observed_at",
-            "status",
-            "body",
-        )
+    verdict = F.when(F.col("listed"), F.col("verdict")).otherwise("unlisted_account")
+    counts = [
+        F.when(verdict == "ok", F.col(name).cast("bigint")).alias(name)
+        for name in ("results", "dropped_results")
+    ]
+    return join_lookup(judged, roster, ["account_id"], ["response_id"], how="left").select(
+        "response_id", "account_id", "deliveries", verdict.alias("verdict"), *counts, *envelope
     )
 
 

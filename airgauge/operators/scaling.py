@@ -113,6 +113,7 @@ def _totals_before(ranges: DataFrame, *aggregates: Column) -> list[Column]:
     earlier = range(max(totals, default=0))
     columns = []
     for index in range(len(aggregates)):
-        offsets = accumulate((totals[at][index] if at in totals else 0 for at in earlier), initial=0)
+        sizes = [totals[at][index] if at in totals else 0 for at in earlier]
+        offsets = accumulate(sizes, initial=0)
         columns.append(F.get(F.lit(list(offsets)).cast("array<bigint>"), "_range"))
     return columns

@@ -69,10 +69,10 @@ def sort_scorecard(scored: DataFrame) -> DataFrame:
     return number_rows(scored, order)
 
 
-def driver_scorecard(
+def score_drivers(
     history: DataFrame, denylist: Denylist = DENYLIST, min_samples: int = MIN_SAMPLES
 ) -> DataFrame:
-    """Roll daily snapshots up into the numbered scorecard."""
+    """The scorecard's rows in no order, for those who sum them or add columns before sorting."""
     return (
         history.transform(drop_missing_keys)
         .transform(sum_by_labels)
@@ -82,5 +82,11 @@ def driver_scorecard(
         .transform(filter_min_samples, min_samples)
         .transform(with_good_pct)
         .transform(drop_zero_scores)
-        .transform(sort_scorecard)
     )
+
+
+def driver_scorecard(
+    history: DataFrame, denylist: Denylist = DENYLIST, min_samples: int = MIN_SAMPLES
+) -> DataFrame:
+    """Roll daily snapshots up into the numbered scorecard."""
+    return sort_scorecard(score_drivers(history, denylist, min_samples))

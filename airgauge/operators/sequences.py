@@ -23,7 +23,8 @@ def collapse_runs(rows: DataFrame, group: str, time: str, value: str) -> DataFra
     No two rows of a group may have the same ``time``.
     """
     in_hour = Window.partitionBy(group, "hour").orderBy(time)
-    changed = F.lag(time).over(in_hour).isNull() | ~F.lag(value).over(in_hour).eqNullSafe(rows[value])
+    is_first = F.lag(time).over(in_hour).isNull()
+    changed = is_first | ~F.lag(value).over(in_hour).eqNullSafe(F.col(value))
     pieces = (
         rows.withColumn("hour", time_slot(time, SECONDS_PER_HOUR))
         .withColumns({"changed": changed, "next_at": F.lead(time).over(in_hour)})

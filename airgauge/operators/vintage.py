@@ -67,6 +67,11 @@ def driver_vintage(scorecard: DataFrame, pages: DataFrame) -> DataFrame:
     return lookup_vintage(scorecard, first_catalog_hit(pages))
 
 
+def with_vintage_date(rows: DataFrame, formats: Sequence[str] = VINTAGE_FORMATS) -> DataFrame:
+    """Add ``driver_vintage``, the date in ``vintage_raw`` if there is one."""
+    return rows.withColumn("driver_vintage", parse_vintage("vintage_raw", formats))
+
+
 def merge_vintage(
     scorecard: DataFrame, vintages: DataFrame, formats: Sequence[str] = VINTAGE_FORMATS
 ) -> DataFrame:
@@ -74,16 +79,15 @@ def merge_vintage(
 
     A key that the table repeats gets its latest date and never multiplies scorecard rows.
     """
-    dates = vintages.groupBy("adapter_driver").agg(
-        F.max(parse_vintage("vintage_raw", formats)).alias("driver_vintage")
-    )
+    per_key = with_vintage_date(vintages, formats).groupBy("adapter_driver")
+    dates = per_key.agg(F.max("driver_vintage").alias("driver_vintage"))
     joined = scorecard.join(dates, "adapter_driver", "left")
     return joined.select(*scorecard.columns, "driver_vintage")
 
 
 def enriched_scorecard(scorecard: DataFrame, pages: DataFrame) -> DataFrame:
     """The dashboard's main table: the scorecard with each driver's vintage as a date."""
-    return merge_vintage(scorecard, known_vintages(first_catalog_hit(pages)))
+    return with_vintage_date(driver_vintage(scorecard, pages)).drop("vintage_raw")
 
 
 def upsert_vintages(cache: DataFrame, pages: DataFrame) -> DataFrame:

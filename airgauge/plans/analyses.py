@@ -119,7 +119,8 @@ def approx_driver_reach(
     """Store daily ``reach_summaries`` and estimate from them each driver's trailing accounts."""
     folder = f"{output_dir or scratch_folder(spark, 'reach')}/reach_summaries"
     sketches.reach_summaries(_telemetry(spark, data_dir)).write.parquet(folder, mode="overwrite")
-    return sketches.trailing_reach(spark.read.schema(sketches.REACH_SUMMARIES).parquet(folder), days)
+    summaries = spark.read.schema(sketches.REACH_SUMMARIES).parquet(folder)
+    return sketches.trailing_reach(summaries, days)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

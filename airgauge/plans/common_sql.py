@@ -64,6 +64,7 @@ whole_feed AS (
            {stripped("provider")} AS adapter,
            {stripped("provider || ' - ' || driver")} AS adapter_driver,
            {utc("observed_at")} AS observed_at,
+           {utc("landed_at")} AS landed_at,
            {utc("observed_at")}::DATE AS day,
            date_trunc('week', {utc("observed_at")})::DATE AS week_start,
            {utc("landed_at")}::DATE - {utc("observed_at")}::DATE >= 2 AS late,

@@ -1,14 +1,16 @@
 """The dashboard's tables and figures, one by one and as a single refresh."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airgauge import layouts
 from airgauge.concurrency import run_together
-from airgauge.operators import headlines, releases, scorecard, snapshot_files, snapshots, vintage
+from airgauge.operators import headlines, releases, scorecard, snapshots, vintage
 from airgauge.operators.csv_files import rejected_files
 from airgauge.operators.readings import union_by_name
+from airgauge.operators.snapshot_files import digest_snapshot_files
 from airgauge.plans.replies import response_flatten
 from airgauge.settings import MIN_SAMPLES
 from airgauge.sinks import reports
@@ -19,31 +21,40 @@ from airgauge.workspace import is_complete, materialize, scratch_folder, write_m
 def driver_scorecard(
     spark: SparkSession, data_dir: str, *, min_samples: int = MIN_SAMPLES
 ) -> DataFrame:
-    """Rank every driver with enough minutes in the stored history by its good score, worst first."""
-    history = read_table(spark, data_dir, "roaming_history")
-    return scorecard.driver_scorecard(history, read_table(spark, data_dir, "denylist"), min_samples)
+    """Rank each driver with enough minutes in the stored history by its good score, worst first."""
+    return scorecard.sort_scorecard(_scored_drivers(spark, data_dir, min_samples))
 
 
-def driver_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_vintage(
+    spark: SparkSession, data_dir: str, *, min_samples: int = MIN_SAMPLES
+) -> DataFrame:
     """Look each scorecard driver up in the saved catalog pages and show the date as found there."""
+    scored = _scored_drivers(spark, data_dir, min_samples)
     pages = read_table(spark, data_dir, "catalog_pages")
-    return vintage.driver_vintage(driver_scorecard(spark, data_dir), pages)
+    return scorecard.sort_scorecard(vintage.driver_vintage(scored, pages))
 
 
-def enriched_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_scorecard(
+    spark: SparkSession, data_dir: str, *, min_samples: int = MIN_SAMPLES
+) -> DataFrame:
     """Build the dashboard's main table: the scorecard with each driver's release date."""
+    scored = _scored_drivers(spark, data_dir, min_samples)
     pages = read_table(spark, data_dir, "catalog_pages")
-    return vintage.enriched_scorecard(driver_scorecard(spark, data_dir), pages)
+    return scorecard.sort_scorecard(vintage.enriched_scorecard(scored, pages))
 
 
-def manufacturer_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def manufacturer_share(
+    spark: SparkSession, data_dir: str, *, min_samples: int = MIN_SAMPLES
+) -> DataFrame:
     """Show which share of the scorecard's drivers each manufacturer has."""
-    return headlines.manufacturer_share(driver_scorecard(spark, data_dir))
+    return headlines.manufacturer_share(_scored_drivers(spark, data_dir, min_samples))
 
 
-def total_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_samples(
+    spark: SparkSession, data_dir: str, *, min_samples: int = MIN_SAMPLES
+) -> DataFrame:
     """Count the device minutes on which the scorecard rests."""
-    return headlines.total_samples(driver_scorecard(spark, data_dir))
+    return headlines.total_samples(_scored_drivers(spark, data_dir, min_samples))
 
 
 def history_critical_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,17 +86,17 @@ def dashboard_refresh(
     new_days, digest, hits, release_notes = run_together(
         spark,
         lambda: keep("snapshots", snapshots.daily_snapshot(response_flatten(spark, data_dir))),
-        lambda: snapshot_files.digest_snapshot_files(table("snapshot_files"), partial(keep, "files")),
+        lambda: digest_snapshot_files(table("snapshot_files"), partial(keep, "files")),
         lambda: keep("catalog", vintage.first_catalog_hit(table("catalog_pages"))),
         lambda: keep("releases", releases.release_info(table("release_pages"))),
     )
     history = union_by_name(digest.label_sums, snapshots.as_stored(new_days))
-    rows = scorecard.driver_scorecard(history, table("denylist"), min_samples)
-    main = materialize(vintage.merge_vintage(rows, vintage.known_vintages(hits)))
+    scored = scorecard.score_drivers(history, table("denylist"), min_samples)
+    main = scorecard.sort_scorecard(vintage.with_vintage_date(vintage.lookup_vintage(scored, hits)))
     time_lost = headlines.critical_time(union_by_name(digest.critical_sums, new_days))
 
-    def csv(name: str, report: DataFrame, layout: layouts.Layout | None = None, *order_by: str):
-        return partial(reports.write_csv_report, report, f"{output_dir}/{name}", layout, order_by)
+    def csv(name: str, rows: DataFrame, layout: layouts.Layout | None = None) -> Callable[[], None]:
+        return partial(reports.write_csv_report, rows, f"{output_dir}/{name}", layout)
 
     json_copies = [f"{output_dir}/main_table_json", f"{output_dir}/data_json"]
     write_marker(spark, f"{output_dir}/status", "publishing")
@@ -94,17 +105,22 @@ def dashboard_refresh(
         partial(reports.write_snapshot, new_days, f"{output_dir}/snapshots"),
         csv("rejected_files", rejected_files(digest.audit)),
         csv("skipped_files", rejected_files(digest.critical_sums)),
-        csv("scorecard", rows, layouts.SCORECARD, "row_no"),
-        csv("vintages", vintage.lookup_vintage(rows, hits), layouts.VINTAGE, "row_no"),
-        csv("main_table", main, layouts.ENRICHED, "row_no"),
+        csv("scorecard", main, layouts.SCORECARD),
+        csv("vintages", main, layouts.VINTAGE),
+        csv("main_table", main, layouts.ENRICHED),
         partial(reports.write_json_records, main, json_copies, layouts.ENRICHED),
         csv("manufacturers", headlines.manufacturer_share(main), layouts.MANUFACTURERS),
         csv("total_samples", headlines.total_samples(main), layouts.TOTAL_SAMPLES),
         partial(reports.write_json_summary, time_lost, f"{output_dir}/critical_time"),
-        csv("release_info", release_notes, None, "page_id"),
+        csv("release_info", release_notes.orderBy("page_id")),
     )
     write_marker(spark, f"{output_dir}/status", "complete")
-    return headlines.with_headlines(main, time_lost)
+    return headlines.with_headlines(main.drop("vintage_raw"), time_lost)
+
+
+def _scored_drivers(spark: SparkSession, data_dir: str, min_samples: int) -> DataFrame:
+    history = read_table(spark, data_dir, "roaming_history")
+    return scorecard.score_drivers(history, read_table(spark, data_dir, "denylist"), min_samples)
 
 
 def _keep_stage(run_folder: str | None, name: str, rows: DataFrame) -> DataFrame:

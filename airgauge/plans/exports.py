@@ -37,7 +37,7 @@ def export_scorecard_csv(
     """Write the stored history's ``scorecard`` as CSV, worst driver first."""
     folder = f"{output_dir or scratch_folder(spark, 'export')}/scorecard"
     scorecard = dashboard.driver_scorecard(spark, data_dir)
-    write_csv_report(scorecard, folder, layouts.SCORECARD, ["row_no"])
+    write_csv_report(scorecard, folder, layouts.SCORECARD)
     return files.scan_stage_csv(spark, folder, layouts.SCORECARD)
 
 
@@ -46,7 +46,7 @@ def export_main_table_json(
 ) -> DataFrame:
     """Write the scorecard with vintages as a JSON array to ``main_table_json``."""
     folder = f"{output_dir or scratch_folder(spark, 'export')}/main_table_json"
-    main_table = materialize(dashboard.enriched_scorecard(spark, data_dir))
+    main_table = dashboard.enriched_scorecard(spark, data_dir)
     write_json_records(main_table, [folder], layouts.ENRICHED)
     return files.scan_json_records(spark, folder, layouts.ENRICHED)
 

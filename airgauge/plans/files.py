@@ -59,14 +59,14 @@ def driver_scorecard_from_files(
     rows = scorecard.driver_scorecard(digest.label_sums, denylist, min_samples)
     run_together(
         spark,
-        lambda: write_csv_report(rows, f"{output_dir}/scorecard", layouts.SCORECARD, ["row_no"]),
+        lambda: write_csv_report(rows, f"{output_dir}/scorecard", layouts.SCORECARD),
         lambda: write_csv_report(rejected_files(digest.audit), f"{output_dir}/rejected_files"),
     )
     return rows
 
 
 def critical_time(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Total the snapshot files' critical minutes in ``critical_time``; list the ``skipped_files``."""
+    """Total the snapshot files' critical minutes in ``critical_time``; list ``skipped_files``."""
     output_dir = output_dir or scratch_folder(spark, "critical-time")
     files = read_table(spark, data_dir, "snapshot_files")
     per_file = materialize(snapshot_files.critical_sums(files))
@@ -79,8 +79,10 @@ def critical_time(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return time_lost
 
 
-def report_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the per-account poor-driver files into one typed table and list the ``skipped_files``."""
+def report_file_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the per-account poor-driver files into one typed table; list the ``skipped_files``."""
     output_dir = output_dir or scratch_folder(spark, "report-files")
     files = read_table(spark, data_dir, "report_files")
     skipped = rejected_files(report_files.audit_report_files(files))

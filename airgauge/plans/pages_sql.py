@@ -4,12 +4,15 @@ Pages are cut into tags and text, and nesting is counted with windows. That hold
 tags are balanced or cut off and which use the common entities; other markup has its own tests.
 """
 
-from functools import reduce
-
 from airgauge.plans.common_sql import SPACE, trimmed, utc
 
-_ENTITIES = {"&nbsp;": "\xa0", "&quot;": '"', "&reg;": "®", "&#174;": "®", "&#47;": "/", "&amp;": "&"}
-_DECODED = reduce(lambda sql, pair: f"replace({sql}, '{pair[0]}', '{pair[1]}')", _ENTITIES.items(), "token")
+_ENTITIES = {"nbsp": "\xa0", "quot": '"', "reg": "®", "#174": "®", "#47": "/", "amp": "&"}
+
+
+def _decoded(text: str) -> str:
+    for entity, character in _ENTITIES.items():
+        text = f"replace({text}, '&{entity};', '{character}')"
+    return text
 
 
 def vintage_date(text: str) -> str:
@@ -33,7 +36,7 @@ def _elements_cte(table: str) -> str:
         FROM {table}_cut
     ),
     {table}_texts AS MATERIALIZED (
-        SELECT page_id, place, {_DECODED} AS piece FROM {table}_tokens WHERE token[1] <> '<'
+        SELECT page_id, place, {_decoded("token")} AS piece FROM {table}_tokens WHERE token[1] <> '<'
     ),
     {table}_tags AS (
         SELECT *, token[2] <> '/' AS opens,
@@ -92,7 +95,8 @@ catalog_rows AS (
 ),
 hits AS (
     SELECT * FROM catalog_rows WHERE position = 1 AND last_updated IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY adapter_driver ORDER BY fetched_at DESC, page_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY adapter_driver ORDER BY fetched_at DESC, page_id DESC) = 1
 )
 """
 

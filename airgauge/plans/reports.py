@@ -116,7 +116,7 @@ def impact_report(
     """
     flagged = find_poor_drivers(spark, data_dir, as_of=as_of, days=days, below=below)
     flagged, enriched = run_together(
-        spark, partial(materialize, flagged), lambda: materialize(enriched_scorecard(spark, data_dir))
+        spark, lambda: materialize(flagged), lambda: enriched_scorecard(spark, data_dir)
     )
     report = impact.impact_report(flagged, enriched, above, order)
     if output_dir:
@@ -134,6 +134,6 @@ def impact_report_from_files(
         spark,
         lambda: materialize(report_files.load_report_files(files)),
         lambda: materialize(accepted.select("file_id", "account")),
-        lambda: materialize(enriched_scorecard(spark, data_dir)),
+        lambda: enriched_scorecard(spark, data_dir),
     )
     return impact.impact_report(flagged, enriched, above, order, reports)

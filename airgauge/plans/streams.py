@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airgauge.sources.tables import read_table
 from airgauge.streaming.alerts import CriticalIncidents, FetchOutages
-from airgauge.streaming.daily import DailySnapshots, PoorDriverWindows
+from airgauge.streaming.daily import ClosedDays, DailySnapshots, PoorDriverWindows
 from airgauge.streaming.headlines import CriticalTime, Scorecard
 from airgauge.streaming.ingest import ResponseIngest
 from airgauge.streaming.replay import DELIVERIES, replay
@@ -35,6 +35,16 @@ def stream_daily_snapshot(
     return replay(job, telemetry, "landed_at", deliveries)
 
 
+def stream_closed_days(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Publish each day's snapshot file once, as soon as no more telemetry for it can be on time."""
+    accounts = read_table(spark, data_dir, "accounts")
+    job = ClosedDays(spark, _job_folder(spark, output_dir, "closed_days"), accounts)
+    telemetry = read_table(spark, data_dir, "telemetry")
+    return replay(job, telemetry, "landed_at", deliveries)
+
+
 def stream_poor_drivers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:

@@ -1,7 +1,9 @@
 """What the jobs of :mod:`airgauge.plans.streams` must end with, as batch SQL for DuckDB."""
 
+from airgauge.layouts import SNAPSHOT
 from airgauge.plans.common_sql import FEED_CTE, NAMES_CTE, duration, score, totals, utc
 from airgauge.plans.dashboard_sql import DRIVER_SCORECARD
+from airgauge.plans.exports_sql import as_read_back
 from airgauge.plans.files_sql import SNAPSHOT_FILES_CTE
 from airgauge.plans.replies_sql import RESPONSE_FLATTEN, SNAPSHOT_MEASURES
 
@@ -17,6 +19,21 @@ WHERE NOT late
 GROUP BY day, provider, driver, adapter, adapter_driver
 """
 
+STREAM_CLOSED_DAYS = f"""
+WITH {FEED_CTE},
+counted AS (
+    SELECT * FROM feed SEMI JOIN accounts USING (account_id)
+    WHERE NOT late AND observed_at <= landed_at + INTERVAL 1 HOUR
+),
+closed AS (
+    SELECT day AS snapshot_date, adapter, driver, adapter_driver, {SNAPSHOT_MEASURES}
+    FROM counted
+    WHERE day + INTERVAL 49 HOUR <= (SELECT max(observed_at) FROM counted)
+    GROUP BY day, provider, driver, adapter, adapter_driver
+)
+SELECT snapshot_date, {as_read_back(SNAPSHOT)} FROM closed
+"""
+
 STREAM_POOR_DRIVERS = f"""
 WITH {FEED_CTE}, {NAMES_CTE},
 windowed AS (

@@ -10,7 +10,7 @@ storage that only Spark can reach, each of them is a folder ``file_name=<name>``
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airgauge import layouts
@@ -43,7 +43,11 @@ def write_csv_report(
     layout: layouts.Layout | None = None,
     order_by: Sequence[ColumnOrName] = (),
 ) -> None:
-    """Replace a CSV report. Without a layout, the column names are the headers."""
+    """Replace a CSV report.
+
+    Without a layout the column names are the headers, and without ``order_by`` the rows stay in
+    the order that they have.
+    """
     ordered = rows.orderBy(*order_by) if order_by else rows
     report = project_report_columns(ordered, layout) if layout else ordered
     report.write.options(**_CSV_OPTIONS).csv(folder, mode="overwrite")

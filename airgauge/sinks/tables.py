@@ -26,7 +26,8 @@ class _ParquetTable:
         self._marker = f"{folder}.marker"
 
     def _scan(self, *folders: str, **options: str) -> DataFrame:
-        return self._conform(self.spark.read.schema(self.schema).options(**options).parquet(*folders))
+        reader = self.spark.read.schema(self.schema).options(**options)
+        return self._conform(reader.parquet(*folders))
 
     def _empty(self) -> DataFrame:
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
@@ -85,8 +86,8 @@ class DatedTable(_ParquetTable):
         """The stored dates from ``since`` on, by listing the folder."""
         prefix = f"{self.date_column}="
         names = workspace.entries(self.spark, self.folder)
-        stored = [date.fromisoformat(name[len(prefix) :]) for name in names if name.startswith(prefix)]
-        return [day for day in stored if day >= since]
+        values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        return [day for day in map(date.fromisoformat, values) if day >= since]
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of the given dates, or of all. Other dates' files are not even listed."""
@@ -97,8 +98,12 @@ class DatedTable(_ParquetTable):
         return self._scan(*folders, basePath=self.folder) if folders else self._empty()
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to their dates."""
-        self._writer(rows).parquet(self.folder, mode="append")
+        """Add rows to their dates.
+
+        The rows of one date that one task produces end up in one file. Even after a stop, they
+        are therefore either all in the table or not at all.
+        """
+        self._writer(rows).option("maxRecordsPerFile", 0).parquet(self.folder, mode="append")
 
     def replace(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make ``rows`` the whole content of their own dates and of ``dates``."""

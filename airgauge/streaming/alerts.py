@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airgauge.concurrency import run_together
 from airgauge.functions.columns import or_zero, sums
 from airgauge.functions.scores import total_minutes
-from airgauge.functions.times import SECONDS_PER_HOUR, time_slot, utc_week
+from airgauge.functions.times import SECONDS_PER_HOUR, hours_later, time_slot, utc_week
 from airgauge.operators.readings import union_by_name
 from airgauge.operators.responses import has_failed
 from airgauge.operators.sequences import count_so_far, with_next_match
@@ -99,7 +99,7 @@ class CriticalIncidents(_AlertJob):
     ) -> None:
         super().__init__(spark, output_dir)
         self.severe_above_pct = severe_above_pct
-        self.gap_seconds = gap_hours * SECONDS_PER_HOUR
+        self.gap_hours = gap_hours
         self.min_readings = min_readings
         self.evidence = self._weekly("bursts", BURSTS)
         self.alerts = self._weekly("incidents", BURSTS)
@@ -117,7 +117,7 @@ class CriticalIncidents(_AlertJob):
         )
 
     def _reach(self) -> Column:
-        return F.timestamp_micros(F.unix_micros("started_at") - self.gap_seconds * 1_000_000)
+        return hours_later("started_at", -self.gap_hours)
 
     def _settle(self, rows: DataFrame) -> DataFrame:
         joined_up = [
@@ -127,7 +127,7 @@ class CriticalIncidents(_AlertJob):
         ]
         # All that starts within one gap-long slot is one burst anyway. Joining it before the
         # shuffle leaves the window a few rows per account and day, however busy the account is.
-        slot = time_slot("started_at", self.gap_seconds)
+        slot = time_slot("started_at", self.gap_hours * SECONDS_PER_HOUR)
         in_time = Window.partitionBy("account_id").orderBy("started_at")
         ended_before = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         return (
@@ -160,7 +160,8 @@ class FetchOutages(_AlertJob):
         self.alerts = self._weekly("outages", OUTAGES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("account_id", "response_id", "observed_at", has_failed().alias("failed"))
+        failed = has_failed().alias("failed")
+        return stream.select("account_id", "response_id", "observed_at", failed)
 
     def _reach(self) -> Column:
         return F.col("observed_at")
@@ -174,11 +175,12 @@ class FetchOutages(_AlertJob):
         return fetches.withColumn("settled_week", week)
 
     def _alerts_in(self, evidence: DataFrame) -> DataFrame:
+        in_order = F.struct("observed_at", "response_id")
         return (
             evidence.where("failed")
             .groupBy("account_id", "recovery", "settled_week")
             .agg(
-                F.min(F.struct("observed_at", "response_id")).response_id.alias("first_response_id"),
+                F.min_by("response_id", in_order).alias("first_response_id"),
                 F.min("observed_at").alias("started_at"),
                 F.max("observed_at").alias("last_failure_at"),
                 F.count("*").alias("failures"),

@@ -1,8 +1,7 @@
 """Streams that add telemetry up by day: the fleet's snapshots and the accounts' poor drivers.
 
-Whether a row is late is decided by its own two timestamps. A watermark would make that depend on
-which other rows share its batch, and one device with a wrong clock could close every open day.
-The running sums live in the dated tables, of which a batch touches only its own dates.
+Whether a row is late is decided by its own two timestamps, so that no result depends on which rows
+happen to share a batch.
 """
 
 from datetime import date, timedelta
@@ -14,16 +13,19 @@ from airgauge import schemas, workspace
 from airgauge.concurrency import run_together
 from airgauge.functions.columns import sums
 from airgauge.functions.scores import account_score, total_minutes
-from airgauge.functions.times import utc_date, utc_midnight
+from airgauge.functions.times import hours_later, utc_date, utc_midnight
 from airgauge.operators import snapshots
 from airgauge.operators.poor import ACCOUNT_DRIVER, filter_poor
 from airgauge.operators.readings import named_readings, union_by_name
 from airgauge.operators.roster import attach_account, keep_listed
 from airgauge.settings import LOOKBACK_DAYS, POOR_BELOW
+from airgauge.sinks.reports import write_snapshot
 from airgauge.sinks.tables import DatedTable, distinct_dates
+from airgauge.sources.files import scan_history
 from airgauge.streaming.job import StreamJob
 
 GRACE_DAYS = 1
+CLOCK_TOLERANCE_HOURS = 1
 
 SNAPSHOTS = """
     snapshot_date date, provider string, driver string, adapter string, adapter_driver string,
@@ -47,10 +49,17 @@ def is_late(grace_days: int = GRACE_DAYS) -> Column:
 
 
 class DailySnapshots(StreamJob):
-    """Keeps ``snapshots`` current, by date, and sets late telemetry aside in ``late_rows``."""
+    """Keeps ``snapshots`` current, open days included, and sets late rows aside in ``late_rows``.
+
+    The running sums are the dated table itself, of which a batch touches only its own dates.
+    """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, accounts: DataFrame, grace_days: int = GRACE_DAYS
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        accounts: DataFrame,
+        grace_days: int = GRACE_DAYS,
     ) -> None:
         super().__init__(spark, output_dir)
         self.accounts = accounts
@@ -86,6 +95,45 @@ class DailySnapshots(StreamJob):
         return self.spark.read.schema(schema).parquet(self._late_folder)
 
 
+class ClosedDays(StreamJob):
+    """Publishes each day's CSV file to ``snapshots`` once, when nothing on time can follow.
+
+    The open days are streaming state, which a watermark closes. The stream must be in landing
+    order. Rows from a clock that runs far ahead would close days early and are left out.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        accounts: DataFrame,
+        grace_days: int = GRACE_DAYS,
+    ) -> None:
+        super().__init__(spark, output_dir)
+        self.accounts = accounts
+        self.grace_days = grace_days
+        self._folder = f"{output_dir}/snapshots"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        credible = F.col("observed_at") <= hours_later("landed_at", CLOCK_TOLERANCE_HOURS)
+        return (
+            keep_listed(named_readings(stream), self.accounts)
+            .where(credible & ~is_late(self.grace_days))
+            .withWatermark("observed_at", f"{self.grace_days} days {CLOCK_TOLERANCE_HOURS} hours")
+            .groupBy(F.window("observed_at", "1 day"), "provider", "driver")
+            .agg(*sums(*schemas.READING_COUNTERS))
+            .withColumn("snapshot_date", utc_date("window.start"))
+            .transform(snapshots.score_snapshot)
+        )
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        write_snapshot(workspace.materialize(batch), self._folder)
+
+    def result(self) -> DataFrame:
+        workspace.make_folder(self.spark, self._folder)
+        return scan_history(self.spark, self._folder)
+
+
 class PoorDriverWindows(StreamJob):
     """Keeps ``poor_drivers`` current for a window of ``days`` that ends at every UTC midnight.
 
@@ -145,7 +193,8 @@ class PoorDriverWindows(StreamJob):
         )
 
     def _poor_in_windows(self, account_days: DataFrame, ends: set[date]) -> DataFrame:
-        own_ends = F.sequence(F.date_add("observed_date", 1), F.date_add("observed_date", self.days))
+        day = F.col("observed_date")
+        own_ends = F.sequence(F.date_add(day, 1), F.date_add(day, self.days))
         # The days are shuffled before they are repeated for each window, not after.
         return (
             account_days.repartition(*ACCOUNT_DRIVER)

@@ -1,14 +1,17 @@
 """Continuous decoding of landing replies."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airgauge.concurrency import run_together
 from airgauge.functions.times import utc_date
 from airgauge.operators import responses
+from airgauge.operators.readings import union_by_name
 from airgauge.operators.roster import keep_listed
 from airgauge.settings import KPI_TYPE
 from airgauge.sinks.tables import DatedTable, distinct_dates
 from airgauge.streaming.job import StreamJob
+from airgauge.workspace import materialize
 
 READINGS = f"{responses.READINGS}, observed_date date"
 QUARANTINE = """
@@ -23,7 +26,7 @@ class ResponseIngest(StreamJob):
     A reply may be redelivered any time later, so remembering ids in streaming state would grow
     without end. The tables themselves are the memory instead: a redelivery has its original's
     date, and only the ids stored under the batch's dates are read. That also covers a batch that
-    is applied again after a stop.
+    is applied again after a stop, since all readings of a reply are in one file.
     """
 
     def __init__(
@@ -40,19 +43,18 @@ class ResponseIngest(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         dates = distinct_dates(_dated(batch), "observed_date")
-        once = keep_listed(batch, self.accounts).dropDuplicates(["response_id"])
-        judged = responses.decode_bodies(once).withColumn(
-            "verdict", responses.reply_verdict(self.kpi_type)
+        stored = union_by_name(self.readings.read(dates), self.quarantine.read(dates))
+        new = (
+            keep_listed(batch, self.accounts)
+            .dropDuplicates(["response_id"])
+            .join(stored.select("response_id").distinct(), "response_id", "left_anti")
         )
-
-        def append_new(table: DatedTable, rows: DataFrame, *key: str) -> None:
-            table.append(_dated(rows).join(table.read(dates), list(key), "left_anti"))
-
-        readings = responses.readings_of(responses.drop_failed_responses(judged))
+        judged = materialize(responses.judge_replies(new, self.kpi_type))
+        usable = judged.where(F.col("verdict") == "ok")
         run_together(
             self.spark,
-            lambda: append_new(self.readings, readings, "response_id", "result_no", "type_no"),
-            lambda: append_new(self.quarantine, responses.broken_replies(judged), "response_id"),
+            lambda: self.readings.append(_dated(responses.readings_of(usable))),
+            lambda: self.quarantine.append(_dated(responses.broken_replies(judged))),
         )
 
     def result(self) -> DataFrame:

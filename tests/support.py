@@ -94,7 +94,8 @@ def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    rounded = [round(value, 6) if isinstance(value, float) else value for value in row]
+    return [(value is not None, value) for value in rounded]
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -60,7 +60,8 @@ def test_every_account_gets_a_file_of_its_own_until_it_recovers(spark, tmp_path,
         worse = result("Acme - \tW7\xa0", good=1, critical=1)
         landed = [reply(n, POOR, worse, account=str(n)) for n in range(accounts_in_trouble)]
         accounts = [(str(number), name) for number, name in enumerate(names)]
-        reports.poor_drivers(spark, write_tables(folder, accounts=accounts, kpi_responses=landed), out)
+        data = write_tables(folder, accounts=accounts, kpi_responses=landed)
+        reports.poor_drivers(spark, data, out)
         return report_files(f"{out}/account_reports")
 
     written = run(tmp_path / "first", len(names))
@@ -88,9 +89,9 @@ def test_report_names_are_stable_and_unique_even_against_a_look_alike(spark):
 
 
 def test_sync_inserts_updates_and_deletes_and_can_be_repeated(spark, tmp_path, out):
-    def fetched(when, **critical_by_driver):
-        results = [result(driver=name, good=100 - n, critical=n) for name, n in critical_by_driver.items()]
-        return reply(hash(when), *results, when=when)
+    def fetched(when, **critical):
+        results = [result(driver=name, good=100 - n, critical=n) for name, n in critical.items()]
+        return reply(at(when).toordinal(), *results, when=when)
 
     landed = [
         fetched("2024-06-27", continuing=10, recovered=10, gone=10, worsened=0, fine=0),
@@ -122,8 +123,8 @@ def test_sync_inserts_updates_and_deletes_and_can_be_repeated(spark, tmp_path, o
 @pytest.fixture
 def impact_data(tmp_path):
     def scored(driver, good):
-        key = f"W6 - {driver}"
-        return (date(2024, 1, 1), " w6\t" if driver == "4" else "W6", driver, key, good, 0, 0, 1, 10_000)
+        adapter = " w6\t" if driver == "4" else "W6"
+        return date(2024, 1, 1), adapter, driver, f"W6 - {driver}", good, 0, 0, 1, 10_000
 
     return write_tables(
         tmp_path,
@@ -132,7 +133,7 @@ def impact_data(tmp_path):
             reply(1, POOR, result(driver="2", good=80, critical=20, clients=4)),
             reply(2, POOR | {"driverProvider": "Acme - W7"}, account="b"),
         ],
-        roaming_history=[scored("1", 9_954), scored("2", 9_956), scored("3", 9_990), scored("4", 9_980)],
+        roaming_history=map(scored, "1234", [9_954, 9_956, 9_990, 9_980]),
         catalog_pages=[
             (1, "W6 - 3", at("2024-01-01"), catalog_page("1/1/2023")),
             (2, "W6 - 4", at("2024-01-01"), catalog_page("12/1/2022")),

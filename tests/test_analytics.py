@@ -36,7 +36,8 @@ def test_fetch_health_covers_both_sides_of_the_roster(spark):
 def test_gaps_reach_both_ends_of_the_period(spark):
     rows = [reading(when=f"2024-07-0{day}", provider=None) for day in (1, 4, 5, 9)] + [reading("x")]
     roster = frame(spark, schemas.ACCOUNTS, [("a", "A"), ("a", "B"), ("silent", None)])
-    gaps = accounts.reporting_gaps(telemetry(spark, rows), roster, date(2024, 7, 2), date(2024, 7, 6))
+    period = date(2024, 7, 2), date(2024, 7, 6)
+    gaps = accounts.reporting_gaps(telemetry(spark, rows), roster, *period)
     assert rows_of(gaps) == [
         ("a", date(2024, 7, 2), date(2024, 7, 3), 2, False, 1719878400000, 1720051200000),
         ("a", date(2024, 7, 6), date(2024, 7, 6), 1, True, 1720224000000, 1720310400000),
@@ -75,7 +76,8 @@ def test_a_rollback_is_a_switch_that_returned(spark):
         reading(when="2024-06-24", driver="9", good=50, critical=50),
         reading(when="2024-07-01", driver="10", good=0),
     ]
-    assert rows_of(versions.version_switches(telemetry(spark, rows)).drop("account_id", "adapter")) == [
+    switches = versions.version_switches(telemetry(spark, rows))
+    assert rows_of(switches.drop("account_id", "adapter")) == [
         (date(2024, 6, 24), "10", "9", 100.0, 50.0, False),
         (date(2024, 7, 1), "9", "10", 50.0, 100.0, True),
     ]
@@ -84,7 +86,8 @@ def test_a_rollback_is_a_switch_that_returned(spark):
 def test_outdated_means_numerically_below_the_latest_pages_offer(spark):
     def page(number, url, day, version):
         picker = f'<select id="version-driver-select"><option>{version}</option></select>'
-        return number, url, at(f"2024-01-0{day}"), f"{picker}<p>Purpose</p><ul><li>w&reg; 6</li></ul>"
+        notes = "<p>Purpose</p><ul><li>w&reg; 6</li></ul>"
+        return number, url, at(f"2024-01-0{day}"), picker + notes
 
     saved = [page(1, "u", 2, "1.10 (Latest)"), page(2, "u", 1, "9"), page(3, "u", 3, "beta")]
     pages = frame(spark, schemas.RELEASE_PAGES, [*saved, page(4, "v", 1, "1.010")])
@@ -130,7 +133,8 @@ def test_reach_estimates_are_close_to_the_exact_counts(spark, data_dir):
         data_dir,
         f"""WITH {FEED_CTE}
         SELECT adapter_driver, run_date, count(*), count(DISTINCT account_id)
-        FROM (SELECT DISTINCT adapter_driver, day AS run_date FROM feed) JOIN feed USING (adapter_driver)
+        FROM (SELECT DISTINCT adapter_driver, day AS run_date FROM feed)
+        JOIN feed USING (adapter_driver)
         WHERE day BETWEEN run_date - 9 AND run_date GROUP BY ALL""",
     )
     estimates = rows_of(analyses.approx_driver_reach(spark, data_dir))

@@ -12,7 +12,8 @@ def test_a_jobs_parameters_are_typed_options():
     parse = cli.build_parser().parse_args
     options = parse(["poor_drivers", "in", "--as-of", "2024-07-01T00:00Z", "--below", "98.5"])
     assert (options.as_of, options.below, options.days) == (at("2024-07-01"), 98.5, 10)
-    assert parse(["daily_snapshot", "in", "--before-date", "2024-07-01"]).before_date == date(2024, 7, 1)
+    options = parse(["daily_snapshot", "in", "--before-date", "2024-07-01"])
+    assert options.before_date == date(2024, 7, 1)
 
 
 def test_help_says_what_every_job_does(capsys):

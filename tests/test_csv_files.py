@@ -17,12 +17,14 @@ from tests.support import (
 
 PERCENT = layouts.PERCENT_HEADER
 SOUND = "W6,1.10,W6 - 1.10,9990,10,0,2,10000,99.9%"
+TWO_RECORDS = f"{SNAPSHOT_HEADER}\r\n{SOUND}\r\n\r\n{SOUND}"
+REPEATED_HEADER = f"{PERCENT},Driver,Driver,X\n5%,N/A,2\n7, 1 "
 
 # The file name, the content, and the verdicts for the scorecard and for the time lost.
 SNAPSHOTS = [
-    ("roaming_data_2024-03-01.csv", f"{SNAPSHOT_HEADER}\r\n{SOUND}\r\n\r\n{SOUND}", "accepted", None),
+    ("roaming_data_2024-03-01.csv", TWO_RECORDS, "accepted", None),
     ("roaming_data_2024-02-30.csv", f"{SNAPSHOT_HEADER}\n", "accepted", None),
-    ("roaming_data.csv", f"{PERCENT},Driver,Driver,X\n5%,N/A,2\n7, 1 ", "accepted", "no_critical_sum"),
+    ("roaming_data.csv", REPEATED_HEADER, "accepted", "no_critical_sum"),
     ("roaming_data_a.csv", f"Critical Sum,{PERCENT}\nsoon,1%\n3", "accepted", "bad_critical_sum"),
     ("roaming_data_b.csv", f"Critical Sum,{PERCENT}\n100,1%\nnan,oops", "bad_percent", None),
     ("roaming_data_c.csv", f"Critical Sum,{PERCENT}\n+1000,99.5", "bad_percent", None),
@@ -38,7 +40,7 @@ SNAPSHOTS = [
 
 
 def file_rows(cases):
-    return [(number, "collector", name, content) for number, (name, content, *_) in enumerate(cases)]
+    return [(number, "collector", *case[:2]) for number, case in enumerate(cases)]
 
 
 def reasons(folder):
@@ -76,7 +78,8 @@ def test_loading_again_adds_only_the_files_that_are_new(spark, tmp_path, snapsho
     assert "2024-03-01" in partition_values(f"{out}/history")
     assert len(reasons(f"{out}/rejected_files")) == 8
 
-    with_copy = write_tables(tmp_path / "more", snapshot_files=file_rows([*SNAPSHOTS, SNAPSHOTS[0]]))
+    more_files = file_rows([*SNAPSHOTS, SNAPSHOTS[0]])
+    with_copy = write_tables(tmp_path / "more", snapshot_files=more_files)
     assert files.snapshot_file_load(spark, with_copy, out).count() == len(first) + 2
 
 
@@ -104,7 +107,8 @@ def test_time_lost_needs_only_a_sound_critical_column(spark, snapshots, out):
 
 
 def test_hand_edited_reports_are_loaded_and_hopeless_ones_listed(spark, tmp_path, out):
-    edited = f" {PERCENT.upper()},adapter\t,Adapter,Client Count\n97.5%, W6\xa0,x,2 or 3\n98, ,x,4\n,,"
+    header = f" {PERCENT.upper()},adapter\t,Adapter,Client Count"
+    edited = f"{header}\n97.5%, W6\xa0,x,2 or 3\n98, ,x,4\n,,"
     reports = [
         ("bad_drivers_for_bad_drivers_for_A.csv.csv", edited),
         ("bad_drivers_B.csv", "Adapter\nW7"),
@@ -112,7 +116,8 @@ def test_hand_edited_reports_are_loaded_and_hopeless_ones_listed(spark, tmp_path
         ("bad_drivers_for_D.csv", "Adapter\nW6,extra"),
         ("Bad_Drivers_for_E.csv", "Adapter\nW6"),
     ]
-    loaded = files.report_file_load(spark, write_tables(tmp_path, report_files=file_rows(reports)), out)
+    data = write_tables(tmp_path, report_files=file_rows(reports))
+    loaded = files.report_file_load(spark, data, out)
     assert rows_of(loaded, "account", "row_no", "adapter", "driver", "client_count", "pct") == [
         ("A", 1, "w6", None, None, None),
         ("A", 2, "", None, 4, 98.0),

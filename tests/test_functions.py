@@ -5,7 +5,6 @@ import io
 from datetime import date
 
 import numpy as np
-import pytest
 import regex
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from airgauge.functions import cells, scores, text, times, versions
 from tests.support import at, frame, session_settings
 
+AWKWARD_CELLS = st.text('a é,"\n\\$', max_size=5)
 FEW_LARGE_EXAMPLES = settings(
     max_examples=8,
     deadline=None,
@@ -94,12 +94,14 @@ def test_the_two_scores_differ_on_warnings_and_on_no_minutes(spark):
         [(90, 4, 6), (0, 0, None)],
     )
     total = scores.total_minutes()
-    both = rows.select(scores.non_critical_pct("critical_sum", total), scores.good_pct("good_sum", total))
+    both = rows.select(
+        scores.non_critical_pct("critical_sum", total), scores.good_pct("good_sum", total)
+    )
     assert [tuple(row) for row in both.collect()] == [(96.0, 90.0), (100.0, 0.0)]
 
 
 def test_both_roundings_match_python_on_many_ties(spark):
-    values = [(1 - critical / total) * 100 for total in (80, 400, 2000) for critical in range(total + 9)]
+    values = [(1 - lost / total) * 100 for total in (80, 400, 2000) for lost in range(total + 9)]
     values += [0.05, 0.15, 0.04, 1234.55, 99.95]
     assert apply(spark, scores.format_pct, values, "double") == [f"{x:.1f}%" for x in values]
     assert apply(spark, scores.round_pct, values, "double") == list(np.round(values, 1))
@@ -118,7 +120,7 @@ def test_cells_are_typed_strictly(spark):
 @given(
     st.lists(
         st.tuples(
-            st.lists(st.lists(st.text('a é,"\n\\$', max_size=5), min_size=2, max_size=4), max_size=4),
+            st.lists(st.lists(AWKWARD_CELLS, min_size=2, max_size=4), max_size=4),
             st.sampled_from(["\n", "\r\n"]),
             st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
         ),
@@ -151,9 +153,10 @@ def test_very_long_csv_text_does_not_overflow_the_stack(spark):
 
 
 def test_only_whole_and_real_dates_are_read(spark):
-    no_dates = ["2/30/2024", "3/5/24", "2024-3-5", "3/5/2024 x", "1/1/0000", "1/1/+12024", "Not Found"]
+    no_dates = ["2/30/2024", "3/5/24", "2024-3-5", "3/5/2024 x", "1/1/0000", "1/1/+12024"]
+    no_dates += ["003/5/2024", "Not Found", ""]
     dates = dict.fromkeys(["3/5/2024", "03/05/2024", "2024-03-05"], date(2024, 3, 5))
-    assert_maps(spark, times.parse_vintage, dates | dict.fromkeys([*no_dates, "003/5/2024", ""]))
+    assert_maps(spark, times.parse_vintage, dates | dict.fromkeys(no_dates))
     names = {"a_2024-02-29_2024-03-01.csv": date(2024, 2, 29), "a_2023-02-29_2024-03-01": None}
     assert_maps(spark, times.date_in_name, names | {"a.csv": None})
 
@@ -186,9 +189,10 @@ def test_a_duration_adds_up_to_its_minutes(spark, totals):
         assert days in range(365) and hours in range(24) and minutes in range(60)
 
 
-@pytest.mark.parametrize("ascending", [["1", "1.0", "1.02", "1.2", "1.9.9", "1.10", "999999999"]])
-def test_versions_compare_by_number_and_then_by_text(spark, ascending):
-    rows = frame(spark, "version string", [(version,) for version in reversed(ascending)])
-    assert [row[0] for row in rows.orderBy(versions.version_order("version")).collect()] == ascending
+def test_versions_compare_by_number_and_then_by_text(spark):
+    ascending = ["1", "1.0", "1.02", "1.2", "1.9.9", "1.10", "999999999"]
+    rows = frame(spark, "version string", zip(reversed(ascending)))
+    ordered = rows.orderBy(versions.version_order("version"))
+    assert [row.version for row in ordered.collect()] == ascending
     others = dict.fromkeys(["", "1.", "1..2", "７.２", "1234567890", "41.0 (2203)", "1\n"], False)
     assert_maps(spark, versions.is_numeric_version, dict.fromkeys(ascending, True) | others)

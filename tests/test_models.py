@@ -1,4 +1,4 @@
-"""The fitted models: their equations, their accuracy on held-out days and their blindness to them."""
+"""The fitted models: their equations, their accuracy on held-out days and blindness to those."""
 
 import math
 import random
@@ -36,7 +36,8 @@ def telemetry(request, spark, data_dir):
         for driver in range(account // 2, account // 2 + 3):
             minutes = 10 ** generator.randint(1, 7)
             critical = int(minutes * generator.choice([0, 0.001, 0.001, 0.02, 0.9]))
-            rows.append(reading(str(account), good=minutes - critical, critical=critical, driver=str(driver)))
+            counters = {"good": minutes - critical, "critical": critical}
+            rows.append(reading(str(account), driver=str(driver), **counters))
     return frame(spark, schemas.TELEMETRY, rows)
 
 
@@ -51,11 +52,12 @@ def test_every_factor_meets_its_equation(telemetry):
             sums[own] += (minutes, critical, rate * minutes * rows[other][2])
     assert rows.keys() == sums.keys()
     for key, (minutes, critical, exposure) in sums.items():
-        assert rows[key] == (minutes, critical, pytest.approx((critical + 10) / (exposure + 10), 0.005))
+        factor = (critical + 10) / (exposure + 10)
+        assert rows[key] == (minutes, critical, pytest.approx(factor, 0.005))
 
 
 def test_every_strength_meets_its_equation_over_the_listed_matches(telemetry):
-    entries = [row for row in rows_of(minutes_by_adapter(telemetry, "account_id")) if row[3] >= 1000]
+    entries = rows_of(minutes_by_adapter(telemetry, "account_id").where("total_minutes >= 1000"))
     rows = {row[:2]: row[2:] for row in rows_of(head_to_head.driver_head_to_head(telemetry))}
 
     sums = defaultdict(lambda: np.zeros(3))
@@ -85,14 +87,14 @@ def area_under_curve(scores, outcomes):
 
 def test_the_prediction_ranks_no_worse_than_the_recent_share(spark, data_dir, out):
     later = "FILTER (day BETWEEN '2024-07-04' AND '2024-07-13')"
+    later_score = score(f"(sum(critical_sum) {later})", f"sum(total_minutes) {later}")
     recent = "FILTER (day BETWEEN '2024-06-24' AND '2024-07-03')"
     exact = rows_of(
         run_sql(
             data_dir,
             f"""WITH {FEED_CTE}
             SELECT account_id, provider, driver,
-                   CASE WHEN sum(total_minutes) {later} > 0 THEN
-                       {score(f"(sum(critical_sum) {later})", f"sum(total_minutes) {later}")} < 99 END,
+                   CASE WHEN sum(total_minutes) {later} > 0 THEN {later_score} < 99 END,
                    sum(critical_sum) {recent} / sum(total_minutes) {recent}
             FROM feed GROUP BY ALL HAVING sum(total_minutes) {recent} > 0""",
         )
@@ -101,7 +103,8 @@ def test_the_prediction_ranks_no_worse_than_the_recent_share(spark, data_dir, ou
     rows = rows_of(predicted, "account_id", "provider", "driver", "actual_poor", "probability")
     assert [row[:4] for row in rows] == [row[:4] for row in exact]
 
-    known = np.array([(row[3], row[4], truth[4]) for row, truth in zip(rows, exact) if row[3] is not None])
+    paired = [(*row[3:], truth[4]) for row, truth in zip(rows, exact)]
+    known = np.array([row for row in paired if row[0] is not None])
     outcomes, probability, share = known[:, 0] == 1, known[:, 1], known[:, 2]
     assert area_under_curve(probability, outcomes) > area_under_curve(share, outcomes)
     assert np.mean((probability - outcomes) ** 2) < outcomes.var()
@@ -165,7 +168,7 @@ def test_untried_scores_beat_the_fleet_share(spark, large_dir, out):
         (untried.untried_driver_scores, learning.UNTRIED_CUTOFF, "actual_share"),
     ],
 )
-def test_rows_from_the_cutoff_on_never_influence_a_prediction(spark, tiny_dir, model, cutoff, outcome):
+def test_rows_from_the_cutoff_on_have_no_influence(spark, tiny_dir, model, cutoff, outcome):
     everything = read_table(spark, tiny_dir, "telemetry")
     past = everything.where(F.col("observed_at") < as_instant(cutoff))
     assert_same_table(model(everything, cutoff).drop(outcome), model(past, cutoff).drop(outcome))
@@ -200,8 +203,10 @@ def test_models_give_sound_numbers_on_next_to_nothing(spark, rows):
     cutoff = learning.AS_OF
     for (probability,) in rows_of(poor_risk.predict_poor_drivers(few, cutoff), "probability"):
         assert 0 < probability < 1
-    for (minutes,) in rows_of(forecast.forecast_critical_minutes(few, cutoff.date()), "forecast_minutes"):
+    forecasts = forecast.forecast_critical_minutes(few, cutoff.date())
+    for (minutes,) in rows_of(forecasts, "forecast_minutes"):
         assert math.isfinite(minutes) and minutes >= 0
     for (share,) in rows_of(untried.untried_driver_scores(few, cutoff), "predicted_share"):
         assert 0 <= share <= 1
-    assert {number for (number,) in rows_of(segments.account_segments(few), "segment")} <= set(range(6))
+    for (segment,) in rows_of(segments.account_segments(few), "segment"):
+        assert segment in range(6)

@@ -31,9 +31,11 @@ def test_catalog_rows_come_from_the_first_nested_table(spark, tmp_path):
         <script>var t = "{decoy}";</script><!-- {decoy} -->
         <table><tr><td>a menu</td></tr><tr><td>not nested</td></tr></table>
         <TABLE><TBODY><TR><TD><TABLE><TR><TH>Name</TH></TR>
-          <TR><TH>h</TH>{"<TD>x</TD>" * 4}<TD>\n <b>3</b>&#47;5/2024<!-- 1/1/2000 -->&nbsp;</TD></TR>
+          <TR><TH>h</TH>{"<TD>x</TD>" * 4}
+            <TD>\n <b>3</b>&#47;5/2024<!-- 1/1/2000 -->&nbsp;</TD></TR>
           <tr><td>short</td></tr>
-          <tr><td><table><tr><td>inner</td></tr></table></td>{"<td></td>" * 3}<td>last \t week</td></tr>
+          <tr><td><table><tr><td>inner</td></tr></table></td>{"<td></td>" * 3}
+            <td>last \t week</td></tr>
           <tr>{"<td></td>" * 5}</tr>
         </TABLE>{decoy}</TD></TR></TBODY></TABLE>
     """
@@ -91,7 +93,8 @@ def test_a_repeated_key_in_the_vintage_table_multiplies_no_rows(spark):
 def test_blocks_are_listed_by_where_they_start(spark, tmp_path):
     html = """
         <DIV ID="about"><P> <b>1.2</b> for X <!-- <p>no</p> --> a &lt; b < c<br>&nbsp;d </P>
-        <img id="void"><ul id="outer"><li>A<ul><li>B</li></ul><script>"<li>no</li>"</script></li></ul>
+        <img id="void">
+        <ul id="outer"><li>A<ul><li>B</li></ul><script>"<li>no</li>"</script></li></ul>
         </span></DIV><p></p><select id="s"><option>one</option><option> cut off
     """
     assert rows_of(pages.release_page_blocks(spark, release_data(tmp_path, html, None))) == [
@@ -135,7 +138,8 @@ def test_the_summary_cuts_a_long_list_that_the_items_keep(spark, tmp_path):
 
 def test_broken_pages_give_the_defaults(spark, tmp_path):
     empty_picker = '<select id="version-driver-select"></select>' + download_page("2.0")
-    htmls = [None, "", "<![bad[ x", "</p></ul><", f"<p>&#{'9' * 5000};", "<div>" * 5000, empty_picker]
+    huge_entity = f"<p>&#{'9' * 5000};"
+    htmls = [None, "", "<![bad[ x", "</p></ul><", huge_entity, "<div>" * 5000, empty_picker]
     summaries = rows_of(pages.release_info(spark, release_data(tmp_path, *htmls)))
     assert summaries == [(number, *DEFAULTS) for number in range(len(htmls))]
 

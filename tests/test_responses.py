@@ -123,7 +123,8 @@ def test_a_rerun_replaces_its_own_dates_and_no_others(spark, tmp_path, out):
 
     run(10)
     run(20, before_date=date(2024, 7, 3))
-    files = {path.name: path.read_text().splitlines()[1:] for path in Path(out, "snapshots").iterdir()}
+    paths = Path(out, "snapshots").iterdir()
+    files = {path.name: path.read_text().splitlines()[1:] for path in paths}
     assert files == {
         "roaming_data_2024-07-01.csv": ["W6,1.0,W6 - 1.0,10,0,0,1,10,100.0%"],
         "roaming_data_2024-07-02.csv": ["W6,1.0,W6 - 1.0,20,0,0,1,20,100.0%"],

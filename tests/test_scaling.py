@@ -38,7 +38,8 @@ def test_numbering_and_running_totals_continue_across_partitions(spark, count):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):
-    rows = frame(spark, "key string, id int", zip(["hot"] * 200 + ["cold", "alone", None], range(999)))
+    keys = ["hot"] * 200 + ["cold", "alone", None]
+    rows = frame(spark, "key string, id int", zip(keys, range(len(keys))))
     lookup = frame(spark, "key string, name string", [("hot", "a"), ("hot", "b"), ("cold", "c")])
     joined = scaling.join_lookup(rows, lookup, ["key"], ["id"], how)
     assert_same_table(joined, rows.join(lookup, "key", how))
@@ -91,7 +92,8 @@ def test_the_next_match_is_found_across_hours(spark):
         later = [other for other in rows if other[0] == row[0] and other[3] == "y" and other >= row]
         return min(later)[2] if later else None
 
-    found = sequences.with_next_match(frame(spark, EVENTS, rows), "g", "t", "id", F.col("v") == "y", "m")
+    matches = F.col("v") == "y"
+    found = sequences.with_next_match(frame(spark, EVENTS, rows), "g", "t", "id", matches, "m")
     assert rows_of(found.select("g", "id", F.col("m.id").alias("next"))) == sorted(
         (row[0], row[2], next_match(row)) for row in rows
     )

@@ -64,7 +64,8 @@ def test_thresholds_apply_to_the_rolled_up_and_rounded_values(spark):
         day("no counters", None, None),
         day("wrong total", 200_000),
     )
-    assert rows_of(driver_scorecard(rows), "row_no", "adapter_driver", "good_pct", "warning_sum") == [
+    scorecard = driver_scorecard(rows)
+    assert rows_of(scorecard, "row_no", "adapter_driver", "good_pct", "warning_sum") == [
         (1, "rounds up", 0.1, 0),
         (2, "just enough", 90.0, 0),
         (3, "wrong total", 2000.0, 0),

@@ -9,7 +9,7 @@ from airgauge import schemas
 from airgauge.plans import streams, streams_sql
 from airgauge.sources.tables import read_stream
 from airgauge.streaming.alerts import CriticalIncidents, FetchOutages
-from airgauge.streaming.daily import DailySnapshots, PoorDriverWindows
+from airgauge.streaming.daily import ClosedDays, DailySnapshots, PoorDriverWindows
 from airgauge.streaming.headlines import CriticalTime, Scorecard
 from airgauge.streaming.ingest import ResponseIngest
 from tests.support import (
@@ -75,7 +75,8 @@ def test_a_redelivered_reply_is_ingested_and_quarantined_once(spark, out, accoun
     sound, broken = reply(1, result(), result()), reply(2, result(), status=500)
     deliver(job, schemas.RESPONSES, [sound, sound, broken, reply(3, result(), account="unlisted")])
     deliver(job, schemas.RESPONSES, [reply(4, result(), when="2025-01-01")])
-    readings = deliver(job, schemas.RESPONSES, [sound, broken, reply(5, result(), when="2020-01-01")])
+    very_late = reply(5, result(), when="2020-01-01")
+    readings = deliver(job, schemas.RESPONSES, [sound, broken, very_late])
 
     assert rows_of(readings, "response_id", "result_no") == [(1, 1), (1, 2), (4, 1), (5, 1)]
     assert rows_of(job.quarantine.read(), "response_id", "verdict") == [(2, "http_error")]
@@ -98,6 +99,19 @@ def test_lateness_depends_on_the_row_alone(spark, out, accounts):
     assert rows_of(job.late_rows(), "good_sum", "batch_id") == [(3, 2)]
 
 
+def test_a_day_is_published_once_nothing_on_time_can_follow(spark, out, accounts):
+    job = ClosedDays(spark, out, accounts)
+    wrong_clock = reading(when="2030-01-01", landed_at=at("2024-07-10"))
+    ahead = reading(when="2024-07-12T00:30", landed_at=at("2024-07-11T23:30"))
+    assert deliver(job, schemas.TELEMETRY, [reading(), wrong_clock, ahead]).isEmpty()
+
+    just_in_time = reading(good=20, landed_at=at("2024-07-11T23:59:59"))
+    too_late = reading(good=3, landed_at=at("2024-07-12"))
+    closing = reading(when="2024-07-12T01:00")
+    published = deliver(job, schemas.TELEMETRY, [just_in_time, too_late, closing])
+    assert rows_of(published, "snapshot_date", "total_sum") == [(date(2024, 7, 10), 120)]
+
+
 def test_a_driver_leaves_the_windows_in_which_it_recovers(spark, out, accounts):
     job = PoorDriverWindows(spark, out, accounts)
     windows = deliver(job, schemas.TELEMETRY, [reading(when="2024-07-01T12:00", critical=10)])
@@ -110,12 +124,13 @@ def test_a_driver_leaves_the_windows_in_which_it_recovers(spark, out, accounts):
 
 def test_a_late_reading_joins_incidents_across_the_end_of_a_week(spark, out):
     def severe(*times):
-        return [reading(when=f"2024-07-{time}", good=94, critical=6, provider=None) for time in times]
+        return [reading("a", f"2024-07-{time}", 94, 6, provider=None) for time in times]
 
     job = CriticalIncidents(spark, out)
     sunday, monday = severe("07T10:00", "07T16:00", "07T22:00"), severe("08T10:00", "08T10:00")
     five_percent = reading(when="2024-07-08T04:00", good=95, critical=5)
-    found = deliver(job, schemas.TELEMETRY, [*sunday, *monday, *severe("08T16:00:01"), five_percent])
+    too_far = severe("08T16:00:01")
+    found = deliver(job, schemas.TELEMETRY, [*sunday, *monday, *too_far, five_percent])
     assert rows_of(found) == [("a", at("2024-07-07T10:00"), at("2024-07-07T22:00"), 3, 18, 300)]
 
     found = deliver(job, schemas.TELEMETRY, severe("08T04:00"))
