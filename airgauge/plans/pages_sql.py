@@ -36,7 +36,8 @@ def _elements_cte(table: str) -> str:
         FROM {table}_cut
     ),
     {table}_texts AS MATERIALIZED (
-        SELECT page_id, place, {_decoded("token")} AS piece FROM {table}_tokens WHERE token[1] <> '<'
+        SELECT page_id, place, {_decoded("token")} AS piece
+        FROM {table}_tokens WHERE token[1] <> '<'
     ),
     {table}_tags AS (
         SELECT *, token[2] <> '/' AS opens,
