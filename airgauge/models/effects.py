@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airgauge.functions.columns import sums
+from airgauge.functions.columns import or_zero, sums
 from airgauge.operators.readings import minutes_by_key
 from airgauge.operators.scaling import broadcast_limit, join_lookup
 from airgauge.workspace import materialize
@@ -23,6 +23,7 @@ PRIOR_MINUTES = 10
 TOLERANCE = 0.002
 SWEEPS_PER_CHECK = 5
 MAX_SWEEPS = 1_000
+CELLS_PER_TASK = 50_000
 
 # What a driver's row takes besides its key: two doubles, an offset and the row's header.
 _FACTOR_ROW_BYTES = 32
@@ -54,16 +55,12 @@ def fit_factors(cells: DataFrame, tolerance: float = TOLERANCE) -> Factors:
     The cells are divided by account once and then stay where they are. A sweep sends them the
     driver factors, works the account factors out in place and shuffles one sum per driver.
     """
-    cells = (
-        cells.where((F.col("total_minutes") > 0) & (F.col("critical_minutes") >= 0))
-        .repartition("account_id")
-        .sortWithinPartitions("account_id")
-        .persist()
-    )
+    usable = cells.where((F.col("total_minutes") > 0) & (F.col("critical_minutes") >= 0))
+    solver = _Solver(materialize(usable))
     try:
-        return _Solver(cells).solve(tolerance)
+        return solver.solve(tolerance)
     finally:
-        cells.unpersist()
+        solver.cells.unpersist()
 
 
 def shrunk_ratio(critical: Column, exposure: Column) -> Column:
@@ -75,15 +72,21 @@ class _Solver:
     """Iterates on a table of drivers: ``log_factor``, the last ``step`` and the ``residual``."""
 
     def __init__(self, cells: DataFrame) -> None:
-        self.cells = cells
-        per_driver = cells.groupBy("adapter_driver")
-        self.totals = per_driver.agg(*sums("total_minutes", "critical_minutes"))
-        size = F.sum(F.octet_length("adapter_driver") + _FACTOR_ROW_BYTES)
-        minutes, critical, size = self.totals.agg(
-            *sums("total_minutes", "critical_minutes"), size
+        spark = cells.sparkSession
+        self.totals = cells.groupBy("adapter_driver").agg(
+            *sums("total_minutes", "critical_minutes"), F.count("*").alias("cells")
+        )
+        minutes, critical, count, factor_bytes = self.totals.agg(
+            *sums("total_minutes", "critical_minutes", "cells"),
+            or_zero(F.sum(F.octet_length("adapter_driver") + _FACTOR_ROW_BYTES)),
         ).first()
         self.rate = critical / minutes if minutes else 0.0
-        self.small = (size or 0) <= broadcast_limit(cells.sparkSession)
+        self.small = factor_bytes <= broadcast_limit(spark)
+
+        # Spark does not adapt the partitions of a cached table to its size.
+        most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        by_account = cells.repartition(min(most, 2 + count // CELLS_PER_TASK), "account_id")
+        self.cells = by_account.sortWithinPartitions("account_id").persist()
 
     def solve(self, tolerance: float) -> Factors:
         raw = shrunk_ratio(F.col("critical_minutes"), F.col("total_minutes") * self.rate)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airgauge.functions.columns import or_zero
 from airgauge.functions.text import driver_key
-from airgauge.operators.roster import keep_listed, listed_ids
+from airgauge.operators.roster import listed_ids
 from airgauge.operators.scaling import join_lookup, spread
 from airgauge.schemas import READING_COUNTERS
 from airgauge.settings import KPI_TYPE, UNKNOWN
@@ -119,17 +119,14 @@ def readings_of(decoded: DataFrame) -> DataFrame:
     )
 
 
-def response_flatten(
-    responses: DataFrame, accounts: DataFrame, kpi_type: str = KPI_TYPE
-) -> DataFrame:
-    """The readings of every usable reply of a listed account; redeliveries count once.
+def usable_readings(responses: DataFrame, kpi_type: str = KPI_TYPE) -> DataFrame:
+    """The readings of every usable reply; redeliveries count once.
 
     Unusable envelopes are filtered in the scan. Copies then collapse on both sides of one shuffle
     by ``response_id``, which also evens out the decoding that follows.
     """
     usable = drop_failed_responses(filter_kpi_type(responses, kpi_type))
-    once = keep_listed(usable, accounts).dropDuplicates(["response_id"])
-    return readings_of(decode_bodies(once))
+    return readings_of(decode_bodies(usable.dropDuplicates(["response_id"])))
 
 
 def judge_replies(responses: DataFrame, kpi_type: str = KPI_TYPE) -> DataFrame:

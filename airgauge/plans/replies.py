@@ -1,29 +1,20 @@
 """Jobs on the landed replies of the KPI service."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airgauge.operators import responses, snapshots
 from airgauge.operators.readings import filter_trailing_window
-from airgauge.settings import LOOKBACK_DAYS
+from airgauge.operators.roster import keep_listed
 from airgauge.sinks.reports import write_snapshot
 from airgauge.sources.tables import read_table
 from airgauge.workspace import materialize, scratch_folder
 
 
-def response_flatten(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    as_of: datetime | None = None,
-    days: int = LOOKBACK_DAYS,
-) -> DataFrame:
-    """Decode the usable replies into flat readings: all, or those of the days before ``as_of``."""
-    landed = read_table(spark, data_dir, "kpi_responses")
-    if as_of is not None:
-        landed = filter_trailing_window(landed, as_of, days)
-    return responses.response_flatten(landed, read_table(spark, data_dir, "accounts"))
+def response_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the usable replies of listed accounts into flat readings."""
+    return responses.usable_readings(_listed_replies(spark, data_dir))
 
 
 def response_validation(
@@ -51,7 +42,14 @@ def daily_snapshot(
     All dates are built unless ``before_date`` limits the run to the ``days`` before it.
     """
     output_dir = output_dir or scratch_folder(spark, "snapshots")
-    readings = response_flatten(spark, data_dir, as_of=before_date, days=days)
-    rows = materialize(snapshots.daily_snapshot(readings))
+    landed = _listed_replies(spark, data_dir)
+    if before_date:
+        landed = filter_trailing_window(landed, before_date, days)
+    rows = materialize(snapshots.daily_snapshot(responses.usable_readings(landed)))
     write_snapshot(rows, f"{output_dir}/snapshots")
     return rows
+
+
+def _listed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    landed = read_table(spark, data_dir, "kpi_responses")
+    return keep_listed(landed, read_table(spark, data_dir, "accounts"))

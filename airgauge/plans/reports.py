@@ -1,4 +1,7 @@
-"""The reports that go to each account."""
+"""The reports that go to each account.
+
+Unlisted accounts drop out where the sums meet the roster, so the replies are never joined to it.
+"""
 
 from datetime import datetime, timedelta
 from functools import partial
@@ -10,8 +13,9 @@ from airgauge.concurrency import run_together
 from airgauge.functions.times import as_instant
 from airgauge.operators import impact, poor, report_files, roster
 from airgauge.operators.csv_files import ACCEPTED
+from airgauge.operators.readings import filter_trailing_window
+from airgauge.operators.responses import usable_readings
 from airgauge.plans.dashboard import enriched_scorecard
-from airgauge.plans.replies import response_flatten
 from airgauge.settings import AS_OF, GOOD_ABOVE, LOOKBACK_DAYS, POOR_BELOW
 from airgauge.sinks.reports import write_account_reports, write_impact_reports
 from airgauge.sinks.tables import WholeTable
@@ -29,7 +33,7 @@ def account_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_driver_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total every account's minutes per driver over the replies and the telemetry feed."""
     return poor.account_driver_rollup(
-        response_flatten(spark, data_dir),
+        usable_readings(read_table(spark, data_dir, "kpi_responses")),
         read_table(spark, data_dir, "telemetry"),
         read_table(spark, data_dir, "accounts"),
     )
@@ -44,7 +48,7 @@ def find_poor_drivers(
     below: float = POOR_BELOW,
 ) -> DataFrame:
     """List each account's drivers that roamed poorly in the days before ``as_of``, worst first."""
-    readings = response_flatten(spark, data_dir, as_of=as_of, days=days)
+    readings = _recent_readings(spark, data_dir, as_of, days)
     return poor.poor_drivers(readings, read_table(spark, data_dir, "accounts"), below)
 
 
@@ -82,7 +86,7 @@ def poor_report_sync(
     output_dir = output_dir or scratch_folder(spark, "problems")
     as_of = as_instant(as_of)
     last_run = as_of - timedelta(interval_days)
-    readings = response_flatten(spark, data_dir, as_of=as_of, days=days + interval_days)
+    readings = _recent_readings(spark, data_dir, as_of, days + interval_days)
     accounts = read_table(spark, data_dir, "accounts")
     compared = materialize(poor.compare_runs(readings, accounts, last_run, as_of, days, below))
 
@@ -137,3 +141,8 @@ def impact_report_from_files(
         lambda: enriched_scorecard(spark, data_dir),
     )
     return impact.impact_report(flagged, enriched, above, order, reports)
+
+
+def _recent_readings(spark: SparkSession, data_dir: str, as_of: datetime, days: int) -> DataFrame:
+    landed = read_table(spark, data_dir, "kpi_responses")
+    return usable_readings(filter_trailing_window(landed, as_of, days))

@@ -5,6 +5,7 @@ therefore writes its result beside the table first and records that in a marker
 staged result into the table can then be repeated as often as it takes. One writer at a time.
 """
 
+import re
 from collections.abc import Callable, Collection
 from datetime import date
 
@@ -84,9 +85,8 @@ class DatedTable(_ParquetTable):
 
     def dates(self, since: date = date.min) -> list[date]:
         """The stored dates from ``since`` on, by listing the folder."""
-        prefix = f"{self.date_column}="
-        names = workspace.entries(self.spark, self.folder)
-        values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        listing = " ".join(workspace.entries(self.spark, self.folder))
+        values = re.findall(rf"{self.date_column}=([0-9-]+)", listing)
         return [day for day in map(date.fromisoformat, values) if day >= since]
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:

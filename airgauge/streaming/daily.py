@@ -102,6 +102,8 @@ class ClosedDays(StreamJob):
     order. Rows from a clock that runs far ahead would close days early and are left out.
     """
 
+    keeps_state = True
+
     def __init__(
         self,
         spark: SparkSession,

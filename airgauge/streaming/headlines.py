@@ -59,6 +59,7 @@ class Scorecard(StreamJob):
     """
 
     output_mode = "complete"
+    keeps_state = True
 
     def __init__(
         self,

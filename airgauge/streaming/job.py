@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airgauge.session import session_settings
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches are applied to tables under one output folder.
@@ -15,6 +17,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    keeps_state = False
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
@@ -23,14 +26,19 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"5 minutes"``; without one, catch up and then stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .foreachBatch(self.apply_batch)
             .trigger(**trigger)
-            .start()
         )
+        # State has one entry per driver, and every partition of it commits files in every batch.
+        # A partition per core is plenty, whatever number the session has for large shuffles.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        settings = {"spark.sql.shuffle.partitions": cores} if self.keeps_state else {}
+        with session_settings(stream.sparkSession, settings):
+            return writer.start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs in the stream itself and reaches the source's scan."""

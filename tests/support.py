@@ -3,8 +3,7 @@
 import csv
 import json
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -143,16 +142,3 @@ def json_document(folder: Path | str):
 def partition_values(folder: Path | str) -> list[str]:
     """The sorted values by which a folder is divided."""
     return sorted(path.name.split("=", 1)[1] for path in Path(folder).glob("*=*"))
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change SQL settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

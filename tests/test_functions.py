@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from airgauge.functions import cells, scores, text, times, versions
-from tests.support import at, frame, session_settings
+from airgauge.session import session_settings
+from tests.support import at, frame
 
 AWKWARD_CELLS = st.text('a é,"\n\\$', max_size=5)
 FEW_LARGE_EXAMPLES = settings(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from airgauge import cli
-from tests.support import session_settings
+from airgauge.session import session_settings
 
 JOBS = {
     name: job

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from airgauge.operators import scaling, sequences
-from tests.support import assert_same_table, at, frame, rows_of, session_settings
+from airgauge.session import session_settings
+from tests.support import assert_same_table, at, frame, rows_of
 
 MANY_PARTITIONS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
