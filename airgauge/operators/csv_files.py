@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airgauge.functions.cells import split_records
+from airgauge.functions.cells import coerce, split_records
 from airgauge.functions.columns import using
 from airgauge.layouts import Field
 from airgauge.operators.scaling import evaluate_once, spread
@@ -54,20 +54,40 @@ def cells_under(header: str) -> Column:
     return using(header_index(header), lambda at: F.transform("records", lambda r: F.get(r, at)))
 
 
-def explode_records(files: DataFrame, fields: Sequence[Field], keep: Sequence[str]) -> DataFrame:
-    """One row per record: the ``keep`` columns, ``row_no`` and the fields' cells as raw text."""
+def explode_files(judged: DataFrame, fields: Sequence[Field], keep: Sequence[str]) -> DataFrame:
+    """One row per split and judged file, followed by one per record if the file is accepted.
+
+    A file's own row has ``row_no`` 0 and all its columns but the text in the struct ``file``. A
+    record has the ``keep`` columns and the typed fields. With both kinds in one table, verdicts
+    and records come from a single read; :func:`files_of` and :func:`records_of` part them again.
+    """
+    own_row = F.array(F.array().cast("array<string>"))
+    rows = F.when(F.col("verdict") == ACCEPTED, F.concat(own_row, "records")).otherwise(own_row)
+    file = F.struct(*judged.drop("header", "records").columns).alias("file")
     indexes = [header_index(field.header).alias(field.name) for field in fields]
     return (
-        files.select(*keep, *indexes, "records")
-        .select("*", F.posexplode("records").alias("record_at", "record"))
+        judged.select(file, *keep, *indexes, "verdict", "records")
+        .select("*", F.posexplode(rows).alias("row_no", "cells"))
         .select(
+            F.when(F.col("row_no") == 0, F.col("file")).alias("file"),
+            "file.file_id",
+            F.col("row_no").cast("bigint"),
             *keep,
-            (F.col("record_at").cast("bigint") + 1).alias("row_no"),
-            *[F.get("record", field.name).alias(field.name) for field in fields],
+            *[coerce(F.get("cells", field.name), field.type).alias(field.name) for field in fields],
         )
     )
 
 
+def files_of(exploded: DataFrame) -> DataFrame:
+    """The files' own rows, with their verdicts."""
+    return exploded.where(F.col("file").isNotNull()).select("file.*")
+
+
+def records_of(exploded: DataFrame) -> DataFrame:
+    """The accepted files' records."""
+    return exploded.where(F.col("file").isNull()).drop("file")
+
+
 def rejected_files(audit: DataFrame) -> DataFrame:
     """The files that were meant to count but cannot, each with the reason."""
     rejected = audit.where(~F.col("verdict").isin(ACCEPTED, IGNORED))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airgauge.analytics import accounts, fleet, similarity, sketches, versions
 from airgauge.operators.readings import filter_trailing_window
 from airgauge.settings import AS_OF, LOOKBACK_DAYS, POOR_BELOW
+from airgauge.sinks.tables import write_table
 from airgauge.sources.tables import read_table
 from airgauge.workspace import scratch_folder
 
@@ -118,7 +119,7 @@ def approx_driver_reach(
 ) -> DataFrame:
     """Store daily ``reach_summaries`` and estimate from them each driver's trailing accounts."""
     folder = f"{output_dir or scratch_folder(spark, 'reach')}/reach_summaries"
-    sketches.reach_summaries(_telemetry(spark, data_dir)).write.parquet(folder, mode="overwrite")
+    write_table(sketches.reach_summaries(_telemetry(spark, data_dir)), folder)
     summaries = spark.read.schema(sketches.REACH_SUMMARIES).parquet(folder)
     return sketches.trailing_reach(summaries, days)
 

@@ -14,6 +14,7 @@ from airgauge.operators.snapshot_files import digest_snapshot_files
 from airgauge.plans.replies import response_flatten
 from airgauge.settings import MIN_SAMPLES
 from airgauge.sinks import reports
+from airgauge.sinks.tables import write_table
 from airgauge.sources.tables import read_table
 from airgauge.workspace import is_complete, materialize, scratch_folder, write_marker
 
@@ -129,5 +130,5 @@ def _keep_stage(run_folder: str | None, name: str, rows: DataFrame) -> DataFrame
         return materialize(rows)
     spark, folder = rows.sparkSession, f"{run_folder}/{name}"
     if not is_complete(spark, folder):
-        rows.write.parquet(folder, mode="overwrite")
+        write_table(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airgauge import layouts
 from airgauge.concurrency import run_together
 from airgauge.operators import headlines, report_files, scorecard, snapshot_files
-from airgauge.operators.csv_files import rejected_files
+from airgauge.operators.csv_files import files_of, records_of, rejected_files
 from airgauge.settings import MIN_SAMPLES
 from airgauge.sinks.reports import write_csv_report, write_json_summary
 from airgauge.sinks.tables import DatedTable
@@ -36,10 +36,11 @@ def snapshot_file_load(
     history = DatedTable(spark, f"{output_dir}/history", LOADED_HISTORY, "snapshot_date")
     loaded = history.read().select("file_id").distinct()
     files = read_table(spark, data_dir, "snapshot_files").join(loaded, "file_id", "left_anti")
-    rejected = rejected_files(snapshot_files.audit_snapshot_files(files))
+    exploded = materialize(snapshot_files.read_snapshot_files(files))
+    rejected = rejected_files(files_of(exploded))
     run_together(
         spark,
-        lambda: history.append(snapshot_files.load_snapshot_files(files)),
+        lambda: history.append(records_of(exploded)),
         lambda: write_csv_report(rejected, f"{output_dir}/rejected_files"),
     )
     return history.read()
@@ -85,6 +86,6 @@ def report_file_load(
     """Load the per-account poor-driver files into one typed table; list the ``skipped_files``."""
     output_dir = output_dir or scratch_folder(spark, "report-files")
     files = read_table(spark, data_dir, "report_files")
-    skipped = rejected_files(report_files.audit_report_files(files))
-    write_csv_report(skipped, f"{output_dir}/skipped_files")
-    return report_files.load_report_files(files)
+    exploded = materialize(report_files.read_report_files(files))
+    write_csv_report(rejected_files(files_of(exploded)), f"{output_dir}/skipped_files")
+    return records_of(exploded)

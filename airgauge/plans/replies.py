@@ -8,6 +8,7 @@ from airgauge.operators import responses, snapshots
 from airgauge.operators.readings import filter_trailing_window
 from airgauge.operators.roster import keep_listed
 from airgauge.sinks.reports import write_snapshot
+from airgauge.sinks.tables import write_table
 from airgauge.sources.tables import read_table
 from airgauge.workspace import materialize, scratch_folder
 
@@ -25,7 +26,7 @@ def response_validation(
     landed = read_table(spark, data_dir, "kpi_responses")
     accounts = read_table(spark, data_dir, "accounts")
     judged = materialize(responses.validate_responses(landed, accounts))
-    responses.broken_replies(judged).write.parquet(f"{output_dir}/quarantine", mode="overwrite")
+    write_table(responses.broken_replies(judged), f"{output_dir}/quarantine")
     return judged.drop("observed_at", "status", "body")
 
 

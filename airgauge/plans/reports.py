@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from airgauge.concurrency import run_together
 from airgauge.functions.times import as_instant
 from airgauge.operators import impact, poor, report_files, roster
-from airgauge.operators.csv_files import ACCEPTED
+from airgauge.operators.csv_files import ACCEPTED, files_of, records_of
 from airgauge.operators.readings import filter_trailing_window
 from airgauge.operators.responses import usable_readings
 from airgauge.plans.dashboard import enriched_scorecard
 from airgauge.settings import AS_OF, GOOD_ABOVE, LOOKBACK_DAYS, POOR_BELOW
 from airgauge.sinks.reports import write_account_reports, write_impact_reports
-from airgauge.sinks.tables import WholeTable
+from airgauge.sinks.tables import WholeTable, write_table
 from airgauge.sources.tables import read_table
 from airgauge.workspace import materialize, scratch_folder
 
@@ -93,7 +93,7 @@ def poor_report_sync(
     changes = compared.select(
         *poor.ACCOUNT_DRIVER, "status", "old_pct", "new_pct", "new_critical_minutes"
     )
-    changes.write.parquet(f"{output_dir}/change_log/run={as_of:%Y%m%dT%H%M%SZ}", mode="overwrite")
+    write_table(changes, f"{output_dir}/change_log/run={as_of:%Y%m%dT%H%M%SZ}")
 
     table = WholeTable(spark, f"{output_dir}/open_problems", poor.OPEN_PROBLEMS)
     runs = {"new": as_of} if table.exists() else {"old": last_run, "new": as_of}
@@ -133,14 +133,13 @@ def impact_report_from_files(
 ) -> DataFrame:
     """Make an impact report for every kept poor-driver file, with the newest replacements first."""
     files = read_table(spark, data_dir, "report_files")
-    accepted = report_files.audit_report_files(files).where(F.col("verdict") == ACCEPTED)
-    flagged, reports, enriched = run_together(
+    exploded, enriched = run_together(
         spark,
-        lambda: materialize(report_files.load_report_files(files)),
-        lambda: materialize(accepted.select("file_id", "account")),
+        lambda: materialize(report_files.read_report_files(files)),
         lambda: enriched_scorecard(spark, data_dir),
     )
-    return impact.impact_report(flagged, enriched, above, order, reports)
+    reports = files_of(exploded).where(F.col("verdict") == ACCEPTED).select("file_id", "account")
+    return impact.impact_report(records_of(exploded), enriched, above, order, reports)
 
 
 def _recent_readings(spark: SparkSession, data_dir: str, as_of: datetime, days: int) -> DataFrame:

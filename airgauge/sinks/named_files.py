@@ -23,13 +23,20 @@ from airgauge import workspace
 # The task function travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+DRAFTS = ".*.draft"
+
+# The storage for which Arrow has a client of its own, by the scheme under which Spark knows it.
+_ARROW_SCHEMES = {"file": "file", "s3": "s3", "s3a": "s3", "gs": "gs"}
 _BUFFER_BYTES = 64 * 1024
 
 
 def arrow_uri(spark: SparkSession, folder: str) -> str | None:
     """Create ``folder`` and return the URI at which Arrow sees it, or None if it cannot."""
     workspace.make_folder(spark, folder)
-    uri = workspace.full_uri(spark, folder).replace("s3a://", "s3://", 1)
+    scheme, rest = workspace.full_uri(spark, folder).split(":", 1)
+    if scheme not in _ARROW_SCHEMES:
+        return None
+    uri = f"{_ARROW_SCHEMES[scheme]}:{rest}"
     try:
         file_system, path = FileSystem.from_uri(uri)
         return uri if file_system.get_file_info(path).type == FileType.Directory else None
@@ -58,7 +65,7 @@ def _write_partition(
     )
     index = []
     for name, file_lines in groupby(lines, itemgetter(0)):
-        draft, records = f"{folder}/.{uuid.uuid4().hex}.draft", 0
+        draft, records = f"{folder}/{DRAFTS.replace('*', uuid.uuid4().hex)}", 0
         with file_system.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as stream:
             stream.write(f"{header}\n".encode())
             for _, line in file_lines:

@@ -20,6 +20,7 @@ from airgauge.operators.impact import SECTIONS
 from airgauge.operators.snapshots import snapshot_order
 from airgauge.settings import ACCOUNT_REPORT_PREFIX, IMPACT_REPORT_PREFIX, SNAPSHOT_PREFIX
 from airgauge.sinks import named_files
+from airgauge.sinks.tables import replacing
 
 ROWS_PER_JSON_PART = 1_000_000
 
@@ -50,12 +51,12 @@ def write_csv_report(
     """
     ordered = rows.orderBy(*order_by) if order_by else rows
     report = project_report_columns(ordered, layout) if layout else ordered
-    report.write.options(**_CSV_OPTIONS).csv(folder, mode="overwrite")
+    replacing(report, folder).options(**_CSV_OPTIONS).csv(folder)
 
 
 def write_json_summary(summary: DataFrame, folder: str) -> None:
     """Replace a file that holds the single row of ``summary`` as one JSON object."""
-    summary.write.options(**_KEEP_NULLS).json(folder, mode="overwrite")
+    replacing(summary, folder).options(**_KEEP_NULLS).json(folder)
 
 
 def write_json_records(
@@ -82,7 +83,7 @@ def write_json_records(
     else:
         lines = numbered.sparkSession.range(1, numPartitions=1).select(F.lit("[]"))
     for folder in folders:
-        lines.write.mode("overwrite").text(folder)
+        replacing(lines, folder).text(folder)
 
 
 def write_snapshot(snapshots: DataFrame, folder: str) -> None:
@@ -90,7 +91,7 @@ def write_snapshot(snapshots: DataFrame, folder: str) -> None:
     if not snapshots.isEmpty():
         name = F.concat(F.lit(f"{SNAPSHOT_PREFIX}_"), "snapshot_date", F.lit(".csv"))
         files = snapshots.withColumn("file_name", name)
-        _write_series(files, folder, layouts.SNAPSHOT, snapshot_order(), keep_others=True)
+        _write_series(files, folder, layouts.SNAPSHOT, snapshot_order())
 
 
 def write_account_reports(poor: DataFrame, slugs: DataFrame, folder: str) -> None:
@@ -99,14 +100,14 @@ def write_account_reports(poor: DataFrame, slugs: DataFrame, folder: str) -> Non
     The reports replace those of the last run as a whole, so a recovered account's is gone.
     """
     files = _name_by_account(poor, slugs, ACCOUNT_REPORT_PREFIX)
-    _write_series(files, folder, layouts.POOR_DRIVERS, ["row_no"], keep_others=False)
+    _write_series(files, folder, layouts.POOR_DRIVERS, ["row_no"], replaces=ACCOUNT_REPORT_PREFIX)
 
 
 def write_impact_reports(report: DataFrame, slugs: DataFrame, folder: str) -> None:
     """Write one CSV impact report per account, section by section, replacing the last run's."""
     order = [F.array_position(F.lit(list(SECTIONS)), F.col("section")), "row_no"]
     files = _name_by_account(report, slugs, IMPACT_REPORT_PREFIX)
-    _write_series(files, folder, layouts.IMPACT_REPORT, order, keep_others=False)
+    _write_series(files, folder, layouts.IMPACT_REPORT, order, replaces=IMPACT_REPORT_PREFIX)
 
 
 def _name_by_account(rows: DataFrame, slugs: DataFrame, prefix: str) -> DataFrame:
@@ -123,23 +124,28 @@ def _write_series(
     folder: str,
     layout: layouts.Layout,
     order: Sequence[ColumnOrName],
-    keep_others: bool,
+    replaces: str | None = None,
 ) -> None:
-    """Write one CSV per ``file_name``. Each holds sums, one row per driver, and so fits a task."""
+    """Write one CSV per ``file_name``. Each holds sums, one row per driver, and so fits a task.
+
+    Earlier files of other names stay, unless ``replaces`` gives the prefix of a series to replace.
+    """
     ordered = rows.repartition("file_name").sortWithinPartitions("file_name", *order)
     uri = named_files.arrow_uri(rows.sparkSession, folder)
     if uri is None:
-        scope = "dynamic" if keep_others else "static"
-        writer = project_report_columns(ordered, layout, keep=["file_name"]).write
-        writer = writer.options(**_CSV_OPTIONS, partitionOverwriteMode=scope)
-        writer.partitionBy("file_name").csv(folder, mode="overwrite")
+        report = project_report_columns(ordered, layout, keep=["file_name"])
+        if replaces:
+            writer = replacing(report, folder, f"file_name={replaces}*")
+        else:
+            writer = report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.options(**_CSV_OPTIONS).partitionBy("file_name").csv(folder)
         return
 
     line = F.to_csv(F.struct(*[field.name for field in layout]), _CSV_OPTIONS).alias("line")
     header = ",".join(field.header for field in layout)
     index = named_files.write_named_files(ordered.select("file_name", line), uri, header)
-    if keep_others:
-        index.write.format("noop").save(mode="append")
-    else:
+    if replaces:
         # Replacing the folder's index replaces the files that it listed.
-        index.write.json(folder, mode="overwrite")
+        replacing(index, folder, f"{replaces}*.csv", named_files.DRAFTS).json(folder)
+    else:
+        index.write.format("noop").save(mode="append")

@@ -6,6 +6,7 @@ staged result into the table can then be repeated as often as it takes. One writ
 """
 
 import re
+import secrets
 from collections.abc import Callable, Collection
 from datetime import date
 
@@ -18,6 +19,17 @@ from airgauge import workspace
 Combine = Callable[[DataFrame], DataFrame]
 
 
+def replacing(rows: DataFrame, folder: str, *own_patterns: str) -> DataFrameWriter:
+    """A writer that replaces the earlier output in ``folder``, provided that is all it holds."""
+    workspace.check_replaceable(rows.sparkSession, folder, *own_patterns)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def write_table(rows: DataFrame, folder: str) -> None:
+    """Replace a Parquet table."""
+    replacing(rows, folder).parquet(folder)
+
+
 class _ParquetTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
         self.spark = spark
@@ -38,7 +50,7 @@ class _ParquetTable:
         return rows.select(*self.schema.names)
 
     def _stage(self, rows: DataFrame, label: str) -> None:
-        self._conform(rows).write.parquet(self._staging, mode="overwrite")
+        write_table(self._conform(rows), self._staging)
         workspace.write_marker(self.spark, self._marker, label)
 
     def _is_staged(self, label: str) -> bool:
@@ -72,7 +84,7 @@ class WholeTable(_ParquetTable):
         self._publish()
 
     def _publish(self) -> None:
-        self._scan(self._staging).write.parquet(self.folder, mode="overwrite")
+        write_table(self._scan(self._staging), self.folder)
         workspace.write_marker(self.spark, self._marker, "")
 
 
@@ -103,7 +115,9 @@ class DatedTable(_ParquetTable):
         The rows of one date that one task produces end up in one file. Even after a stop, they
         are therefore either all in the table or not at all.
         """
-        self._writer(rows).option("maxRecordsPerFile", 0).parquet(self.folder, mode="append")
+        # Under the usual attempt number, the commit would take along a killed job's leftovers.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        self._writer(rows).options(maxRecordsPerFile=0, **attempt).parquet(self.folder, "append")
 
     def replace(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make ``rows`` the whole content of their own dates and of ``dates``."""
@@ -114,7 +128,7 @@ class DatedTable(_ParquetTable):
         # Spark leaves a date alone if it gets no rows, which shows in its file names not changing.
         for folder, files in before.items():
             if workspace.entries(self.spark, folder) == files:
-                self._empty().drop(self.date_column).write.parquet(folder, mode="overwrite")
+                write_table(self._empty().drop(self.date_column), folder)
 
     def stage(self, step: int, dates: Collection[date], combine: Combine) -> DataFrame:
         """``combine(rows of dates)``, computed once for ``step`` and to be passed to ``replace``.

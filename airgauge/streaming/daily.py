@@ -20,7 +20,7 @@ from airgauge.operators.readings import named_readings, union_by_name
 from airgauge.operators.roster import attach_account, keep_listed
 from airgauge.settings import LOOKBACK_DAYS, POOR_BELOW
 from airgauge.sinks.reports import write_snapshot
-from airgauge.sinks.tables import DatedTable, distinct_dates
+from airgauge.sinks.tables import DatedTable, distinct_dates, write_table
 from airgauge.sources.files import scan_history
 from airgauge.streaming.job import StreamJob
 
@@ -73,7 +73,7 @@ class DailySnapshots(StreamJob):
         run_together(
             self.spark,
             lambda: self._add(batch.where(~late), batch_id),
-            lambda: batch.where(late).write.parquet(late_folder, mode="overwrite"),
+            lambda: write_table(batch.where(late), late_folder),
         )
 
     def _add(self, on_time: DataFrame, batch_id: int) -> None:

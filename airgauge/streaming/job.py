@@ -1,12 +1,16 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airgauge.session import session_settings
 
+# Jobs start one at a time, because a start may change a setting and put it back.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches are applied to tables under one output folder.
@@ -37,7 +41,7 @@ class StreamJob(ABC):
         # A partition per core is plenty, whatever number the session has for large shuffles.
         cores = str(self.spark.sparkContext.defaultParallelism)
         settings = {"spark.sql.shuffle.partitions": cores} if self.keeps_state else {}
-        with session_settings(stream.sparkSession, settings):
+        with _STARTING, session_settings(stream.sparkSession, settings):
             return writer.start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airgauge import workspace
 from airgauge.concurrency import run_together
+from airgauge.sinks.tables import write_table
 from airgauge.sources.tables import read_stream
 from airgauge.streaming.job import StreamJob
 
@@ -54,7 +55,7 @@ def _prepare_deliveries(rows: DataFrame, arrival: str, count: int, folder: str)
         deliveries = split_deliveries(rows, arrival, count)
         names = [f"delivery-{number}" for number in range(len(deliveries))]
         writes = [
-            partial(delivery.write.parquet, f"{folder}/{name}", mode="overwrite")
+            partial(write_table, delivery, f"{folder}/{name}")
             for name, delivery in zip(names, deliveries)
         ]
         run_together(spark, *writes)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SPARK_OUTPUT = ("part-*", "_*", ".*.crc", ".spark-staging-*")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that every executor can reach."""
@@ -58,6 +60,20 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def check_replaceable(spark: SparkSession, folder: str, *own_patterns: str) -> None:
+    """Raise unless all in ``folder`` is Spark's output or matches one of the glob patterns.
+
+    Replacing an output must not take along files that someone else keeps in the same place.
+    """
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return
+    patterns = ",".join([*_SPARK_OUTPUT, *own_patterns])
+    is_own = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{{{patterns}}}")
+    if len(file_system.listStatus(path, is_own)) < len(file_system.listStatus(path)):
+        raise FileExistsError(f"{folder} holds files that are no output of this job.")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _locate(spark, folder)

@@ -1,13 +1,16 @@
 """One local session for all tests, and the folders of sample tables."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from airgauge.session import build_session
 
+JOBS_AT_ONCE = 4
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -37,3 +40,28 @@ def large_dir() -> str:
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="session")
+def _started() -> Iterator[tuple[ThreadPoolExecutor, dict]]:
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def ahead(request, spark, _started) -> Callable:
+    """For a test with the parameter ``name``: ``ahead(work)`` is ``work(name)``.
+
+    The first call starts the work for all of the test's names side by side. A job on small tables
+    leaves most cores idle, so this makes such tests several times faster.
+    """
+    pool, futures = _started
+
+    def result_of(work: Callable):
+        for item in request.session.items:
+            if item.function is request.function and item not in futures:
+                futures[item] = pool.submit(work, item.callspec.params["name"])
+        return futures[request.node].result()
+
+    return result_of

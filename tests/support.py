@@ -142,3 +142,11 @@ def json_document(folder: Path | str):
 def partition_values(folder: Path | str) -> list[str]:
     """The sorted values by which a folder is divided."""
     return sorted(path.name.split("=", 1)[1] for path in Path(folder).glob("*=*"))
+
+
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """Another session of the same application, with SQL settings of its own."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session

@@ -1,12 +1,15 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from collections import defaultdict
+from functools import cache
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from airgauge import cli
-from airgauge.session import session_settings
+from airgauge.functions.text import WHITE_SPACE
+from tests.support import session_with
 
 JOBS = {
     name: job
@@ -18,37 +21,45 @@ JOBS = {
 READS_PAGES = "vintage|enriched|dashboard|impact|catalog|release|outdated"
 MAY_USE_PYTHON = re.compile(f"{READS_PAGES}|heavy_hitters|head_to_head")
 
+SUPERSEDED_PLAN = re.compile(r"^(.*)\+- == Initial Plan ==\n(\1   .*\n)*", re.MULTILINE)
+
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.maxMetadataStringLength": "1000",
 }
 
 
-@pytest.fixture
-def plan_of(spark, tiny_dir, monkeypatch, capsys):
+@pytest.fixture(scope="module")
+def plan_of(spark, tiny_dir):
     """Run a job and return the final plans of its result and of all that it checkpoints."""
-    checkpoint = DataFrame.checkpoint
+    checkpoint, plans = DataFrame.checkpoint, defaultdict(list)
+
+    def record(rows):
+        # The literal that lists white space would break a plan's node over several lines.
+        plan = rows._jdf.queryExecution().executedPlan().toString().replace(WHITE_SPACE, "")
+        plans[rows.sparkSession].append(SUPERSEDED_PLAN.sub("", plan))
 
-    def checkpoint_and_explain(rows):
+    def checkpoint_and_record(rows):
         kept = checkpoint(rows)
-        rows.explain()
+        record(rows)
         return kept
 
+    @cache
     def run(name):
-        with session_settings(spark, NOTHING_IS_SMALL):
-            result = JOBS[name](spark, tiny_dir)
-            result.collect()
-            result.explain()
-        plans = capsys.readouterr().out.split("== Physical Plan ==")
-        return "".join(plan.split("\n+- == Initial Plan ==")[0] for plan in plans)
+        session = session_with(spark, NOTHING_IS_SMALL)
+        result = JOBS[name](session, tiny_dir)
+        result.collect()
+        record(result)
+        return "".join(plans[session])
 
-    monkeypatch.setattr(DataFrame, "checkpoint", checkpoint_and_explain)
-    return run
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", checkpoint_and_record)
+        yield run
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_no_job_pairs_everything_or_funnels_rows_through_one_task(plan_of, name):
-    plan = plan_of(name)
+def test_no_job_pairs_everything_or_funnels_rows_through_one_task(ahead, plan_of, name):
+    plan = ahead(plan_of)
     assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan)
     assert MAY_USE_PYTHON.search(name) or not re.search("Arrow|Pandas|Python", plan)
     for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
@@ -56,10 +67,19 @@ def test_no_job_pairs_everything_or_funnels_rows_through_one_task(plan_of, name)
 
 
 @pytest.mark.parametrize(
-    "name", ["account_versus_fleet", "similar_account_fleets", "poor_driver_prediction"]
+    "name, table",
+    [
+        ("account_versus_fleet", "telemetry"),
+        ("similar_account_fleets", "telemetry"),
+        ("poor_driver_prediction", "telemetry"),
+        ("manufacturer_share", "roaming_history"),
+        ("dashboard_refresh", "snapshot_files"),
+        ("poor_report_sync", "kpi_responses"),
+        ("impact_report_from_files", "report_files"),
+    ],
 )
-def test_jobs_that_use_their_sums_twice_scan_the_telemetry_once(plan_of, name):
-    assert len(re.findall(r"FileScan.*telemetry\.parquet", plan_of(name))) == 1
+def test_a_table_that_serves_several_ends_is_scanned_once(plan_of, name, table):
+    assert len(re.findall(rf"FileScan.*{table}\.parquet", plan_of(name))) == 1
 
 
 def test_the_envelope_filters_reach_the_scan_of_the_replies(plan_of):
