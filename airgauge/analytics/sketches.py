@@ -3,6 +3,7 @@
 import math
 import sys
 from collections.abc import Iterator
+from datetime import date
 from functools import partial
 
 import pyarrow as pa
@@ -59,6 +60,18 @@ def trailing_reach(summaries: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame
     )
 
 
+def reach_between(summaries: DataFrame, first_date: date, last_date: date) -> DataFrame:
+    """Each driver's readings and estimated distinct accounts over any range of dates."""
+    return (
+        summaries.where(F.col("run_date").between(first_date, last_date))
+        .groupBy("adapter_driver")
+        .agg(
+            *sums("readings"),
+            F.hll_sketch_estimate(F.hll_union_agg("account_sketch")).alias("accounts"),
+        )
+    )
+
+
 def score_quantiles(telemetry: DataFrame) -> DataFrame:
     """Each adapter's worst-case, low and typical score over its single readings."""
     score = non_critical_pct(or_zero("critical_sum"), total_minutes())

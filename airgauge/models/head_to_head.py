@@ -2,14 +2,15 @@
 
 Comparing within an account cancels out its network. The versions that an account ran on an adapter
 are its *lineup*, and every two of them play one match. Matches are counted but never listed: wins
-follow from ranks, and who met whom is one matrix per adapter, with a row for each of its versions
-however many accounts there are.
+follow from ranks, and who met whom is one sparse matrix per adapter. Its size depends on how many
+versions the vendor has released, and not on how many accounts or readings there are.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,28 @@ MIN_MINUTES = 1_000
 TOLERANCE = 1e-7
 MAX_STEPS = 500
 
-_TALLIES = "adapter string, drivers array<string>, wins array<double>, meetings array<double>"
+_TALLIES = """
+    adapter string, drivers array<string>, wins array<double>,
+    first array<bigint>, second array<bigint>, meetings array<double>
+"""
 _RATINGS = "adapter string, driver string, matches bigint, wins double, strength double"
 
 
+class Tally(NamedTuple):
+    """Each version's wins, and how often version ``first[i]`` met version ``second[i]``."""
+
+    drivers: Sequence[str]
+    wins: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    meetings: np.ndarray
+
+    def per_version(self, for_first: np.ndarray, for_second: np.ndarray) -> np.ndarray:
+        """Sum a value of each meeting over the meetings of each version."""
+        size = len(self.drivers)
+        return np.bincount(self.first, for_first, size) + np.bincount(self.second, for_second, size)
+
+
 def driver_head_to_head(telemetry: DataFrame, min_minutes: int = MIN_MINUTES) -> DataFrame:
     """Each version's matches, wins and strength. The lower critical share wins; a tie is half.
 
@@ -55,22 +74,25 @@ def driver_head_to_head(telemetry: DataFrame, min_minutes: int = MIN_MINUTES) ->
     )
 
 
-def solve_strengths(wins: np.ndarray, meetings: np.ndarray) -> np.ndarray:
+def solve_strengths(tally: Tally) -> np.ndarray:
     """The strengths at which every version is expected to win as often as it did.
 
     Each version also wins once and loses once against a standard of strength 1, which makes the
     solution unique and finite. Newton steps are damped so that every one of them is an ascent.
     """
     # Working with wins less losses keeps large counts from drowning the standard in rounding.
-    margin = 2 * wins - meetings.sum(axis=1)
-    log_strength = np.zeros(len(wins))
+    margin = 2 * tally.wins - tally.per_version(tally.meetings, tally.meetings)
+    log_strength = np.zeros(len(tally.drivers))
     for _ in range(MAX_STEPS):
-        edge = np.tanh(np.subtract.outer(log_strength, log_strength) / 2)
+        edge = np.tanh((log_strength[tally.first] - log_strength[tally.second]) / 2)
         edge_on_standard = np.tanh(log_strength / 2)
-        surplus = margin - (meetings * edge).sum(axis=1) - 2 * edge_on_standard
-        coupling = meetings * (1 - edge**2) / 2
-        curvature = np.diag(coupling.sum(axis=1) + 1 - edge_on_standard**2) - coupling
-        step = np.linalg.solve(curvature, surplus)
+        expected = tally.per_version(tally.meetings * edge, -tally.meetings * edge)
+        step = _newton_step(
+            tally,
+            surplus=margin - expected - 2 * edge_on_standard,
+            coupling=tally.meetings * (1 - edge**2) / 2,
+            anchor=1 - edge_on_standard**2,
+        )
         length = np.abs(step).max()
         if length < TOLERANCE:
             break
@@ -78,45 +100,59 @@ def solve_strengths(wins: np.ndarray, meetings: np.ndarray) -> np.ndarray:
     return np.exp(log_strength)
 
 
-def _add_up(parts: list[tuple]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Sum (versions, wins, meetings) triples over the union of their versions."""
-    drivers = sorted({driver for part in parts for driver in part[0]})
-    index = {driver: at for at, driver in enumerate(drivers)}
-    wins, meetings = np.zeros(len(drivers)), np.zeros((len(drivers), len(drivers)))
-    for part_drivers, part_wins, part_meetings in parts:
-        at = [index[driver] for driver in part_drivers]
-        wins[at] += part_wins
-        meetings[np.ix_(at, at)] += part_meetings
-    np.fill_diagonal(meetings, 0)
-    return drivers, wins, meetings
+def _newton_step(
+    tally: Tally, surplus: np.ndarray, coupling: np.ndarray, anchor: np.ndarray
+) -> np.ndarray:
+    """Solve curvature x step = surplus by conjugate gradients, without forming the curvature."""
+    diagonal = anchor + tally.per_version(coupling, coupling)
+    step, rest, direction = np.zeros_like(surplus), surplus, surplus / diagonal
+    error = first_error = rest @ direction
+    while error > first_error * TOLERANCE**2:
+        pull = coupling * (direction[tally.first] - direction[tally.second])
+        response = anchor * direction + tally.per_version(pull, -pull)
+        distance = error / (direction @ response)
+        step, rest = step + distance * direction, rest - distance * response
+        error, last_error = rest @ (rest / diagonal), error
+        direction = rest / diagonal + error / last_error * direction
+    return step
+
+
+def _add_up(parts: Sequence[Tally]) -> Tally:
+    """One tally over all versions of several."""
+    drivers = sorted({driver for part in parts for driver in part.drivers})
+    size, index = len(drivers), {driver: at for at, driver in enumerate(drivers)}
+    wins, cells = np.zeros(size), []
+    for part in parts:
+        at = np.array([index[driver] for driver in part.drivers])
+        wins[at] += part.wins
+        cells.append(at[part.first] * size + at[part.second])
+    filled, cell_of = np.unique(np.concatenate(cells), return_inverse=True)
+    meetings = np.bincount(cell_of, np.concatenate([part.meetings for part in parts]))
+    return Tally(drivers, wins, *np.divmod(filled, size), meetings)
+
+
+def _tally_of(lineup: dict) -> Tally:
+    second, first = np.tri(len(lineup["drivers"]), k=-1, dtype=bool).nonzero()
+    times = lineup["accounts"]
+    wins = np.multiply(lineup["wins"], times)
+    return Tally(lineup["drivers"], wins, first, second, np.full(len(first), times))
 
 
 def _tally_lineups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     lineups = (row for batch in batches for row in batch.to_pylist())
     for adapter, rows in groupby(lineups, itemgetter("adapter")):
-        drivers, wins, meetings = _add_up(
-            [
-                (row["drivers"], np.multiply(row["wins"], row["accounts"]), row["accounts"])
-                for row in rows
-            ]
-        )
-        tally = {"adapter": adapter, "drivers": drivers, "wins": wins, "meetings": meetings.ravel()}
-        yield pa.RecordBatch.from_pylist([tally])
+        tally = _add_up([_tally_of(row) for row in rows])
+        yield pa.RecordBatch.from_pylist([{"adapter": adapter, **tally._asdict()}])
 
 
 def _rate_adapter(tallies: pa.Table) -> pa.Table:
-    drivers, wins, meetings = _add_up(
-        [
-            (row["drivers"], row["wins"], np.reshape(row["meetings"], (len(row["drivers"]), -1)))
-            for row in tallies.to_pylist()
-        ]
-    )
+    tally = _add_up([Tally(**row) for row in tallies.drop_columns("adapter").to_pylist()])
     return pa.table(
         {
-            "adapter": pa.repeat(tallies["adapter"][0], len(drivers)),
-            "driver": drivers,
-            "matches": meetings.sum(axis=1).astype("int64"),
-            "wins": wins,
-            "strength": solve_strengths(wins, meetings),
+            "adapter": pa.repeat(tallies["adapter"][0], len(tally.drivers)),
+            "driver": tally.drivers,
+            "matches": tally.per_version(tally.meetings, tally.meetings).astype("int64"),
+            "wins": tally.wins,
+            "strength": solve_strengths(tally),
         }
     )

@@ -81,7 +81,8 @@ def poor_report_sync(
     """Bring the table ``open_problems`` from the last run up to this one; return the change log.
 
     The log is also kept under ``change_log``, one folder per run. If there is no table yet, it is
-    first filled from the run ``interval_days`` ago. Repeating a run changes nothing.
+    first filled from the run ``interval_days`` ago. The log scores that run anew, so replies that
+    landed since then count for it too. Repeating a run changes nothing.
     """
     output_dir = output_dir or scratch_folder(spark, "problems")
     as_of = as_instant(as_of)

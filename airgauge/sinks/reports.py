@@ -1,7 +1,7 @@
 """CSV and JSON reports.
 
-A single report is a folder of part files written through Spark's commit protocol. Read in name
-order, the parts keep the row order.
+A single report is a folder with ``part-00000.csv`` or ``.json``, and further parts if it is large.
+They are written through Spark's commit protocol and, read in name order, keep the row order.
 
 Snapshots and account reports are series of files such as ``roaming_data_2024-06-03.csv``. On
 storage that only Spark can reach, each of them is a folder ``file_name=<name>`` with one part.
@@ -10,10 +10,10 @@ storage that only Spark can reach, each of them is a folder ``file_name=<name>``
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgauge import layouts
+from airgauge import layouts, workspace
 from airgauge.functions.columns import ColumnOrName
 from airgauge.operators.headers import project_report_columns
 from airgauge.operators.impact import SECTIONS
@@ -52,11 +52,13 @@ def write_csv_report(
     ordered = rows.orderBy(*order_by) if order_by else rows
     report = project_report_columns(ordered, layout) if layout else ordered
     replacing(report, folder).options(**_CSV_OPTIONS).csv(folder)
+    _number_parts(rows.sparkSession, folder, "csv")
 
 
 def write_json_summary(summary: DataFrame, folder: str) -> None:
     """Replace a file that holds the single row of ``summary`` as one JSON object."""
     replacing(summary, folder).options(**_KEEP_NULLS).json(folder)
+    _number_parts(summary.sparkSession, folder, "json")
 
 
 def write_json_records(
@@ -84,6 +86,7 @@ def write_json_records(
         lines = numbered.sparkSession.range(1, numPartitions=1).select(F.lit("[]"))
     for folder in folders:
         replacing(lines, folder).text(folder)
+        _number_parts(numbered.sparkSession, folder, "json")
 
 
 def write_snapshot(snapshots: DataFrame, folder: str) -> None:
@@ -110,6 +113,13 @@ def write_impact_reports(report: DataFrame, slugs: DataFrame, folder: str) -> No
     _write_series(files, folder, layouts.IMPACT_REPORT, order, replaces=IMPACT_REPORT_PREFIX)
 
 
+def _number_parts(spark: SparkSession, folder: str, extension: str) -> None:
+    """Give the parts just written names that are the same in every run, so they can be linked."""
+    parts = [name for name in workspace.entries(spark, folder) if name.startswith("part-")]
+    for number, name in enumerate(parts):
+        workspace.move(spark, f"{folder}/{name}", f"{folder}/part-{number:05}.{extension}")
+
+
 def _name_by_account(rows: DataFrame, slugs: DataFrame, prefix: str) -> DataFrame:
     # An over-long name is cut and told apart by a digest, behind a dot that no slug contains.
     name = F.col("report_name")

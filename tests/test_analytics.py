@@ -149,6 +149,9 @@ def test_reach_summaries_stay_small_for_a_driver_that_everyone_runs(spark):
     assert max(len(sketch) for (sketch,) in rows_of(summaries, "account_sketch")) < 10_000
     *_, readings, estimate = rows_of(sketches.trailing_reach(summaries))[-1]
     assert readings == 50_000 and abs(estimate - 50_000) < 2_500
+    two_days = sketches.reach_between(summaries, date(2024, 7, 2), date(2024, 7, 3))
+    ((_, readings, estimate),) = rows_of(two_days)
+    assert readings == 10_000 and abs(estimate - 10_000) < 500
 
 
 def test_quantiles_are_within_one_percent_in_rank(spark, data_dir):

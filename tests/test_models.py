@@ -74,8 +74,8 @@ def test_every_strength_meets_its_equation_over_the_listed_matches(telemetry):
 
 
 def test_strengths_stay_finite_for_a_version_that_never_loses():
-    meetings = np.array([[0, 1e7], [1e7, 0]])
-    winner, loser = head_to_head.solve_strengths(np.array([1e7, 0]), meetings)
+    tally = head_to_head.Tally(["1", "2"], *map(np.array, ([1e7, 0], [0], [1], [1e7])))
+    winner, loser = head_to_head.solve_strengths(tally)
     assert winner * loser == pytest.approx(1)
     assert 2 * loser / (loser + 1) + 1e7 * loser / (loser + winner) == pytest.approx(1)
 
