@@ -31,18 +31,20 @@ def similar_fleets(
     """The pairs of accounts whose shared drivers are at least ``min_similarity`` of all theirs."""
     members = materialize(named_readings(telemetry).select("account_id", *_DRIVER).distinct())
     owners = materialize(_fleet_of_account(members).where(F.col("size") >= min_size))
-    fleets = owners.groupBy("fleet", "size").agg(F.min("account_id").alias("account_id"))
-    contents = materialize(members.join(fleets, "account_id").drop("account_id"))
+    fleets = owners.groupBy("fleet", "size").agg(
+        F.min("account_id").alias("account_id"), F.count("*").alias("owners")
+    )
+    contents = materialize(members.join(fleets, "account_id").select("fleet", "size", *_DRIVER))
 
     alike = _count_shared(_candidates(contents, min_similarity), contents)
-    equal = fleets.select(
+    equal = fleets.where(F.col("owners") > 1).select(
         F.col("fleet").alias("fleet_a"),
         F.col("fleet").alias("fleet_b"),
         F.col("size").alias("shared"),
         F.lit(1.0).alias("similarity"),
     )
     matches = alike.where(F.col("similarity") >= min_similarity).unionByName(equal)
-    return _name_accounts(matches, owners)
+    return _name_accounts(materialize(matches), owners)
 
 
 def _fleet_of_account(members: DataFrame) -> DataFrame:
@@ -102,7 +104,8 @@ def _name_accounts(matches: DataFrame, owners: DataFrame) -> DataFrame:
         return owners.select(F.col("fleet").alias(side), F.col("account_id").alias(name))
 
     half_named = join_lookup(owners_of("fleet_a", "one"), matches, ["fleet_a"], spread_by=["one"])
-    named = join_lookup(half_named, owners_of("fleet_b", "other"), ["fleet_b"], spread_by=["one"])
+    others = owners_of("fleet_b", "other").join(matches, "fleet_b", "left_semi")
+    named = join_lookup(half_named, others, ["fleet_b"], spread_by=["one"])
     once = (F.col("fleet_a") != F.col("fleet_b")) | (F.col("one") < F.col("other"))
     return named.where(once).select(
         F.least("one", "other").alias("account_a"),

@@ -172,7 +172,8 @@ def validate_responses(
         F.when(verdict == "ok", F.col(name).cast("bigint")).alias(name)
         for name in ("results", "dropped_results")
     ]
-    return join_lookup(judged, roster, ["account_id"], ["response_id"], how="left").select(
+    marked = join_lookup(judged, roster, ["account_id"], ["response_id"], how="left", salt_bits=2)
+    return marked.select(
         "response_id", "account_id", "deliveries", verdict.alias("verdict"), *counts, *envelope
     )
 

@@ -33,9 +33,13 @@ def keep_listed(rows: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def attach_account(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Repeat each row for every distinct ``account_name`` of its id; unlisted ids drop out."""
+    """Repeat each row for every distinct ``account_name`` of its id; unlisted ids drop out.
+
+    Jobs pass sums per id, which leave no account large. The roster grows with the customers, so
+    whether to broadcast it is left to Spark's check of its size.
+    """
     names = accounts.select("account_id", "account_name").dropna().distinct()
-    return join_lookup(rows, names, ["account_id"], spread_by=rows.columns)
+    return rows.join(names, "account_id")
 
 
 def account_slugs(accounts: DataFrame) -> DataFrame:
@@ -50,17 +54,18 @@ def account_slugs(accounts: DataFrame) -> DataFrame:
     # so that none of them can turn out to be this very name.
     stem = F.regexp_substr("slug", F.lit(rf"\A.*(?=-[0-9a-f]{{{SUFFIX_DIGITS}}}\z)"))
     lookalikes = names.select(stem.alias("slug"), F.xxhash64("account_name").alias("lookalike"))
-    slugs = (
+    shared_slugs = (
         names.unionByName(lookalikes.dropna(), allowMissingColumns=True)
         .groupBy("slug")
-        .agg(F.count("account_name").alias("names_sharing"), F.bit_xor("lookalike").alias("pepper"))
+        .agg(F.count("account_name").alias("sharing"), F.bit_xor("lookalike").alias("pepper"))
+        .where(F.col("sharing") > 1)
     )
 
     digest = F.sha2(F.concat_ws("/", "account_name", "pepper"), 256).substr(1, SUFFIX_DIGITS)
-    suffix = F.when(F.col("names_sharing") > 1, digest)
-    return join_lookup(names, slugs, ["slug"], spread_by=["account_name"]).select(
+    suffix = F.when(F.col("sharing").isNotNull(), digest)
+    return join_lookup(names, shared_slugs, ["slug"], ["account_name"], how="left").select(
         "account_name",
         "slug",
-        "names_sharing",
+        F.coalesce("sharing", F.lit(1)).alias("names_sharing"),
         F.concat_ws("-", "slug", suffix).alias("report_name"),
     )

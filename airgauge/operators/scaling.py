@@ -10,7 +10,7 @@ from airgauge.functions.columns import ColumnOrName, or_zero
 from airgauge.workspace import materialize
 
 # Salts are hashed to partitions, so it takes a few dozen for a key to spread evenly.
-SALTS = 2**5
+SALT_BITS = 5
 SMALL_SCAN_BYTES_PER_CORE = 16 * 1024 * 1024
 
 # monotonically_increasing_id keeps the position within the partition in this many low bits.
@@ -49,22 +49,27 @@ def join_lookup(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    *,
     small: bool | None = None,
+    salt_bits: int = SALT_BITS,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which a few keys may hold most of ``rows``.
 
-    The lookup is broadcast if its size is within the session's broadcast threshold. Beyond that,
-    the rows of every key are salted by a hash of the ``spread_by`` columns, and adaptive execution
-    splits any shuffle partition that is still too large. The salt does not vary between task
-    attempts, so retries are safe. A caller that has measured the lookup passes ``small``.
+    The lookup is broadcast if its size is within the session's broadcast threshold; a caller that
+    has measured it passes ``small``. Beyond that, the rows of every key are salted by a hash of
+    the ``spread_by`` columns, and adaptive execution splits any shuffle partition that is still too
+    large. The salt does not vary between task attempts, so retries are safe.
+
+    The lookup is copied once per salt. One that grows in step with ``rows`` should get few bits.
     """
     if small is None:
         small = estimated_bytes(lookup) <= broadcast_limit(rows.sparkSession)
     if small:
         return rows.join(F.broadcast(lookup), list(on), how)
     # A mask, unlike a remainder, is never null and so adds no filter to the scan below.
-    salted = rows.withColumn("_salt", F.hash(*spread_by).bitwiseAND(SALTS - 1))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    mask = 2**salt_bits - 1
+    salted = rows.withColumn("_salt", F.hash(*spread_by).bitwiseAND(mask))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(mask))))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
