@@ -1,10 +1,11 @@
 """Forecasting each account's critical minutes for the days of the coming week.
 
 The model is the account's level times the fleet's weekday profile, both learned from the weeks
-before the cutoff. The level is a median, because accounts have bad days and silent days, and a
-mean would carry those into every forecast.
+before the cutoff. Both are medians, because accounts have bad days and silent days, and a mean
+would carry those into every forecast.
 """
 
+import statistics
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -85,10 +86,9 @@ def forecast_quality(forecasts: DataFrame) -> DataFrame:
 
 
 def _weekday_profile(fleet_minutes: dict[int, int], days: range) -> list[float]:
-    """Each weekday's mean fleet minutes. One is added so that no weight is 0."""
-
-    def mean(some_days: list[int]) -> float:
-        return 1 + sum(max(fleet_minutes.get(day, 0), 0) for day in some_days) / len(some_days)
-
-    weekdays = [[day for day in days if day % WEEK == weekday] for weekday in range(WEEK)]
-    return [mean(same_weekday or list(days)) for same_weekday in weekdays]
+    """Each weekday's median fleet minutes. One is added so that no weight is 0."""
+    weekdays = [[day for day in days if day % WEEK == weekday] or days for weekday in range(WEEK)]
+    return [
+        1.0 + statistics.median(max(fleet_minutes.get(day, 0), 0) for day in same_weekday)
+        for same_weekday in weekdays
+    ]

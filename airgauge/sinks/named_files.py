@@ -8,7 +8,7 @@ repeated writes the same files again, so losing an executor does no harm.
 
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -16,9 +16,11 @@ from operator import itemgetter
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from airgauge import workspace
+from airgauge.functions.columns import ColumnOrName
 
 # The task function travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,12 +46,18 @@ def arrow_uri(spark: SparkSession, folder: str) -> str | None:
         return None
 
 
-def write_named_files(lines: DataFrame, uri: str, header: str) -> DataFrame:
+def write_named_files(
+    rows: DataFrame, uri: str, header: str, order: Sequence[ColumnOrName]
+) -> DataFrame:
     """The index of the files, ``file_name`` and ``records``. Computing it writes them.
 
-    ``lines`` has the columns ``file_name`` and ``line``, with each file's lines adjacent, in order
-    and in one partition.
+    Each row is one ``line`` of the file ``file_name``.
     """
+    # To Python, the input of a dying task seems to end normally. Only the mark on a file's last
+    # line proves that the file is whole.
+    in_file = Window.partitionBy("file_name").orderBy(*order)
+    is_last = F.lead("file_name").over(in_file).isNull()
+    lines = rows.select("file_name", "line", is_last.alias("is_last"))
     write = partial(_write_partition, uri=uri, header=header)
     return lines.mapInArrow(write, "file_name string, records bigint")
 
@@ -58,19 +66,18 @@ def _write_partition(
     batches: Iterator[pa.RecordBatch], uri: str, header: str
 ) -> Iterator[pa.RecordBatch]:
     file_system, folder = FileSystem.from_uri(uri)
-    lines = (
-        pair
-        for batch in batches
-        for pair in zip(batch["file_name"].to_pylist(), batch["line"].to_pylist())
-    )
+    lines = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     index = []
     for name, file_lines in groupby(lines, itemgetter(0)):
         draft, records = f"{folder}/{DRAFTS.replace('*', uuid.uuid4().hex)}", 0
         with file_system.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as stream:
             stream.write(f"{header}\n".encode())
-            for _, line in file_lines:
+            for _, line, is_last in file_lines:
                 stream.write(f"{line}\n".encode())
                 records += 1
+        if not is_last:
+            file_system.delete_file(draft)
+            raise EOFError(f"The lines of {name} ended early.")
         file_system.move(draft, f"{folder}/{name}")
         index.append({"file_name": name, "records": records})
     if index:

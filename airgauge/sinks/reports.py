@@ -140,9 +140,9 @@ def _write_series(
 
     Earlier files of other names stay, unless ``replaces`` gives the prefix of a series to replace.
     """
-    ordered = rows.repartition("file_name").sortWithinPartitions("file_name", *order)
     uri = named_files.arrow_uri(rows.sparkSession, folder)
     if uri is None:
+        ordered = rows.repartition("file_name").sortWithinPartitions("file_name", *order)
         report = project_report_columns(ordered, layout, keep=["file_name"])
         if replaces:
             writer = replacing(report, folder, f"file_name={replaces}*")
@@ -151,9 +151,9 @@ def _write_series(
         writer.options(**_CSV_OPTIONS).partitionBy("file_name").csv(folder)
         return
 
-    line = F.to_csv(F.struct(*[field.name for field in layout]), _CSV_OPTIONS).alias("line")
+    line = F.to_csv(F.struct(*[field.name for field in layout]), _CSV_OPTIONS)
     header = ",".join(field.header for field in layout)
-    index = named_files.write_named_files(ordered.select("file_name", line), uri, header)
+    index = named_files.write_named_files(rows.withColumn("line", line), uri, header, order)
     if replaces:
         # Replacing the folder's index replaces the files that it listed.
         replacing(index, folder, f"{replaces}*.csv", named_files.DRAFTS).json(folder)

@@ -10,7 +10,7 @@ from airgauge.functions.times import split_duration
 from airgauge.operators import csv_files, headlines, scorecard, snapshot_files
 from airgauge.settings import DENYLIST, MIN_SAMPLES
 from airgauge.sinks.reports import write_csv_report, write_json_summary
-from airgauge.sinks.tables import WholeTable
+from airgauge.sinks.tables import WholeTable, write_table
 from airgauge.streaming.job import StreamJob
 
 FILE_SUMS = "file_id bigint, folder string, file_name string, verdict string, critical_sum bigint"
@@ -82,7 +82,7 @@ class Scorecard(StreamJob):
         time_lost = headlines.critical_time(totals)
         run_together(
             self.spark,
-            lambda: self.table.merge(lambda _: rows),
+            lambda: write_table(rows, self.table.folder),
             lambda: write_csv_report(rows, f"{self.output_dir}/scorecard_csv", layouts.SCORECARD),
             lambda: write_json_summary(time_lost, f"{self.output_dir}/critical_time"),
         )

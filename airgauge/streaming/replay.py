@@ -17,7 +17,8 @@ DELIVERIES = 3
 
 def split_deliveries(rows: DataFrame, arrival: str, count: int = DELIVERIES) -> list[DataFrame]:
     """All rows, in up to ``count`` equally wide ranges of the id, date or time ``arrival``."""
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    # Through Arrow, times arrive in UTC and not in this machine's zone, where they may jump.
+    first, last = [bound[0].as_py() for bound in rows.agg(F.min(arrival), F.max(arrival)).toArrow()]
     if first == last or count == 1:
         return [rows]
     cuts = sorted({first + (last - first) * step // count for step in range(1, count)})

@@ -128,6 +128,31 @@ def test_similar_fleets_equal_a_comparison_of_all_pairs(spark):
     assert rows_of(similarity.similar_fleets(telemetry(spark, rows))) == expected
 
 
+ODD_READINGS = [
+    *[reading("a", "2024-07-01", good=50, critical=50)] * 2,
+    reading("b", "2024-07-10", good=10, critical=None, provider="Other - W6"),
+    reading("b", "2024-07-11", good=None, critical=None, warning_sum=None),
+    reading("c", "2024-07-11", good=0, critical=999_000, driver=None),
+    reading("d", "2024-07-11", critical=7, provider=None),
+    reading("e", "2024-07-11", good=0, critical=1_900, provider=""),
+]
+
+
+def test_the_sketches_are_exact_on_a_few_odd_rows(spark):
+    rows = telemetry(spark, ODD_READINGS)
+    assert rows_of(sketches.trailing_reach(sketches.reach_summaries(rows))) == [
+        ("1.0", date(2024, 7, 11), 1, 1),
+        ("W6 - 1.0", date(2024, 7, 1), 2, 1),
+        ("W6 - 1.0", date(2024, 7, 10), 3, 2),
+        ("W6 - 1.0", date(2024, 7, 11), 2, 1),
+    ]
+    assert rows_of(sketches.score_quantiles(rows)) == [("", 1, 0, 0, 0), ("W6", 3, 50, 50, 50)]
+    assert rows_of(sketches.critical_heavy_hitters(rows)) == [
+        ("c", "Acme - W6", 999_000, 1_001_000),
+        ("e", "", 1_900, 1_001_000),
+    ]
+
+
 def test_reach_estimates_are_close_to_the_exact_counts(spark, data_dir):
     exact = run_sql(
         data_dir,

@@ -3,7 +3,8 @@
 import math
 import random
 from collections import defaultdict
-from itertools import groupby, permutations
+from datetime import date, timedelta
+from itertools import groupby, permutations, product
 
 import numpy as np
 import pytest
@@ -197,6 +198,52 @@ def test_segments_are_tight_and_accounts_lie_nearest_their_own(spark, data_dir):
     assert ((points - centres[segment]) ** 2).sum() <= 0.55 * (points**2).sum()
 
 
+@pytest.fixture
+def planted(spark):
+    """Six weeks in which every fourth network and version 2 are each five times as bad.
+
+    Weekends have half the minutes, and accounts 0 and 1 never run version 2.
+    """
+    rows = list(ODD_READINGS)
+    for account, version, offset in product(range(12), (1, 2), range(42)):
+        day = date(2024, 6, 3) + timedelta(offset)
+        minutes = 1_000 if day.weekday() >= 5 else 2_000
+        critical = minutes // 1_000 * (5 if account % 4 == 0 else 1) * (5 if version == 2 else 1)
+        if version == 1 or account > 1:
+            counters = minutes - critical, critical
+            rows.append(reading(f"{account:02}", str(day), *counters, driver=str(version)))
+    return frame(spark, schemas.TELEMETRY, rows)
+
+
+def test_the_prediction_finds_the_planted_poor_drivers(planted):
+    predicted = poor_risk.predict_poor_drivers(planted, learning.PREDICTION_CUTOFF)
+    likely = predicted.where(F.col("probability") > 0.5)
+    expected = [("04", "2", True), ("08", "2", True)]
+    assert rows_of(likely, "account_id", "driver", "actual_poor") == expected
+
+
+def test_the_forecast_finds_the_planted_week_despite_a_bad_day(spark, planted):
+    bad_day = frame(spark, schemas.TELEMETRY, [reading("05", "2024-07-02", critical=5_000)])
+    forecasts = forecast.forecast_critical_minutes(planted.union(bad_day), learning.FORECAST_START)
+    estimate, actual = np.array(rows_of(forecasts, "forecast_minutes", "actual_minutes")).T
+    assert len(actual) == 12 * 7 and estimate == pytest.approx(actual, rel=0.02)
+
+
+def test_untried_scores_follow_the_planted_networks(planted):
+    scores = untried.untried_driver_scores(planted, learning.UNTRIED_CUTOFF)
+    assert rows_of(scores, "account_id", "driver", "predicted_share") == [
+        ("00", "2", pytest.approx(0.025, rel=0.25)),
+        ("01", "2", pytest.approx(0.005, rel=0.25)),
+    ]
+
+
+def test_segments_find_the_planted_kinds_of_account(planted):
+    ordinary = planted.where(F.length("account_id") == 2)
+    found = dict(rows_of(segments.account_segments(ordinary, segments=4), "account_id", "segment"))
+    kinds = {(found[f"{account:02}"], account % 4 == 0, account > 1) for account in range(12)}
+    assert len(kinds) == len(set(found.values())) == 4
+
+
 @pytest.mark.parametrize("rows", [ODD_READINGS, [reading()], [reading("a"), reading("b")]])
 def test_models_give_sound_numbers_on_next_to_nothing(spark, rows):
     few = frame(spark, schemas.TELEMETRY, rows)
