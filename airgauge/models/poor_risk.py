@@ -43,12 +43,8 @@ def predict_poor_drivers(
     examples = materialize(_examples(_period_sums(telemetry, cutoff, days), below))
     training = examples.where(F.col("for_training") & F.col("actual_poor").isNotNull())
     scored = _fit_and_apply(training, examples.where(~F.col("for_training")))
-    return scored.select(
-        *_COMBINATION,
-        F.round("probability", PROBABILITY_DIGITS).alias("probability"),
-        "actual_poor",
-        "recent_share",
-    )
+    probability = F.round("probability", PROBABILITY_DIGITS).alias("probability")
+    return materialize(scored.select(*_COMBINATION, probability, "actual_poor", "recent_share"))
 
 
 def prediction_quality(predictions: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def stream_critical_incidents(
 ) -> DataFrame:
     """Group each account's severely critical readings into incidents as telemetry arrives."""
     job = CriticalIncidents(spark, _job_folder(spark, output_dir, "incidents"))
-    telemetry = read_table(spark, data_dir, "telemetry")
+    telemetry = read_table(spark, data_dir, "telemetry").drop("provider", "driver", "client_count")
     return replay(job, telemetry, "landed_at", deliveries)
 
 
