@@ -1,13 +1,13 @@
 """Accounts that run nearly the same drivers.
 
 An account's *fleet* is its set of distinct providers and versions. Accounts are never compared
-with each other. Equal fleets are first collapsed into one, MinHash banding then proposes the pairs
-of distinct fleets that may be alike, and each proposal is checked exactly.
+with each other. Equal fleets are first collapsed into one. Two distinct fleets then meet only if
+they share both a rare driver and a MinHash band, and each such pair is checked exactly.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airgauge.operators.readings import named_readings
@@ -17,12 +17,13 @@ from airgauge.workspace import materialize
 MIN_FLEET_SIZE = 5
 MIN_SIMILARITY = 0.8
 
-# Long bands keep unlike fleets apart: two that share a third of their drivers meet in one band in
-# 2,187. The number of bands follows from the chance of missing a pair right at the threshold.
-BAND_LENGTH = 7
+# Two fleets that share a fifth of their drivers agree in one band in 625. The number of bands
+# follows from the chance of missing a pair right at the threshold.
+BAND_LENGTH = 4
 MISS_CHANCE = 1e-4
 
 _DRIVER = ("provider", "driver")
+_ROUNDING_SLACK = 1e-9
 
 
 def similar_fleets(
@@ -36,7 +37,7 @@ def similar_fleets(
     )
     contents = materialize(members.join(fleets, "account_id").select("fleet", "size", *_DRIVER))
 
-    alike = _count_shared(_candidates(contents, min_similarity), contents)
+    alike = _count_shared(candidate_fleets(contents, min_similarity), contents)
     equal = fleets.where(F.col("owners") > 1).select(
         F.col("fleet").alias("fleet_a"),
         F.col("fleet").alias("fleet_b"),
@@ -55,34 +56,54 @@ def _fleet_of_account(members: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(contents: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs of fleets that agree in a whole band and are close enough in size."""
-    band_misses = 1 - min_similarity**BAND_LENGTH
-    bands = math.ceil(math.log(MISS_CHANCE, band_misses)) if band_misses else 1
-    minima = [F.min(F.xxhash64("token", "band", F.lit(row))) for row in range(BAND_LENGTH)]
-    buckets = (
-        contents.select("fleet", "size", F.xxhash64(*_DRIVER).alias("token"))
-        .repartition("fleet")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("fleet", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
+def candidate_fleets(contents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """The pairs of fleets that may be alike, the smaller one first.
+
+    With each fleet's drivers ordered from rare to popular, the first one that two alike fleets
+    share must leave enough drivers after it in both (Xiao et al., "Efficient Similarity Joins for
+    Near Duplicate Detection", 2008). That loses no pair, and keeps apart the many fleets that have
+    only a popular core in common. The bands keep apart those that have only a rare driver.
+    """
+    tokens = contents.select("fleet", "size", F.xxhash64(*_DRIVER).alias("token"))
+    popularity = tokens.groupBy("token").agg(F.count("*").alias("popularity"))
+    popular_first = Window.partitionBy("fleet").orderBy(F.desc("popularity"), "token")
+    share_left = F.row_number().over(popular_first) / F.col("size") + _ROUNDING_SLACK
+    keys = (
+        join_lookup(tokens, popularity, ["token"], spread_by=["fleet"])
+        .select("fleet", "size", "token", share_left.alias("share_left"))
+        .join(_band_hashes(tokens, min_similarity), "fleet")
     )
 
-    def side(name: str) -> DataFrame:
-        return buckets.select(
-            "bucket", F.col("fleet").alias(f"fleet_{name}"), F.col("size").alias(f"size_{name}")
+    def side(name: str, needed_share: float) -> DataFrame:
+        return keys.where(F.col("share_left") >= needed_share).select(
+            F.xxhash64("token", "band_hash").alias("bucket"),
+            F.col("fleet").alias(f"fleet_{name}"),
+            F.col("size").alias(f"size_{name}"),
         )
 
-    size_ratio = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    smaller_first = (size_a < size_b) | ((size_a == size_b) & (F.col("fleet_a") < F.col("fleet_b")))
     return (
-        side("a")
-        .join(side("b"), "bucket")
-        .where((F.col("fleet_a") < F.col("fleet_b")) & (size_ratio >= min_similarity))
+        side("a", 2 * min_similarity / (1 + min_similarity))
+        .join(side("b", min_similarity), "bucket")
+        .where(smaller_first & (size_a / size_b >= min_similarity))
         .drop("bucket")
         .distinct()
     )
 
 
+def _band_hashes(tokens: DataFrame, min_similarity: float) -> DataFrame:
+    band_misses = 1 - min_similarity**BAND_LENGTH
+    bands = math.ceil(math.log(MISS_CHANCE, band_misses)) if band_misses else 1
+    minima = [F.min(F.xxhash64("token", "band", F.lit(row))) for row in range(BAND_LENGTH)]
+    return (
+        tokens.repartition("fleet")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("fleet", "band")
+        .agg(F.xxhash64(*minima).alias("band_hash"))
+    )
+
+
 def _count_shared(candidates: DataFrame, contents: DataFrame) -> DataFrame:
     def drivers_of(side: str) -> DataFrame:
         return contents.select(F.col("fleet").alias(side), *_DRIVER)

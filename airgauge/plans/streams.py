@@ -1,7 +1,9 @@
 """The streaming jobs, fed with a stored table in its order of arrival.
 
-Each returns the job's table once the stream has ended. To follow a live inbox instead, start the
-job's class from :mod:`airgauge.streaming` on :func:`airgauge.sources.tables.read_stream`.
+Each returns the job's table once the stream has ended. An ``output_dir`` belongs to one replay:
+calling a job on it again finishes that replay and takes in no rows added to the table since. To
+follow a live inbox, start the job's class from :mod:`airgauge.streaming` on
+:func:`airgauge.sources.tables.read_stream`.
 """
 
 from pyspark.sql import DataFrame, SparkSession

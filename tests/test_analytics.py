@@ -111,10 +111,10 @@ def test_upgrade_paths_are_followed_however_long_they_are(spark):
 
 def test_similar_fleets_equal_a_comparison_of_all_pairs(spark):
     generator = random.Random(5)
-    templates = [generator.sample(range(30), size) for size in (5, 6, 10, 20)]
+    templates = [generator.sample(range(30), size) for size in (5, 6, 10, 20, 29)]
     fleets = {
         f"account {number:02}": {d for d in generator.choice(templates) if generator.random() < 0.9}
-        for number in range(60)
+        for number in range(100)
     }
     rows = [reading(name, driver=str(d)) for name, drivers in fleets.items() for d in drivers]
     rows += [*rows[:50], *[reading(name, driver=None) for name in fleets]]
@@ -128,6 +128,16 @@ def test_similar_fleets_equal_a_comparison_of_all_pairs(spark):
     assert rows_of(similarity.similar_fleets(telemetry(spark, rows))) == expected
 
 
+def test_a_core_that_every_fleet_has_does_not_pair_them_up(spark):
+    rows = [
+        (number, 10, "Acme - W6", str(driver))
+        for number in range(300)
+        for driver in [*range(8), f"own {number}", f"also own {number}"]
+    ]
+    contents = frame(spark, "fleet int, size bigint, provider string, driver string", rows)
+    assert similarity.candidate_fleets(contents).isEmpty()
+
+
 ODD_READINGS = [
     *[reading("a", "2024-07-01", good=50, critical=50)] * 2,
     reading("b", "2024-07-10", good=10, critical=None, provider="Other - W6"),
