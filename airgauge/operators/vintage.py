@@ -93,8 +93,8 @@ def enriched_scorecard(scorecard: DataFrame, pages: DataFrame) -> DataFrame:
 def upsert_vintages(cache: DataFrame, pages: DataFrame) -> DataFrame:
     """The cache after one more delivery of pages.
 
-    Page ids rise with arrival, so the highest id in the cache tells which pages it has counted.
-    Those are skipped before they are parsed, and repeating a delivery changes nothing.
+    Deliveries must come in the order of their page ids, so that the highest id in the cache tells
+    which pages it has counted. Those are skipped unparsed, and a repeated delivery changes nothing.
     """
     counted_through = cache.agg(F.max("last_page_id")).first()[0]
     if counted_through is not None:

@@ -12,7 +12,7 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # JSON bodies compress about sixfold, so a small shuffle block can be much work to decode.
+    # JSON bodies compress well, so a small shuffle block can be much work to decode.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Sketches are aggregated per adapter or driver; beyond this many a task falls back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
@@ -20,7 +20,7 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression slows plan building severalfold.
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

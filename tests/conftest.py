@@ -11,12 +11,12 @@ from airgauge.session import build_session
 
 JOBS_AT_ONCE = 4
 
+TEST_SETTINGS = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    )
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -82,6 +82,12 @@ def reply(response_id: int, *results: dict, account="a", when="2024-07-10", **co
     } | columns
 
 
+def catalog_page(*dates: str) -> str:
+    """A made-up search page that lists one result per date text."""
+    results = "".join(f"<tr>{'<td>x</td>' * 4}<td>{text}</td></tr>" for text in dates)
+    return f"<table><tr><td><table><tr><th>Name</th></tr>{results}</table></td></tr></table>"
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The sorted rows as tuples, nulls first, with timestamps as UTC instants."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table

@@ -9,8 +9,16 @@ import pytest
 from airgauge import layouts, schemas
 from airgauge.operators import impact, roster
 from airgauge.plans import reports
-from tests.support import at, frame, partition_values, reply, result, rows_of, write_tables
-from tests.test_pages import catalog_page
+from tests.support import (
+    at,
+    catalog_page,
+    frame,
+    partition_values,
+    reply,
+    result,
+    rows_of,
+    write_tables,
+)
 
 POOR = result(good=90, critical=10)
 

@@ -6,16 +6,19 @@ import pytest
 
 from airgauge.operators import markup, vintage
 from airgauge.plans import pages
-from tests.support import assert_same_table, at, csv_lines, frame, rows_of, write_tables
+from tests.support import (
+    assert_same_table,
+    at,
+    catalog_page,
+    csv_lines,
+    frame,
+    rows_of,
+    write_tables,
+)
 
 DEFAULTS = ("Not Found", "Purpose section not found.", "", "", "")
 
 
-def catalog_page(*dates):
-    results = "".join(f"<tr>{'<td>x</td>' * 4}<td>{text}</td></tr>" for text in dates)
-    return f"<table><tr><td><table><tr><th>Name</th></tr>{results}</table></td></tr></table>"
-
-
 def download_page(version):
     return f'<select id="version-driver-select"><option>{version}</option></select>'
 
