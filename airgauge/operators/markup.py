@@ -13,6 +13,7 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -42,7 +43,8 @@ def parse_pages(
             yield batch.drop_columns("html").append_column(name, found)
 
     schema = StructType([*pages.drop("html").schema, StructField(name, data_type)])
-    return spread(pages).mapInArrow(parse, schema)
+    # A download that broke off may end inside a character, which Python would refuse to decode.
+    return spread(pages).withColumn("html", F.make_valid_utf8("html")).mapInArrow(parse, schema)
 
 
 class _Finished(Exception):

@@ -3,8 +3,10 @@
 from datetime import date
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from airgauge.operators import markup, vintage
+from airgauge.operators import markup, releases, vintage
 from airgauge.plans import pages
 from tests.support import (
     assert_same_table,
@@ -18,6 +20,10 @@ from tests.support import (
 
 DEFAULTS = ("Not Found", "Purpose section not found.", "", "", "")
 
+TAGS = ("table", "tr", "td", "p", "ul", "li", "select", "option", "script", "br")
+FRAGMENTS = [form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", "<{} id/>")]
+FRAGMENTS += ["x", "<", "&", "&#xD800;", "<!--", "-->", "<![", '"']
+
 
 def download_page(version):
     return f'<select id="version-driver-select"><option>{version}</option></select>'
@@ -147,6 +153,22 @@ def test_broken_pages_give_the_defaults(spark, tmp_path):
     assert summaries == [(number, *DEFAULTS) for number in range(len(htmls))]
 
 
+def test_a_page_that_is_cut_inside_a_character_is_still_read(spark):
+    cut = "<p>Purpose</p><p>W6®".encode()[:-1]
+    saved = frame(spark, "page_id bigint, html binary", [(1, cut)])
+    summary = releases.release_info(saved.withColumn("html", saved.html.cast("string")))
+    assert rows_of(summary, "purpose") == [("W6\N{REPLACEMENT CHARACTER}",)]
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=10).map("".join))
+def test_no_jumble_of_tags_stops_the_readers(jumble):
+    assert all("text" in block for block in markup.page_blocks(jumble))
+    html = f"<table><table>{jumble}"
+    whole = markup.nested_table_column(html, 1)
+    assert markup.nested_table_column(html, 1, last_row=2) == whole[:2]
+
+
 def test_a_late_fetch_splits_the_period_that_it_falls_into(spark, tmp_path, out):
     fetches = [("01", "1"), ("09", "1"), ("10", "1"), ("11", None), ("05", "0"), ("05", "2")]
     rows = [
