@@ -1,7 +1,6 @@
 """Nearest neighbours, against brute force."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from airgauge.llm import forest, queries
