@@ -1,3 +1,3 @@
-"""Wi-Fi roaming quality by adapter and driver version, computed with Spark."""
+"""Wi-Fi handover quality by adapter and driver version, computed with Spark."""
 
 __version__ = "0.1.0"

@@ -2,6 +2,8 @@
 
 from typing import NamedTuple
 
+from airgauge.settings import PERCENT_HEADER
+
 
 class Field(NamedTuple):
     """One column of a file: its name in DataFrames, its header in the file and its type."""
@@ -13,8 +15,6 @@ class Field(NamedTuple):
 
 Layout = tuple[Field, ...]
 
-PERCENT_HEADER = "Good Roaming Calculation (%)"
-
 ACCOUNT_NAME = Field("account_name", "Account Name", "string")
 ADAPTER = Field("adapter", "Adapter", "string")
 DRIVER = Field("driver", "Driver", "string")

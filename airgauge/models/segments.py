@@ -1,4 +1,4 @@
-"""Peer groups of accounts that are alike in size, variety of drivers and roaming quality."""
+"""Peer groups of accounts that are alike in size, variety of drivers and quality."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector

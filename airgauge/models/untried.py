@@ -1,4 +1,4 @@
-"""Predicting how the versions that an account has not run yet would roam on its network."""
+"""Predicting how the versions that an account has not run yet would do on its network."""
 
 from datetime import date, datetime
 from itertools import product

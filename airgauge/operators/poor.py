@@ -1,4 +1,4 @@
-"""Each account's drivers and which of them roam poorly.
+"""Each account's drivers and which of them do poorly.
 
 Unlike the scorecard, these know no denylist and no minimum of minutes: an account wants to hear
 of every driver that gives it trouble.

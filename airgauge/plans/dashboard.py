@@ -12,7 +12,7 @@ from airgauge.operators.csv_files import rejected_files
 from airgauge.operators.readings import union_by_name
 from airgauge.operators.snapshot_files import digest_snapshot_files
 from airgauge.plans.replies import response_flatten
-from airgauge.settings import MIN_SAMPLES
+from airgauge.settings import HISTORY_TABLE, MIN_SAMPLES
 from airgauge.sinks import reports
 from airgauge.sinks.tables import write_table
 from airgauge.sources.tables import read_table
@@ -59,8 +59,8 @@ def total_samples(
 
 
 def history_critical_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report all time lost to critical roaming in the stored history."""
-    return headlines.critical_time(read_table(spark, data_dir, "roaming_history"))
+    """Report all time lost to critical minutes in the stored history."""
+    return headlines.critical_time(read_table(spark, data_dir, HISTORY_TABLE))
 
 
 def dashboard_refresh(
@@ -120,7 +120,7 @@ def dashboard_refresh(
 
 
 def _scored_drivers(spark: SparkSession, data_dir: str, min_samples: int) -> DataFrame:
-    history = read_table(spark, data_dir, "roaming_history")
+    history = read_table(spark, data_dir, HISTORY_TABLE)
     return scorecard.score_drivers(history, read_table(spark, data_dir, "denylist"), min_samples)
 
 

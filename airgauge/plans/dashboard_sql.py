@@ -4,8 +4,9 @@ from airgauge.plans.common_sql import SCORECARD_CTE, duration, maker, totals
 from airgauge.plans.files_sql import SNAPSHOT_FILES_CTE, present
 from airgauge.plans.pages_sql import CATALOG_CTE
 from airgauge.plans.replies_sql import REPLIES_CTE, SNAPSHOTS_CTE
+from airgauge.settings import HISTORY_TABLE
 
-STORED_SCORECARD_CTE = f"history AS (SELECT * FROM roaming_history), {SCORECARD_CTE}"
+STORED_SCORECARD_CTE = f"history AS (SELECT * FROM {HISTORY_TABLE}), {SCORECARD_CTE}"
 
 ENRICHED_CTE = f"""
 {CATALOG_CTE},
@@ -36,7 +37,7 @@ TOTAL_SAMPLES = f"WITH {STORED_SCORECARD_CTE} SELECT {totals('total_sum')} FROM
 
 HISTORY_CRITICAL_TIME = f"""
 SELECT total_minutes, {duration("total_minutes")}
-FROM (SELECT coalesce(sum(critical_sum), 0)::BIGINT AS total_minutes FROM roaming_history)
+FROM (SELECT coalesce(sum(critical_sum), 0)::BIGINT AS total_minutes FROM {HISTORY_TABLE})
 """
 
 DASHBOARD_REFRESH = f"""

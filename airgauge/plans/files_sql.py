@@ -5,8 +5,8 @@ way to the cells than the one that the library takes.
 """
 
 from airgauge.functions.cells import MISSING_TOKENS
-from airgauge.layouts import PERCENT_HEADER
 from airgauge.plans.common_sql import SCORECARD_CTE, duration, trimmed
+from airgauge.settings import PERCENT_HEADER, SNAPSHOT_PREFIX
 
 
 def present(cell: str) -> str:
@@ -63,7 +63,7 @@ def _csv_cte(table: str, prefix: str, header: str = "lines[1]") -> str:
 
 
 SNAPSHOT_FILES_CTE = f"""
-{_csv_cte("snapshot_files", "roaming_data")},
+{_csv_cte("snapshot_files", SNAPSHOT_PREFIX)},
 typed_records AS MATERIALIZED (
     SELECT file_id, row_no,
            try_cast(regexp_extract(file_name, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS DATE)

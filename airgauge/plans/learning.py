@@ -78,7 +78,7 @@ def untried_driver_scores(
     *,
     cutoff: datetime = UNTRIED_CUTOFF,
 ) -> DataFrame:
-    """Predict how versions would roam for accounts yet to try them; report ``untried_quality``."""
+    """Predict how versions would do for accounts yet to try them; report ``untried_quality``."""
     output_dir = output_dir or scratch_folder(spark, "untried")
     rows = untried.untried_driver_scores(read_table(spark, data_dir, "telemetry"), cutoff)
     write_json_summary(untried.untried_quality(rows), f"{output_dir}/untried_quality")

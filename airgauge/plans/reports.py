@@ -47,7 +47,7 @@ def find_poor_drivers(
     days: int = LOOKBACK_DAYS,
     below: float = POOR_BELOW,
 ) -> DataFrame:
-    """List each account's drivers that roamed poorly in the days before ``as_of``, worst first."""
+    """List each account's drivers that did poorly in the days before ``as_of``, worst first."""
     readings = _recent_readings(spark, data_dir, as_of, days)
     return poor.poor_drivers(readings, read_table(spark, data_dir, "accounts"), below)
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from airgauge.operators import poor, readings, responses, roster, snapshot_files, snapshots
 from airgauge.operators.scaling import spread
 from airgauge.plans.replies import response_flatten
-from airgauge.settings import AS_OF
+from airgauge.settings import AS_OF, HISTORY_TABLE
 from airgauge.sources.tables import read_table
 
 
 def filter_kpi_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the landed replies that are about roaming."""
+    """Show the landed replies that are about the configured KPI."""
     return responses.filter_kpi_type(read_table(spark, data_dir, "kpi_responses"))
 
 
@@ -69,7 +69,7 @@ def sort_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the stored history together with the snapshot files that are not loaded yet."""
     from_files = snapshot_files.load_snapshot_files(read_table(spark, data_dir, "snapshot_files"))
-    return readings.union_by_name(read_table(spark, data_dir, "roaming_history"), from_files)
+    return readings.union_by_name(read_table(spark, data_dir, HISTORY_TABLE), from_files)
 
 
 def _flat_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ from airgauge.plans.common_sql import FEED_CTE, NAMES_CTE, totals, utc
 from airgauge.plans.files_sql import SNAPSHOT_FILES_CTE
 from airgauge.plans.replies_sql import REPLIES_CTE, SNAPSHOT_MEASURES
 from airgauge.schemas import READING_COUNTERS
+from airgauge.settings import HISTORY_TABLE, KPI_TYPE
 
-FILTER_KPI_TYPE = "SELECT * FROM kpi_responses WHERE kpi_type = 'ROAMING'"
+FILTER_KPI_TYPE = f"SELECT * FROM kpi_responses WHERE kpi_type = '{KPI_TYPE}'"
 
 DROP_FAILED_RESPONSES = "SELECT * FROM kpi_responses WHERE status < 400"
 
@@ -82,5 +83,5 @@ FROM snapshots
 """
 
 UNION_SNAPSHOTS = f"""
-WITH {SNAPSHOT_FILES_CTE} SELECT * FROM roaming_history UNION ALL BY NAME SELECT * FROM loaded
+WITH {SNAPSHOT_FILES_CTE} SELECT * FROM {HISTORY_TABLE} UNION ALL BY NAME SELECT * FROM loaded
 """

@@ -7,6 +7,7 @@ from airgauge.operators import headers, headlines, scorecard, vintage
 from airgauge.operators.scaling import number_rows
 from airgauge.plans import dashboard
 from airgauge.schemas import COUNTERS
+from airgauge.settings import HISTORY_TABLE
 from airgauge.sources.tables import read_table
 
 
@@ -97,4 +98,4 @@ def resolve_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "roaming_history")
+    return read_table(spark, data_dir, HISTORY_TABLE)

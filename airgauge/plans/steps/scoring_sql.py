@@ -5,17 +5,18 @@ from airgauge.plans.common_sql import maker, totals
 from airgauge.plans.dashboard_sql import DRIVER_SCORECARD, MANUFACTURER_SHARE
 from airgauge.plans.pages_sql import CATALOG_CTE
 from airgauge.schemas import COUNTERS
+from airgauge.settings import HISTORY_TABLE
 
-DROP_MISSING_KEYS = """
-SELECT * FROM roaming_history WHERE adapter_driver IS NOT NULL AND driver IS NOT NULL
+DROP_MISSING_KEYS = f"""
+SELECT * FROM {HISTORY_TABLE} WHERE adapter_driver IS NOT NULL AND driver IS NOT NULL
 """
 
-DROP_NUMERIC_KEYS = r"""
-SELECT * FROM roaming_history WHERE NOT regexp_matches(adapter_driver, '^\p{Nd}')
+DROP_NUMERIC_KEYS = rf"""
+SELECT * FROM {HISTORY_TABLE} WHERE NOT regexp_matches(adapter_driver, '^\p{{Nd}}')
 """
 
-FILTER_DENYLIST = """
-SELECT * FROM roaming_history
+FILTER_DENYLIST = f"""
+SELECT * FROM {HISTORY_TABLE}
 WHERE NOT EXISTS (SELECT 1 FROM denylist WHERE entry IN (adapter_driver, driver))
 """
 
@@ -64,9 +65,9 @@ FROM ({MANUFACTURER_SHARE})
 """
 
 PROJECT_REPORT_COLUMNS = f"""
-SELECT {", ".join(f'{field.name} AS "{field.header}"' for field in SNAPSHOT)} FROM roaming_history
+SELECT {", ".join(f'{field.name} AS "{field.header}"' for field in SNAPSHOT)} FROM {HISTORY_TABLE}
 """
 
 NORMALIZE_HEADERS = PROJECT_REPORT_COLUMNS.lower()
 
-RESOLVE_COLUMN = f"SELECT *, {maker('adapter_driver')} AS manufacturer FROM roaming_history"
+RESOLVE_COLUMN = f"SELECT *, {maker('adapter_driver')} AS manufacturer FROM {HISTORY_TABLE}"

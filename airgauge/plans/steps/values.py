@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airgauge.functions import scores, text
 from airgauge.operators import releases
 from airgauge.operators.readings import minutes_by
+from airgauge.settings import HISTORY_TABLE
 from airgauge.sources.tables import read_table
 
 
@@ -26,7 +27,7 @@ def history_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute every history row's total and scores, and flag where the collector's differ."""
     minutes = scores.total_minutes()
     score = scores.non_critical_pct(F.coalesce("critical_sum", F.lit(0)), minutes)
-    return read_table(spark, data_dir, "roaming_history").select(
+    return read_table(spark, data_dir, HISTORY_TABLE).select(
         "snapshot_date",
         "adapter_driver",
         minutes.alias("total_minutes"),

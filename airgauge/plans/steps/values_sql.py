@@ -2,6 +2,7 @@
 
 from airgauge.plans.common_sql import FEED_CTE, maker, raw_score, score, totals, trimmed
 from airgauge.plans.pages_sql import RELEASES_CTE
+from airgauge.settings import HISTORY_TABLE
 
 DRIVER_NAMES = f"""
 WITH {FEED_CTE}
@@ -22,7 +23,7 @@ SELECT snapshot_date, adapter_driver, total_minutes,
 FROM (
     SELECT *, coalesce(critical_sum, 0) AS critical,
            coalesce(good_sum, 0) + critical + coalesce(warning_sum, 0) AS total_minutes
-    FROM roaming_history
+    FROM {HISTORY_TABLE}
 )
 """
 

@@ -8,6 +8,7 @@ follow a live inbox, start the job's class from :mod:`airgauge.streaming` on
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airgauge.settings import HISTORY_TABLE
 from airgauge.sources.tables import read_table
 from airgauge.streaming.alerts import CriticalIncidents, FetchOutages
 from airgauge.streaming.daily import ClosedDays, DailySnapshots, PoorDriverWindows
@@ -89,7 +90,7 @@ def stream_scorecard(
     """Keep the scorecard current as daily snapshots are added to the history."""
     denylist = read_table(spark, data_dir, "denylist")
     job = Scorecard(spark, _job_folder(spark, output_dir, "scorecard"), denylist)
-    history = read_table(spark, data_dir, "roaming_history")
+    history = read_table(spark, data_dir, HISTORY_TABLE)
     return replay(job, history, "snapshot_date", deliveries)
 
 

@@ -1,5 +1,7 @@
 """Declared schemas of the input tables. Nothing is inferred: a version such as 1.10 is text."""
 
+from airgauge.settings import HISTORY_TABLE
+
 # One sample is one device minute, rated good, critical or warning. Client counts are summed over
 # readings, so they measure exposure and not distinct devices.
 READING_COUNTERS = ("good_sum", "critical_sum", "warning_sum", "client_count")
@@ -36,7 +38,7 @@ TABLES = {
     "accounts": ACCOUNTS,
     "kpi_responses": RESPONSES,
     "telemetry": TELEMETRY,
-    "roaming_history": HISTORY,
+    HISTORY_TABLE: HISTORY,
     "denylist": DENYLIST,
     "snapshot_files": FILES,
     "report_files": FILES,

@@ -2,7 +2,11 @@
 
 from datetime import datetime, timezone
 
+# Values that the landed data and its files fix.
 KPI_TYPE = "ROAMING"
+HISTORY_TABLE = "roaming_history"
+SNAPSHOT_PREFIX = "roaming_data"
+PERCENT_HEADER = "Good Roaming Calculation (%)"
 
 # Nothing reads the clock, so that every run can be repeated. Scheduled runs pass their own time.
 AS_OF = datetime(2024, 7, 14, tzinfo=timezone.utc)
@@ -16,7 +20,6 @@ MIN_SAMPLES = 10_000
 UNKNOWN = "Unknown"
 NOT_FOUND = "Not Found"
 
-SNAPSHOT_PREFIX = "roaming_data"
 REPORT_PREFIX = "bad_drivers"
 ACCOUNT_REPORT_PREFIX = "bad_drivers_for_"
 IMPACT_REPORT_PREFIX = "driver_summary_for_"

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airgauge import layouts, schemas
+from airgauge.settings import HISTORY_TABLE, KPI_TYPE
 
 SNAPSHOT_HEADER = ",".join(field.header for field in layouts.SNAPSHOT)
 
@@ -37,8 +38,9 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
 
 
 def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
-    """A folder of input tables; those that are not given are empty."""
+    """A folder of input tables; those that are not given are empty. ``history`` is the stored one."""
     folder.mkdir(parents=True, exist_ok=True)
+    tables.setdefault(HISTORY_TABLE, tables.get("history", []))
     for name, schema in schemas.TABLES.items():
         pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
@@ -76,7 +78,7 @@ def reply(response_id: int, *results: dict, account="a", when="2024-07-10", **co
         "account_id": account,
         "observed_at": at(when),
         "landed_at": at(when),
-        "kpi_type": "ROAMING",
+        "kpi_type": KPI_TYPE,
         "status": 200,
         "body": json.dumps({"results": results}),
     } | columns

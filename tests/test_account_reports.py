@@ -141,7 +141,7 @@ def impact_data(tmp_path):
             reply(1, POOR, result(driver="2", good=80, critical=20, clients=4)),
             reply(2, POOR | {"driverProvider": "Acme - W7"}, account="b"),
         ],
-        roaming_history=map(scored, "1234", [9_954, 9_956, 9_990, 9_980]),
+        history=map(scored, "1234", [9_954, 9_956, 9_990, 9_980]),
         catalog_pages=[
             (1, "W6 - 3", at("2024-01-01"), catalog_page("1/1/2023")),
             (2, "W6 - 4", at("2024-01-01"), catalog_page("12/1/2022")),

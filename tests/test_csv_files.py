@@ -6,6 +6,7 @@ import pytest
 
 from airgauge import layouts
 from airgauge.plans import files
+from airgauge.settings import SNAPSHOT_PREFIX
 from tests.support import (
     SNAPSHOT_HEADER,
     csv_lines,
@@ -22,20 +23,20 @@ REPEATED_HEADER = f"{PERCENT},Driver,Driver,X\n5%,N/A,2\n7, 1 "
 
 # The file name, the content, and the verdicts for the scorecard and for the time lost.
 SNAPSHOTS = [
-    ("roaming_data_2024-03-01.csv", TWO_RECORDS, "accepted", None),
-    ("roaming_data_2024-02-30.csv", f"{SNAPSHOT_HEADER}\n", "accepted", None),
-    ("roaming_data.csv", REPEATED_HEADER, "accepted", "no_critical_sum"),
-    ("roaming_data_a.csv", f"Critical Sum,{PERCENT}\nsoon,1%\n3", "accepted", "bad_critical_sum"),
-    ("roaming_data_b.csv", f"Critical Sum,{PERCENT}\n100,1%\nnan,oops", "bad_percent", None),
-    ("roaming_data_c.csv", f"Critical Sum,{PERCENT}\n+1000,99.5", "bad_percent", None),
-    ("roaming_data_d.csv", f"Critical Sum,{PERCENT}\n-1,\n", "bad_percent", None),
-    ("roaming_data_e.csv", f"{SNAPSHOT_HEADER.lower()}\n{SOUND}", "no_percent", "no_critical_sum"),
-    ("roaming_data_f.csv", f"{SNAPSHOT_HEADER}\n{SOUND}\n{SOUND},", "unreadable", "unreadable"),
-    ("roaming_data_g.csv", f'{SNAPSHOT_HEADER}\n{SOUND}\n"W6, R', "unreadable", "unreadable"),
-    ("roaming_data_h.csv", " \n", "unreadable", "unreadable"),
-    ("roaming_data_i.csv", None, "unreadable", "unreadable"),
-    ("roaming_data_2024-03-01.CSV", f"{SNAPSHOT_HEADER}\n{SOUND}", "ignored", None),
-    ("old_roaming_data.csv", None, "ignored", None),
+    (f"{SNAPSHOT_PREFIX}_2024-03-01.csv", TWO_RECORDS, "accepted", None),
+    (f"{SNAPSHOT_PREFIX}_2024-02-30.csv", f"{SNAPSHOT_HEADER}\n", "accepted", None),
+    (f"{SNAPSHOT_PREFIX}.csv", REPEATED_HEADER, "accepted", "no_critical_sum"),
+    (f"{SNAPSHOT_PREFIX}_a.csv", f"Critical Sum,{PERCENT}\nsoon,1%\n3", "accepted", "bad_critical_sum"),
+    (f"{SNAPSHOT_PREFIX}_b.csv", f"Critical Sum,{PERCENT}\n100,1%\nnan,oops", "bad_percent", None),
+    (f"{SNAPSHOT_PREFIX}_c.csv", f"Critical Sum,{PERCENT}\n+1000,99.5", "bad_percent", None),
+    (f"{SNAPSHOT_PREFIX}_d.csv", f"Critical Sum,{PERCENT}\n-1,\n", "bad_percent", None),
+    (f"{SNAPSHOT_PREFIX}_e.csv", f"{SNAPSHOT_HEADER.lower()}\n{SOUND}", "no_percent", "no_critical_sum"),
+    (f"{SNAPSHOT_PREFIX}_f.csv", f"{SNAPSHOT_HEADER}\n{SOUND}\n{SOUND},", "unreadable", "unreadable"),
+    (f"{SNAPSHOT_PREFIX}_g.csv", f'{SNAPSHOT_HEADER}\n{SOUND}\n"W6, R', "unreadable", "unreadable"),
+    (f"{SNAPSHOT_PREFIX}_h.csv", " \n", "unreadable", "unreadable"),
+    (f"{SNAPSHOT_PREFIX}_i.csv", None, "unreadable", "unreadable"),
+    (f"{SNAPSHOT_PREFIX}_2024-03-01.CSV", f"{SNAPSHOT_HEADER}\n{SOUND}", "ignored", None),
+    (f"old_{SNAPSHOT_PREFIX}.csv", None, "ignored", None),
 ]
 
 

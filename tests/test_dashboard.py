@@ -6,6 +6,7 @@ import pytest
 
 from airgauge import layouts
 from airgauge.plans import dashboard
+from airgauge.settings import SNAPSHOT_PREFIX
 from airgauge.sinks import reports
 from tests.support import assert_same_table, csv_lines, json_document, write_tables
 
@@ -42,7 +43,7 @@ def test_the_published_files_agree_with_the_returned_table(published):
     assert json_document(folder / "critical_time")["total_minutes"] == rows[0]["critical_minutes"]
     assert len(csv_lines(folder / "release_info")) > 1
     assert len(csv_lines(folder / "rejected_files")) > 1
-    assert list(folder.glob("snapshots/roaming_data_*.csv"))
+    assert list(folder.glob(f"snapshots/{SNAPSHOT_PREFIX}_*.csv"))
 
 
 def test_a_stopped_run_resumes_without_reading_the_large_inputs_again(

@@ -9,6 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from airgauge import cli
 from airgauge.functions.text import WHITE_SPACE
+from airgauge.settings import HISTORY_TABLE, KPI_TYPE
 from tests.support import session_with
 
 JOBS = {
@@ -72,7 +73,7 @@ def test_no_job_pairs_everything_or_funnels_rows_through_one_task(ahead, plan_of
         ("account_versus_fleet", "telemetry"),
         ("similar_account_fleets", "telemetry"),
         ("poor_driver_prediction", "telemetry"),
-        ("manufacturer_share", "roaming_history"),
+        ("manufacturer_share", HISTORY_TABLE),
         ("dashboard_refresh", "snapshot_files"),
         ("poor_report_sync", "kpi_responses"),
         ("impact_report_from_files", "report_files"),
@@ -84,7 +85,7 @@ def test_a_table_that_serves_several_ends_is_scanned_once(plan_of, name, table):
 
 def test_the_envelope_filters_reach_the_scan_of_the_replies(plan_of):
     (scan,) = re.findall(r"FileScan.*kpi_responses\.parquet.*", plan_of("find_poor_drivers"))
-    assert "EqualTo(kpi_type,ROAMING)" in scan and "LessThan(status,400)" in scan
+    assert f"EqualTo(kpi_type,{KPI_TYPE})" in scan and "LessThan(status,400)" in scan
     assert "GreaterThanOrEqual(observed_at" in scan and "LessThan(observed_at" in scan
 
 

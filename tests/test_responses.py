@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 from airgauge.plans import replies
+from airgauge.settings import KPI_TYPE, SNAPSHOT_PREFIX
 from tests.support import SNAPSHOT_HEADER, reply, result, rows_of, write_tables
 
 ROSTER = [("a", "A"), ("a", "A"), ("a", "Also A"), ("b", None), (None, "No id")]
@@ -67,7 +68,7 @@ def test_a_body_counts_only_if_all_of_it_has_the_declared_shape(spark, tmp_path)
 def test_the_first_verdict_applies_and_broken_replies_are_quarantined_once(spark, tmp_path, out):
     landed = [
         reply(1, account="unlisted", kpi_type=None, status=None),
-        reply(2, kpi_type="roaming", status=None),
+        reply(2, kpi_type=KPI_TYPE.lower(), status=None),
         reply(3, kpi_type=None),
         reply(4, status=None, body=None),
         *[reply(5, result(), status=400)] * 3,
@@ -106,7 +107,7 @@ def test_a_snapshot_keeps_look_alike_rows_apart_and_sorts_labels_as_text(spark,
     ]
     data = write_tables(tmp_path, accounts=ROSTER, kpi_responses=[reply(1, *results)])
     replies.daily_snapshot(spark, data, out)
-    assert Path(out, "snapshots/roaming_data_2024-07-10.csv").read_text().splitlines() == [
+    assert Path(out, f"snapshots/{SNAPSHOT_PREFIX}_2024-07-10.csv").read_text().splitlines() == [
         SNAPSHOT_HEADER,
         "W6,1.0,W6 - 1.0,1993,7,0,1,2000,99.7%",
         "W6,1.0,W6 - 1.0,73,7,0,1,80,91.2%",
@@ -126,8 +127,8 @@ def test_a_rerun_replaces_its_own_dates_and_no_others(spark, tmp_path, out):
     paths = Path(out, "snapshots").iterdir()
     files = {path.name: path.read_text().splitlines()[1:] for path in paths}
     assert files == {
-        "roaming_data_2024-07-01.csv": ["W6,1.0,W6 - 1.0,10,0,0,1,10,100.0%"],
-        "roaming_data_2024-07-02.csv": ["W6,1.0,W6 - 1.0,20,0,0,1,20,100.0%"],
+        f"{SNAPSHOT_PREFIX}_2024-07-01.csv": ["W6,1.0,W6 - 1.0,10,0,0,1,10,100.0%"],
+        f"{SNAPSHOT_PREFIX}_2024-07-02.csv": ["W6,1.0,W6 - 1.0,20,0,0,1,20,100.0%"],
     }
 
 

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from airgauge import schemas
 from airgauge.plans import streams, streams_sql
+from airgauge.settings import SNAPSHOT_PREFIX
 from airgauge.sources.tables import read_stream
 from airgauge.streaming.alerts import CriticalIncidents, FetchOutages
 from airgauge.streaming.daily import ClosedDays, DailySnapshots, PoorDriverWindows
@@ -156,12 +157,12 @@ def test_outages_open_recover_and_are_split_by_a_late_success(spark, out):
 
 def test_the_headline_is_rewritten_after_each_batch_of_files(spark, out):
     job = CriticalTime(spark, out)
-    first = (1, "c", "roaming_data_1.csv", "Critical Sum\n61")
-    broken = (2, "c", "roaming_data_2.csv", None)
+    first = (1, "c", f"{SNAPSHOT_PREFIX}_1.csv", "Critical Sum\n61")
+    broken = (2, "c", f"{SNAPSHOT_PREFIX}_2.csv", None)
     deliver(job, schemas.FILES, [first, broken, (3, "c", "notes.txt", "Critical Sum\n1")])
     assert json_document(f"{out}/critical_time")["total_minutes"] == 61
 
-    copy = (4, "c", "roaming_data_1 (1).csv", first[3])
+    copy = (4, "c", f"{SNAPSHOT_PREFIX}_1 (1).csv", first[3])
     assert rows_of(deliver(job, schemas.FILES, [first, broken, copy])) == [(2, 1, 122, 0, 0, 2, 2)]
     assert json_document(f"{out}/critical_time")["hours"] == 2
     assert csv_lines(f"{out}/skipped_files")[1:] == [["2", "c", broken[2], "unreadable"]]
