@@ -4,6 +4,7 @@ Python only lifts the wanted elements out of each page, in Arrow batches. What t
 out by Spark in :mod:`~airgauge.operators.vintage` and :mod:`~airgauge.operators.releases`.
 """
 
+import re
 import sys
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -29,6 +30,9 @@ VOID_TAGS = frozenset(
 )
 CODE_TAGS = frozenset({"script", "style"})
 
+# Python refuses numbers with thousands of digits. Eight are beyond the last code point already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 def parse_pages(
     pages: DataFrame, name: str, type_name: str, read_page: Callable[[str | None], list]
@@ -72,14 +76,19 @@ class _Reader(HTMLParser):
         """Called for each element that ends, while ``stack`` holds its ancestors."""
 
     def read(self, html: str | None) -> None:
-        """Walk through a page. Markup on which the parser gives up ends the page there."""
+        """Walk through a page. Malformed markup is passed over the way that a browser does."""
         with suppress(_Finished):
-            with suppress(AssertionError, ValueError):
-                self.feed(html or "")
-                self.close()
+            self.feed(_LONG_REFERENCE.sub(r"&#\1", html or ""))
+            self.close()
             while self.stack:
                 self._pop()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self._within_piece = False
         if tag not in VOID_TAGS:

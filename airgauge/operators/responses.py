@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airgauge.functions.columns import or_zero
+from airgauge.functions.columns import or_zero, using
 from airgauge.functions.text import driver_key
 from airgauge.operators.roster import listed_ids
-from airgauge.operators.scaling import join_lookup, spread
+from airgauge.operators.scaling import evaluate_once, join_lookup, spread
 from airgauge.schemas import READING_COUNTERS
 from airgauge.settings import KPI_TYPE, UNKNOWN
 
@@ -47,31 +47,28 @@ def filter_kpi_type(responses: DataFrame, kpi_type: str = KPI_TYPE) -> DataFrame
 
 
 def drop_failed_responses(responses: DataFrame) -> DataFrame:
-    """The replies that came back without an error, however good the others' bodies look."""
-    return responses.where(F.col("status") < FIRST_ERROR_STATUS)
+    """The replies that came back without an error and with results, decoded into ``reply``."""
+    answered = responses.where(F.col("status") < FIRST_ERROR_STATUS)
+    return decode_bodies(answered).where(F.array_size("reply.results") > 0)
 
 
 def decode_bodies(responses: DataFrame) -> DataFrame:
     """Add ``reply``: the decoded body, or null unless all of it is JSON of the declared shape."""
-    # Spark stops reading after the first JSON value. Putting a field of our own behind the body
-    # shows whether the value ended where the body does.
-    size = F.octet_length("body")
-    framed = F.concat(F.lit('{"reply":'), "body", F.lit(',"size":'), size, F.lit("}"))
-    frame = F.from_json(framed, f"reply {BODY}, size int, corrupt string", _STRICT_JSON)
-    wrong_names = F.exists(
-        "frame.reply.results",
-        lambda result: _is_no_text(result.driverProvider) | _is_no_text(result.driverVersion),
-    )
-    sound = (
-        F.col("frame.corrupt").isNull()
-        & (F.col("frame.size") == size)
-        & ~F.coalesce(wrong_names, F.lit(False))
-    )
-    return (
-        responses.withColumn("frame", frame)
-        .withColumn("reply", F.when(sound, F.col("frame.reply")))
-        .drop("frame")
-    )
+    # Spark stops reading after the first JSON value. What may follow a value in an object may not
+    # follow the only element of an array, so a body that fits into both has nothing after it.
+    in_object = F.concat(F.lit('{"reply":'), "body", F.lit("}"))
+    in_array = F.concat(F.lit("["), "body", F.lit("]"))
+
+    def if_sound(frame: Column) -> Column:
+        wrong_names = F.exists(
+            frame.reply.results,
+            lambda result: _is_no_text(result.driverProvider) | _is_no_text(result.driverVersion),
+        )
+        has_shape = frame.corrupt.isNull() & ~F.coalesce(wrong_names, F.lit(False))
+        return F.when(has_shape & (F.json_array_length(in_array) == 1), frame.reply)
+
+    frame = F.from_json(in_object, f"reply {BODY}, corrupt string", _STRICT_JSON)
+    return evaluate_once(responses, "reply", using(frame, if_sound))
 
 
 def _is_no_text(value: Column) -> Column:
@@ -122,11 +119,11 @@ def readings_of(decoded: DataFrame) -> DataFrame:
 def usable_readings(responses: DataFrame, kpi_type: str = KPI_TYPE) -> DataFrame:
     """The readings of every usable reply; redeliveries count once.
 
-    Unusable envelopes are filtered in the scan. Copies then collapse on both sides of one shuffle
-    by ``response_id``, which also evens out the decoding that follows.
+    Unusable envelopes are filtered in the scan, and bodies are decoded where they are read. Only
+    the flat readings are shuffled, for copies to collapse.
     """
-    usable = drop_failed_responses(filter_kpi_type(responses, kpi_type))
-    return readings_of(decode_bodies(usable.dropDuplicates(["response_id"])))
+    replies = spread(filter_kpi_type(responses, kpi_type), "response_id")
+    return readings_of(drop_failed_responses(replies)).distinct()
 
 
 def judge_replies(responses: DataFrame, kpi_type: str = KPI_TYPE) -> DataFrame:

@@ -27,15 +27,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work.
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal a small input out to all cores ahead of costly per-row work, in turn or ``by`` columns.
 
     A large input already has a scan task for every core and is never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or estimated_bytes(rows) > cores * SMALL_SCAN_BYTES_PER_CORE:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores, *by)
 
 
 def evaluate_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:

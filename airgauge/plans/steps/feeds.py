@@ -16,8 +16,9 @@ def filter_kpi_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the landed replies that came back without an error."""
-    return responses.drop_failed_responses(read_table(spark, data_dir, "kpi_responses"))
+    """Show the landed replies that came back without an error and with results."""
+    landed = spread(read_table(spark, data_dir, "kpi_responses"))
+    return responses.drop_failed_responses(landed).drop("reply")
 
 
 def flatten_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,10 @@ from airgauge.settings import HISTORY_TABLE, KPI_TYPE
 
 FILTER_KPI_TYPE = f"SELECT * FROM kpi_responses WHERE kpi_type = '{KPI_TYPE}'"
 
-DROP_FAILED_RESPONSES = "SELECT * FROM kpi_responses WHERE status < 400"
+DROP_FAILED_RESPONSES = """
+SELECT * FROM kpi_responses
+WHERE status < 400 AND json_array_length(CASE WHEN json_valid(body) THEN body END, '$.results') > 0
+"""
 
 FLATTEN_RESULTS = """
 WITH bodies AS (

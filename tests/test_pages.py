@@ -153,6 +153,22 @@ def test_broken_pages_give_the_defaults(spark, tmp_path):
     assert summaries == [(number, *DEFAULTS) for number in range(len(htmls))]
 
 
+@pytest.mark.parametrize(
+    "token",
+    ["<![bad[ x]]>", "<![ ]>", f"&#{'9' * 5000};", f"<a id='&#{'0' * 5000}65;'></a>"],
+    ids=["unknown section", "nameless section", "huge reference", "padded reference"],
+)
+def test_what_follows_malformed_markup_is_still_read(token):
+    notes = download_page("2.0") + "<p>Purpose</p><ul><li>A</li></ul>"
+    assert markup.page_blocks(token + notes) == markup.page_blocks(notes) != []
+    assert markup.nested_table_column(token + catalog_page("1/2/2024"), 5) == [None, "1/2/2024"]
+
+
+def test_overlong_character_references_are_read_as_a_browser_does():
+    (block,) = markup.page_blocks(f"<p>&#{'0' * 5000}65;&#{'9' * 5000};</p>")
+    assert block["text"] == "A\N{REPLACEMENT CHARACTER}"
+
+
 def test_a_page_that_is_cut_inside_a_character_is_still_read(spark):
     cut = "<p>Purpose</p><p>W6®".encode()[:-1]
     saved = frame(spark, "page_id bigint, html binary", [(1, cut)])

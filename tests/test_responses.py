@@ -20,6 +20,10 @@ BAD_BODIES = [
     '{"results":[{"driverProvider":"Ac',
     '{"results":[]} and more',
     '{"results":[]}}',
+    '{"results":[{"types":[{}]}]},"x":1',
+    '{"results":[]},"reply":{"results":[{"types":[{}]}]}',
+    '{"results":[{"types":[{}]}]}]',
+    '{"results":[{"types":[{}]}]},{}',
     '{"results":[]}{"results":[]}',
     '[{"results":[]}]',
     "{'results':[]}",
