@@ -1,6 +1,6 @@
 """Forecasting each account's critical minutes for the days of the coming week.
 
-The model is the account's level times the fleet's weekday profile, both learned from the weeks
+The model is the account's level times the fleet's weekday profile, both learned from all days
 before the cutoff. Both are medians, because accounts have bad days and silent days, and a mean
 would carry those into every forecast.
 """
@@ -16,21 +16,15 @@ from airgauge.functions.times import as_instant, utc_date
 from airgauge.workspace import materialize
 
 WEEK = 7
-TRAINING_WEEKS = 4
 
 
-def forecast_critical_minutes(
-    telemetry: DataFrame, first_date: date, training_weeks: int = TRAINING_WEEKS
-) -> DataFrame:
+def forecast_critical_minutes(telemetry: DataFrame, first_date: date) -> DataFrame:
     """Seven rows from ``first_date`` on for each account that reported before that date.
 
     ``baseline_minutes`` repeats the same weekday of the week before, and ``actual_minutes`` is
     what happened.
     """
-    span = training_weeks * WEEK
-    # Days count from the first forecast day. Those before the training weeks collapse into one,
-    # which only shows that the account exists.
-    day = F.greatest(F.datediff(utc_date("observed_at"), F.lit(first_date)), F.lit(-span - 1))
+    day = F.datediff(utc_date("observed_at"), F.lit(first_date))
     daily = materialize(
         telemetry.where(F.col("observed_at") < F.lit(as_instant(first_date + timedelta(WEEK))))
         .groupBy("account_id", day.alias("day"))
@@ -38,7 +32,8 @@ def forecast_critical_minutes(
     )
     fleet = daily.where(F.col("day") < 0).groupBy("day").agg(F.sum("critical_sum"))
     fleet_minutes = dict(fleet.collect())
-    training_days = range(max(min(fleet_minutes, default=-1), -span), 0)
+    # A day on which nobody reported is a gap in the feed and says nothing about any account.
+    training_days = sorted(fleet_minutes) or [-1]
     profile = F.lit(_weekday_profile(fleet_minutes, training_days))
 
     def minutes_on(day: Column) -> Column:
@@ -47,11 +42,10 @@ def forecast_critical_minutes(
     def weight_of(day: Column) -> Column:
         return F.get(profile, F.pmod(day, F.lit(WEEK)))
 
-    levels = F.sort_array(
-        F.transform(F.lit(list(training_days)), lambda day: minutes_on(day) / weight_of(day))
-    )
-    count = len(training_days)
-    median = (F.get("levels", (count - 1) // 2) + F.get("levels", count // 2)) / 2
+    own_days = F.filter(F.lit(training_days), lambda day: day >= F.col("first_day"))
+    levels = F.sort_array(F.transform(own_days, lambda day: minutes_on(day) / weight_of(day)))
+    middle = [F.shiftright(F.array_size("levels") - less, 1) for less in (0, 1)]
+    median = (F.get("levels", middle[0]) + F.get("levels", middle[1])) / 2
     ahead = F.col("ahead")
     return (
         daily.groupBy("account_id")
@@ -85,7 +79,7 @@ def forecast_quality(forecasts: DataFrame) -> DataFrame:
     ).withColumn("error_ratio", F.try_divide("absolute_error", "baseline_absolute_error"))
 
 
-def _weekday_profile(fleet_minutes: dict[int, int], days: range) -> list[float]:
+def _weekday_profile(fleet_minutes: dict[int, int], days: list[int]) -> list[float]:
     """Each weekday's median fleet minutes. One is added so that no weight is 0."""
     weekdays = [[day for day in days if day % WEEK == weekday] or days for weekday in range(WEEK)]
     return [

@@ -7,7 +7,7 @@ versions the vendor has released, and not on how many accounts or readings there
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -27,6 +27,9 @@ MIN_MINUTES = 1_000
 TOLERANCE = 1e-7
 MAX_STEPS = 500
 
+# Tallies are added up whenever this many of their pairs are waiting.
+PAIRS_PER_FOLD = 1_000_000
+
 _TALLIES = """
     adapter string, drivers array<string>, wins array<double>,
     first array<bigint>, second array<bigint>, meetings array<double>
@@ -69,8 +72,9 @@ def driver_head_to_head(telemetry: DataFrame, min_minutes: int = MIN_MINUTES) ->
         .agg(F.count("*").alias("accounts"))
         .sortWithinPartitions("adapter")
         .mapInArrow(_tally_lineups, _TALLIES)
-        .groupBy("adapter")
-        .applyInArrow(_rate_adapter, _RATINGS)
+        .repartition("adapter")
+        .sortWithinPartitions("adapter")
+        .mapInArrow(_rate_adapters, _RATINGS)
     )
 
 
@@ -95,9 +99,9 @@ def solve_strengths(tally: Tally) -> np.ndarray:
         )
         length = np.abs(step).max()
         if length < TOLERANCE:
-            break
+            return np.exp(log_strength)
         log_strength += step * np.log1p(2 * length) / (2 * length)
-    return np.exp(log_strength)
+    raise RuntimeError(f"The strengths did not settle within {MAX_STEPS} steps.")
 
 
 def _newton_step(
@@ -138,21 +142,37 @@ def _tally_of(lineup: dict) -> Tally:
     return Tally(lineup["drivers"], wins, first, second, np.full(len(first), times))
 
 
+def _fold(parts: Iterable[Tally]) -> Tally:
+    """Add tallies up as they arrive, so that memory follows the versions and not the lineups."""
+    waiting, pairs = [], 0
+    for part in parts:
+        waiting.append(part)
+        pairs += len(part.first)
+        if pairs >= PAIRS_PER_FOLD:
+            waiting, pairs = [_add_up(waiting)], 0
+    return _add_up(waiting)
+
+
+def _by_adapter(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[dict]]]:
+    rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    return groupby(rows, itemgetter("adapter"))
+
+
 def _tally_lineups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lineups = (row for batch in batches for row in batch.to_pylist())
-    for adapter, rows in groupby(lineups, itemgetter("adapter")):
-        tally = _add_up([_tally_of(row) for row in rows])
+    for adapter, lineups in _by_adapter(batches):
+        tally = _fold(map(_tally_of, lineups))
         yield pa.RecordBatch.from_pylist([{"adapter": adapter, **tally._asdict()}])
 
 
-def _rate_adapter(tallies: pa.Table) -> pa.Table:
-    tally = _add_up([Tally(**row) for row in tallies.drop_columns("adapter").to_pylist()])
-    return pa.table(
-        {
-            "adapter": pa.repeat(tallies["adapter"][0], len(tally.drivers)),
-            "driver": tally.drivers,
-            "matches": tally.per_version(tally.meetings, tally.meetings).astype("int64"),
-            "wins": tally.wins,
-            "strength": solve_strengths(tally),
-        }
-    )
+def _rate_adapters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for adapter, rows in _by_adapter(batches):
+        tally = _fold(Tally(*(row[name] for name in Tally._fields)) for row in rows)
+        yield pa.record_batch(
+            {
+                "adapter": [adapter] * len(tally.drivers),
+                "driver": tally.drivers,
+                "matches": tally.per_version(tally.meetings, tally.meetings).astype("int64"),
+                "wins": tally.wins,
+                "strength": solve_strengths(tally),
+            }
+        )

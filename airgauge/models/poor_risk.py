@@ -1,7 +1,7 @@
 """Predicting which of an account's drivers will be poor in the next period.
 
-Time is cut into periods counted back from the cutoff. A logistic regression learns how periods 1
-and 2 foretold period 0, the last before the cutoff, and is then applied to periods 0 and 1. Period
+Time is cut into periods counted back from the cutoff. A logistic regression learns how each of the
+latest periods was foretold by the two before it, and is then applied to periods 0 and 1. Period
 -1, the one after the cutoff, only ever supplies the outcome that the prediction is checked against.
 """
 
@@ -21,6 +21,7 @@ from airgauge.operators.scaling import join_lookup
 from airgauge.settings import LOOKBACK_DAYS, POOR_BELOW
 from airgauge.workspace import materialize
 
+TRAINING_PERIODS = 2
 PRIOR_CRITICAL_MINUTES = 2
 REGULARIZATION = 0.001
 # Sums of doubles depend on task order in their last digits; rounding makes reruns equal.
@@ -34,13 +35,16 @@ def predict_poor_drivers(
     cutoff: date | datetime,
     days: int = LOOKBACK_DAYS,
     below: float = POOR_BELOW,
+    training_periods: int = TRAINING_PERIODS,
 ) -> DataFrame:
     """For each driver an account ran in the ``days`` before the cutoff, its chance of being poor.
 
+    The classifier learns from the outcomes of the last ``training_periods`` such periods.
     ``recent_share`` is its critical share in those days, the baseline to beat. ``actual_poor`` is
     what happened, and null if the driver had no minutes afterwards.
     """
-    examples = materialize(_examples(_period_sums(telemetry, cutoff, days), below))
+    period_sums = _period_sums(telemetry, cutoff, days, range(-1, training_periods + 2))
+    examples = materialize(_examples(period_sums, below, training_periods))
     training = examples.where(F.col("for_training") & F.col("actual_poor").isNotNull())
     scored = _fit_and_apply(training, examples.where(~F.col("for_training")))
     probability = F.round("probability", PROBABILITY_DIGITS).alias("probability")
@@ -66,18 +70,20 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _period_sums(telemetry: DataFrame, cutoff: date | datetime, days: int) -> DataFrame:
+def _period_sums(
+    telemetry: DataFrame, cutoff: date | datetime, days: int, periods: range
+) -> DataFrame:
     aggregates = []
-    for period in (-1, 0, 1, 2):
+    for period in periods:
         inside = in_trailing_window("observed_at", cutoff - timedelta(days * period), days)
         for name, counter in (("critical", F.col("critical_sum")), ("minutes", total_minutes())):
             aggregates.append(or_zero(F.sum(F.when(inside, counter))).alias(f"{name}_{period}"))
-    readings = filter_trailing_window(named_readings(telemetry), cutoff + timedelta(days), 4 * days)
-    return readings.groupBy(*_COMBINATION).agg(*aggregates)
+    readings = filter_trailing_window(telemetry, cutoff + timedelta(days), len(periods) * days)
+    return named_readings(readings).groupBy(*_COMBINATION).agg(*aggregates)
 
 
-def _examples(period_sums: DataFrame, below: float) -> DataFrame:
-    """Two rows per combination: as seen one period before the cutoff, and as seen at it."""
+def _examples(period_sums: DataFrame, below: float, training_periods: int) -> DataFrame:
+    """Each combination as seen at the cutoff, and as seen before each training period."""
 
     def seen_after(period: int) -> Column:
         critical, minutes = F.col(f"critical_{period}"), F.col(f"minutes_{period}")
@@ -85,7 +91,7 @@ def _examples(period_sums: DataFrame, below: float) -> DataFrame:
         next_minutes = F.col(f"minutes_{period - 1}")
         poor_next = F.when(next_minutes > 0, account_score(next_critical, next_minutes) < below)
         return F.struct(
-            F.lit(period > 0).alias("for_training"),
+            F.lit(period).alias("period"),
             critical.alias("recent_critical"),
             minutes.alias("recent_minutes"),
             (critical + F.col(f"critical_{period + 1}")).alias("critical"),
@@ -99,12 +105,13 @@ def _examples(period_sums: DataFrame, below: float) -> DataFrame:
         observed = F.greatest(critical, F.lit(0))
         return F.log((observed + PRIOR_CRITICAL_MINUTES) / (allowed + PRIOR_CRITICAL_MINUTES))
 
-    views = period_sums.select(*_COMBINATION, F.inline(F.array(seen_after(1), seen_after(0))))
-    driver_key = ["for_training", "provider", "driver"]
+    moments = F.array(*map(seen_after, range(training_periods + 1)))
+    views = period_sums.select(*_COMBINATION, F.inline(moments))
+    driver_key = ["period", "provider", "driver"]
     fleet = views.groupBy(*driver_key).agg(
         excess(F.sum("critical"), F.sum("minutes")).alias("driver_excess")
     )
-    account = Window.partitionBy("for_training", "account_id")
+    account = Window.partitionBy("period", "account_id")
     features = F.array(
         excess("recent_critical", "recent_minutes"),
         excess("critical", "minutes"),
@@ -117,7 +124,7 @@ def _examples(period_sums: DataFrame, below: float) -> DataFrame:
         .where(F.col("recent_minutes") > 0)
         .select(
             *_COMBINATION,
-            "for_training",
+            (F.col("period") > 0).alias("for_training"),
             array_to_vector("features").alias("features"),
             "actual_poor",
             (F.col("recent_critical") / F.col("recent_minutes")).alias("recent_share"),

@@ -14,9 +14,6 @@ from airgauge.operators.readings import minutes_by_adapter
 from airgauge.operators.scaling import join_lookup
 from airgauge.workspace import materialize
 
-# Predictions stop improving long before the factors are exact.
-FIT_TOLERANCE = 0.1
-
 # How far the account's factor carries over to a new driver, and how far the typical share lies
 # below the expected one. The pair with the least error on the past is used.
 CARRY_OVERS = (0.0, 0.5, 0.75, 1.0)
@@ -35,7 +32,7 @@ def untried_driver_scores(telemetry: DataFrame, cutoff: date | datetime) -> Data
     cells = materialize(minutes_by_adapter(usable, is_past, "account_id"))
     past = cells.where("is_past").withColumn("adapter_driver", driver_key("adapter", "driver"))
 
-    factors = fit_factors(past, FIT_TOLERANCE)
+    factors = fit_factors(past)
     neutral = F.coalesce("factor", F.lit(1.0))
     versions = materialize(
         past.groupBy("adapter_driver", "adapter", "driver")

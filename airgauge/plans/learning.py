@@ -48,11 +48,12 @@ def poor_driver_prediction(
     cutoff: datetime = PREDICTION_CUTOFF,
     days: int = LOOKBACK_DAYS,
     below: float = POOR_BELOW,
+    training_periods: int = poor_risk.TRAINING_PERIODS,
 ) -> DataFrame:
     """Predict which drivers will be poor after the cutoff, and report ``prediction_quality``."""
     output_dir = output_dir or scratch_folder(spark, "prediction")
     telemetry = read_table(spark, data_dir, "telemetry")
-    rows = poor_risk.predict_poor_drivers(telemetry, cutoff, days, below)
+    rows = poor_risk.predict_poor_drivers(telemetry, cutoff, days, below, training_periods)
     write_json_summary(poor_risk.prediction_quality(rows), f"{output_dir}/prediction_quality")
     return rows.drop("recent_share")
 

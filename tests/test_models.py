@@ -81,6 +81,19 @@ def test_strengths_stay_finite_for_a_version_that_never_loses():
     assert 2 * loser / (loser + 1) + 1e7 * loser / (loser + winner) == pytest.approx(1)
 
 
+def test_strengths_that_do_not_settle_are_an_error(monkeypatch):
+    monkeypatch.setattr(head_to_head, "MAX_STEPS", 2)
+    tally = head_to_head.Tally(["1", "2"], *map(np.array, ([1e7, 0], [0], [1], [1e7])))
+    with pytest.raises(RuntimeError, match="settle"):
+        head_to_head.solve_strengths(tally)
+
+
+def test_folding_tallies_early_changes_no_rating(telemetry, monkeypatch):
+    at_the_end = head_to_head.driver_head_to_head(telemetry).toArrow()
+    monkeypatch.setattr(head_to_head, "PAIRS_PER_FOLD", 3)
+    assert_same_table(head_to_head.driver_head_to_head(telemetry), at_the_end)
+
+
 def area_under_curve(scores, outcomes):
     differences = np.subtract.outer(scores[outcomes], scores[~outcomes])
     return (1 + np.sign(differences).mean()) / 2
@@ -229,6 +242,13 @@ def test_the_forecast_finds_the_planted_week_despite_a_bad_day(spark, planted):
     assert len(actual) == 12 * 7 and estimate == pytest.approx(actual, rel=0.02)
 
 
+def test_the_earliest_weeks_count_in_the_forecast(spark):
+    start = learning.FORECAST_START
+    rows = [reading(when=str(start - timedelta(n)), critical=n) for n in range(1, 71)]
+    forecasts = forecast.forecast_critical_minutes(frame(spark, schemas.TELEMETRY, rows), start)
+    assert forecasts.agg(F.avg("forecast_minutes")).first()[0] == pytest.approx(35.5, rel=0.02)
+
+
 def test_untried_scores_follow_the_planted_networks(planted):
     scores = untried.untried_driver_scores(planted, learning.UNTRIED_CUTOFF)
     assert rows_of(scores, "account_id", "driver", "predicted_share") == [
