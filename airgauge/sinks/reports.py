@@ -1,25 +1,22 @@
-"""CSV and JSON reports.
+"""CSV and JSON reports, all written through Spark's commit protocol and alike on every storage.
 
-A single report is a folder with ``part-00000.csv`` or ``.json``, and further parts if it is large.
-They are written through Spark's commit protocol and, read in name order, keep the row order.
-
-Snapshots and account reports are series of files such as ``roaming_data_2024-06-03.csv``. On
-storage that only Spark can reach, each of them is a folder ``file_name=<name>`` with one part.
+A single report is a folder of part files which, read in name order, keep the row order. Snapshots
+and account reports are series of files, each of them a folder ``file_name=<name>`` with one part.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airgauge import layouts, workspace
+from airgauge import layouts
+from airgauge.concurrency import run_together
 from airgauge.functions.columns import ColumnOrName
 from airgauge.operators.headers import project_report_columns
 from airgauge.operators.impact import SECTIONS
 from airgauge.operators.snapshots import snapshot_order
 from airgauge.settings import ACCOUNT_REPORT_PREFIX, IMPACT_REPORT_PREFIX, SNAPSHOT_PREFIX
-from airgauge.sinks import named_files
 from airgauge.sinks.tables import replacing
 
 ROWS_PER_JSON_PART = 1_000_000
@@ -52,13 +49,11 @@ def write_csv_report(
     ordered = rows.orderBy(*order_by) if order_by else rows
     report = project_report_columns(ordered, layout) if layout else ordered
     replacing(report, folder).options(**_CSV_OPTIONS).csv(folder)
-    _number_parts(rows.sparkSession, folder, "csv")
 
 
 def write_json_summary(summary: DataFrame, folder: str) -> None:
     """Replace a file that holds the single row of ``summary`` as one JSON object."""
     replacing(summary, folder).options(**_KEEP_NULLS).json(folder)
-    _number_parts(summary.sparkSession, folder, "json")
 
 
 def write_json_records(
@@ -67,95 +62,80 @@ def write_json_records(
     layout: layouts.Layout,
     rows_per_part: int = ROWS_PER_JSON_PART,
 ) -> None:
-    """Write rows numbered from 1 by ``row_no`` as a JSON array of records, once per folder.
+    """Write rows numbered from 1 by ``row_no`` as JSON arrays of records, once per folder.
 
-    Each row renders its own line with the punctuation around it, so the array is never held in
-    one place. Beyond ``rows_per_part`` it continues in further parts, to be concatenated.
+    Every part file is a whole array of up to ``rows_per_part`` records. Each row renders its own
+    line with the punctuation around it, so no array is ever held in one place.
     """
     count, row_no = numbered.count(), F.col("row_no")
     record = F.struct(*[F.col(field.name).alias(field.header) for field in layout])
     line = F.concat(
-        F.when(row_no == 1, "[").otherwise(" "),
+        F.when((row_no - 1) % rows_per_part == 0, "[").otherwise(" "),
         F.to_json(record, _KEEP_NULLS),
-        F.when(row_no == count, "]").otherwise(","),
+        F.when((row_no % rows_per_part == 0) | (row_no == count), "]").otherwise(","),
     )
     if count:
-        parts = numbered.repartitionByRange(math.ceil(count / rows_per_part), row_no)
+        part = F.floor((row_no - 1) / rows_per_part).cast("int")
+        parts = numbered.repartitionById(math.ceil(count / rows_per_part), part)
         lines = parts.sortWithinPartitions(row_no).select(line)
     else:
         lines = numbered.sparkSession.range(1, numPartitions=1).select(F.lit("[]"))
     for folder in folders:
         replacing(lines, folder).text(folder)
-        _number_parts(numbered.sparkSession, folder, "json")
 
 
 def write_snapshot(snapshots: DataFrame, folder: str) -> None:
     """Write one CSV snapshot per date. Only these dates are replaced; no rows write nothing."""
     if not snapshots.isEmpty():
         name = F.concat(F.lit(f"{SNAPSHOT_PREFIX}_"), "snapshot_date", F.lit(".csv"))
-        files = snapshots.withColumn("file_name", name)
-        _write_series(files, folder, layouts.SNAPSHOT, snapshot_order())
+        files = _in_files(snapshots.withColumn("file_name", name), layouts.SNAPSHOT, snapshot_order())
+        writer = files.write.options(**_CSV_OPTIONS, partitionOverwriteMode="dynamic")
+        writer.partitionBy("file_name").csv(folder, mode="overwrite")
 
 
-def write_account_reports(poor: DataFrame, slugs: DataFrame, folder: str) -> None:
+def write_account_reports(poor: DataFrame, names: DataFrame, folder: str) -> None:
     """Write one CSV per account with a poor driver, worst first.
 
-    The reports replace those of the last run as a whole, so a recovered account's is gone.
+    ``names`` gives each account its ``report_name``, and the report ``<folder>_index`` says which
+    file is whose. The reports replace the last run's as a whole, so a recovered account's is gone.
     """
-    files = _name_by_account(poor, slugs, ACCOUNT_REPORT_PREFIX)
-    _write_series(files, folder, layouts.POOR_DRIVERS, ["row_no"], replaces=ACCOUNT_REPORT_PREFIX)
+    _write_series(poor, names, folder, ACCOUNT_REPORT_PREFIX, layouts.POOR_DRIVERS, ["row_no"])
 
 
-def write_impact_reports(report: DataFrame, slugs: DataFrame, folder: str) -> None:
-    """Write one CSV impact report per account, section by section, replacing the last run's."""
+def write_impact_reports(report: DataFrame, names: DataFrame, folder: str) -> None:
+    """Write one CSV per impact report, section by section, as :func:`write_account_reports` does."""
     order = [F.array_position(F.lit(list(SECTIONS)), F.col("section")), "row_no"]
-    files = _name_by_account(report, slugs, IMPACT_REPORT_PREFIX)
-    _write_series(files, folder, layouts.IMPACT_REPORT, order, replaces=IMPACT_REPORT_PREFIX)
-
-
-def _number_parts(spark: SparkSession, folder: str, extension: str) -> None:
-    """Give the parts just written names that are the same in every run, so they can be linked."""
-    parts = [name for name in workspace.entries(spark, folder) if name.startswith("part-")]
-    for number, name in enumerate(parts):
-        workspace.move(spark, f"{folder}/{name}", f"{folder}/part-{number:05}.{extension}")
-
-
-def _name_by_account(rows: DataFrame, slugs: DataFrame, prefix: str) -> DataFrame:
-    # An over-long name is cut and told apart by a digest, behind a dot that no slug contains.
-    name = F.col("report_name")
-    shortened = F.concat(name.substr(1, SHORTENED_NAME_LENGTH), F.lit("."), F.sha2(name, 256))
-    fitting = F.when(F.octet_length(name) <= MAX_NAME_BYTES, name).otherwise(shortened)
-    file_name = F.concat(F.lit(prefix), fitting, F.lit(".csv"))
-    return rows.join(slugs.select("account_name", file_name.alias("file_name")), "account_name")
+    _write_series(report, names, folder, IMPACT_REPORT_PREFIX, layouts.IMPACT_REPORT, order)
 
 
 def _write_series(
     rows: DataFrame,
+    names: DataFrame,
     folder: str,
+    prefix: str,
     layout: layouts.Layout,
     order: Sequence[ColumnOrName],
-    replaces: str | None = None,
 ) -> None:
-    """Write one CSV per ``file_name``. Each holds sums, one row per driver, and so fits a task.
+    """Write a file per report. The columns that ``rows`` and ``names`` share tell reports apart."""
+    # An over-long name is cut and told apart by a digest, behind a dot that no slug contains.
+    name = F.col("report_name")
+    shortened = F.concat(name.substr(1, SHORTENED_NAME_LENGTH), F.lit("."), F.sha2(name, 256))
+    fitting = F.when(F.octet_length(name) <= MAX_NAME_BYTES, name).otherwise(shortened)
+    key = [column for column in names.columns if column in rows.columns]
+    names = names.select(*key, F.concat(F.lit(prefix), fitting, F.lit(".csv")).alias("file_name"))
+
+    files = _in_files(rows.join(names, key), layout, order)
+    writer = replacing(files, folder, f"file_name={prefix}*").options(**_CSV_OPTIONS)
+    run_together(
+        rows.sparkSession,
+        lambda: writer.partitionBy("file_name").csv(folder),
+        lambda: write_csv_report(names.join(rows, key, "left_semi"), f"{folder}_index"),
+    )
 
-    Earlier files of other names stay, unless ``replaces`` gives the prefix of a series to replace.
-    """
-    uri = named_files.arrow_uri(rows.sparkSession, folder)
-    if uri is None:
-        ordered = rows.repartition("file_name").sortWithinPartitions("file_name", *order)
-        report = project_report_columns(ordered, layout, keep=["file_name"])
-        if replaces:
-            writer = replacing(report, folder, f"file_name={replaces}*")
-        else:
-            writer = report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.options(**_CSV_OPTIONS).partitionBy("file_name").csv(folder)
-        return
-
-    line = F.to_csv(F.struct(*[field.name for field in layout]), _CSV_OPTIONS)
-    header = ",".join(field.header for field in layout)
-    index = named_files.write_named_files(rows.withColumn("line", line), uri, header, order)
-    if replaces:
-        # Replacing the folder's index replaces the files that it listed.
-        replacing(index, folder, f"{replaces}*.csv", named_files.DRAFTS).json(folder)
-    else:
-        index.write.format("noop").save(mode="append")
+
+def _in_files(rows: DataFrame, layout: layouts.Layout, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Each ``file_name``'s lines together and in order. A file has a row per driver at most."""
+    # The cost lies in the files and not in their bytes, by which Spark would merge the partitions.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartition(tasks, "file_name").sortWithinPartitions("file_name", *order)
+    return project_report_columns(ordered, layout, keep=["file_name"])

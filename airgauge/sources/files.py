@@ -1,19 +1,20 @@
 """Inputs that lie in folders as CSV or JSON files.
 
-Snapshots and account reports are read in both forms that :mod:`airgauge.sinks.reports` writes.
+A snapshot or account report may be a plain file, as collectors deliver it, or the folder
+``file_name=<name>`` that :mod:`airgauge.sinks.reports` writes.
 """
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgauge import layouts, schemas
 from airgauge.functions.cells import coerce
-from airgauge.functions.columns import ColumnOrName
 from airgauge.functions.times import date_in_name
 from airgauge.operators import csv_files, report_files, snapshot_files
 from airgauge.operators.headers import normalize_headers, resolve_column
-from airgauge.settings import SNAPSHOT_PREFIX
+from airgauge.settings import REPORT_PREFIX, SNAPSHOT_PREFIX
 
 _CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 
@@ -58,7 +59,7 @@ def scan_stage_csv(spark: SparkSession, path: str, layout: layouts.Layout) -> Da
 
 
 def scan_json_records(spark: SparkSession, folder: str, layout: layouts.Layout) -> DataFrame:
-    """A published JSON array as a typed table. It has a record per line, so any size splits."""
+    """Published JSON arrays as a typed table. They have a record per line, so any size splits."""
     schema = ", ".join(f"`{field.header}` {field.type}" for field in layout)
     record = F.from_json(F.btrim("value", F.lit("[ ,]")), schema)
     records = spark.read.text(folder).where(F.col("value") != "[]").select(record.alias("record"))
@@ -77,7 +78,7 @@ def scan_history(spark: SparkSession, folder: str) -> DataFrame:
         .csv(folder)
     )
     return (
-        cells.withColumn("file_name", _file_name("_metadata.file_path"))
+        cells.withColumn("file_name", _file_name(_path("_metadata.file_path")))
         .where(csv_files.is_named(SNAPSHOT_PREFIX))
         .select(
             date_in_name("file_name").alias("snapshot_date"),
@@ -86,34 +87,53 @@ def scan_history(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def scan_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under ``folder`` as one row of a file table; ``file_id`` hashes its path."""
+def scan_files(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
+    """Every file under ``folder`` as one row of a file table; ``file_id`` hashes its path.
+
+    Only files named ``<prefix>*.csv`` are opened. The others, and empty ones, have null content.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
-        _file_name("path").alias("file_name"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
-    )
+    content = F.try_validate_utf8(F.col("content").cast("string")).alias("content")
+    opened = files.select(*_describe("_metadata.file_path"), content).where(csv_files.is_named(prefix))
+    # Spark scans no empty file, but its listing has them all.
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    unopened = listing.select(*_describe("uri")).join(opened, "file_id", "left_anti")
+    return opened.unionByName(unopened, allowMissingColumns=True)
 
 
 def scan_history_tolerant(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The records of the sound snapshots under ``folder``, and the rejected files with reasons."""
-    files = scan_files(spark, folder)
+    files = scan_files(spark, folder, SNAPSHOT_PREFIX)
     rejected = csv_files.rejected_files(snapshot_files.audit_snapshot_files(files))
     return snapshot_files.load_snapshot_files(files), rejected
 
 
 def scan_account_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all per-account poor-driver reports under ``folder``."""
-    return report_files.load_report_files(scan_files(spark, folder))
+    return report_files.load_report_files(scan_files(spark, folder, REPORT_PREFIX))
 
 
 def _text_schema(layout: layouts.Layout) -> str:
     return ", ".join(f"`{field.header}` string" for field in layout)
 
 
-def _file_name(path: ColumnOrName) -> Column:
+def _describe(uri: str) -> list[Column]:
+    return [
+        F.xxhash64(_path(uri)).alias("file_id"),
+        F.regexp_replace(_path(uri), r"(/file_name=[^/]*)?/[^/]*\z", "").alias("folder"),
+        _file_name(_path(uri)).alias("file_name"),
+    ]
+
+
+def _path(uri: str) -> Column:
+    return _unescaped(F.regexp_replace(uri, r"\A(\w+):///", "$1:/"))
+
+
+def _file_name(path: Column) -> Column:
     """A file's name, or for a part file the name of the file that its folder stands for."""
     from_folder = F.regexp_substr(path, F.lit(r"(?<=/file_name=)[^/]+(?=/part-[^/]*\z)"))
-    return F.coalesce(from_folder, F.substring_index(path, "/", -1))
+    return F.coalesce(_unescaped(from_folder), F.substring_index(path, "/", -1))
+
+
+def _unescaped(text: Column) -> Column:
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -141,10 +141,26 @@ def csv_lines(folder: Path | str) -> list[list[str]]:
     return lines
 
 
-def json_document(folder: Path | str):
-    """The JSON value that a folder's parts make together."""
+def json_parts(folder: Path | str) -> list:
+    """The JSON value of each part of a folder, in order."""
     parts = sorted(Path(folder).glob("part-*"))
-    return json.loads("".join(part.read_text(encoding="utf-8") for part in parts))
+    return [json.loads(part.read_text(encoding="utf-8")) for part in parts]
+
+
+def json_document(folder: Path | str):
+    """The JSON value in a folder's only part."""
+    (document,) = json_parts(folder)
+    return document
+
+
+def series(folder: Path | str) -> dict[str, list[list[str]]]:
+    """The header and records of each CSV file of a series, by file name."""
+    return {name: csv_lines(f"{folder}/file_name={name}") for name in partition_values(folder)}
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The part files of a table. Every write gives new names to those that it replaces."""
+    return set(Path(folder).rglob("part-*"))
 
 
 def partition_values(folder: Path | str) -> list[str]:

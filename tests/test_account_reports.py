@@ -1,8 +1,6 @@
 """Poor drivers, their files, their change log and the impact reports."""
 
-import csv
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -12,24 +10,19 @@ from airgauge.plans import reports
 from tests.support import (
     at,
     catalog_page,
+    csv_lines,
     frame,
     partition_values,
     reply,
     result,
     rows_of,
+    series,
     write_tables,
 )
 
 POOR = result(good=90, critical=10)
 
 
-def report_files(folder):
-    return {
-        path.name: list(csv.reader(path.read_text(encoding="utf-8").splitlines()))
-        for path in Path(folder).glob("*.csv")
-    }
-
-
 def slugs_of(spark, names):
     accounts = frame(spark, schemas.ACCOUNTS, [("id", name) for name in names])
     return dict(rows_of(roster.account_slugs(accounts), "account_name", "report_name"))
@@ -70,10 +63,12 @@ def test_every_account_gets_a_file_of_its_own_until_it_recovers(spark, tmp_path,
         accounts = [(str(number), name) for number, name in enumerate(names)]
         data = write_tables(folder, accounts=accounts, kpi_responses=landed)
         reports.poor_drivers(spark, data, out)
-        return report_files(f"{out}/account_reports")
+        return series(f"{out}/account_reports")
 
     written = run(tmp_path / "first", len(names))
     assert sorted(lines[1][0] for lines in written.values()) == sorted(names)
+    index = csv_lines(f"{out}/account_reports_index")[1:]
+    assert sorted(index) == sorted([lines[1][0], name] for name, lines in written.items())
     assert written["bad_drivers_for__Süd___物流__.csv"] == [
         [field.header for field in layouts.POOR_DRIVERS],
         [names[2], "w7", "1.0", "W7\xa0 - 1.0", "1", "1", "2", "50.0"],
@@ -155,7 +150,7 @@ def impact_data(tmp_path):
 
 def test_an_impact_report_has_poor_drivers_totals_and_replacements(spark, impact_data, out):
     reports.impact_report(spark, impact_data, out)
-    written = report_files(f"{out}/impact_reports")
+    written = series(f"{out}/impact_reports")
     assert [line[1:7] for line in written["driver_summary_for_A.csv"][1:]] == [
         ["poor", "", "W6 - 2", "4", "20", "80.0"],
         ["poor", "", "W6 - 1.0", "1", "10", "90.0"],

@@ -43,7 +43,7 @@ def test_the_published_files_agree_with_the_returned_table(published):
     assert json_document(folder / "critical_time")["total_minutes"] == rows[0]["critical_minutes"]
     assert len(csv_lines(folder / "release_info")) > 1
     assert len(csv_lines(folder / "rejected_files")) > 1
-    assert list(folder.glob(f"snapshots/{SNAPSHOT_PREFIX}_*.csv"))
+    assert list(folder.glob(f"snapshots/file_name={SNAPSHOT_PREFIX}_*.csv"))
 
 
 def test_a_stopped_run_resumes_without_reading_the_large_inputs_again(

@@ -6,7 +6,7 @@ from pathlib import Path
 
 from airgauge.plans import replies
 from airgauge.settings import KPI_TYPE, SNAPSHOT_PREFIX
-from tests.support import SNAPSHOT_HEADER, reply, result, rows_of, write_tables
+from tests.support import SNAPSHOT_HEADER, reply, result, rows_of, series, write_tables
 
 ROSTER = [("a", "A"), ("a", "A"), ("a", "Also A"), ("b", None), (None, "No id")]
 
@@ -111,7 +111,8 @@ def test_a_snapshot_keeps_look_alike_rows_apart_and_sorts_labels_as_text(spark,
     ]
     data = write_tables(tmp_path, accounts=ROSTER, kpi_responses=[reply(1, *results)])
     replies.daily_snapshot(spark, data, out)
-    assert Path(out, f"snapshots/{SNAPSHOT_PREFIX}_2024-07-10.csv").read_text().splitlines() == [
+    (part,) = Path(out).glob(f"snapshots/file_name={SNAPSHOT_PREFIX}_2024-07-10.csv/part-*")
+    assert part.read_text().splitlines() == [
         SNAPSHOT_HEADER,
         "W6,1.0,W6 - 1.0,1993,7,0,1,2000,99.7%",
         "W6,1.0,W6 - 1.0,73,7,0,1,80,91.2%",
@@ -128,8 +129,8 @@ def test_a_rerun_replaces_its_own_dates_and_no_others(spark, tmp_path, out):
 
     run(10)
     run(20, before_date=date(2024, 7, 3))
-    paths = Path(out, "snapshots").iterdir()
-    files = {path.name: path.read_text().splitlines()[1:] for path in paths}
+    written = series(f"{out}/snapshots")
+    files = {name: list(map(",".join, lines[1:])) for name, lines in written.items()}
     assert files == {
         f"{SNAPSHOT_PREFIX}_2024-07-01.csv": ["W6,1.0,W6 - 1.0,10,0,0,1,10,100.0%"],
         f"{SNAPSHOT_PREFIX}_2024-07-02.csv": ["W6,1.0,W6 - 1.0,20,0,0,1,20,100.0%"],
