@@ -15,7 +15,7 @@ What no step has shown to be unique is repeated. Hashes only bring segments toge
 costs time but never changes the result.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import groupby, zip_longest
 from operator import itemgetter
@@ -49,7 +49,7 @@ BLOCK_BYTES = 1 << 16
 
 # Windows are named by their first byte, and ranges of them are half-open.
 _RANGES = f"key {ROW_KEY}, first int, end int"
-_SEGMENTS = f"{_RANGES}, anchor bigint"
+_SEGMENTS = f"{_RANGES}, anchor bigint, copies bigint"
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, max_group: int = 1024) -> DataFrame:
@@ -74,12 +74,15 @@ def remove_repeats(docs: DataFrame, length: int = 400, max_group: int = 1024) ->
     unique = lone.unionByName(_unique_by_merging(groups, length))
 
     def cut_out(key: dict, text: bytes, stretches: list[dict]) -> tuple:
-        edges = [0]
+        starts, ends = [], []
         for stretch in stretches:
-            overlaps = len(edges) > 1 and stretch["first"] <= edges[-1]
-            edges[len(edges) - overlaps :] = [stretch["first"], stretch["end"] + length - 1][overlaps:]
-        kept = b"".join(text[a:b] for a, b in zip(edges[::2], [*edges[1::2], len(text)]))
-        return key["doc_id"], len(text), list(zip(edges[1::2], edges[2::2])), kept
+            if ends and stretch["first"] <= ends[-1]:
+                ends.pop()
+            else:
+                starts.append(stretch["first"])
+            ends.append(stretch["end"] + length - 1)
+        kept = b"".join(text[end:start] for end, start in zip([0, *ends], [*starts, len(text)]))
+        return key["doc_id"], len(text), list(zip(starts, ends)), kept
 
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
     return map_rows(_with_stretches(texts, stored(unique), length), cut_out, schema)
@@ -128,12 +131,11 @@ def _with_lone_anchors(texts: DataFrame, length: int) -> DataFrame:
 
 def _counted(segments: DataFrame, *keys: str) -> DataFrame:
     """One row per value of ``keys`` with its ``copies``. Its place is only meaningful for one."""
-    copies = F.sum("copies") if "copies" in segments.columns else F.count("*")
     place = [F.max(name).alias(name) for name in ("doc_id", "text_hash", "first", "end")]
     return (
         segments.select("*", "key.*")
         .groupBy(*keys)
-        .agg(copies.alias("copies"), *place)
+        .agg(F.sum("copies").alias("copies"), *place)
         .select(F.struct("doc_id", "text_hash").alias("key"), "first", "end", "copies", *keys)
     )
 
@@ -156,25 +158,27 @@ def _bounded_groups(segments: DataFrame, length: int, max_group: int) -> DataFra
 
 
 def _segments(rows: DataFrame, length: int, with_text: bool = False, width: int = 0) -> DataFrame:
-    """Cut the ``stretches`` of texts into segments, or with a ``width``, of segments into finer ones."""
-    schema = _SEGMENTS + ", text binary" * with_text + ", copies bigint" * bool(width)
+    """Cut the ``stretches`` of texts into segments or, with a ``width``, segments into finer ones.
+
+    ``copies`` counts the segment's occurrences or, without its text, those of its anchor.
+    """
+    schema = _SEGMENTS + ", text binary" * with_text
     types = arrow_schema(schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             for block in _blocks(_slices(piece, length), lambda part: len(part[2])):
                 row_of, first_of, parts = zip(*block)
-                part, first, end, anchor = _cut_at_anchors(parts, length, width)
-                row, shift = np.array(row_of)[part], np.array(first_of)[part]
-                if width:
-                    shift += piece["first"].to_numpy()[row]
-                columns = [piece["key"].take(row), first + shift, end + shift, anchor]
+                part, first, end, anchor, copies = _cut_at_anchors(parts, length, width)
+                row, shift, texts = np.array(row_of)[part], np.array(first_of)[part], []
                 if with_text:
                     places = zip(part.tolist(), first.tolist(), end.tolist())
-                    columns.append([parts[at][a : b + length - 1] for at, a, b in places])
+                    texts.append([parts[at][a : b + length - 1] for at, a, b in places])
+                    copies = np.ones_like(copies)
                 if width:
-                    columns.append(piece["copies"].take(row))
-                yield pa.record_batch(columns, schema=types)
+                    shift, copies = shift + piece["first"].take(row), piece["copies"].take(row)
+                columns = [piece["key"].take(row), first + shift, end + shift, anchor, copies]
+                yield pa.record_batch(columns + texts, schema=types)
 
     return rows.mapInArrow(cut, schema)
 
@@ -188,7 +192,7 @@ def _slices(piece: pa.RecordBatch, length: int) -> Iterator[tuple[int, int, byte
                 yield row, first, text[first : min(first + BLOCK_BYTES, stretch["end"]) + length - 1]
 
 
-def _blocks(items: Iterable, size_of) -> Iterator[list]:
+def _blocks(items: Iterable, size_of: Callable) -> Iterator[list]:
     block, size = [], 0
     for item in items:
         block.append(item)
@@ -201,7 +205,7 @@ def _blocks(items: Iterable, size_of) -> Iterator[list]:
 
 
 def _cut_at_anchors(parts: tuple[bytes, ...], length: int, width: int) -> tuple[np.ndarray, ...]:
-    """Per segment: its part, its range of windows there and the hash that it is grouped by.
+    """Per segment: its part, its windows there, the hash to group it by and its number of anchors.
 
     With a ``width``, windows stay together only if their anchor lies at the same offset, rounded to
     a multiple of it. They are then grouped by all the bytes that any such window must contain.
@@ -210,12 +214,12 @@ def _cut_at_anchors(parts: tuple[bytes, ...], length: int, width: int) -> tuple[
     hashes, anchors = _anchors(data, length)
     starts = np.cumsum([0, *map(len, parts)])
     ends = starts[1:] - length + 1
+    moves = np.flatnonzero(run_starts(anchors))
     if width:
         band = (anchors - np.arange(len(anchors))) // width
         changes = np.flatnonzero(run_starts(anchors) | run_starts(band))
     else:
         # In a periodic text the anchor moves with every window, but stays the same bytes.
-        moves = np.flatnonzero(run_starts(anchors))
         changes = moves[run_starts(hashes[anchors[moves]]) | run_starts(moves // length)]
 
     edges = np.unique(np.concatenate([changes, starts[:-1], ends]))
@@ -227,7 +231,8 @@ def _cut_at_anchors(parts: tuple[bytes, ...], length: int, width: int) -> tuple[
         cores = anchors[first] - band[first] * width
         shared = (data[at : at + length - width + 1] for at in cores.tolist())
         keys = np.fromiter(map(xxh3_64_intdigest, shared, band[first].tolist()), np.uint64)
-    return part, first - starts[part], end - starts[part], keys.view(np.int64)
+    count = 1 + np.searchsorted(moves, end) - np.searchsorted(moves, first, "right")
+    return part, first - starts[part], end - starts[part], keys.view(np.int64), count
 
 
 def _anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
