@@ -11,6 +11,7 @@ Of the dismissed tokens, at most about ``false_discovery_rate`` are random after
 """
 
 import math
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -122,7 +123,7 @@ def randomness_tests(token: Column, alphabet: Column) -> Column:
         runs = (2 * run_ends - pairs) / F.sqrt(pairs)
         serial = _total(products) / ((letters * letters - 1) / 12 * F.sqrt(pairs))
         return F.struct(
-            _upper_tail(_uniformity_score(token, alphabet)).alias("uniformity"),
+            _uniformity(token, alphabet).alias("uniformity"),
             (2 * _upper_tail(F.abs(runs))).alias("runs"),
             (2 * _upper_tail(F.abs(serial))).alias("serial"),
         )
@@ -175,22 +176,30 @@ def _tested(match: Column) -> Column:
     return using(encoding, judged)
 
 
-def _uniformity_score(token: Column, alphabet: Column) -> Column:
-    """Pearson's statistic as a normal score. Short tokens pool neighbouring symbols into cells."""
-    length, letters = F.octet_length(token), F.length(alphabet)
-    cells = F.least(letters, F.floor(length / EXPECTED_PER_CELL))
+def _uniformity(token: Column, alphabet: Column) -> Column:
+    """The p-value of two chi-squared tests: on digits and cases, and on cells as fine as can be."""
+    letters = F.length(alphabet)
+    count = F.least(letters, F.floor(F.octet_length(token) / EXPECTED_PER_CELL))
+
+    def cell(number: Column) -> Column:
+        first, end = F.floor(number * letters / count), F.floor((number + 1) * letters / count)
+        return F.substr(alphabet, first + 1, end - first)
 
     def term(cell: Column) -> Column:
-        first, end = F.floor(cell * letters / cells), F.floor((cell + 1) * letters / cells)
-        symbols = F.split(F.substr(alphabet, first + 1, end - first), "")
-        seen = _total(F.transform(symbols, lambda c: length - F.octet_length(F.replace(token, c))))
-        expected = length * (end - first) / letters
-        return F.pow(seen - expected, 2) / expected
+        length = F.octet_length(token)
+        seen = F.transform(F.split(cell, ""), lambda c: length - F.octet_length(F.replace(token, c)))
+        expected = length / letters * F.length(cell)
+        return F.pow(_total(seen) - expected, 2) / expected
+
+    def p_value(cells: Column) -> Column:
+        # Wilson and Hilferty: the cube root of a chi-squared variable is close to normal.
+        freedom = F.greatest(F.size(cells) - 1, F.lit(1))
+        root, variance = F.cbrt(_total(F.transform(cells, term)) / freedom), 2 / (9 * freedom)
+        return _upper_tail((root - 1 + variance) / F.sqrt(variance))
 
-    statistic = _total(F.transform(F.sequence(F.lit(0), cells - 1), term))
-    # Wilson and Hilferty: the cube root of a chi-squared variable is close to normal.
-    variance = 2 / (9 * (cells - 1))
-    return (F.cbrt(statistic / (cells - 1)) - 1 + variance) / F.sqrt(variance)
+    classes = F.regexp_extract_all(alphabet, F.lit("[^A-Za-z]+|[A-Z]+|[a-z]+"), 0)
+    fine = F.transform(F.sequence(F.lit(0), count - 1), cell)
+    return F.least(2 * F.array_min(F.transform(F.array(classes, fine), p_value)), F.lit(1.0))
 
 
 def _upper_tail(score: Column) -> Column:
@@ -253,7 +262,7 @@ def _running_sums(values: Column) -> Column:
     return _scan(values, lambda left, right: left + right)
 
 
-def _scan(values: Column, combine) -> Column:
+def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running totals by doubling strides. Appending one by one would take quadratic time."""
 
     def widened(totals: Column, step: Column) -> Column:

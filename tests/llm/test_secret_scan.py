@@ -58,7 +58,7 @@ def test_random_tokens_are_added_and_natural_ones_are_not(spark):
         "MAXIMUM_NUMBER_OF_RETRY_ATTEMPTS",
         "abcdefghijklmnopqrstuvwxyz0123456789",
         "0123456789ABCDEF0123456789ABCDEF",
-        "a1" * 20,
+        "g1" * 20,
         "-" * 50,
     ]
     found = scan(spark, [f"é {token}." for token in keys + natural])
