@@ -1,11 +1,12 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes ratios.
 
-A feature is the presence of a hashed n-gram, multiplied by the log of how much likelier it is in
-toxic texts than in clean ones. Regularisation then favours the n-grams that naive Bayes already
-trusts. Presence, unlike frequency, lets one insult count as much in a long text as in a short one.
+A feature is a hashed n-gram's count, as ``1 + ln(count)``, times the log of how much likelier toxic
+texts are to have it than clean ones. Regularisation then favours the n-grams that naive Bayes
+already trusts. Counts are not divided by length, so an insult cannot hide in a long text.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,12 +24,13 @@ SHORTEST, LONGEST = 4, 7
 HASH_BITS = 22
 THRESHOLD = 0.7
 
-# An n-gram is used if its G statistic says that chance would skew it so far once in 10,000 times.
-MIN_EVIDENCE = 15.0
+# An n-gram is used if its G statistic exceeds this many times the log of the number of examples.
+# More examples bring more n-grams, and with them more that lean to one class by chance.
+EVIDENCE_FACTOR = 3.0
 MIN_LOG_RATIO = 1.0
 
 _SLICE = 1 << 18
-_TRAINING_ROWS_PER_TASK = 2500
+_TRAINING_ROWS_PER_TASK = 4000
 _SEPARATORS = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
 
 
@@ -45,10 +47,10 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            numbers = _numbered(self.features)
+            vectorize = _vectorizer(self.features)
             for texts in batches:
-                found = (_present(text.as_py(), numbers) for text in texts)
-                yield pa.array([self.weights[at].sum() for at in found], pa.float64())
+                vectors = (vectorize(text.as_py()) for text in texts)
+                yield pa.array([self.weights[at] @ values for at, values in vectors], pa.float64())
 
         return 1 / (1 + F.exp(-margin(whole_text()) - self.intercept))
 
@@ -58,7 +60,7 @@ def train(
     labels: DataFrame,
     max_rows: int = 20_000,
     max_features: int = 1 << 16,
-    penalty: float = 1.0,
+    penalty: float = 0.2,
 ) -> ToxicityModel:
     """Fit a model to the texts of the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
@@ -82,28 +84,24 @@ def train(
     counts = dict(examples.groupBy("label").count().collect())
     clean, toxic = counts.get(0, 0), counts.get(1, 0)
 
-    examples = examples.repartition(1 + (clean + toxic - 1) // _TRAINING_ROWS_PER_TASK or 1)
+    examples = examples.repartition(1 + (clean + toxic) // _TRAINING_ROWS_PER_TASK)
     features = ratios = np.zeros(0, int)
     if clean and toxic:
         features, ratios = _log_count_ratios(examples, clean, toxic, max_features)
     if not len(features):
-        return ToxicityModel(features, np.zeros(0), float(np.log((toxic + 1) / (clean + 1))))
+        return ToxicityModel(features, np.zeros(0), math.log((toxic + 1) / (clean + 1)))
 
-    @F.udf(VectorUDT())
-    def scaled(found: list[int]) -> SparseVector:
-        return SparseVector(len(ratios), found, ratios[found])
+    @F.udf(VectorUDT(), useArrow=False)
+    def scaled(text: str) -> SparseVector:
+        at, values = vectorize(text)
+        return SparseVector(len(ratios), at, values * ratios[at])
 
-    @F.arrow_udf("array<int>")
-    def present(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        numbers = _numbered(features)
-        for texts in batches:
-            yield pa.array([_present(text.as_py(), numbers) for text in texts], pa.list_(pa.int32()))
-
-    found = stored(examples.select("label", present("text").alias("found")))
+    vectorize = _vectorizer(features)
+    vectors = stored(examples.select("label", scaled("text").alias("features")))
     # Standardising would undo the scaling.
     regression = LogisticRegression(
         regParam=penalty / (clean + toxic), standardization=False, maxIter=200, tol=1e-4
-    ).fit(found.select("label", scaled("found").alias("features")))
+    ).fit(vectors)
     return ToxicityModel(features, regression.coefficients.toArray() * ratios, regression.intercept)
 
 
@@ -130,21 +128,22 @@ def ngram_hashes(text: str) -> Iterator[np.ndarray]:
         hashes, found = characters * GOLDEN, []
         for length in range(2, LONGEST + 1):
             hashes = (hashes[:-1] ^ characters[length - 1 :]) * GOLDEN
-            found += [hashes] * (length >= SHORTEST)
+            if length >= SHORTEST:
+                found.append(hashes[:_SLICE])
         yield (np.concatenate(found) >> np.uint64(64 - HASH_BITS)).view(np.int64)
 
 
-def _numbered(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _vectorizer(features: np.ndarray) -> Callable[[str], tuple[np.ndarray, np.ndarray]]:
+    """A function from a text to the positions and damped counts of the features that it has."""
     used = np.zeros(1 << HASH_BITS, bool)
     used[features] = True
-    return used, features
 
+    def vectorize(text: str) -> tuple[np.ndarray, np.ndarray]:
+        hits = np.concatenate([hashes[used.take(hashes)] for hashes in ngram_hashes(text)])
+        found, counts = np.unique(hits, return_counts=True)
+        return np.searchsorted(features, found), 1 + np.log(counts)
 
-def _present(text: str, numbers: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The positions, among the features, of those that a text has."""
-    used, features = numbers
-    hits = [distinct(hashes[used.take(hashes)]) for hashes in ngram_hashes(text)]
-    return np.searchsorted(features, distinct(np.concatenate(hits))).astype(np.int32)
+    return vectorize
 
 
 def _log_count_ratios(
@@ -168,11 +167,12 @@ def _log_count_ratios(
     apart = log_likelihood(in_clean, clean) + log_likelihood(in_toxic, toxic)
     evidence = 2 * (apart - log_likelihood(in_clean + in_toxic, clean + toxic))
     ratio = F.log((in_toxic + 1) / (toxic + 2) / ((in_clean + 1) / (clean + 2)))
+    least_evidence = EVIDENCE_FACTOR * math.log(clean + toxic)
     best = (
         examples.mapInArrow(count, "feature int, clean int, toxic int")
         .groupBy("feature")
         .agg(evidence.alias("evidence"), ratio.alias("ratio"))
-        .where((F.col("evidence") >= MIN_EVIDENCE) & (F.abs("ratio") >= MIN_LOG_RATIO))
+        .where((F.col("evidence") >= least_evidence) & (F.abs("ratio") >= MIN_LOG_RATIO))
         .orderBy(F.desc("evidence"), "feature")
         .limit(max_features)
         .toArrow()
