@@ -4,8 +4,8 @@ Documents whose sketches agree in a band share a bucket. Comparing all pairs of
 quadratic in a large group of near copies, so its links are found in two steps that lose none:
 
 1. Every member is compared with the bucket's most central one, which connects most groups.
-2. What is left are pairs whose two sides are still in different groups. A document's shingles that
-   no other group has are counted first, and rule out most such pairs without a comparison.
+2. The members of buckets that still span several groups go through an exact prefix filter: two
+   similar sets must share one of their rarest shingles. Only pairs across groups are formed.
 
 Documents with the same set take part once, through the smallest of their ids.
 """
@@ -117,64 +117,59 @@ class _NearCopies:
         components = connected_components(self._verified(others, texts))
 
         labelled = others.join(components, "node", "left").select(
-            "bucket", "node", "size", F.coalesce("component", "node").alias("component")
+            "bucket", "node", F.coalesce("component", "node").alias("component")
         )
-        links = self._verified(self._pairs_between_groups(stored(labelled), texts, hot), texts)
+        undecided = _in_divided(stored(labelled), "bucket").select("node", "component").distinct()
+        links = self._verified(self._pairs_across_groups(undecided.join(texts, "node")), texts)
         return connected_components(components.union(links))
 
-    def _pairs_between_groups(self, members: DataFrame, texts: DataFrame, hot: list) -> DataFrame:
-        """The pairs of a bucket that are not connected yet and have enough shingles to offer."""
-        divided = (
-            members.groupBy("bucket", "component")
+    def _pairs_across_groups(self, nodes: DataFrame) -> DataFrame:
+        """The pairs from different components that have enough left after their rarest match."""
+        words = self.words
+
+        def hashed(node: int, component: int, text: bytes) -> tuple:
+            return node, component, shingle_hashes(text, words).view("int64")
+
+        sets = stored(map_rows(nodes, hashed, "node bigint, component bigint, hashes array<bigint>"))
+        found = sets.select(
+            "node", "component", F.size("hashes").alias("size"), F.explode("hashes").alias("shingle")
+        )
+        # If a shingle is the rarest that two sets share, they share at most those no rarer than it.
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+        size, offered = F.col("size"), F.col("offered")
+        rarest = stored(
+            _in_divided(found, "shingle")
+            .withColumn("offered", F.least(F.row_number().over(commonest_first), size))
+            .where(self._enough(offered, size, offered))
+            .drop("count")
+        )
+
+        # Each pair has a side outside the largest group with that shingle, and those are few.
+        groups = stored(
+            rarest.groupBy("shingle", "component")
             .agg(F.count("*").alias("count"), F.min("size").alias("size"))
-            .groupBy("bucket")
+            .groupBy("shingle")
             .agg(
-                F.max(F.struct("count", "component"))["component"].alias("largest"),
+                F.max_by("component", "count").alias("largest"),
                 F.min("size").alias("least_size"),
-                F.count("*").alias("groups"),
+                F.sum("count").alias("count"),
             )
-            .where(F.col("groups") > 1)
         )
-        members = stored(join_salted(members, divided, "bucket", hot, "node"))
-        shared = self._shared_with_other_groups(members.select("node", "component").distinct(), texts)
-        size, offered = F.col("size"), F.col("shared")
-        members = stored(
-            members.join(shared, "node").where(
-                self._enough(offered, size, F.greatest("least_size", F.least(offered, size)))
-            )
+        hot = hot_keys(groups, "shingle", "count")
+        members = join_salted(rarest, groups, "shingle", hot, "node").where(
+            self._enough(offered, size, F.col("least_size"))
         )
-
-        # Each such pair has a side outside the bucket's largest group, and those are few.
-        strays = members.where(F.col("component") != F.col("largest")).select(
-            "bucket", F.struct("node", "size", "component", "shared").alias("stray")
+        in_largest, stray = F.col("component") == F.col("largest"), F.col("stray")
+        strays = members.where(~in_largest).select(
+            "shingle", F.struct("node", "size", "component", "offered").alias("stray")
         )
-        stray = F.col("stray")
         return (
-            join_salted(members, strays, "bucket", hot, "node")
-            .where((F.col("component") == F.col("largest")) | (F.col("component") < stray["component"]))
-            .where(self._enough(F.least(offered, stray["shared"]), size, stray["size"]))
+            join_salted(members, strays, "shingle", hot, "node")
+            .where(in_largest | (F.col("component") < stray["component"]))
+            .where(self._enough(F.least(offered, stray["offered"]), size, stray["size"]))
             .select("node", stray["node"].alias("other"))
         )
 
-    def _shared_with_other_groups(self, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-        """How many shingles of each node also occur in a node of another component."""
-        words = self.words
-
-        def hashed(node: int, component: int, text: bytes) -> tuple:
-            return node, component, shingle_hashes(text, words).view("int64")
-
-        schema = "node bigint, component bigint, hashes array<bigint>"
-        sets = stored(map_rows(nodes.join(texts, "node"), hashed, schema))
-        found = sets.select("node", "component", F.explode("hashes").alias("shingle"))
-        crossing = stored(
-            found.groupBy("shingle")
-            .agg(F.count("*").alias("count"), (F.min("component") < F.max("component")).alias("crosses"))
-            .where("crosses")
-        )
-        hot = hot_keys(crossing, "shingle", "count")
-        shared = join_salted(found, crossing, "shingle", hot, "node", "left_semi")
-        return shared.groupBy("node").agg(F.count("*").alias("shared"))
-
     def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """Those pairs of ``node`` and ``other`` whose actual shingles overlap enough."""
         words = self.words
@@ -196,4 +191,12 @@ class _NearCopies:
         )
 
     def _enough(self, common: Column, ours: Column, theirs: Column) -> Column:
-        return 100 * common >= self.percent * (ours + theirs - common)
+        common = common.cast("bigint")
+        return 100 * common >= self.percent * (ours - common + theirs)
+
+
+def _in_divided(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in more than one component, with its ``count`` of rows."""
+    is_divided = (F.min("component") < F.max("component")).alias("is_divided")
+    keys = stored(rows.groupBy(key).agg(F.count("*").alias("count"), is_divided).where("is_divided"))
+    return join_salted(rows, keys.drop("is_divided"), key, hot_keys(keys, key, "count"), "node")
