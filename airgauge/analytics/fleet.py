@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airgauge.functions.columns import sums
 from airgauge.functions.scores import account_score, good_pct, total_minutes
-from airgauge.functions.text import manufacturer
+from airgauge.functions.text import adapter_identity, adapter_name, manufacturer
 from airgauge.functions.times import utc_date
 from airgauge.operators.poor import filter_poor
 from airgauge.operators.readings import (
@@ -19,6 +19,7 @@ from airgauge.operators.readings import (
 )
 from airgauge.operators.scaling import with_running_total
 from airgauge.settings import POOR_BELOW
+from airgauge.workspace import materialize
 
 MIN_EPISODE_DAYS = 3
 SWEEP_TENTHS = range(950, 1000)
@@ -152,3 +153,32 @@ def threshold_sweep(
         .withColumns({name: F.sum(name).over(up_to_here) for name in counters})
         .where(F.col("threshold_tenths").isin(list(tenths)))
     )
+
+
+def adapter_aliases(telemetry: DataFrame) -> DataFrame:
+    """Per raw provider, its adapter's most used name and totals over all spellings."""
+    per_account = materialize(
+        telemetry.dropna(subset="provider")
+        .groupBy("provider", "account_id")
+        .agg(F.sum(total_minutes()).alias("total_minutes"))
+        .withColumn("identity", adapter_identity(adapter_name("provider")))
+    )
+    reach = per_account.groupBy("identity").agg(
+        F.count_distinct("account_id").alias("adapter_accounts")
+    )
+    adapter, minutes = Window.partitionBy("identity"), F.sum("total_minutes")
+    return (
+        per_account.groupBy("identity", "provider")
+        .agg(*sums("total_minutes"))
+        .join(reach, "identity")
+        .withColumn("name", adapter_name("provider"))
+        .withColumn("use", F.struct(-minutes.over(Window.partitionBy("identity", "name")), "name"))
+        .select(
+            "provider",
+            F.min("use").over(adapter)["name"].alias("canonical_name"),
+            "total_minutes",
+            F.count("*").over(adapter).alias("spellings"),
+            minutes.over(adapter).alias("adapter_minutes"),
+            "adapter_accounts",
+        )
+    )

@@ -52,6 +52,17 @@ def adapter_fingerprint(adapter: ColumnOrName) -> Column:
     return F.regexp_replace(F.lower(adapter), r"(?U)\(r\)|®|\s", "")
 
 
+def adapter_name(provider: ColumnOrName) -> Column:
+    """What follows the first `` - ``, or else all, trimmed. A hyphen inside a word cuts nothing."""
+    return trim_space(F.regexp_replace(provider, r"(?s)\A.*? - ", ""))
+
+
+def adapter_identity(name: ColumnOrName) -> Column:
+    """A name without case, trade marks, white space and the ``#2`` that marks a second device."""
+    unnumbered = F.regexp_replace(F.lower(name), r"#[0-9]+\z", "")
+    return F.regexp_replace(unnumbered, r"(?U)\(r\)|\(tm\)|[®™\s]", "")
+
+
 def manufacturer(adapter: ColumnOrName) -> Column:
     """The first word without trade marks; ``Unknown`` for null or blank text."""
     first_word = F.regexp_substr(adapter, F.lit(r"(?U)\S+"))
