@@ -1,18 +1,20 @@
 """The command line: ``python -m airgauge <job> <data folder> [--output-dir <folder>] [options]``.
 
 Every job in :mod:`airgauge.plans` is a command, and its parameters are the command's options.
+Only here is the clock read: ``--as-of`` defaults to now and ``--run-date`` to today, in UTC.
 """
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from typing import get_args
 
 from pyspark.sql import DataFrame
 
 from airgauge.plans import (
     analyses,
+    cycle,
     dashboard,
     exports,
     files,
@@ -25,7 +27,8 @@ from airgauge.plans import (
 from airgauge.plans.steps import advice, feeds, scoring, values
 from airgauge.session import build_session
 
-JOB_MODULES = (dashboard, reports, replies, files, pages, exports, analyses, learning, streams)
+DAILY_MODULES = (cycle, dashboard, reports, replies, files, pages, exports)
+JOB_MODULES = (*DAILY_MODULES, analyses, learning, streams)
 STEP_MODULES = (feeds, scoring, advice, values)
 
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -47,6 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="airgauge", description="Wi-Fi driver quality on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
+    now = datetime.now(timezone.utc).replace(microsecond=0)
+    by_the_clock = {"as_of": now, "run_date": now.date()}
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
@@ -55,11 +60,14 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="FOLDER", help="write the result here as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+            default = by_the_clock.get(parameter.name, parameter.default)
+            required = default is parameter.empty
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=_PARSERS.get(kind, kind),
-                default=parameter.default,
-                help="default: %(default)s",
+                default=default,
+                required=required,
+                help="required" if required else "default: %(default)s",
             )
     return parser
 

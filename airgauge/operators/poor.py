@@ -93,19 +93,16 @@ def poor_drivers(readings: DataFrame, accounts: DataFrame, below: float = POOR_B
     )
 
 
-def compare_runs(
+def score_runs(
     readings: DataFrame,
     accounts: DataFrame,
     old_as_of: date | datetime,
     new_as_of: date | datetime,
     days: int = LOOKBACK_DAYS,
-    below: float = POOR_BELOW,
 ) -> DataFrame:
-    """What became of each account's driver that is poor in either of two runs.
+    """The score and critical minutes of each account's driver in an ``old`` and a ``new`` run.
 
-    ``status`` is ``new``, ``continuing``, ``recovered`` or, where the driver is no longer in use,
-    ``gone``. A run's score and minutes are null where it has no readings. Both runs are summed in
-    one pass, and their windows may overlap.
+    They are null where a run has no readings. Both are summed in one pass, and may overlap.
     """
     counters, outcomes = {}, []
     for run, as_of in (("old", old_as_of), ("new", new_as_of)):
@@ -118,7 +115,16 @@ def compare_runs(
         outcomes.append(F.when(seen, account_score(critical, total)).alias(f"{run}_pct"))
         outcomes.append(F.when(seen, F.col(critical)).alias(critical))
 
-    was_poor, is_poor = F.col("old_pct") < below, F.col("new_pct") < below
+    summed = sum_by_account_driver(readings.withColumns(counters), accounts, list(counters))
+    return summed.select(*ACCOUNT_DRIVER, *outcomes)
+
+
+def problem_changes(stored: DataFrame, scores: DataFrame, below: float = POOR_BELOW) -> DataFrame:
+    """What the new run of :func:`score_runs` adds to the stored problems and makes of them.
+
+    ``status`` is ``new``, ``continuing``, ``recovered`` or, for a driver out of use, ``gone``.
+    """
+    was_poor, is_poor = F.col("stored_pct").isNotNull(), F.col("new_pct") < below
     status = (
         F.when(was_poor & is_poor, "continuing")
         .when(is_poor, "new")
@@ -126,10 +132,11 @@ def compare_runs(
         .otherwise("gone")
     )
     return (
-        sum_by_account_driver(readings.withColumns(counters), accounts, list(counters))
-        .select(*ACCOUNT_DRIVER, *outcomes)
+        stored.withColumnRenamed("non_critical_pct", "stored_pct")
+        .join(scores, list(ACCOUNT_DRIVER), "full")
         .where(was_poor | is_poor)
-        .withColumn("status", status)
+        .withColumns({"status": status, "old_pct": F.coalesce("stored_pct", "old_pct")})
+        .select(*ACCOUNT_DRIVER, "status", "old_pct", "new_pct", "new_critical_minutes")
     )
 
 

@@ -107,20 +107,18 @@ def release_info(
 
 
 def version_sightings(pages: DataFrame) -> DataFrame:
-    """The version that each fetch offered as its latest, for the fetches that offered one."""
-    return (
-        with_blocks(pages, "url", "fetched_at", "page_id")
-        .select("url", "fetched_at", "page_id", extract_latest_version().alias("version"))
-        .where(F.col("version") != NOT_FOUND)
-    )
+    """The version that each fetch offered as its latest, or null."""
+    keep = ("url", "fetched_at", "page_id")
+    return with_blocks(pages, *keep).select(*keep, extract_latest_version().alias("version"))
 
 
 def version_periods(sightings: DataFrame) -> DataFrame:
     """Per address, the gapless periods in which it kept offering one version.
 
-    Of several pages fetched at the same instant the last to arrive counts.
+    Pages without a version are ignored. Of those fetched at one instant, the last to arrive counts.
     """
-    fetches = sightings.groupBy("url", "fetched_at").agg(
+    offers = sightings.where(F.col("version") != NOT_FOUND)
+    fetches = offers.groupBy("url", "fetched_at").agg(
         F.max_by("version", "page_id").alias("version")
     )
     return collapse_runs(fetches, "url", "fetched_at", "version").select(
@@ -130,10 +128,3 @@ def version_periods(sightings: DataFrame) -> DataFrame:
         "version",
         F.col("length").alias("fetches"),
     )
-
-
-def correct_periods(periods: DataFrame, sightings: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Redo the periods of the ``delivered`` addresses from all their sightings; keep the rest."""
-    urls = delivered.select("url").distinct()
-    redone = version_periods(sightings.join(urls, "url", "left_semi"))
-    return periods.join(urls, "url", "left_anti").unionByName(redone)

@@ -4,6 +4,8 @@ It repeats rows, lists one id under several names and one name for several ids.
 multiply a reading, except that an id with two names reports under both.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,23 +25,29 @@ def listed_names(accounts: DataFrame) -> DataFrame:
     return accounts.select("account_name").dropna().distinct()
 
 
-def keep_listed(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The rows whose ``account_id`` is on the roster.
-
-    The roster is left as it is: a semi join ignores repeats, and adaptive execution can split a
-    large account only if no aggregation sits between the shuffle and the join.
-    """
-    return rows.join(accounts.select("account_id"), "account_id", "left_semi")
+def keep_listed(rows: DataFrame, accounts: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
+    """The rows whose ``account_id`` is on the roster; see :func:`attach_account`."""
+    return _join(rows, accounts.select("account_id"), spread_by, "left_semi")
 
 
-def attach_account(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+def attach_account(
+    rows: DataFrame, accounts: DataFrame, spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Repeat each row for every distinct ``account_name`` of its id; unlisted ids drop out.
 
-    Jobs pass sums per id, which leave no account large. The roster grows with the customers, so
-    whether to broadcast it is left to Spark's check of its size.
+    The roster grows with the customers and is broadcast only while it is small. Jobs pass sums per
+    id where they can, which leave no account large. Other rows are salted by ``spread_by``.
     """
     names = accounts.select("account_id", "account_name").dropna().distinct()
-    return rows.join(names, "account_id")
+    return _join(rows, names, spread_by, "inner")
+
+
+def _join(rows: DataFrame, roster: DataFrame, spread_by: Sequence[str], how: str) -> DataFrame:
+    if spread_by:
+        joined = join_lookup(rows, roster, ["account_id"], spread_by, how)
+    else:
+        joined = rows.join(roster, "account_id", how)
+    return joined.select(*rows.columns, *joined.drop(*rows.columns).columns)
 
 
 def account_slugs(accounts: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ SMALL_SCAN_BYTES_PER_CORE = 16 * 1024 * 1024
 
 # monotonically_increasing_id keeps the position within the partition in this many low bits.
 _POSITION_BITS = 33
+_ROW_BYTES = 24
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -73,6 +74,17 @@ def join_lookup(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def keep_keys(rows: DataFrame, keys: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """The rows whose key is in a materialized table of one column.
+
+    That table is measured, so that bulky rows are not shuffled whenever it can be broadcast.
+    """
+    (key,) = keys.columns
+    size = or_zero(F.sum(F.octet_length(F.col(key).cast("string")) + _ROW_BYTES))
+    small = keys.agg(size).first()[0] <= broadcast_limit(rows.sparkSession)
+    return join_lookup(rows, keys, [key], spread_by, "left_semi", small=small, salt_bits=3)
+
+
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort the whole table and put ``row_no``, counted from 1, in front.
 

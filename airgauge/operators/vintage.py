@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 from airgauge.functions.text import squeeze_space
 from airgauge.functions.times import VINTAGE_FORMATS, parse_vintage
 from airgauge.operators import markup
+from airgauge.operators.scaling import keep_keys
 from airgauge.settings import NOT_FOUND
+from airgauge.workspace import materialize
 
 # The results table starts with a row of headings and has the date in its fifth column.
 FIRST_RESULT_ROW = 2
 DATE_COLUMN = 5
 
 VINTAGE_CACHE = """
-    adapter_driver string, lookups bigint, last_fetched_at timestamp, last_page_id bigint,
+    adapter_driver string, lookups bigint, last_fetched_at timestamp,
     hit struct<fetched_at: timestamp, page_id: bigint, text: string>
 """
+LOOKUPS = f"page_id bigint, {VINTAGE_CACHE}"
 
 
 def extract_catalog_rows(pages: DataFrame, column: int = DATE_COLUMN) -> DataFrame:
@@ -38,22 +41,26 @@ def extract_catalog_rows(pages: DataFrame, column: int = DATE_COLUMN) -> DataFra
     )
 
 
-def first_catalog_hit(pages: DataFrame, column: int = DATE_COLUMN) -> DataFrame:
-    """Sum up each key's searches, with the columns of ``VINTAGE_CACHE``.
-
-    A page's hit is its first listed result, which need not be its newest. A key's ``hit`` is that
-    of its latest page that has one, so a failed search never hides an earlier answer.
-    """
+def catalog_lookups(pages: DataFrame, column: int = DATE_COLUMN) -> DataFrame:
+    """Each page as a row of ``LOOKUPS``. Its hit is its first result, maybe not its newest."""
     cell = F.get("cells", FIRST_RESULT_ROW - 1)
     hit = F.struct("fetched_at", "page_id", squeeze_space(cell).alias("text"))
-    lookups = _date_cells(pages, column, last_row=FIRST_RESULT_ROW).select(
+    return _date_cells(pages, column, last_row=FIRST_RESULT_ROW).select(
+        "page_id",
         "adapter_driver",
-        F.lit(1).alias("lookups"),
+        F.lit(1).cast("bigint").alias("lookups"),
         F.col("fetched_at").alias("last_fetched_at"),
-        F.col("page_id").alias("last_page_id"),
         F.when(cell.isNotNull(), hit).alias("hit"),
     )
-    return _combine_lookups(lookups)
+
+
+def first_catalog_hit(pages: DataFrame, column: int = DATE_COLUMN) -> DataFrame:
+    """Sum up each key's searches, with the columns of ``VINTAGE_CACHE``.
+
+    A key's ``hit`` is that of its latest page that has one, so a failed search never hides an
+    earlier answer.
+    """
+    return _combine_lookups(catalog_lookups(pages, column))
 
 
 def lookup_vintage(scorecard: DataFrame, hits: DataFrame) -> DataFrame:
@@ -63,8 +70,10 @@ def lookup_vintage(scorecard: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def driver_vintage(scorecard: DataFrame, pages: DataFrame) -> DataFrame:
-    """The scorecard with each driver's raw catalog date."""
-    return lookup_vintage(scorecard, first_catalog_hit(pages))
+    """The scorecard with each driver's raw catalog date. Other drivers' pages are not parsed."""
+    scorecard = materialize(scorecard)
+    wanted = keep_keys(pages, scorecard.select("adapter_driver"), spread_by=["page_id"])
+    return lookup_vintage(scorecard, first_catalog_hit(wanted))
 
 
 def with_vintage_date(rows: DataFrame, formats: Sequence[str] = VINTAGE_FORMATS) -> DataFrame:
@@ -90,16 +99,9 @@ def enriched_scorecard(scorecard: DataFrame, pages: DataFrame) -> DataFrame:
     return with_vintage_date(driver_vintage(scorecard, pages)).drop("vintage_raw")
 
 
-def upsert_vintages(cache: DataFrame, pages: DataFrame) -> DataFrame:
-    """The cache after one more delivery of pages.
-
-    Deliveries must come in the order of their page ids, so that the highest id in the cache tells
-    which pages it has counted. Those are skipped unparsed, and a repeated delivery changes nothing.
-    """
-    counted_through = cache.agg(F.max("last_page_id")).first()[0]
-    if counted_through is not None:
-        pages = pages.where(F.col("page_id") > counted_through)
-    return _combine_lookups(cache.unionByName(first_catalog_hit(pages)))
+def add_lookups(cache: DataFrame, lookups: DataFrame) -> DataFrame:
+    """The cache with further pages counted, each ``page_id`` once."""
+    return _combine_lookups(cache.unionByName(lookups.distinct(), allowMissingColumns=True))
 
 
 def known_vintages(cache: DataFrame) -> DataFrame:
@@ -124,7 +126,6 @@ def _combine_lookups(lookups: DataFrame) -> DataFrame:
     return lookups.groupBy("adapter_driver").agg(
         F.sum("lookups").alias("lookups"),
         F.max("last_fetched_at").alias("last_fetched_at"),
-        F.max("last_page_id").alias("last_page_id"),
         F.max("hit").alias("hit"),
     )
 

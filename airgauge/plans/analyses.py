@@ -4,10 +4,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airgauge.analytics import accounts, fleet, similarity, sketches, versions
+from airgauge.analytics import accounts, fleet, similarity, sketches, trends, versions
+from airgauge.functions.times import as_instant
 from airgauge.operators.readings import filter_trailing_window
+from airgauge.operators.scorecard import score_drivers
+from airgauge.operators.snapshot_files import load_snapshot_files
+from airgauge.operators.vintage import enriched_scorecard
 from airgauge.settings import AS_OF, LOOKBACK_DAYS, POOR_BELOW
-from airgauge.sinks.tables import write_table
+from airgauge.sinks.tables import DividedTable
 from airgauge.sources.tables import read_table
 from airgauge.workspace import scratch_folder
 
@@ -55,6 +59,11 @@ def manufacturer_adapter_subtotals(spark: SparkSession, data_dir: str) -> DataFr
     return fleet.subtotals(_telemetry(spark, data_dir))
 
 
+def adapter_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map every raw spelling of a provider to one adapter name."""
+    return fleet.adapter_aliases(_telemetry(spark, data_dir))
+
+
 def critical_minutes_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the few combinations of account and driver that cause most of the time lost."""
     return fleet.critical_pareto(_telemetry(spark, data_dir))
@@ -114,14 +123,55 @@ def upgrade_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.upgrade_paths(_telemetry(spark, data_dir))
 
 
+def driver_quality_shifts(
+    spark: SparkSession, data_dir: str, *, min_days: int = trends.MIN_DAYS_EACH_SIDE
+) -> DataFrame:
+    """Find the date on which each driver's score in the snapshot files changed most."""
+    return trends.quality_shifts(_file_history(spark, data_dir), min_days)
+
+
+def vintage_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each adapter whether its newer drivers score better, and by how much per year."""
+    scored = score_drivers(_file_history(spark, data_dir), read_table(spark, data_dir, "denylist"))
+    pages = read_table(spark, data_dir, "catalog_pages")
+    return trends.score_trends(enriched_scorecard(scored, pages))
+
+
 def approx_driver_reach(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, days: int = LOOKBACK_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    days: int = LOOKBACK_DAYS,
+    since: date | None = None,
 ) -> DataFrame:
-    """Store daily ``reach_summaries`` and estimate from them each driver's trailing accounts."""
-    folder = f"{output_dir or scratch_folder(spark, 'reach')}/reach_summaries"
-    write_table(sketches.reach_summaries(_telemetry(spark, data_dir)), folder)
-    summaries = spark.read.schema(sketches.REACH_SUMMARIES).parquet(folder)
-    return sketches.trailing_reach(summaries, days)
+    """Store daily ``reach_summaries`` and estimate from them each driver's trailing accounts.
+
+    With ``since``, only the telemetry from that date on is read, and earlier summaries stay.
+    """
+    table, telemetry = _reach_summaries(spark, output_dir), _telemetry(spark, data_dir)
+    if since:
+        telemetry = telemetry.where(telemetry.observed_at >= as_instant(since))
+    table.replace(sketches.reach_summaries(telemetry), table.dates(since or date.min))
+    return sketches.trailing_reach(table.read(), days)
+
+
+def approx_reach_between(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_date: date = FEED_START,
+    last_date: date = date.max,
+) -> DataFrame:
+    """Estimate each driver's accounts over a range of dates from the stored ``reach_summaries``.
+
+    The telemetry is read only if there are no summaries yet.
+    """
+    table = _reach_summaries(spark, output_dir)
+    if not table.dates():
+        table.replace(sketches.reach_summaries(_telemetry(spark, data_dir)), [])
+    return sketches.reach_between(table.read(), first_date, last_date)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +188,12 @@ def approx_critical_heavy_hitters(
 
 def _telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "telemetry")
+
+
+def _file_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_snapshot_files(read_table(spark, data_dir, "snapshot_files"))
+
+
+def _reach_summaries(spark: SparkSession, output_dir: str | None) -> DividedTable:
+    folder = f"{output_dir or scratch_folder(spark, 'reach')}/reach_summaries"
+    return DividedTable(spark, folder, sketches.REACH_SUMMARIES, "run_date")

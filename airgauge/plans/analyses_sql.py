@@ -11,9 +11,11 @@ from airgauge.plans.common_sql import (
     raw_score,
     score,
     totals,
+    trimmed,
     utc,
 )
-from airgauge.plans.pages_sql import RELEASES_CTE
+from airgauge.plans.files_sql import DRIVER_SCORECARD_FROM_FILES, SNAPSHOT_FILES_CTE
+from airgauge.plans.pages_sql import CATALOG_CTE, RELEASES_CTE
 
 _MINUTES = totals("total_minutes", "critical_minutes")
 _SCORE = score("sum(critical_minutes)", "sum(total_minutes)")
@@ -256,3 +258,76 @@ SELECT adapter, driver, next_driver, coalesce(upgraders, 0) AS upgraders,
 FROM walk LEFT JOIN favourites USING (adapter, driver)
 GROUP BY ALL
 """
+
+_AFTER_PUBLISHER = "regexp_replace(provider, '(?s)^.*? - ', '')"
+
+ADAPTER_ALIASES = rf"""
+WITH {FEED_CTE},
+named AS (
+    SELECT provider, account_id, total_minutes, {trimmed(_AFTER_PUBLISHER)} AS name,
+           regexp_replace(regexp_replace(lower(name), '#[0-9]+$', ''),
+                          '\(r\)|\(tm\)|®|™|{SPACE}', '', 'g') AS identity
+    FROM whole_feed WHERE provider IS NOT NULL
+),
+most_used AS (
+    SELECT identity, name AS canonical_name FROM named GROUP BY identity, name
+    QUALIFY row_number() OVER (PARTITION BY identity ORDER BY sum(total_minutes) DESC, name) = 1
+),
+adapters AS (
+    SELECT identity, count(DISTINCT provider) AS spellings,
+           sum(total_minutes)::BIGINT AS adapter_minutes,
+           count(DISTINCT account_id) AS adapter_accounts
+    FROM named GROUP BY identity
+)
+SELECT provider, canonical_name, {totals("total_minutes")},
+       spellings, adapter_minutes, adapter_accounts
+FROM named JOIN most_used USING (identity) JOIN adapters USING (identity) GROUP BY ALL
+"""
+
+DRIVER_QUALITY_SHIFTS = f"""
+WITH {SNAPSHOT_FILES_CTE},
+key_days AS (
+    SELECT adapter_driver, snapshot_date AS day, sum(critical_sum) AS lost, sum(total_sum) AS total
+    FROM loaded
+    WHERE adapter_driver IS NOT NULL AND day IS NOT NULL AND critical_sum + total_sum IS NOT NULL
+    GROUP BY ALL HAVING total > 0
+),
+sides AS (
+    SELECT adapter_driver, split.day AS shift_date,
+           (sum(d.total) FILTER (d.day < split.day))::DOUBLE AS minutes_before,
+           (sum(d.total) FILTER (d.day >= split.day))::DOUBLE AS minutes_after,
+           (sum(d.lost) FILTER (d.day < split.day))::DOUBLE / minutes_before AS was,
+           (sum(d.lost) FILTER (d.day >= split.day))::DOUBLE / minutes_after AS became
+    FROM key_days split JOIN key_days d USING (adapter_driver)
+    GROUP BY adapter_driver, split.day
+    HAVING count(*) FILTER (d.day < split.day) >= 7 AND count(*) FILTER (d.day >= split.day) >= 7
+),
+strongest AS (
+    SELECT adapter_driver, shift_date,
+           (1 - was) * 100 AS before_pct, (1 - became) * 100 AS after_pct,
+           minutes_before * minutes_after / (minutes_before + minutes_after) * pow(became - was, 2)
+               AS strength
+    FROM sides
+    QUALIFY row_number() OVER (PARTITION BY adapter_driver ORDER BY strength DESC, shift_date) = 1
+)
+SELECT * FROM (SELECT adapter_driver, count(*) AS days FROM key_days GROUP BY ALL)
+LEFT JOIN strongest USING (adapter_driver)
+"""
+
+VINTAGE_SCORE_TREND = f"""
+WITH {CATALOG_CTE},
+keys AS (
+    SELECT DISTINCT lower({trimmed("adapter")}) AS adapter, adapter_driver, updated_on,
+           good_sum / total_sum * 100 AS score, total_sum::DOUBLE AS weight
+    FROM ({DRIVER_SCORECARD_FROM_FILES}) LEFT JOIN hits USING (adapter_driver)
+    WHERE adapter IS NOT NULL
+),
+slopes AS (
+    SELECT adapter, sum(a.weight * b.weight * (a.updated_on - b.updated_on) * (a.score - b.score))
+           / sum(a.weight * b.weight * pow(a.updated_on - b.updated_on, 2)) * 365 AS points_per_year
+    FROM keys a JOIN keys b USING (adapter) WHERE a.updated_on > b.updated_on GROUP BY adapter
+)
+SELECT adapter, count(*) AS drivers, count(updated_on) AS dated_drivers,
+       min(updated_on) AS oldest_vintage, max(updated_on) AS newest_vintage, points_per_year
+FROM keys LEFT JOIN slopes USING (adapter) GROUP BY adapter, points_per_year
+"""

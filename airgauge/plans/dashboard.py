@@ -10,13 +10,14 @@ from airgauge.concurrency import run_together
 from airgauge.operators import headlines, releases, scorecard, snapshots, vintage
 from airgauge.operators.csv_files import rejected_files
 from airgauge.operators.readings import union_by_name
+from airgauge.operators.responses import usable_readings
 from airgauge.operators.snapshot_files import digest_snapshot_files
-from airgauge.plans.replies import response_flatten
 from airgauge.settings import HISTORY_TABLE, MIN_SAMPLES
 from airgauge.sinks import reports
-from airgauge.sinks.tables import write_table
+from airgauge.sinks.page_stores import VintageCache
+from airgauge.sinks.tables import write_once
 from airgauge.sources.tables import read_table
-from airgauge.workspace import is_complete, materialize, scratch_folder, write_marker
+from airgauge.workspace import materialize, scratch_folder, write_marker
 
 
 def driver_scorecard(
@@ -27,21 +28,34 @@ def driver_scorecard(
 
 
 def driver_vintage(
-    spark: SparkSession, data_dir: str, *, min_samples: int = MIN_SAMPLES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    min_samples: int = MIN_SAMPLES,
 ) -> DataFrame:
-    """Look each scorecard driver up in the saved catalog pages and show the date as found there."""
+    """Look each scorecard driver up in the saved catalog pages and show the date as found there.
+
+    With an ``output_dir``, the dates come from its ``vintage_cache`` and only new pages are parsed.
+    """
     scored = _scored_drivers(spark, data_dir, min_samples)
     pages = read_table(spark, data_dir, "catalog_pages")
-    return scorecard.sort_scorecard(vintage.driver_vintage(scored, pages))
+    if not output_dir:
+        return scorecard.sort_scorecard(vintage.driver_vintage(scored, pages))
+    hits = VintageCache(spark, f"{output_dir}/vintage_cache").upsert(pages)
+    return scorecard.sort_scorecard(vintage.lookup_vintage(scored, hits))
 
 
 def enriched_scorecard(
-    spark: SparkSession, data_dir: str, *, min_samples: int = MIN_SAMPLES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    min_samples: int = MIN_SAMPLES,
 ) -> DataFrame:
     """Build the dashboard's main table: the scorecard with each driver's release date."""
-    scored = _scored_drivers(spark, data_dir, min_samples)
-    pages = read_table(spark, data_dir, "catalog_pages")
-    return scorecard.sort_scorecard(vintage.enriched_scorecard(scored, pages))
+    rows = driver_vintage(spark, data_dir, output_dir, min_samples=min_samples)
+    return vintage.with_vintage_date(rows).drop("vintage_raw")
 
 
 def manufacturer_share(
@@ -77,18 +91,20 @@ def dashboard_refresh(
     output is replaced and never added to, so running again after a stop mends it; the file
     ``status`` says ``complete`` only while all outputs belong to one finished run.
 
-    With a ``run_id``, the four passes over the large inputs are kept under ``runs/<run_id>``, and
-    a retry with the same id does not repeat those that had finished.
+    With a ``run_id``, the passes over the large inputs are kept under ``runs/<run_id>``, and a
+    retry with the same id does not repeat those that had finished. Catalog pages are parsed only
+    once in any case, into ``vintage_cache``.
     """
     output_dir = output_dir or scratch_folder(spark, "dashboard")
     table = partial(read_table, spark, data_dir)
     keep = partial(_keep_stage, run_id and f"{output_dir}/runs/{run_id}")
+    readings = usable_readings(table("kpi_responses"))
 
     new_days, digest, hits, release_notes = run_together(
         spark,
-        lambda: keep("snapshots", snapshots.daily_snapshot(response_flatten(spark, data_dir))),
+        lambda: keep("snapshots", snapshots.daily_snapshot(readings, table("accounts"))),
         lambda: digest_snapshot_files(table("snapshot_files"), partial(keep, "files")),
-        lambda: keep("catalog", vintage.first_catalog_hit(table("catalog_pages"))),
+        lambda: VintageCache(spark, f"{output_dir}/vintage_cache").upsert(table("catalog_pages")),
         lambda: keep("releases", releases.release_info(table("release_pages"))),
     )
     history = union_by_name(digest.label_sums, snapshots.as_stored(new_days))
@@ -126,9 +142,4 @@ def _scored_drivers(spark: SparkSession, data_dir: str, min_samples: int) -> Dat
 
 def _keep_stage(run_folder: str | None, name: str, rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once: for this attempt only, or for all attempts at a named run."""
-    if not run_folder:
-        return materialize(rows)
-    spark, folder = rows.sparkSession, f"{run_folder}/{name}"
-    if not is_complete(spark, folder):
-        write_table(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return write_once(rows, f"{run_folder}/{name}") if run_folder else materialize(rows)

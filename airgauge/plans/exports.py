@@ -6,7 +6,7 @@ Each returns the report as it reads back from its files, which is what a consume
 from pyspark.sql import DataFrame, SparkSession
 
 from airgauge import layouts
-from airgauge.operators import roster, snapshots
+from airgauge.operators import snapshots
 from airgauge.plans import dashboard, reports
 from airgauge.sinks.reports import (
     write_csv_report,
@@ -25,9 +25,9 @@ def export_telemetry_snapshots(
     """Write the listed accounts' telemetry as daily CSV files to ``telemetry_snapshots``."""
     folder = f"{output_dir or scratch_folder(spark, 'export')}/telemetry_snapshots"
     telemetry = read_table(spark, data_dir, "telemetry")
-    listed = roster.keep_listed(telemetry, read_table(spark, data_dir, "accounts"))
+    accounts = read_table(spark, data_dir, "accounts")
     make_folder(spark, folder)
-    write_snapshot(materialize(snapshots.daily_snapshot(listed)), folder)
+    write_snapshot(materialize(snapshots.daily_snapshot(telemetry, accounts)), folder)
     return files.scan_history(spark, folder)
 
 

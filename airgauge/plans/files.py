@@ -8,7 +8,7 @@ from airgauge.operators import headlines, report_files, scorecard, snapshot_file
 from airgauge.operators.csv_files import files_of, records_of, rejected_files
 from airgauge.settings import MIN_SAMPLES
 from airgauge.sinks.reports import write_csv_report, write_json_summary
-from airgauge.sinks.tables import DatedTable
+from airgauge.sinks.tables import DividedTable
 from airgauge.sources.tables import read_table
 from airgauge.workspace import materialize, scratch_folder
 
@@ -33,7 +33,7 @@ def snapshot_file_load(
     A file that is already in the table is skipped unread, so loading it again adds nothing.
     """
     output_dir = output_dir or scratch_folder(spark, "history")
-    history = DatedTable(spark, f"{output_dir}/history", LOADED_HISTORY, "snapshot_date")
+    history = DividedTable(spark, f"{output_dir}/history", LOADED_HISTORY, "snapshot_date")
     loaded = history.read().select("file_id").distinct()
     files = read_table(spark, data_dir, "snapshot_files").join(loaded, "file_id", "left_anti")
     exploded = materialize(snapshot_files.read_snapshot_files(files))

@@ -1,14 +1,11 @@
 """Jobs on saved web pages: the driver catalog's searches and the vendors' download pages."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from airgauge.operators import releases, vintage
+from airgauge.sinks.page_stores import VersionPeriods, VintageCache
 from airgauge.sinks.reports import write_csv_report
-from airgauge.sinks.tables import WholeTable
 from airgauge.sources.tables import read_table
-from airgauge.streaming.replay import DELIVERIES, split_deliveries
 from airgauge.workspace import materialize, scratch_folder
 
 
@@ -18,23 +15,15 @@ def catalog_result_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vintage_cache_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    deliveries: int = DELIVERIES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert catalog pages, delivery by delivery, into ``vintage_cache`` and return the cache.
+    """Upsert the new catalog pages into ``vintage_cache`` and return the cache.
 
     The cache holds the best known date per driver, which no failed or older search erases. Pages
     that it has already counted are skipped, so the job can be run again at any time.
     """
-    output_dir = output_dir or scratch_folder(spark, "vintages")
-    cache = WholeTable(spark, f"{output_dir}/vintage_cache", vintage.VINTAGE_CACHE)
-    pages = read_table(spark, data_dir, "catalog_pages")
-    for delivery in split_deliveries(pages, "page_id", deliveries):
-        cache.merge(partial(vintage.upsert_vintages, pages=delivery))
-    return vintage.known_vintages(cache.read())
+    cache = VintageCache(spark, f"{output_dir or scratch_folder(spark, 'vintages')}/vintage_cache")
+    return vintage.known_vintages(cache.upsert(read_table(spark, data_dir, "catalog_pages")))
 
 
 def release_page_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,23 +45,11 @@ def release_info(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def release_version_history(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    deliveries: int = DELIVERIES,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge download pages into ``version_periods``: when each address offered which version.
+    """Merge new download pages into ``version_periods``: when each address offered which version.
 
-    A late fetch can split a period, so each page also leaves one small row in ``version_sightings``
-    from which its address is redone. Pages may come in any order and more than once.
+    Pages may come in any order and more than once.
     """
-    output_dir = output_dir or scratch_folder(spark, "versions")
-    sightings = WholeTable(spark, f"{output_dir}/version_sightings", releases.SIGHTINGS)
-    periods = WholeTable(spark, f"{output_dir}/version_periods", releases.PERIODS)
-    pages = read_table(spark, data_dir, "release_pages")
-    for delivery in split_deliveries(pages, "page_id", deliveries):
-        sightings.append(releases.version_sightings(delivery))
-        correct = partial(releases.correct_periods, sightings=sightings.read(), delivered=delivery)
-        periods.merge(correct)
-    return periods.read()
+    folder = f"{output_dir or scratch_folder(spark, 'versions')}/version_periods"
+    return VersionPeriods(spark, folder).upsert(read_table(spark, data_dir, "release_pages"))

@@ -15,7 +15,8 @@ from airgauge.workspace import materialize, scratch_folder
 
 def response_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the usable replies of listed accounts into flat readings."""
-    return responses.usable_readings(_listed_replies(spark, data_dir))
+    readings = responses.usable_readings(read_table(spark, data_dir, "kpi_responses"))
+    return keep_listed(readings, read_table(spark, data_dir, "accounts"), ["response_id"])
 
 
 def response_validation(
@@ -43,14 +44,10 @@ def daily_snapshot(
     All dates are built unless ``before_date`` limits the run to the ``days`` before it.
     """
     output_dir = output_dir or scratch_folder(spark, "snapshots")
-    landed = _listed_replies(spark, data_dir)
+    landed = read_table(spark, data_dir, "kpi_responses")
     if before_date:
         landed = filter_trailing_window(landed, before_date, days)
-    rows = materialize(snapshots.daily_snapshot(responses.usable_readings(landed)))
+    accounts = read_table(spark, data_dir, "accounts")
+    rows = materialize(snapshots.daily_snapshot(responses.usable_readings(landed), accounts))
     write_snapshot(rows, f"{output_dir}/snapshots")
     return rows
-
-
-def _listed_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    landed = read_table(spark, data_dir, "kpi_responses")
-    return keep_listed(landed, read_table(spark, data_dir, "accounts"))

@@ -7,18 +7,25 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from airgauge.analytics import trends
 from airgauge.concurrency import run_together
 from airgauge.functions.times import as_instant
 from airgauge.operators import impact, poor, report_files, roster
-from airgauge.operators.csv_files import ACCEPTED, files_of, records_of
+from airgauge.operators.csv_files import files_of, records_of, rejected_files
 from airgauge.operators.readings import filter_trailing_window
 from airgauge.operators.responses import usable_readings
+from airgauge.operators.scorecard import score_drivers
+from airgauge.operators.snapshot_files import load_snapshot_files
 from airgauge.plans.dashboard import enriched_scorecard
 from airgauge.settings import AS_OF, GOOD_ABOVE, LOOKBACK_DAYS, POOR_BELOW
-from airgauge.sinks.reports import write_account_reports, write_impact_reports
-from airgauge.sinks.tables import WholeTable, write_table
+from airgauge.sinks.reports import (
+    write_account_reports,
+    write_csv_report,
+    write_impact_reports,
+    write_kept_impact_reports,
+)
+from airgauge.sinks.tables import WholeTable, write_once, write_table
 from airgauge.sources.tables import read_table
 from airgauge.workspace import materialize, scratch_folder
 
@@ -80,27 +87,28 @@ def poor_report_sync(
 ) -> DataFrame:
     """Bring the table ``open_problems`` from the last run up to this one; return the change log.
 
-    The log is also kept under ``change_log``, one folder per run. If there is no table yet, it is
-    first filled from the run ``interval_days`` ago. The log scores that run anew, so replies that
-    landed since then count for it too. Repeating a run changes nothing.
+    The log compares this run with the stored table, however long ago that was written, and is also
+    kept under ``change_log``, one folder per run. If there is no table yet, it is first filled from
+    the run ``interval_days`` ago. Repeating a run changes nothing.
     """
     output_dir = output_dir or scratch_folder(spark, "problems")
     as_of = as_instant(as_of)
-    last_run = as_of - timedelta(interval_days)
+    last_run, run = as_of - timedelta(interval_days), f"run={as_of:%Y%m%dT%H%M%SZ}"
     readings = _recent_readings(spark, data_dir, as_of, days + interval_days)
     accounts = read_table(spark, data_dir, "accounts")
-    compared = materialize(poor.compare_runs(readings, accounts, last_run, as_of, days, below))
-
-    changes = compared.select(
-        *poor.ACCOUNT_DRIVER, "status", "old_pct", "new_pct", "new_critical_minutes"
-    )
-    write_table(changes, f"{output_dir}/change_log/run={as_of:%Y%m%dT%H%M%SZ}")
-
+    scores = materialize(poor.score_runs(readings, accounts, last_run, as_of, days))
     table = WholeTable(spark, f"{output_dir}/open_problems", poor.OPEN_PROBLEMS)
-    runs = {"new": as_of} if table.exists() else {"old": last_run, "new": as_of}
-    for run, run_at in runs.items():
-        problems = poor.problems_of_run(compared, run, below)
+
+    def merge(name: str, run_at: datetime) -> None:
+        problems = poor.problems_of_run(scores, name, below)
         table.merge(partial(poor.merge_problems, problems=problems, as_of=run_at))
+
+    if not table.exists():
+        merge("old", last_run)
+    before = write_once(table.read(), f"{output_dir}/problems_before/{run}")
+    changes = poor.problem_changes(before, scores, below)
+    write_table(changes, f"{output_dir}/change_log/{run}")
+    merge("new", as_of)
     return changes
 
 
@@ -121,26 +129,57 @@ def impact_report(
     """
     flagged = find_poor_drivers(spark, data_dir, as_of=as_of, days=days, below=below)
     flagged, enriched = run_together(
-        spark, lambda: materialize(flagged), lambda: enriched_scorecard(spark, data_dir)
+        spark, lambda: materialize(flagged), lambda: enriched_scorecard(spark, data_dir, output_dir)
     )
     report = impact.impact_report(flagged, enriched, above, order)
     if output_dir:
+        report = materialize(report)
         write_impact_reports(report, account_slugs(spark, data_dir), f"{output_dir}/impact_reports")
     return report
 
 
 def impact_report_from_files(
-    spark: SparkSession, data_dir: str, *, above: float = GOOD_ABOVE, order: str = "vintage"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    above: float = GOOD_ABOVE,
+    order: str = "vintage",
 ) -> DataFrame:
-    """Make an impact report for every kept poor-driver file, with the newest replacements first."""
+    """Make an impact report for every kept poor-driver file, with the newest replacements first.
+
+    With an ``output_dir``, they are written to ``impact_reports`` beside the ``skipped_reports``.
+    """
     files = read_table(spark, data_dir, "report_files")
-    exploded, enriched = run_together(
+    kept, enriched = run_together(
         spark,
         lambda: materialize(report_files.read_report_files(files)),
-        lambda: enriched_scorecard(spark, data_dir),
+        lambda: enriched_scorecard(spark, data_dir, output_dir),
     )
-    reports = files_of(exploded).where(F.col("verdict") == ACCEPTED).select("file_id", "account")
-    return impact.impact_report(records_of(exploded), enriched, above, order, reports)
+    names = report_files.impact_names(kept)
+    accepted = names.drop("report_name")
+    report = impact.impact_report(records_of(kept), enriched, above, order, accepted)
+    if output_dir:
+        report = materialize(report)
+        write_kept_impact_reports(report, names, f"{output_dir}/impact_reports")
+        write_csv_report(rejected_files(files_of(kept)), f"{output_dir}/skipped_reports")
+    return report
+
+
+def upgrade_savings(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    days: int = LOOKBACK_DAYS,
+    below: float = POOR_BELOW,
+    above: float = GOOD_ABOVE,
+) -> DataFrame:
+    """Estimate what replacing each poor driver would save, and which change to make first."""
+    flagged = find_poor_drivers(spark, data_dir, as_of=as_of, days=days, below=below)
+    history = load_snapshot_files(read_table(spark, data_dir, "snapshot_files"))
+    scored = score_drivers(history, read_table(spark, data_dir, "denylist"))
+    return trends.upgrade_savings(flagged, impact.filter_good(scored, above))
 
 
 def _recent_readings(spark: SparkSession, data_dir: str, as_of: datetime, days: int) -> DataFrame:

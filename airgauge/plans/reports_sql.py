@@ -10,7 +10,7 @@ from airgauge.plans.common_sql import (
     trimmed,
 )
 from airgauge.plans.dashboard_sql import ENRICHED_CTE, STORED_SCORECARD_CTE
-from airgauge.plans.files_sql import REPORT_FILES_CTE
+from airgauge.plans.files_sql import DRIVER_SCORECARD_FROM_FILES, REPORT_FILES_CTE
 from airgauge.plans.replies_sql import REPLIES_CTE
 
 
@@ -127,3 +127,20 @@ flagged AS (SELECT * FROM report_rows),
 reports AS (SELECT * FROM kept_reports),
 {_impact_sections("file_id, account", "driver_vintage DESC NULLS LAST, row_no")}
 """
+
+UPGRADE_SAVINGS = f"""
+WITH {POOR_CTE},
+best AS (
+    SELECT account_name, p.row_no, p.adapter_driver, critical_minutes, total_minutes,
+           c.adapter_driver AS replacement,
+           critical_minutes - total_minutes * (critical_sum / total_sum) AS saved_minutes
+    FROM poor p LEFT JOIN ({DRIVER_SCORECARD_FROM_FILES}) c
+      ON lower({trimmed("c.adapter")}) = p.adapter AND c.driver <> p.driver AND good_pct > 99.5
+    QUALIFY row_number() OVER (
+        PARTITION BY account_name, p.row_no
+        ORDER BY critical_sum / total_sum, total_sum DESC, c.adapter_driver) = 1
+)
+SELECT *, CASE WHEN replacement IS NOT NULL THEN row_number() OVER (
+    PARTITION BY account_name ORDER BY saved_minutes DESC NULLS LAST, row_no) END AS priority
+FROM best
+"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airgauge.functions.scores import parse_pct
 from airgauge.operators import poor, readings, responses, roster, snapshot_files, snapshots
 from airgauge.operators.scaling import spread
 from airgauge.plans.replies import response_flatten
@@ -40,7 +41,8 @@ def filter_trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the telemetry under each name that its account has on the roster."""
     telemetry = read_table(spark, data_dir, "telemetry")
-    return roster.attach_account(telemetry, read_table(spark, data_dir, "accounts"))
+    accounts = read_table(spark, data_dir, "accounts")
+    return roster.attach_account(telemetry, accounts, spread_by=["landed_at", "provider", "driver"])
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,8 @@ def sort_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the stored history together with the snapshot files that are not loaded yet."""
     from_files = snapshot_files.load_snapshot_files(read_table(spark, data_dir, "snapshot_files"))
-    return readings.union_by_name(read_table(spark, data_dir, HISTORY_TABLE), from_files)
+    stored = read_table(spark, data_dir, HISTORY_TABLE).withColumn("pct", parse_pct("pct_label"))
+    return readings.union_by_name(stored.drop("pct_label"), from_files)
 
 
 def _flat_results(spark: SparkSession, data_dir: str) -> DataFrame:

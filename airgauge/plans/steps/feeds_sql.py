@@ -86,5 +86,7 @@ FROM snapshots
 """
 
 UNION_SNAPSHOTS = f"""
-WITH {SNAPSHOT_FILES_CTE} SELECT * FROM {HISTORY_TABLE} UNION ALL BY NAME SELECT * FROM loaded
+WITH {SNAPSHOT_FILES_CTE}
+SELECT * EXCLUDE (pct_label), try_cast(replace(pct_label, '%', '') AS DOUBLE) AS pct
+FROM {HISTORY_TABLE} UNION ALL BY NAME SELECT * FROM loaded
 """

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airgauge import layouts
+from airgauge.functions.columns import sums
 from airgauge.operators import headers, headlines, scorecard, vintage
 from airgauge.operators.scaling import number_rows
 from airgauge.plans import dashboard
@@ -39,7 +40,7 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the history's counters per key, before any threshold."""
-    return attach_labels(spark, data_dir).select("adapter_driver", *COUNTERS).distinct()
+    return drop_missing_keys(spark, data_dir).groupBy("adapter_driver").agg(*sums(*COUNTERS))
 
 
 def filter_min_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,9 @@ def merge_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_manufacturers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each manufacturer's rows on the scorecard."""
-    return headlines.count_manufacturers(dashboard.driver_scorecard(spark, data_dir))
+    denylist = read_table(spark, data_dir, "denylist")
+    scored = scorecard.score_drivers(_history(spark, data_dir), denylist)
+    return headlines.count_manufacturers(scored)
 
 
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:

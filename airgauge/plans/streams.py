@@ -1,98 +1,144 @@
-"""The streaming jobs, fed with a stored table in its order of arrival.
+"""The streaming jobs, each following the Parquet files that land in its input table.
 
-Each returns the job's table once the stream has ended. An ``output_dir`` belongs to one replay:
-calling a job on it again finishes that replay and takes in no rows added to the table since. To
-follow a live inbox, start the job's class from :mod:`airgauge.streaming` on
-:func:`airgauge.sources.tables.read_stream`.
+A call works off the files that no earlier call with the same ``output_dir`` has seen, in their
+order of arrival, and returns the job's table. With ``every``, such as ``"5 minutes"``, it keeps
+running instead. ``inbox`` names another folder to follow. A file must not change once it is there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airgauge import schemas
 from airgauge.settings import HISTORY_TABLE
-from airgauge.sources.tables import read_table
+from airgauge.sources.tables import read_stream, read_table
 from airgauge.streaming.alerts import CriticalIncidents, FetchOutages
 from airgauge.streaming.daily import ClosedDays, DailySnapshots, PoorDriverWindows
 from airgauge.streaming.headlines import CriticalTime, Scorecard
 from airgauge.streaming.ingest import ResponseIngest
-from airgauge.streaming.replay import DELIVERIES, replay
+from airgauge.streaming.job import StreamJob
 from airgauge.workspace import scratch_folder
 
+# A backlog is worked off in batches of this size.
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
 
 def stream_response_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Decode landing replies into a dated table of readings, each reply exactly once."""
     accounts = read_table(spark, data_dir, "accounts")
     job = ResponseIngest(spark, _job_folder(spark, output_dir, "ingest"), accounts)
-    landed = read_table(spark, data_dir, "kpi_responses")
-    return replay(job, landed, "landed_at", deliveries)
+    return _follow(job, data_dir, "kpi_responses", inbox, every)
 
 
 def stream_daily_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Build each day's fleet snapshot as telemetry arrives, allowing a day for late rows."""
     accounts = read_table(spark, data_dir, "accounts")
     job = DailySnapshots(spark, _job_folder(spark, output_dir, "snapshots"), accounts)
-    telemetry = read_table(spark, data_dir, "telemetry")
-    return replay(job, telemetry, "landed_at", deliveries)
+    return _follow(job, data_dir, "telemetry", inbox, every)
 
 
 def stream_closed_days(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
-    """Publish each day's snapshot file once, as soon as no more telemetry for it can be on time."""
+    """Publish each day's snapshot file as soon as no more telemetry for it can be on time."""
     accounts = read_table(spark, data_dir, "accounts")
     job = ClosedDays(spark, _job_folder(spark, output_dir, "closed_days"), accounts)
-    telemetry = read_table(spark, data_dir, "telemetry")
-    return replay(job, telemetry, "landed_at", deliveries)
+    return _follow(job, data_dir, "telemetry", inbox, every)
 
 
 def stream_poor_drivers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep every account's poor drivers current over a ten-day window that moves daily."""
     accounts = read_table(spark, data_dir, "accounts")
     job = PoorDriverWindows(spark, _job_folder(spark, output_dir, "poor_drivers"), accounts)
-    telemetry = read_table(spark, data_dir, "telemetry")
-    return replay(job, telemetry, "landed_at", deliveries)
+    return _follow(job, data_dir, "telemetry", inbox, every)
 
 
 def stream_critical_incidents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Group each account's severely critical readings into incidents as telemetry arrives."""
     job = CriticalIncidents(spark, _job_folder(spark, output_dir, "incidents"))
-    telemetry = read_table(spark, data_dir, "telemetry").drop("provider", "driver", "client_count")
-    return replay(job, telemetry, "landed_at", deliveries)
+    return _follow(job, data_dir, "telemetry", inbox, every)
 
 
 def stream_fetch_outages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Alert on accounts whose fetches keep failing, and record when they recover."""
     job = FetchOutages(spark, _job_folder(spark, output_dir, "outages"))
-    landed = read_table(spark, data_dir, "kpi_responses").drop("body")
-    return replay(job, landed, "landed_at", deliveries)
+    return _follow(job, data_dir, "kpi_responses", inbox, every)
 
 
 def stream_critical_time(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the time-lost headline current as snapshot files land."""
     job = CriticalTime(spark, _job_folder(spark, output_dir, "critical_time"))
-    return replay(job, read_table(spark, data_dir, "snapshot_files"), "file_id", deliveries)
+    return _follow(job, data_dir, "snapshot_files", inbox, every)
 
 
 def stream_scorecard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the scorecard current as daily snapshots are added to the history."""
     denylist = read_table(spark, data_dir, "denylist")
     job = Scorecard(spark, _job_folder(spark, output_dir, "scorecard"), denylist)
-    history = read_table(spark, data_dir, HISTORY_TABLE)
-    return replay(job, history, "snapshot_date", deliveries)
+    return _follow(job, data_dir, HISTORY_TABLE, inbox, every)
 
 
 def _job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir or scratch_folder(spark, 'stream')}/stream_{name}"
+
+
+def _follow(
+    job: StreamJob, data_dir: str, table: str, inbox: str | None, every: str | None
+) -> DataFrame:
+    batch_bytes = BATCH_BYTES_PER_CORE * job.spark.sparkContext.defaultParallelism
+    inbox = inbox or f"{data_dir}/{table}.parquet"
+    stream = read_stream(job.spark, inbox, schemas.TABLES[table], batch_bytes)
+    job.start(stream, every).awaitTermination()
+    return job.result()

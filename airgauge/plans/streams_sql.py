@@ -20,18 +20,8 @@ GROUP BY day, provider, driver, adapter, adapter_driver
 """
 
 STREAM_CLOSED_DAYS = f"""
-WITH {FEED_CTE},
-counted AS (
-    SELECT * FROM feed SEMI JOIN accounts USING (account_id)
-    WHERE NOT late AND observed_at <= landed_at + INTERVAL 1 HOUR
-),
-closed AS (
-    SELECT day AS snapshot_date, adapter, driver, adapter_driver, {SNAPSHOT_MEASURES}
-    FROM counted
-    WHERE day + INTERVAL 49 HOUR <= (SELECT max(observed_at) FROM counted)
-    GROUP BY day, provider, driver, adapter, adapter_driver
-)
-SELECT snapshot_date, {as_read_back(SNAPSHOT)} FROM closed
+SELECT snapshot_date, {as_read_back(SNAPSHOT)} FROM ({STREAM_DAILY_SNAPSHOT})
+WHERE snapshot_date + 2 <= (SELECT {utc("max(landed_at)")}::DATE FROM telemetry)
 """
 
 STREAM_POOR_DRIVERS = f"""

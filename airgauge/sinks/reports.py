@@ -88,7 +88,8 @@ def write_snapshot(snapshots: DataFrame, folder: str) -> None:
     """Write one CSV snapshot per date. Only these dates are replaced; no rows write nothing."""
     if not snapshots.isEmpty():
         name = F.concat(F.lit(f"{SNAPSHOT_PREFIX}_"), "snapshot_date", F.lit(".csv"))
-        files = _in_files(snapshots.withColumn("file_name", name), layouts.SNAPSHOT, snapshot_order())
+        named = snapshots.withColumn("file_name", name)
+        files = _in_files(named, layouts.SNAPSHOT, snapshot_order())
         writer = files.write.options(**_CSV_OPTIONS, partitionOverwriteMode="dynamic")
         writer.partitionBy("file_name").csv(folder, mode="overwrite")
 
@@ -103,11 +104,16 @@ def write_account_reports(poor: DataFrame, names: DataFrame, folder: str) -> Non
 
 
 def write_impact_reports(report: DataFrame, names: DataFrame, folder: str) -> None:
-    """Write one CSV per impact report, section by section, as :func:`write_account_reports` does."""
+    """Write one CSV per impact report, section by section, like :func:`write_account_reports`."""
     order = [F.array_position(F.lit(list(SECTIONS)), F.col("section")), "row_no"]
     _write_series(report, names, folder, IMPACT_REPORT_PREFIX, layouts.IMPACT_REPORT, order)
 
 
+def write_kept_impact_reports(report: DataFrame, names: DataFrame, folder: str) -> None:
+    """As :func:`write_impact_reports`, for reports on kept files, which name their ``account``."""
+    write_impact_reports(report.withColumn("account_name", F.col("account")), names, folder)
+
+
 def _write_series(
     rows: DataFrame,
     names: DataFrame,

@@ -5,18 +5,21 @@ therefore writes its result beside the table first and records that in a marker
 staged result into the table can then be repeated as often as it takes. One writer at a time.
 """
 
-import re
+import math
 import secrets
 from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airgauge import workspace
 
 Combine = Callable[[DataFrame], DataFrame]
+Part = date | int | tuple
+
+MIN_BUCKETS = 4
 
 
 def replacing(rows: DataFrame, folder: str, *own_patterns: str) -> DataFrameWriter:
@@ -30,6 +33,13 @@ def write_table(rows: DataFrame, folder: str) -> None:
     replacing(rows, folder).parquet(folder)
 
 
+def write_once(rows: DataFrame, folder: str) -> DataFrame:
+    """The table in ``folder``, which is filled with ``rows`` unless an earlier attempt did so."""
+    if not workspace.is_complete(rows.sparkSession, folder):
+        write_table(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 class _ParquetTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
         self.spark = spark
@@ -72,10 +82,6 @@ class WholeTable(_ParquetTable):
             return self._scan(self._staging)
         return self._scan(self.folder) if self.exists() else self._empty()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. A stop can add some of them twice, which readers must be able to bear."""
-        self._conform(rows).write.parquet(self.folder, mode="append")
-
     def merge(self, combine: Combine) -> None:
         """Replace the rows by ``combine(rows)``. Applying ``combine`` twice must do no harm."""
         if self._is_staged(self._PENDING):
@@ -88,67 +94,89 @@ class WholeTable(_ParquetTable):
         workspace.write_marker(self.spark, self._marker, "")
 
 
-class DatedTable(_ParquetTable):
-    """A table divided by a date column, of which a job reads and replaces a few dates at a time."""
+class DividedTable(_ParquetTable):
+    """A table divided by date or bucket, of which a job reads and replaces a few parts at a time.
+
+    A part is named by its value of the dividing column, or by a tuple if there are several.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, date_column: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: str, *by: str) -> None:
         super().__init__(spark, folder, schema)
-        self.date_column = date_column
-
-    def dates(self, since: date = date.min) -> list[date]:
-        """The stored dates from ``since`` on, by listing the folder."""
-        listing = " ".join(workspace.entries(self.spark, self.folder))
-        values = re.findall(rf"{self.date_column}=([0-9-]+)", listing)
-        return [day for day in map(date.fromisoformat, values) if day >= since]
-
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The rows of the given dates, or of all. Other dates' files are not even listed."""
-        if dates is None:
-            folders = [self.folder] if workspace.exists(self.spark, self.folder) else []
-        else:
-            folders = self._folders_of(dates)
+        self.by = by
+
+    def folder_of(self, part: Part) -> str:
+        """Where a part lies, or all parts that start with these values."""
+        values = part if isinstance(part, tuple) else (part,)
+        return "/".join([self.folder, *(f"{by}={value}" for by, value in zip(self.by, values))])
+
+    def values(self, within: Part = ()) -> list[str]:
+        """The stored values of the next dividing column, by listing a folder."""
+        names = workspace.entries(self.spark, self.folder_of(within))
+        return [name.split("=")[1] for name in names if "=" in name]
+
+    def dates(self, since: date = date.min, within: Part = ()) -> list[date]:
+        """The stored dates from ``since`` on."""
+        return [day for day in map(date.fromisoformat, self.values(within)) if day >= since]
+
+    def parts_of(self, rows: DataFrame) -> set[Part]:
+        """The parts in which ``rows`` belong. The calendar and the buckets bound their number."""
+        parts = rows.select(*self.by).distinct().collect()
+        return {tuple(part) if len(part) > 1 else part[0] for part in parts}
+
+    def read(self, parts: Collection[Part] | None = None) -> DataFrame:
+        """The rows of the given parts, or of all. Other parts' files are not even listed."""
+        folders = self._stored_folders([()] if parts is None else parts)
         return self._scan(*folders, basePath=self.folder) if folders else self._empty()
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to their dates.
+        """Add rows to their parts.
 
-        The rows of one date that one task produces end up in one file. Even after a stop, they
+        The rows of one part that one task produces end up in one file. Even after a stop, they
         are therefore either all in the table or not at all.
         """
         # Under the usual attempt number, the commit would take along a killed job's leftovers.
         attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
         self._writer(rows).options(maxRecordsPerFile=0, **attempt).parquet(self.folder, "append")
 
-    def replace(self, rows: DataFrame, dates: Collection[date]) -> None:
-        """Make ``rows`` the whole content of their own dates and of ``dates``."""
-        before = {path: workspace.entries(self.spark, path) for path in self._folders_of(dates)}
+    def replace(self, rows: DataFrame, parts: Collection[Part]) -> None:
+        """Make ``rows`` the whole content of their own parts and of ``parts``."""
+        before = {path: workspace.entries(self.spark, path) for path in self._stored_folders(parts)}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder, mode="overwrite")
 
-        # Spark leaves a date alone if it gets no rows, which shows in its file names not changing.
+        # Spark leaves a part alone if it gets no rows, which shows in its file names not changing.
         for folder, files in before.items():
             if workspace.entries(self.spark, folder) == files:
-                write_table(self._empty().drop(self.date_column), folder)
+                write_table(self._empty().drop(*self.by), folder)
 
-    def stage(self, step: int, dates: Collection[date], combine: Combine) -> DataFrame:
-        """``combine(rows of dates)``, computed once for ``step`` and to be passed to ``replace``.
+    def stage(self, step: int, parts: Collection[Part], combine: Combine) -> DataFrame:
+        """``combine(rows of parts)``, computed once for ``step`` and to be passed to ``replace``.
 
         When the latest step is repeated after a stop, the rows staged the first time are returned,
-        whatever part of them has reached the table. ``combine`` may therefore add up counters.
+        whatever share of them has reached the table. ``combine`` may therefore add up counters.
         """
         if not self._is_staged(str(step)):
-            self._stage(combine(self.read(dates)), str(step))
+            self._stage(combine(self.read(parts)), str(step))
         return self._scan(self._staging)
 
-    def _folders_of(self, dates: Collection[date]) -> list[str]:
-        return [f"{self.folder}/{self.date_column}={day}" for day in self.dates() if day in dates]
+    def _stored_folders(self, parts: Collection[Part]) -> list[str]:
+        return [path for path in map(self.folder_of, parts) if workspace.exists(self.spark, path)]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small date one file and splits a large one over many tasks.
-        balanced = self._conform(rows).hint("rebalance", self.date_column)
-        return balanced.write.partitionBy(self.date_column)
-
-
-def distinct_dates(rows: DataFrame, column: str) -> set[date]:
-    """The dates that occur in a column. The calendar bounds how many there are."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
+        # Rebalancing gives a small part one file and splits a large one over many tasks.
+        return self._conform(rows).hint("rebalance", *self.by).write.partitionBy(*self.by)
+
+
+def key_bucket(spark: SparkSession, folder: str, key: str, buckets: int | None = None) -> Column:
+    """Each key's bucket in the table at ``folder``.
+
+    The number of buckets is fixed when the table is first used, by default from the cluster's size.
+    """
+    marker = f"{folder}.buckets"
+    fixed = workspace.read_marker(spark, marker)
+    if not fixed:
+        fixed = str(buckets or max(MIN_BUCKETS, math.isqrt(spark.sparkContext.defaultParallelism)))
+        workspace.write_marker(spark, marker, fixed)
+    if buckets not in (None, int(fixed)):
+        raise ValueError(f"{folder} has {fixed} buckets and cannot change to {buckets}.")
+    return F.pmod(F.hash(key), F.lit(int(fixed))).alias("bucket")

@@ -94,7 +94,8 @@ def scan_files(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     content = F.try_validate_utf8(F.col("content").cast("string")).alias("content")
-    opened = files.select(*_describe("_metadata.file_path"), content).where(csv_files.is_named(prefix))
+    opened = files.select(*_describe("_metadata.file_path"), content)
+    opened = opened.where(csv_files.is_named(prefix))
     # Spark scans no empty file, but its listing has them all.
     listing = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     unopened = listing.select(*_describe("uri")).join(opened, "file_id", "left_anti")

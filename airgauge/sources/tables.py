@@ -1,5 +1,7 @@
 """Parquet inputs, read with their declared schemas."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,11 +16,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_stream(
     spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that land anywhere under ``inbox``.
+    """A stream of the Parquet files that land anywhere under ``inbox``, or of that one file.
 
     ``batch_bytes`` bounds one micro-batch, so that a backlog is worked off in steps.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default, Spark would pass over a file that is dated a week before the newest.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(inbox)
+    # Spark follows a single file only if a pattern names it.
+    return reader.parquet(re.sub(r"\.parquet\Z", "[.]parquet", inbox))

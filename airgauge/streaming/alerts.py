@@ -1,8 +1,9 @@
 """Streams that find stretches of trouble per account: critical incidents and fetch outages.
 
 Rows count however late they come, and a late one may join or split stretches found earlier. Both
-jobs therefore file what they know under the week in which it was settled. A batch can only
-unsettle what was settled at or after its earliest row, so it redoes those weeks and no older ones.
+jobs therefore file what they know by bucket of accounts and by the week in which it was settled. A
+row can only unsettle what was settled for its account at or after its own time, so a batch redoes
+those weeks of its own accounts and leaves the files of other buckets and older weeks alone.
 """
 
 from abc import abstractmethod
@@ -17,9 +18,11 @@ from airgauge.functions.scores import total_minutes
 from airgauge.functions.times import SECONDS_PER_HOUR, hours_later, time_slot, utc_week
 from airgauge.operators.readings import union_by_name
 from airgauge.operators.responses import has_failed
+from airgauge.operators.scaling import join_lookup
 from airgauge.operators.sequences import count_so_far, with_next_match
-from airgauge.sinks.tables import DatedTable
+from airgauge.sinks.tables import DividedTable, key_bucket
 from airgauge.streaming.job import StreamJob
+from airgauge.workspace import materialize
 
 SEVERE_ABOVE_PCT = 5
 INCIDENT_GAP_HOURS = 6
@@ -31,26 +34,30 @@ UNSETTLED = date.max
 
 BURSTS = """
     account_id string, started_at timestamp, ended_at timestamp,
-    readings bigint, critical_minutes bigint, total_minutes bigint, settled_week date
+    readings bigint, critical_minutes bigint, total_minutes bigint, bucket int, settled_week date
 """
 FETCHES = """
     account_id string, response_id bigint, observed_at timestamp, failed boolean,
-    recovery struct<observed_at: timestamp, response_id: bigint>, settled_week date
+    recovery struct<observed_at: timestamp, response_id: bigint>, bucket int, settled_week date
 """
 OUTAGES = """
     account_id string, first_response_id bigint, started_at timestamp, last_failure_at timestamp,
-    failures bigint, recovered_at timestamp, settled_week date
+    failures bigint, recovered_at timestamp, bucket int, settled_week date
 """
 
 
 class _AlertJob(StreamJob):
     """Keeps a table of evidence and a table of the alerts that follow from it, week by week."""
 
-    evidence: DatedTable
-    alerts: DatedTable
-
-    def _weekly(self, name: str, schema: str) -> DatedTable:
-        return DatedTable(self.spark, f"{self.output_dir}/{name}", schema, "settled_week")
+    def _keep(
+        self, evidence: tuple[str, str], alerts: tuple[str, str], buckets: int | None
+    ) -> None:
+        """Open the two tables, each given by its name and its columns."""
+        self.evidence, self.alerts = [
+            DividedTable(self.spark, f"{self.output_dir}/{name}", schema, "bucket", "settled_week")
+            for name, schema in (evidence, alerts)
+        ]
+        self._bucket = key_bucket(self.spark, self.alerts.folder, "account_id", buckets)
 
     @abstractmethod
     def _reach(self) -> Column:
@@ -65,21 +72,33 @@ class _AlertJob(StreamJob):
         """The alerts, each under the week of its evidence."""
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        since = batch.agg(utc_week(F.min(self._reach()))).first()[0]
-        if since is None:
+        first_week = utc_week(F.min(self._reach())).alias("since")
+        touched = materialize(batch.groupBy("account_id").agg(first_week))
+        reaches = touched.groupBy(self._bucket).agg(F.min("since")).collect()
+        if not reaches:
             return
-        weeks = self.evidence.dates(since)
-        settled = self.evidence.stage(
-            batch_id, weeks, lambda stored: self._settle(union_by_name(stored, batch))
-        )
+
+        def unsettled(table: DividedTable) -> list[tuple[int, date]]:
+            return [(at, week) for at, since in reaches for week in table.dates(since, within=at)]
+
+        def settle(stored: DataFrame) -> DataFrame:
+            marked = join_lookup(stored, touched, ["account_id"], stored.columns, how="left")
+            is_open = F.coalesce(F.col("settled_week") >= F.col("since"), F.lit(False))
+            reopened = marked.where(is_open).drop("bucket", "since")
+            redone = self._settle(union_by_name(reopened, batch))
+            return union_by_name(marked.where(~is_open), redone.withColumn("bucket", self._bucket))
+
+        weeks = unsettled(self.evidence)
+        settled = self.evidence.stage(batch_id, weeks, settle)
+        alerts = self._alerts_in(settled).withColumn("bucket", self._bucket)
         run_together(
             self.spark,
             lambda: self.evidence.replace(settled, weeks),
-            lambda: self.alerts.replace(self._alerts_in(settled), self.alerts.dates(since)),
+            lambda: self.alerts.replace(alerts, unsettled(self.alerts)),
         )
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("settled_week")
+        return self.alerts.read().drop("bucket", "settled_week")
 
 
 class CriticalIncidents(_AlertJob):
@@ -96,13 +115,13 @@ class CriticalIncidents(_AlertJob):
         severe_above_pct: float = SEVERE_ABOVE_PCT,
         gap_hours: int = INCIDENT_GAP_HOURS,
         min_readings: int = MIN_INCIDENT_READINGS,
+        buckets: int | None = None,
     ) -> None:
         super().__init__(spark, output_dir)
         self.severe_above_pct = severe_above_pct
         self.gap_hours = gap_hours
         self.min_readings = min_readings
-        self.evidence = self._weekly("bursts", BURSTS)
-        self.alerts = self._weekly("incidents", BURSTS)
+        self._keep(("bursts", BURSTS), ("incidents", BURSTS), buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         minutes, critical = total_minutes(), or_zero("critical_sum")
@@ -152,12 +171,15 @@ class FetchOutages(_AlertJob):
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, min_failures: int = MIN_OUTAGE_FAILURES
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        min_failures: int = MIN_OUTAGE_FAILURES,
+        buckets: int | None = None,
     ) -> None:
         super().__init__(spark, output_dir)
         self.min_failures = min_failures
-        self.evidence = self._weekly("fetches", FETCHES)
-        self.alerts = self._weekly("outages", OUTAGES)
+        self._keep(("fetches", FETCHES), ("outages", OUTAGES), buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         failed = has_failed().alias("failed")

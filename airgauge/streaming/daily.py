@@ -13,19 +13,18 @@ from airgauge import schemas, workspace
 from airgauge.concurrency import run_together
 from airgauge.functions.columns import sums
 from airgauge.functions.scores import account_score, total_minutes
-from airgauge.functions.times import hours_later, utc_date, utc_midnight
+from airgauge.functions.times import utc_date, utc_midnight
 from airgauge.operators import snapshots
 from airgauge.operators.poor import ACCOUNT_DRIVER, filter_poor
 from airgauge.operators.readings import named_readings, union_by_name
-from airgauge.operators.roster import attach_account, keep_listed
+from airgauge.operators.roster import attach_account
 from airgauge.settings import LOOKBACK_DAYS, POOR_BELOW
 from airgauge.sinks.reports import write_snapshot
-from airgauge.sinks.tables import DatedTable, distinct_dates, write_table
+from airgauge.sinks.tables import DividedTable, key_bucket, write_table
 from airgauge.sources.files import scan_history
 from airgauge.streaming.job import StreamJob
 
 GRACE_DAYS = 1
-CLOCK_TOLERANCE_HOURS = 1
 
 SNAPSHOTS = """
     snapshot_date date, provider string, driver string, adapter string, adapter_driver string,
@@ -33,11 +32,11 @@ SNAPSHOTS = """
     total_sum bigint, pct_label string
 """
 ACCOUNT_DAYS = """
-    observed_date date, account_name string, provider string, driver string,
+    observed_date date, bucket int, account_name string, provider string, driver string,
     critical_minutes bigint, client_count bigint, total_minutes bigint
 """
 POOR_WINDOWS = """
-    end_date date, account_name string, provider string, driver string,
+    end_date date, bucket int, account_name string, provider string, driver string,
     critical_minutes bigint, client_count bigint, total_minutes bigint, non_critical_pct double
 """
 _WINDOW_COUNTERS = ("critical_minutes", "client_count", "total_minutes")
@@ -64,7 +63,7 @@ class DailySnapshots(StreamJob):
         super().__init__(spark, output_dir)
         self.accounts = accounts
         self.grace_days = grace_days
-        self.snapshots = DatedTable(spark, f"{output_dir}/snapshots", SNAPSHOTS, "snapshot_date")
+        self.snapshots = DividedTable(spark, f"{output_dir}/snapshots", SNAPSHOTS, "snapshot_date")
         self._late_folder = f"{output_dir}/late_rows"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -77,8 +76,8 @@ class DailySnapshots(StreamJob):
         )
 
     def _add(self, on_time: DataFrame, batch_id: int) -> None:
-        added = workspace.materialize(snapshots.sum_by_driver(keep_listed(on_time, self.accounts)))
-        dates = distinct_dates(added, "snapshot_date")
+        added = workspace.materialize(snapshots.sum_by_driver(on_time, self.accounts))
+        dates = self.snapshots.parts_of(added)
 
         def combine(stored: DataFrame) -> DataFrame:
             both = union_by_name(stored, added).groupBy(*snapshots.SNAPSHOT_KEY)
@@ -95,52 +94,37 @@ class DailySnapshots(StreamJob):
         return self.spark.read.schema(schema).parquet(self._late_folder)
 
 
-class ClosedDays(StreamJob):
-    """Publishes each day's CSV file to ``snapshots`` once, when nothing on time can follow.
+class ClosedDays(DailySnapshots):
+    """Also publishes each day's CSV file to ``closed_days`` when nothing on time can follow.
 
-    The open days are streaming state, which a watermark closes. The stream must be in landing
-    order. Rows from a clock that runs far ahead would close days early and are left out.
+    A day is closed by the first row that lands after its grace period, so no device's clock can
+    close it. If files come out of order and a closed day still gains rows, it is published again.
     """
 
-    keeps_state = True
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        accounts: DataFrame,
-        grace_days: int = GRACE_DAYS,
-    ) -> None:
-        super().__init__(spark, output_dir)
-        self.accounts = accounts
-        self.grace_days = grace_days
-        self._folder = f"{output_dir}/snapshots"
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        credible = F.col("observed_at") <= hours_later("landed_at", CLOCK_TOLERANCE_HOURS)
-        return (
-            keep_listed(named_readings(stream), self.accounts)
-            .where(credible & ~is_late(self.grace_days))
-            .withWatermark("observed_at", f"{self.grace_days} days {CLOCK_TOLERANCE_HOURS} hours")
-            .groupBy(F.window("observed_at", "1 day"), "provider", "driver")
-            .agg(*sums(*schemas.READING_COUNTERS))
-            .withColumn("snapshot_date", utc_date("window.start"))
-            .transform(snapshots.score_snapshot)
-        )
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(workspace.materialize(batch), self._folder)
+        super().apply_batch(batch, batch_id)
+        on_time = F.when(~is_late(self.grace_days), utc_date("observed_at"))
+        first_open = F.date_sub(utc_date(F.max("landed_at")), self.grace_days)
+        touched, first_open = batch.agg(F.collect_set(on_time), first_open).first()
+
+        marker = f"{self.output_dir}/first_open_day"
+        was_open = date.fromisoformat(workspace.read_marker(self.spark, marker) or str(date.min))
+        first_open = max(first_open or date.min, was_open)
+        due = [day for day in {*touched, *self.snapshots.dates(was_open)} if day < first_open]
+        write_snapshot(self.snapshots.read(due), f"{self.output_dir}/closed_days")
+        workspace.write_marker(self.spark, marker, str(first_open))
 
     def result(self) -> DataFrame:
-        workspace.make_folder(self.spark, self._folder)
-        return scan_history(self.spark, self._folder)
+        workspace.make_folder(self.spark, f"{self.output_dir}/closed_days")
+        return scan_history(self.spark, f"{self.output_dir}/closed_days")
 
 
 class PoorDriverWindows(StreamJob):
     """Keeps ``poor_drivers`` current for a window of ``days`` that ends at every UTC midnight.
 
     Telemetry is summed into ``account_days`` once. Only those sums are spread over the windows
-    that contain them, and only the windows that a batch touches are redone.
+    that contain them. A batch redoes its own accounts' windows, and both tables are divided by date
+    and by bucket of accounts, so that it leaves the other buckets' files alone.
     """
 
     def __init__(
@@ -151,14 +135,17 @@ class PoorDriverWindows(StreamJob):
         days: int = LOOKBACK_DAYS,
         below: float = POOR_BELOW,
         grace_days: int = GRACE_DAYS,
+        buckets: int | None = None,
     ) -> None:
         super().__init__(spark, output_dir)
         self.accounts = accounts
         self.days = days
         self.below = below
         self.grace_days = grace_days
-        self.sums = DatedTable(spark, f"{output_dir}/account_days", ACCOUNT_DAYS, "observed_date")
-        self.windows = DatedTable(spark, f"{output_dir}/poor_drivers", POOR_WINDOWS, "end_date")
+        sums_folder, windows_folder = f"{output_dir}/account_days", f"{output_dir}/poor_drivers"
+        self.sums = DividedTable(spark, sums_folder, ACCOUNT_DAYS, "observed_date", "bucket")
+        self.windows = DividedTable(spark, windows_folder, POOR_WINDOWS, "end_date", "bucket")
+        self._bucket = key_bucket(spark, windows_folder, "account_name", buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -177,37 +164,47 @@ class PoorDriverWindows(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         per_id = batch.groupBy("observed_date", "account_id", "provider", "driver")
-        added = workspace.materialize(per_id.agg(*sums(*_WINDOW_COUNTERS)))
-        dates = distinct_dates(added, "observed_date")
-
-        def combine(stored: DataFrame) -> DataFrame:
-            both = union_by_name(stored, attach_account(added, self.accounts))
-            return both.groupBy("observed_date", *ACCOUNT_DRIVER).agg(*sums(*_WINDOW_COUNTERS))
+        named = attach_account(per_id.agg(*sums(*_WINDOW_COUNTERS)), self.accounts)
+        added = workspace.materialize(named.withColumn("bucket", self._bucket))
+        days = self.sums.parts_of(added)
+        steps = [timedelta(step) for step in range(1, self.days + 1)]
+        ends = {(day + step, bucket) for day, bucket in days for step in steps}
+        covered = {(end - step, bucket) for end, bucket in ends for step in steps}
+
+        def add_sums(stored: DataFrame) -> DataFrame:
+            both = union_by_name(stored, added).groupBy("observed_date", "bucket", *ACCOUNT_DRIVER)
+            return both.agg(*sums(*_WINDOW_COUNTERS))
+
+        merged = self.sums.stage(batch_id, days, add_sums)
+
+        def redo_windows(stored: DataFrame) -> DataFrame:
+            touched = added.select("account_name").distinct()
+            account_days = merged.unionByName(self.sums.read(covered - days))
+            own_days = account_days.join(touched, "account_name", "left_semi")
+            redone = self._poor_in_windows(own_days, ends)
+            return stored.join(touched, "account_name", "left_anti").unionByName(redone)
 
-        merged = self.sums.stage(batch_id, dates, combine)
-        ends = {day + timedelta(ahead) for day in dates for ahead in range(1, self.days + 1)}
-        covered = {end - timedelta(back) for end in ends for back in range(1, self.days + 1)}
-        account_days = merged.unionByName(self.sums.read(covered - dates))
         run_together(
             self.spark,
-            lambda: self.sums.replace(merged, dates),
-            lambda: self.windows.replace(self._poor_in_windows(account_days, ends), ends),
+            lambda: self.sums.replace(merged, days),
+            lambda: self.windows.replace(self.windows.stage(batch_id, ends, redo_windows), ends),
         )
 
-    def _poor_in_windows(self, account_days: DataFrame, ends: set[date]) -> DataFrame:
+    def _poor_in_windows(self, account_days: DataFrame, ends: set[tuple[date, int]]) -> DataFrame:
+        wanted = [f"{end}/{bucket}" for end, bucket in ends]
         day = F.col("observed_date")
         own_ends = F.sequence(F.date_add(day, 1), F.date_add(day, self.days))
         # The days are shuffled before they are repeated for each window, not after.
         return (
             account_days.repartition(*ACCOUNT_DRIVER)
             .withColumn("end_date", F.explode(own_ends))
-            .where(F.col("end_date").isin(sorted(ends)))
-            .groupBy("end_date", *ACCOUNT_DRIVER)
+            .where(F.concat_ws("/", "end_date", "bucket").isin(wanted))
+            .groupBy("end_date", "bucket", *ACCOUNT_DRIVER)
             .agg(*sums(*_WINDOW_COUNTERS))
             .withColumn("non_critical_pct", account_score())
             .transform(filter_poor, self.below)
         )
 
     def result(self) -> DataFrame:
-        windows = self.windows.read()
+        windows = self.windows.read().drop("bucket")
         return windows.select(utc_midnight("end_date").alias("window_end"), "*").drop("end_date")

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from airgauge import layouts, workspace
 from airgauge.concurrency import run_together
-from airgauge.functions.columns import or_zero
+from airgauge.functions.columns import sums
 from airgauge.functions.times import split_duration
 from airgauge.operators import csv_files, headlines, scorecard, snapshot_files
 from airgauge.settings import DENYLIST, MIN_SAMPLES
 from airgauge.sinks.reports import write_csv_report, write_json_summary
-from airgauge.sinks.tables import WholeTable, write_table
+from airgauge.sinks.tables import DividedTable, WholeTable, key_bucket, write_table
 from airgauge.streaming.job import StreamJob
 
-FILE_SUMS = "file_id bigint, folder string, file_name string, verdict string, critical_sum bigint"
+COUNTED_FILES = "file_id bigint, batch_id bigint, bucket int"
+RUNNING_TOTALS = "files_counted bigint, files_skipped bigint, total_minutes bigint"
 SCORECARD = """
     row_no bigint, adapter_driver string, adapter string, driver string,
     good_sum bigint, critical_sum bigint, warning_sum bigint, client_count bigint,
@@ -22,33 +23,44 @@ SCORECARD = """
 
 
 class CriticalTime(StreamJob):
-    """Rewrites ``critical_time`` and ``skipped_files`` after every batch of snapshot files.
+    """Rewrites ``critical_time`` after each batch of snapshot files and adds to ``skipped_files``.
 
-    A file is read once, when it lands, and leaves one small row in ``file_sums``. The outputs count
-    each ``file_id`` there once, so a redelivered file or a repeated batch adds nothing.
+    A file is read once, when it lands, and each batch adds its sums to the previous totals.
+    Only the files' ids are kept, so that a redelivered file adds nothing.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, buckets: int | None = None) -> None:
         super().__init__(spark, output_dir)
-        self.file_sums = WholeTable(spark, f"{output_dir}/file_sums", FILE_SUMS)
+        self.files = DividedTable(spark, f"{output_dir}/files", COUNTED_FILES, "bucket")
+        self.totals = DividedTable(spark, f"{output_dir}/totals", RUNNING_TOTALS, "batch_id")
+        self._bucket = key_bucket(spark, self.files.folder, "file_id", buckets)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.file_sums.append(snapshot_files.critical_sums(batch))
-        skipped = csv_files.rejected_files(self.file_sums.read()).distinct()
+        landed = snapshot_files.critical_sums(batch).dropDuplicates(["file_id"])
+        landed = workspace.materialize(landed.withColumn("bucket", self._bucket))
+        earlier = self.files.read(self.files.parts_of(landed)).where(F.col("batch_id") < batch_id)
+        new = workspace.materialize(landed.join(earlier, "file_id", "left_anti"))
+
+        added = new.agg(
+            F.count("critical_sum").alias("files_counted"),
+            F.count_if(F.col("critical_sum").isNull()).alias("files_skipped"),
+            F.sum("critical_sum").alias("total_minutes"),
+        )
+        totals = added.unionByName(self.totals.read([batch_id - 1])).agg(*sums(*added.columns))
+        skipped_folder = f"{self.output_dir}/skipped_files/batch_id={batch_id}"
         run_together(
             self.spark,
-            lambda: write_json_summary(self.result(), f"{self.output_dir}/critical_time"),
-            lambda: write_csv_report(skipped, f"{self.output_dir}/skipped_files"),
+            lambda: write_table(totals, self.totals.folder_of(batch_id)),
+            lambda: write_csv_report(csv_files.rejected_files(new), skipped_folder),
+            lambda: self.files.append(new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))),
         )
+        write_json_summary(self.result(), f"{self.output_dir}/critical_time")
 
     def result(self) -> DataFrame:
-        files = self.file_sums.read().groupBy("file_id").agg(F.max("critical_sum").alias("minutes"))
-        totals = files.agg(
-            F.count("minutes").alias("files_counted"),
-            F.count_if(F.col("minutes").isNull()).alias("files_skipped"),
-            or_zero(F.sum("minutes")).alias("total_minutes"),
-        )
-        return totals.select("*", *split_duration("total_minutes"))
+        batches, folder_of = sorted(map(int, self.totals.values())), self.totals.folder_of
+        whole = [at for at in batches[-2:] if workspace.is_complete(self.spark, folder_of(at))]
+        latest = self.totals.read(whole[-1:])
+        return latest.agg(*sums(*latest.columns)).select("*", *split_duration("total_minutes"))
 
 
 class Scorecard(StreamJob):

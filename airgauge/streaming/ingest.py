@@ -3,30 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airgauge import workspace
 from airgauge.concurrency import run_together
 from airgauge.functions.times import utc_date
 from airgauge.operators import responses
-from airgauge.operators.readings import union_by_name
 from airgauge.operators.roster import keep_listed
+from airgauge.operators.scaling import spread
 from airgauge.settings import KPI_TYPE
-from airgauge.sinks.tables import DatedTable, distinct_dates
+from airgauge.sinks.tables import DividedTable
 from airgauge.streaming.job import StreamJob
-from airgauge.workspace import materialize
 
-READINGS = f"{responses.READINGS}, observed_date date"
-QUARANTINE = """
-    response_id bigint, account_id string, observed_at timestamp, status int, verdict string,
-    body string, observed_date date
-"""
+TABLES = {
+    "readings": f"{responses.READINGS}, observed_date date",
+    "quarantine": """
+        response_id bigint, account_id string, observed_at timestamp, status int, verdict string,
+        body string, observed_date date
+    """,
+    "replies": "response_id bigint, observed_date date",
+}
 
 
 class ResponseIngest(StreamJob):
     """Appends each usable reply's readings to ``readings`` and each broken one to ``quarantine``.
 
     A reply may be redelivered any time later, so remembering ids in streaming state would grow
-    without end. The tables themselves are the memory instead: a redelivery has its original's
-    date, and only the ids stored under the batch's dates are read. That also covers a batch that
-    is applied again after a stop, since all readings of a reply are in one file.
+    without end. They are kept in the table ``replies`` instead, one row each: a redelivery has its
+    original's date, and only the ids under the batch's dates are read.
     """
 
     def __init__(
@@ -35,27 +37,42 @@ class ResponseIngest(StreamJob):
         super().__init__(spark, output_dir)
         self.accounts = accounts
         self.kpi_type = kpi_type
-        self.readings = DatedTable(spark, f"{output_dir}/readings", READINGS, "observed_date")
-        self.quarantine = DatedTable(spark, f"{output_dir}/quarantine", QUARANTINE, "observed_date")
+        self.readings, self.quarantine, self.replies = [
+            DividedTable(spark, f"{output_dir}/{name}", schema, "observed_date")
+            for name, schema in TABLES.items()
+        ]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return responses.filter_kpi_type(stream, self.kpi_type).drop("landed_at")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        dates = distinct_dates(_dated(batch), "observed_date")
-        stored = union_by_name(self.readings.read(dates), self.quarantine.read(dates))
-        new = (
-            keep_listed(batch, self.accounts)
-            .dropDuplicates(["response_id"])
-            .join(stored.select("response_id").distinct(), "response_id", "left_anti")
-        )
-        judged = materialize(responses.judge_replies(new, self.kpi_type))
+        ids = _dated(batch).select("response_id", "account_id", "observed_date")
+        dates = self.replies.parts_of(ids)
+        listed = keep_listed(ids, self.accounts, ["response_id"]).drop("account_id").distinct()
+        new = listed.join(self.replies.read(dates), "response_id", "left_anti")
+
+        # Replies are judged before any shuffle, so only broken bodies cross the network.
+        judged = responses.judge_replies(spread(batch, "response_id"), self.kpi_type)
+        once = judged.dropDuplicates(["response_id"])
+        judged = workspace.materialize(once.join(new, "response_id"))
+
+        marker = f"{self.output_dir}/last_started_batch"
+        is_retry = workspace.read_marker(self.spark, marker) == str(batch_id)
+        if not is_retry:
+            workspace.write_marker(self.spark, marker, str(batch_id))
+
+        def append(table: DividedTable, rows: DataFrame) -> None:
+            # A stopped attempt may have added some replies, each with all its rows.
+            stored = table.read(dates if is_retry else [])
+            table.append(_dated(rows).join(stored, "response_id", "left_anti"))
+
         usable = judged.where(F.col("verdict") == "ok")
         run_together(
             self.spark,
-            lambda: self.readings.append(_dated(responses.readings_of(usable))),
-            lambda: self.quarantine.append(_dated(responses.broken_replies(judged))),
+            lambda: append(self.readings, responses.readings_of(usable)),
+            lambda: append(self.quarantine, responses.broken_replies(judged)),
         )
+        self.replies.append(judged)
 
     def result(self) -> DataFrame:
         return self.readings.read().drop("observed_date")

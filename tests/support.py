@@ -38,7 +38,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
 
 
 def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
-    """A folder of input tables; those that are not given are empty. ``history`` is the stored one."""
+    """A folder of input tables, empty unless given. ``history`` is the stored history."""
     folder.mkdir(parents=True, exist_ok=True)
     tables.setdefault(HISTORY_TABLE, tables.get("history", []))
     for name, schema in schemas.TABLES.items():
@@ -46,6 +46,15 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     return str(folder)
 
 
+def land(data_dir: Path | str, name: str, rows: Iterable[dict | tuple]) -> str:
+    """Add one more file to a table that is a folder."""
+    folder = Path(data_dir, f"{name}.parquet")
+    folder.mkdir(parents=True, exist_ok=True)
+    number = len(list(folder.iterdir()))
+    pq.write_table(arrow_table(schemas.TABLES[name], rows), folder / f"{number}.parquet")
+    return str(data_dir)
+
+
 def reading(account="a", when="2024-07-10", good=100, critical=0, **columns) -> dict:
     """A row of telemetry that lands at once unless told otherwise."""
     return {

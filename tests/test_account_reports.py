@@ -123,6 +123,16 @@ def test_sync_inserts_updates_and_deletes_and_can_be_repeated(spark, tmp_path, o
         assert spark.read.parquet(f"{out}/change_log").count() == 6
 
 
+def test_a_problem_that_ended_during_a_skipped_week_is_logged(spark, tmp_path, out):
+    landed = [reply(1, POOR, when="2024-07-05"), reply(2, result(driver="2"), when="2024-07-25")]
+    data = write_tables(tmp_path, accounts=[("a", "A")], kpi_responses=landed)
+    reports.poor_report_sync(spark, data, out)
+    for _ in range(2):
+        changes = reports.poor_report_sync(spark, data, out, as_of=at("2024-07-28"))
+        assert rows_of(changes, "driver", "status", "old_pct") == [("1.0", "gone", 90.0)]
+        assert spark.read.parquet(f"{out}/open_problems").isEmpty()
+
+
 @pytest.fixture
 def impact_data(tmp_path):
     def scored(driver, good):
@@ -162,8 +172,10 @@ def test_an_impact_report_has_poor_drivers_totals_and_replacements(spark, impact
     assert written["driver_summary_for__B.csv"][-1][:3] == [" B", "good", "No good drivers found."]
 
 
-def test_reports_from_files_put_the_newest_first_and_mark_empty_sections(spark, impact_data):
-    report = reports.impact_report_from_files(spark, impact_data)
+def test_reports_from_files_put_the_newest_first_and_mark_empty_sections(spark, impact_data, out):
+    report = reports.impact_report_from_files(spark, impact_data, out)
+    written = partition_values(f"{out}/impact_reports")
+    assert written == ["driver_summary_for_A-1.csv", "driver_summary_for_B-2.csv"]
     rows = rows_of(report, "account", "section", "row_no", "driver", "client_count", "note")
     assert [row[3] for row in rows if row[:2] == ("A", "good")] == ["3", "4", "2"]
     assert ("A", "totals", 1, None, 5, "Totals:") in rows

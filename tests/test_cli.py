@@ -1,11 +1,27 @@
 """The command line."""
 
-from datetime import date
+import json
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 
 from airgauge import cli
-from tests.support import at, reply, result, rows_of, write_tables
+from airgauge.session import session_settings
+from airgauge.settings import SNAPSHOT_PREFIX
+from tests.support import (
+    SNAPSHOT_HEADER,
+    at,
+    catalog_page,
+    csv_lines,
+    json_document,
+    reply,
+    result,
+    rows_of,
+    series,
+    write_tables,
+)
+
+OLD_RECORD = "W6,1.0,W6 - 1.0,2999,1,0,1,3000,100.0%"
 
 
 def test_a_jobs_parameters_are_typed_options():
@@ -16,6 +32,11 @@ def test_a_jobs_parameters_are_typed_options():
     assert options.before_date == date(2024, 7, 1)
 
 
+def test_a_run_is_for_now_unless_told_otherwise():
+    as_of = cli.build_parser().parse_args(["poor_drivers", "in"]).as_of
+    assert abs(datetime.now(timezone.utc) - as_of) < timedelta(minutes=1)
+
+
 def test_help_says_what_every_job_does(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
@@ -31,3 +52,47 @@ def test_a_job_runs_and_saves_or_shows_its_result(spark, tmp_path, out, capsys):
 
     cli.main(["account_slugs", data])
     assert "report_name" in capsys.readouterr().out
+
+
+def test_the_daily_cycle_runs_on_real_folders_and_can_be_repeated(spark, tmp_path, out):
+    landed = [reply(day, result(good=4_000), when=f"2024-07-0{day}") for day in (1, 2, 3)]
+    files = {
+        "replies.json": "\n".join(json.dumps(row, default=datetime.isoformat) for row in landed),
+        "roster.csv": "account_id,account_name\na,A",
+        f"history/north/{SNAPSHOT_PREFIX}_2024-01-01.csv": f"{SNAPSHOT_HEADER}\n{OLD_RECORD}",
+        f"history/north/{SNAPSHOT_PREFIX}_2024-01-02.csv": "",
+        "history/north/backup.zip": "x" * 5000,
+        "kept/may/bad_drivers_for_A.csv": "Adapter,Client Count,Critical Minutes\n w6 ,2,30\nW6,1,",
+        "kept/june/bad_drivers_for_A.csv": "Driver\n1.0",
+        "kept/june/notes.txt": "x" * 5000,
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    searches = [(1, "W6 - 1.0", at("2024-01-01"), catalog_page("2/1/2023"))]
+    data = write_tables(tmp_path / "tables", catalog_pages=searches)
+    places = {
+        "replies": "replies.json",
+        "roster": "roster.csv",
+        "history-dir": "history",
+        "reports-dir": "kept",
+    }
+    options = [f"--{option}={tmp_path / name}" for option, name in places.items()]
+
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        for run, day in enumerate(("2024-07-01", "2024-07-02")):
+            dated = [f"--run-date={day}", f"--save={tmp_path}/result{run}"]
+            cli.main(["daily_cycle", data, f"--output-dir={out}", *options, *dated])
+
+    summary = spark.read.parquet(f"{tmp_path}/result1").drop("file_id", "folder", "file_name")
+    assert rows_of(summary) == [
+        ("ignored", *[None] * 7),
+        ("no_adapter", *[None] * 7),
+        ("reported", "A", 2, 3, 30, 1, 11_000, date(2023, 2, 1)),
+    ]
+    assert csv_lines(f"{out}/scorecard")[1][:3] == ["W6 - 1.0", "10999", "1"]
+    assert json_document(f"{out}/critical_time")["total_minutes"] == 1
+    (report,) = series(f"{out}/impact_reports").values()
+    assert [line[1] for line in report[1:]] == ["poor", "poor", "totals", "good"]
+    assert [line[-1] for line in csv_lines(f"{out}/rejected_files")[1:]] == ["unreadable"]
+    assert [line[-1] for line in csv_lines(f"{out}/skipped_reports")[1:]] == ["no_adapter"]

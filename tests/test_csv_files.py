@@ -26,12 +26,27 @@ SNAPSHOTS = [
     (f"{SNAPSHOT_PREFIX}_2024-03-01.csv", TWO_RECORDS, "accepted", None),
     (f"{SNAPSHOT_PREFIX}_2024-02-30.csv", f"{SNAPSHOT_HEADER}\n", "accepted", None),
     (f"{SNAPSHOT_PREFIX}.csv", REPEATED_HEADER, "accepted", "no_critical_sum"),
-    (f"{SNAPSHOT_PREFIX}_a.csv", f"Critical Sum,{PERCENT}\nsoon,1%\n3", "accepted", "bad_critical_sum"),
+    (
+        f"{SNAPSHOT_PREFIX}_a.csv",
+        f"Critical Sum,{PERCENT}\nsoon,1%\n3",
+        "accepted",
+        "bad_critical_sum",
+    ),
     (f"{SNAPSHOT_PREFIX}_b.csv", f"Critical Sum,{PERCENT}\n100,1%\nnan,oops", "bad_percent", None),
     (f"{SNAPSHOT_PREFIX}_c.csv", f"Critical Sum,{PERCENT}\n+1000,99.5", "bad_percent", None),
     (f"{SNAPSHOT_PREFIX}_d.csv", f"Critical Sum,{PERCENT}\n-1,\n", "bad_percent", None),
-    (f"{SNAPSHOT_PREFIX}_e.csv", f"{SNAPSHOT_HEADER.lower()}\n{SOUND}", "no_percent", "no_critical_sum"),
-    (f"{SNAPSHOT_PREFIX}_f.csv", f"{SNAPSHOT_HEADER}\n{SOUND}\n{SOUND},", "unreadable", "unreadable"),
+    (
+        f"{SNAPSHOT_PREFIX}_e.csv",
+        f"{SNAPSHOT_HEADER.lower()}\n{SOUND}",
+        "no_percent",
+        "no_critical_sum",
+    ),
+    (
+        f"{SNAPSHOT_PREFIX}_f.csv",
+        f"{SNAPSHOT_HEADER}\n{SOUND}\n{SOUND},",
+        "unreadable",
+        "unreadable",
+    ),
     (f"{SNAPSHOT_PREFIX}_g.csv", f'{SNAPSHOT_HEADER}\n{SOUND}\n"W6, R', "unreadable", "unreadable"),
     (f"{SNAPSHOT_PREFIX}_h.csv", " \n", "unreadable", "unreadable"),
     (f"{SNAPSHOT_PREFIX}_i.csv", None, "unreadable", "unreadable"),

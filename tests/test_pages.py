@@ -6,14 +6,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from airgauge import schemas
 from airgauge.operators import markup, releases, vintage
 from airgauge.plans import pages
+from airgauge.sinks.page_stores import VintageCache
+from airgauge.sinks.tables import DividedTable
 from tests.support import (
     assert_same_table,
     at,
     catalog_page,
     csv_lines,
+    data_files,
     frame,
+    land,
     rows_of,
     write_tables,
 )
@@ -68,7 +73,7 @@ def test_stopping_after_the_first_result_finds_the_same_wherever_a_page_is_cut()
         assert markup.nested_table_column(html[:length], 5, last_row=2) == whole[:2]
 
 
-@pytest.mark.parametrize("deliveries", [1, 6])
+@pytest.mark.parametrize("deliveries", [[range(6)] * 2, [[0, 5], [1, 1, 2], [0, 3, 4]]])
 def test_failed_and_older_searches_never_erase_a_vintage(spark, tmp_path, out, deliveries):
     searches = [
         (1, "K", at("2024-02-01"), catalog_page("1/1/2020")),
@@ -78,14 +83,36 @@ def test_failed_and_older_searches_never_erase_a_vintage(spark, tmp_path, out, d
         (5, "never found", at("2024-01-01"), catalog_page()),
         (6, "free text", at("2024-01-01"), catalog_page("soon")),
     ]
-    data = write_tables(tmp_path, catalog_pages=searches)
     expected = [
         ("K", 4, at("2024-03-01"), 2, "2/2/2020", date(2020, 2, 2)),
         ("free text", 1, at("2024-01-01"), 6, "soon", None),
         ("never found", 1, at("2024-01-01"), None, "Not Found", None),
     ]
-    assert rows_of(pages.vintage_cache_upsert(spark, data, out, deliveries=deliveries)) == expected
-    assert rows_of(pages.vintage_cache_upsert(spark, data, out, deliveries=2)) == expected
+    for delivery in deliveries:
+        data = land(tmp_path, "catalog_pages", [searches[number] for number in delivery])
+        cache = pages.vintage_cache_upsert(spark, data, out)
+    assert rows_of(cache) == expected
+
+
+def test_an_upsert_parses_only_new_pages_and_survives_a_stop(spark, out, monkeypatch):
+    def searched(keys, text):
+        rows = [(n, key, at("2024-01-01"), catalog_page(text)) for n, key in enumerate(keys)]
+        return frame(spark, schemas.CATALOG_PAGES, rows)
+
+    def stop_after(rows, buckets):
+        DividedTable.replace(cache.table, rows, buckets)
+        raise OSError("stopped before the delivery was marked as applied")
+
+    cache = VintageCache(spark, out)
+    cache.upsert(searched("ABCDEFGH", "first"))
+    before = data_files(out)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(cache.table, "replace", stop_after)
+        cache.upsert(searched("ABCDEFGHA", "later"))
+
+    known = vintage.known_vintages(cache.upsert(searched("ABCDEFGHA", "later")))
+    assert rows_of(known, "lookups", "vintage_raw") == [(1, "first")] * 7 + [(2, "later")]
+    assert len(before - data_files(out)) == 1 < len(before)
 
 
 def test_a_repeated_key_in_the_vintage_table_multiplies_no_rows(spark):
@@ -192,12 +219,13 @@ def test_a_late_fetch_splits_the_period_that_it_falls_into(spark, tmp_path, out)
         for number, (day, version) in enumerate(fetches)
     ]
     other = (-1, "other", at("2024-01-01"), download_page("7"))
-    data = write_tables(tmp_path, release_pages=[other, *rows])
-    periods = pages.release_version_history(spark, data, out).toArrow()
+    for delivery in ([other, *rows[:4]], rows[4:]):
+        data = land(tmp_path, "release_pages", delivery)
+        periods = pages.release_version_history(spark, data, out).toArrow()
     assert rows_of(periods) == [
         ("other", at("2024-01-01"), None, "7", 1),
         ("u", at("2024-01-01"), at("2024-01-05"), "1", 1),
         ("u", at("2024-01-05"), at("2024-01-09"), "2", 1),
         ("u", at("2024-01-09"), None, "1", 2),
     ]
-    assert_same_table(pages.release_version_history(spark, data, out, deliveries=1), periods)
+    assert_same_table(pages.release_version_history(spark, data, out), periods)

@@ -15,7 +15,7 @@ from tests.support import session_with
 JOBS = {
     name: job
     for name, job in cli.jobs().items()
-    if not re.search(r"\.(steps|streams|exports)", job.__module__)
+    if not re.search(r"\.(steps|streams|exports|cycle)", job.__module__)
 }
 
 # Only HTML, the frequent-items summary and the rating solver need Python, and only through Arrow.
@@ -24,6 +24,9 @@ MAY_USE_PYTHON = re.compile(f"{READS_PAGES}|heavy_hitters|head_to_head")
 
 SUPERSEDED_PLAN = re.compile(r"^(.*)\+- == Initial Plan ==\n(\1   .*\n)*", re.MULTILINE)
 
+# Streams copy the session, and this setting with it.
+JOB_SETTING = "airgauge.test.job"
+
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.maxMetadataStringLength": "1000",
@@ -38,7 +41,7 @@ def plan_of(spark, tiny_dir):
     def record(rows):
         # The literal that lists white space would break a plan's node over several lines.
         plan = rows._jdf.queryExecution().executedPlan().toString().replace(WHITE_SPACE, "")
-        plans[rows.sparkSession].append(SUPERSEDED_PLAN.sub("", plan))
+        plans[rows.sparkSession.conf.get(JOB_SETTING, "")].append(SUPERSEDED_PLAN.sub("", plan))
 
     def checkpoint_and_record(rows):
         kept = checkpoint(rows)
@@ -47,11 +50,11 @@ def plan_of(spark, tiny_dir):
 
     @cache
     def run(name):
-        session = session_with(spark, NOTHING_IS_SMALL)
-        result = JOBS[name](session, tiny_dir)
+        session = session_with(spark, NOTHING_IS_SMALL | {JOB_SETTING: name})
+        result = cli.jobs()[name](session, tiny_dir)
         result.collect()
         record(result)
-        return "".join(plans[session])
+        return "".join(plans[name])
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrame, "checkpoint", checkpoint_and_record)
@@ -83,6 +86,30 @@ def test_a_table_that_serves_several_ends_is_scanned_once(plan_of, name, table):
     assert len(re.findall(rf"FileScan.*{table}\.parquet", plan_of(name))) == 1
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "response_flatten",
+        "daily_snapshot",
+        "dashboard_refresh",
+        "union_feeds",
+        "attach_account",
+        "export_telemetry_snapshots",
+        "stream_response_ingest",
+        "stream_daily_snapshot",
+        "stream_closed_days",
+    ],
+)
+def test_only_sums_or_salted_rows_are_shuffled_by_account(ahead, plan_of, name):
+    by_account = re.findall(
+        r"Exchange hashpartitioning\(account_id#\d+, (.*)\n(.*)", ahead(plan_of)
+    )
+    assert by_account
+    for further_keys, source in by_account:
+        is_roster = re.search(r"Filter isnotnull\(account_id#\d+\)$", source)
+        assert not further_keys[0].isdigit() or is_roster or "sum(good_sum" in source
+
+
 def test_the_envelope_filters_reach_the_scan_of_the_replies(plan_of):
     (scan,) = re.findall(r"FileScan.*kpi_responses\.parquet.*", plan_of("find_poor_drivers"))
     assert f"EqualTo(kpi_type,{KPI_TYPE})" in scan and "LessThan(status,400)" in scan

@@ -1,13 +1,17 @@
 """Streaming jobs: late and repeated input, repeated batches and restarts."""
 
+import re
+import shutil
 from datetime import date
+from string import ascii_lowercase
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from airgauge import schemas
 from airgauge.plans import streams, streams_sql
-from airgauge.settings import SNAPSHOT_PREFIX
+from airgauge.settings import HISTORY_TABLE, SNAPSHOT_PREFIX
 from airgauge.sources.tables import read_stream
 from airgauge.streaming.alerts import CriticalIncidents, FetchOutages
 from airgauge.streaming.daily import ClosedDays, DailySnapshots, PoorDriverWindows
@@ -16,9 +20,10 @@ from airgauge.streaming.ingest import ResponseIngest
 from tests.support import (
     assert_same_table,
     at,
-    csv_lines,
+    data_files,
     frame,
     json_document,
+    land,
     partition_values,
     reading,
     reply,
@@ -27,15 +32,16 @@ from tests.support import (
     run_sql,
 )
 
-REPLAYS = [
-    (ResponseIngest, "stream_response_ingest"),
-    (DailySnapshots, "stream_daily_snapshot"),
-    (PoorDriverWindows, "stream_poor_drivers"),
-    (CriticalIncidents, "stream_critical_incidents"),
-    (FetchOutages, "stream_fetch_outages"),
-    (CriticalTime, "stream_critical_time"),
-    (Scorecard, "stream_scorecard"),
-]
+STREAMS = {
+    "stream_response_ingest": (ResponseIngest, "kpi_responses"),
+    "stream_daily_snapshot": (DailySnapshots, "telemetry"),
+    "stream_closed_days": (ClosedDays, "telemetry"),
+    "stream_poor_drivers": (PoorDriverWindows, "telemetry"),
+    "stream_critical_incidents": (CriticalIncidents, "telemetry"),
+    "stream_fetch_outages": (FetchOutages, "kpi_responses"),
+    "stream_critical_time": (CriticalTime, "snapshot_files"),
+    "stream_scorecard": (Scorecard, HISTORY_TABLE),
+}
 
 
 @pytest.fixture
@@ -51,10 +57,11 @@ def deliver(job, schema, rows):
     return job.result()
 
 
-@pytest.mark.parametrize("job_class, name", REPLAYS)
-def test_a_stop_after_a_batchs_writes_loses_and_doubles_nothing(
-    spark, tiny_dir, out, monkeypatch, job_class, name
+@pytest.mark.parametrize("name", STREAMS)
+def test_later_calls_count_new_files_once_even_after_a_stop(
+    spark, tiny_dir, tmp_path, out, monkeypatch, name
 ):
+    job, (job_class, table) = getattr(streams, name), STREAMS[name]
     apply_batch, applied = job_class.apply_batch, []
 
     def stop_once(self, batch, batch_id):
@@ -64,13 +71,52 @@ def test_a_stop_after_a_batchs_writes_loses_and_doubles_nothing(
             raise OSError("stopped before the batch was marked as done")
 
     monkeypatch.setattr(job_class, "apply_batch", stop_once)
+    for static in ("accounts", "denylist"):
+        shutil.copy(f"{tiny_dir}/{static}.parquet", tmp_path)
+    rows = pq.read_table(f"{tiny_dir}/{table}.parquet").to_pylist()
+    third = len(rows) // 3
+
+    job(spark, land(tmp_path, table, rows[:third]), out)
     with pytest.raises(StreamingQueryException):
-        getattr(streams, name)(spark, tiny_dir, out, deliveries=4)
-    resumed = getattr(streams, name)(spark, tiny_dir, out, deliveries=4)
-    assert applied == [0, 1, 1, 2, 3]
+        job(spark, land(tmp_path, table, rows[third:-third]), out)
+    resumed = job(spark, land(tmp_path, table, rows[-third:]), out)
+    assert applied == [0, 1, 1, 2]
     assert_same_table(resumed, run_sql(tiny_dir, getattr(streams_sql, name.upper())))
 
 
+def test_a_stop_between_the_readings_and_their_ids_doubles_nothing(
+    spark, out, accounts, monkeypatch
+):
+    job, landed = ResponseIngest(spark, out, accounts), [reply(1, result()), reply(2, status=500)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(job.replies, "append", None)
+        deliver(job, schemas.RESPONSES, landed)
+    assert deliver(job, schemas.RESPONSES, landed).count() == job.quarantine.read().count() == 1
+
+
+@pytest.mark.parametrize("job_class", [PoorDriverWindows, CriticalIncidents, FetchOutages])
+def test_a_batch_for_one_account_leaves_the_other_buckets_alone(spark, out, job_class):
+    names = list(ascii_lowercase)
+    roster = [frame(spark, schemas.ACCOUNTS, zip(names, names))] * (job_class is PoorDriverWindows)
+    job = job_class(spark, out, *roster, buckets=3)
+
+    def deliver_trouble(first_id, accounts):
+        if job_class is not FetchOutages:
+            return deliver(
+                job, schemas.TELEMETRY, [reading(name, critical=50) for name in accounts]
+            )
+        failures = [reply(n, account=name, status=500) for n, name in enumerate(accounts, first_id)]
+        return deliver(job, schemas.RESPONSES, failures)
+
+    alerts = deliver_trouble(0, names * 3).count()
+    before = data_files(out)
+    assert deliver_trouble(99, ["a"]).count() == alerts >= len(names)
+    assert len(set(re.findall(r"bucket=\d", str(before)))) == 3
+    assert len(set(re.findall(r"bucket=\d", str(before ^ data_files(out))))) == 1
+    with pytest.raises(ValueError, match="buckets"):
+        job_class(spark, out, *roster, buckets=4)
+
+
 def test_a_redelivered_reply_is_ingested_and_quarantined_once(spark, out, accounts):
     job = ResponseIngest(spark, out, accounts)
     sound, broken = reply(1, result(), result()), reply(2, result(), status=500)
@@ -103,14 +149,18 @@ def test_lateness_depends_on_the_row_alone(spark, out, accounts):
 def test_a_day_is_published_once_nothing_on_time_can_follow(spark, out, accounts):
     job = ClosedDays(spark, out, accounts)
     wrong_clock = reading(when="2030-01-01", landed_at=at("2024-07-10"))
-    ahead = reading(when="2024-07-12T00:30", landed_at=at("2024-07-11T23:30"))
-    assert deliver(job, schemas.TELEMETRY, [reading(), wrong_clock, ahead]).isEmpty()
+    ahead = reading(when="2024-07-10T12:00", good=7, landed_at=at("2024-07-10T10:00"))
+    next_day = reading(when="2024-07-12T00:30", landed_at=at("2024-07-11T23:30"))
+    assert deliver(job, schemas.TELEMETRY, [reading(), wrong_clock, ahead, next_day]).isEmpty()
 
     just_in_time = reading(good=20, landed_at=at("2024-07-11T23:59:59"))
     too_late = reading(good=3, landed_at=at("2024-07-12"))
-    closing = reading(when="2024-07-12T01:00")
-    published = deliver(job, schemas.TELEMETRY, [just_in_time, too_late, closing])
-    assert rows_of(published, "snapshot_date", "total_sum") == [(date(2024, 7, 10), 120)]
+    published = deliver(job, schemas.TELEMETRY, [just_in_time, too_late])
+    assert rows_of(published, "snapshot_date", "total_sum") == [(date(2024, 7, 10), 127)]
+    assert rows_of(job.late_rows(), "good_sum") == [(3,)]
+
+    out_of_order = deliver(job, schemas.TELEMETRY, [reading(good=1000)])
+    assert rows_of(out_of_order, "snapshot_date", "total_sum") == [(date(2024, 7, 10), 1127)]
 
 
 def test_a_driver_leaves_the_windows_in_which_it_recovers(spark, out, accounts):
@@ -165,4 +215,5 @@ def test_the_headline_is_rewritten_after_each_batch_of_files(spark, out):
     copy = (4, "c", f"{SNAPSHOT_PREFIX}_1 (1).csv", first[3])
     assert rows_of(deliver(job, schemas.FILES, [first, broken, copy])) == [(2, 1, 122, 0, 0, 2, 2)]
     assert json_document(f"{out}/critical_time")["hours"] == 2
-    assert csv_lines(f"{out}/skipped_files")[1:] == [["2", "c", broken[2], "unreadable"]]
+    skipped = spark.read.csv(f"{out}/skipped_files", header=True)
+    assert rows_of(skipped) == [("2", "c", broken[2], "unreadable", 0)]
