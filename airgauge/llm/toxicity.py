@@ -23,6 +23,7 @@ from airgauge.operators.scaling import spread
 SHORTEST, LONGEST = 4, 7
 HASH_BITS = 22
 THRESHOLD = 0.7
+MAX_STEPS = 1000
 
 # An n-gram is used if its G statistic exceeds this many times the log of the number of examples.
 # More examples bring more n-grams, and with them more that lean to one class by chance.
@@ -65,7 +66,7 @@ def train(
     """Fit a model to the texts of the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
     It learns from at most ``max_rows`` labels, chosen by a hash of the id, and from the
-    ``max_features`` n-grams with the most evidence. ``penalty`` is the L2 weight on the summed loss.
+    ``max_features`` n-grams with the most evidence. ``penalty`` weighs L2 against the summed loss.
 
     Labels with a null id or value, or without a document, are passed over, and an id that is
     labelled both ways is toxic. With one class or none, every text gets the smoothed share of toxic
@@ -100,12 +101,16 @@ def train(
     vectors = stored(examples.select("label", scaled("text").alias("features")))
     # Standardising would undo the scaling.
     regression = LogisticRegression(
-        regParam=penalty / (clean + toxic), standardization=False, maxIter=200, tol=1e-4
+        regParam=penalty / (clean + toxic), standardization=False, maxIter=MAX_STEPS, tol=1e-4
     ).fit(vectors)
+    if regression.summary.totalIterations >= MAX_STEPS:
+        raise RuntimeError(f"The weights did not settle within {MAX_STEPS} steps.")
     return ToxicityModel(features, regression.coefficients.toArray() * ratios, regression.intercept)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``score``, and ``predicted`` 1 from ``threshold`` on.
 
     Null and repeated ids are passed on, other columns are ignored and an empty table stays empty.
