@@ -50,7 +50,8 @@ def transform(strings: Sequence[bytes]) -> Transform:
         tied = ~(starts & np.append(starts[1:], True))
         rows, suffixes = rows[tied], suffixes[tied]
         ahead = size + ranks[np.minimum(suffixes + depth, size - 1)]
-        keys = ranks[suffixes] * 2 * size + np.where(suffixes + depth > end_of[suffixes], suffixes, ahead)
+        has_ended = suffixes + depth > end_of[suffixes]
+        keys = ranks[suffixes] * 2 * size + np.where(has_ended, suffixes, ahead)
         depth *= 2
     return Transform(text[:size][order - 1], order)
 

@@ -17,9 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         edges = stored(edges.where(F.col("node") != F.col("other")).distinct())
         both_ways = edges.union(edges.select("other", "node"))
-        nodes = stored(
-            both_ways.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("degree"))
-        )
+        neighbours = F.min("other").alias("least"), F.count("*").alias("degree")
+        nodes = stored(both_ways.groupBy("node").agg(*neighbours))
         if nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty():
             return edges.withColumnRenamed("other", "component")
         hubs = hot_keys(nodes, "node", "degree")

@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from airgauge.llm.arrays import distinct, ranges
@@ -26,7 +26,7 @@ _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
 class Forest:
-    """The trees over one shard's vectors, laid end to end with the tree's number above each hash."""
+    """A shard's trees, laid end to end with the tree's number above each hash."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int) -> None:
         self.ids, self.vectors, self.trees = ids, vectors, trees
@@ -39,7 +39,7 @@ class Forest:
     def hashes(self, vectors: np.ndarray) -> np.ndarray:
         """One row of hashes per tree."""
         bits = 2.0 ** np.arange(HASH_BITS)
-        hashes = np.array([((vectors @ planes > 0) @ bits).astype(np.int64) for planes in self.planes])
+        hashes = np.array([(vectors @ planes > 0) @ bits for planes in self.planes], np.int64)
         return hashes | np.arange(self.trees)[:, None] << HASH_BITS
 
     def search(
@@ -96,7 +96,7 @@ def nearest_neighbours(
     blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK_ROWS))
     types = arrow_schema(_FOUND)
 
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
+    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
         rows = rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
         return rows.select(
             "*",
@@ -110,8 +110,8 @@ def nearest_neighbours(
             return types.empty_table()
         forest = Forest(shard["vec_id"].to_numpy(), _matrix(shard), trees)
         own_ids, asked = block["vec_id"].to_numpy(), _matrix(block)
-        found = [forest.search(*query, k, recall) for query in zip(own_ids, asked, forest.hashes(asked).T)]
-        ids, scores = zip(*found)
+        searches = zip(own_ids, asked, forest.hashes(asked).T)
+        ids, scores = zip(*(forest.search(*query, k, recall) for query in searches))
         query_ids = np.repeat(own_ids, list(map(len, ids)))
         return pa.table([query_ids, np.concatenate(ids), np.concatenate(scores)], schema=types)
 
@@ -128,8 +128,8 @@ def nearest_neighbours(
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the exact neighbours that were found; 1 if there are none."""
     hits = found.select("query_id", "vec_id", F.lit(1.0).alias("hit"))
-    share = F.avg(F.coalesce("hit", F.lit(0.0)))
-    return exact.join(hits, ["query_id", "vec_id"], "left").agg(F.coalesce(share, F.lit(1.0))).first()[0]
+    share = F.coalesce(F.avg(F.coalesce("hit", F.lit(0.0))), F.lit(1.0))
+    return exact.join(hits, ["query_id", "vec_id"], "left").agg(share).first()[0]
 
 
 def _usable(rows: DataFrame) -> DataFrame:

@@ -54,6 +54,8 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
 
 class _NearCopies:
+    """One search. A *node* is a distinct set of shingles, named by its smallest ``doc_id``."""
+
     def __init__(self, docs: DataFrame, words: int, percent: int) -> None:
         self.texts = spread(docs.select("doc_id", "text")).select(
             row_key().alias("key"), text_bytes().alias("text")
@@ -62,27 +64,31 @@ class _NearCopies:
 
     def verdicts(self) -> DataFrame:
         sketches = stored(self._sketches())
+        with_set = sketches.dropna(subset="digest")
         sets = stored(
-            sketches.dropna(subset="digest")
-            .groupBy("digest", "size")
-            .agg(F.min("key.doc_id").alias("node"), F.count("*").alias("copies"), F.first("bands"))
-            .toDF("digest", "size", "node", "copies", "bands")
+            with_set.groupBy("digest").agg(
+                F.min("key.doc_id").alias("node"),
+                F.count("*").alias("copies"),
+                F.first("bands").alias("bands"),
+            )
         )
-        components = self._components(sets.select("node", "size", F.explode("bands").alias("bucket")))
+        components = self._components(sets.select("node", F.explode("bands").alias("bucket")))
         groups = (
             sets.join(components, "node", "left")
             .where((F.col("copies") > 1) | F.col("component").isNotNull())
             .select("digest", F.coalesce("component", "node").alias("component"))
         )
-        # Rows without a set have no digest, and would otherwise all meet in one task.
-        rows = sketches.withColumn("digest", F.coalesce("digest", F.col("key").cast("string").cast("binary")))
-        component = F.coalesce("component", "key.doc_id")
-        return join_salted(rows, groups, "digest", hot_keys(sets, "digest", "copies"), "key", "left").select(
-            "key",
-            "key.doc_id",
-            F.col("size").alias("n_shingles"),
-            component.alias("component_id"),
-            component.eqNullSafe(F.col("key.doc_id")).alias("kept"),
+        hot, component = hot_keys(sets, "digest", "copies"), F.coalesce("component", "key.doc_id")
+        return (
+            join_salted(with_set, groups, "digest", hot, "key", "left")
+            .unionByName(sketches.where(F.col("digest").isNull()), allowMissingColumns=True)
+            .select(
+                "key",
+                "key.doc_id",
+                F.col("size").alias("n_shingles"),
+                component.alias("component_id"),
+                component.eqNullSafe(F.col("key.doc_id")).alias("kept"),
+            )
         )
 
     def _sketches(self) -> DataFrame:
@@ -99,21 +105,19 @@ class _NearCopies:
         return map_rows(self.texts, sketch, schema)
 
     def _components(self, placed: DataFrame) -> DataFrame:
+        """The components of the nodes in their buckets. A central node has the most company."""
         buckets = stored(placed.groupBy("bucket").count().where(F.col("count") > 1))
         hot = hot_keys(buckets, "bucket", "count")
         company = F.sum("count").over(Window.partitionBy("node")).alias("company")
-        members = stored(
-            join_salted(placed, buckets, "bucket", hot, "node").select("bucket", "node", "size", company)
-        )
+        members = join_salted(placed, buckets, "bucket", hot, "node")
+        members = stored(members.select("bucket", "node", company))
         texts = self.texts.select(F.col("key.doc_id").alias("node"), "text")
         wanted = members.select("node").distinct().hint("shuffle_hash")
         texts = stored(texts.join(wanted, "node", "left_semi"))
 
         centre = F.max(F.struct("company", "node"))["node"].alias("other")
         centres = members.groupBy("bucket").agg(centre)
-        others = stored(
-            join_salted(members, centres, "bucket", hot, "node").where(F.col("node") != F.col("other"))
-        )
+        others = stored(join_salted(members, centres, "bucket", hot, "node").where("node != other"))
         components = connected_components(self._verified(others, texts))
 
         labelled = others.join(components, "node", "left").select(
@@ -130,9 +134,9 @@ class _NearCopies:
         def hashed(node: int, component: int, text: bytes) -> tuple:
             return node, component, shingle_hashes(text, words).view("int64")
 
-        sets = stored(map_rows(nodes, hashed, "node bigint, component bigint, hashes array<bigint>"))
+        sets = stored(map_rows(nodes, hashed, "node bigint, component bigint, set array<bigint>"))
         found = sets.select(
-            "node", "component", F.size("hashes").alias("size"), F.explode("hashes").alias("shingle")
+            "node", "component", F.size("set").alias("size"), F.explode("set").alias("shingle")
         )
         # If a shingle is the rarest that two sets share, they share at most those no rarer than it.
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
@@ -197,6 +201,6 @@ class _NearCopies:
 
 def _in_divided(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in more than one component, with its ``count`` of rows."""
-    is_divided = (F.min("component") < F.max("component")).alias("is_divided")
-    keys = stored(rows.groupBy(key).agg(F.count("*").alias("count"), is_divided).where("is_divided"))
-    return join_salted(rows, keys.drop("is_divided"), key, hot_keys(keys, key, "count"), "node")
+    divided = (F.min("component") < F.max("component")).alias("divided")
+    keys = stored(rows.groupBy(key).agg(F.count("*").alias("count"), divided).where("divided"))
+    return join_salted(rows, keys.drop("divided"), key, hot_keys(keys, key, "count"), "node")

@@ -98,7 +98,8 @@ def _all_windows(length: int) -> Column:
 
 def _edges_per_text(ranges: DataFrame) -> DataFrame:
     """A text's ranges in one row. Their number is bounded by the text's own length."""
-    return ranges.groupBy("key").agg(*[F.collect_list(edge).alias(edge) for edge in ("first", "end")])
+    edges = [F.collect_list(edge).alias(edge) for edge in ("first", "end")]
+    return ranges.groupBy("key").agg(*edges)
 
 
 def _paired(firsts: Column, ends: Column) -> Column:
@@ -189,7 +190,8 @@ def _slices(piece: pa.RecordBatch, length: int) -> Iterator[tuple[int, int, byte
     for row, text in enumerate(texts):
         for stretch in stretches[row]:
             for first in range(stretch["first"], stretch["end"], BLOCK_BYTES):
-                yield row, first, text[first : min(first + BLOCK_BYTES, stretch["end"]) + length - 1]
+                end = min(first + BLOCK_BYTES, stretch["end"])
+                yield row, first, text[first : end + length - 1]
 
 
 def _blocks(items: Iterable, size_of: Callable) -> Iterator[list]:
@@ -236,7 +238,7 @@ def _cut_at_anchors(parts: tuple[bytes, ...], length: int, width: int) -> tuple[
 
 
 def _anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of the anchor-sized string at each byte, and where each window's leftmost least is."""
+    """The hash of the anchor-sized string at each byte, and where each window's anchor starts."""
     hashes, size = scramble(np.ndarray(len(data) - 7, "<u8", data, strides=(1,))), 8
     while 2 * size <= min(ANCHOR_BYTES, length // 2):
         hashes, size = hashes[:-size] * (GOLDEN + np.uint64(2 * size)) + hashes[size:], 2 * size

@@ -89,7 +89,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
         F.transform(_matches(text, rule), lambda match: match.dropFields("secret"))
         for rule in RULES
     ]
-    tokens = F.filter(F.transform(_matches(text, RANDOM), _tested), lambda token: token["can_be_key"])
+    tested = F.transform(_matches(text, RANDOM), _tested)
+    tokens = F.filter(tested, lambda token: token["can_be_key"])
     scanned = stored(
         spread(docs.select("doc_id", whole_text().alias("text"))).select(
             "doc_id", F.concat(*known).alias("known"), tokens.alias("tokens")
@@ -186,8 +187,8 @@ def _uniformity(token: Column, alphabet: Column) -> Column:
         return F.substr(alphabet, first + 1, end - first)
 
     def term(cell: Column) -> Column:
-        length = F.octet_length(token)
-        seen = F.transform(F.split(cell, ""), lambda c: length - F.octet_length(F.replace(token, c)))
+        length, symbols = F.octet_length(token), F.split(cell, "")
+        seen = F.transform(symbols, lambda c: length - F.octet_length(F.replace(token, c)))
         expected = length / letters * F.length(cell)
         return F.pow(_total(seen) - expected, 2) / expected
 

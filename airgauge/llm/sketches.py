@@ -51,7 +51,8 @@ def band_keys(hashes: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One key for each band of ``rows`` bins of a set's sketch; none for an empty set."""
     if not len(hashes):
         return np.zeros(0, np.int64)
-    return scramble(fast_sketch(hashes, bands * rows)).reshape(bands, rows).sum(axis=1).view(np.int64)
+    sketch = fast_sketch(hashes, bands * rows)
+    return scramble(sketch).reshape(bands, rows).sum(axis=1).view(np.int64)
 
 
 def rows_per_band(similarity: float, bands: int, miss_chance: float) -> int:

@@ -44,7 +44,9 @@ def test_a_search_among_clusters_scores_few_vectors(monkeypatch):
     vectors = np.repeat(generator.normal(size=(400, 32)), 10, axis=0)
     vectors += 0.2 * generator.normal(size=vectors.shape)
     trees = forest.Forest(np.arange(4000), vectors, trees=32)
-    monkeypatch.setattr(forest, "distinct", lambda rows: scored.extend(set(rows)) or np.unique(rows))
+    monkeypatch.setattr(
+        forest, "distinct", lambda rows: scored.extend(set(rows)) or np.unique(rows)
+    )
     ids, _ = trees.search(0, vectors[0], trees.hashes(vectors[:1])[:, 0], k=5, recall=0.99)
     assert set(ids) < set(range(1, 10)) and len(scored) < 200
 
@@ -55,7 +57,9 @@ def test_odd_rows_and_an_empty_table(spark):
     rows = [*usable, (None, [1, 0]), *enumerate(unusable, 10)]
     table = frame(spark, VECTORS, rows).withColumns({"score": F.lit(1), "shard": F.lit(1)})
     asked = table.where("vec_id NOT BETWEEN 1 AND 3")
-    assert rows_of(forest.nearest_neighbours(table, asked)) == [(0, 1, 1, 1), (0, 2, 2, 1), (0, 3, 3, -1)]
+    assert rows_of(forest.nearest_neighbours(table, asked)) == [
+        (0, 1, 1, 1), (0, 2, 2, 1), (0, 3, 3, -1)
+    ]
 
     nothing = frame(spark, VECTORS, [])
     assert forest.nearest_neighbours(nothing, table).isEmpty()

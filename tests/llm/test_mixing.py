@@ -90,5 +90,7 @@ def test_the_query_brings_every_source_within_half_a_document_of_its_target(spar
 
     sources = mixed.groupby("source")
     weights = np.resize([1, 2, 3], sources.ngroups)
-    assert sources.target.first().tolist() == pytest.approx(weights / weights.sum() * mixed["size"].sum())
+    assert sources.target.first().tolist() == pytest.approx(
+        weights / weights.sum() * mixed["size"].sum()
+    )
     assert (abs(sources.taken.sum() - sources.target.first()) <= sources["size"].max() / 2).all()

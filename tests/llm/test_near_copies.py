@@ -24,9 +24,13 @@ def smallest_reached(nodes, links):
 
 def brute_force(texts, words, percent):
     split = [text.lower().split() for text in texts]
-    sets = [{tuple(own[at : at + words]) for at in range(max(len(own) - words + 1, 1))} for own in split]
+    sets = [
+        {tuple(own[at : at + words]) for at in range(max(len(own) - words + 1, 1))} for own in split
+    ]
     pairs = combinations(range(len(texts)), 2)
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    links = [
+        (a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    ]
     reached = smallest_reached(range(len(texts)), links)
     return [(node, len(sets[node]), least, node == least) for node, least in reached.items()]
 
@@ -68,7 +72,9 @@ def test_components_of_a_path_a_hub_and_random_links(spark, monkeypatch):
 def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(frames, "HOT_ROWS", 100)
     texts = crowd(1, 200)
-    assert rows_of(near_copies.find_near_copies(corpus(spark, texts), 3, 85)) == brute_force(texts, 3, 85)
+    assert rows_of(near_copies.find_near_copies(corpus(spark, texts), 3, 85)) == brute_force(
+        texts, 3, 85
+    )
 
 
 def test_one_bucket_for_everything_loses_no_link(spark, monkeypatch):
@@ -95,9 +101,13 @@ def test_odd_rows_and_an_empty_table(spark):
     docs = odd_corpus(spark, [*ODD_ROWS, (10, f"x {ODD_ROWS[3][1]}"), (11, ODD_ROWS[8][1])])
     found = rows_of(near_copies.find_near_copies(docs))
     assert len(found) == len(ODD_ROWS) + 2
-    assert found[:5] == [(None, 86, None, True), (-9, 1, -9, True), *[(n, 0, n, True) for n in (1, 2, 3)]]
+    assert found[:5] == [
+        (None, 86, None, True), (-9, 1, -9, True), *[(n, 0, n, True) for n in (1, 2, 3)]
+    ]
     assert [row[::2] for row in found if not row[3]] == [(10, 4)]
-    assert_same_table(near_copies.drop_near_copies(docs), docs.where("NOT doc_id <=> 10").distinct())
+    assert_same_table(
+        near_copies.drop_near_copies(docs), docs.where("NOT doc_id <=> 10").distinct()
+    )
     assert near_copies.find_near_copies(odd_corpus(spark, [])).isEmpty()
 
 

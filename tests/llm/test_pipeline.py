@@ -31,13 +31,21 @@ def test_each_stage_acts_on_what_the_one_before_has_kept(spark, tiny_dir):
     assert set(mixed) < set(varied) and set(Counter(mixed).values()) == {1, 2, 3}
 
     tokenizer = bpe.Tokenizer(bpe.read_vocabulary())
-    assert rows_of(tables[-1], "doc_id", "ids") == [(n, tokenizer.encode(text)) for n, text in mixed]
+    assert rows_of(tables[-1], "doc_id", "ids") == [
+        (n, tokenizer.encode(text)) for n, text in mixed
+    ]
     assert_same_table(corpus_pipeline.run(spark, tiny_dir), tables[-1])
 
 
 @pytest.mark.parametrize(
     "name, rows",
-    [("toxicity", 10), ("exact_dedup", 7), ("near_dedup", 9), ("mix_sources", 25), ("bpe_encode", 10)],
+    [
+        ("toxicity", 10),
+        ("exact_dedup", 7),
+        ("near_dedup", 9),
+        ("mix_sources", 25),
+        ("bpe_encode", 10),
+    ],
 )
 def test_odd_rows_and_an_empty_table(spark, tiny_dir, name, rows):
     docs = odd_corpus(spark, ODD_ROWS)

@@ -34,7 +34,9 @@ def brute_force(texts, length):
 
 
 def removed(docs, *settings):
-    rows = sorted(repeats.remove_repeats(docs, *settings).collect(), key=lambda row: row.doc_id or 0)
+    rows = sorted(
+        repeats.remove_repeats(docs, *settings).collect(), key=lambda row: row.doc_id or 0
+    )
     return [([list(span) for span in row.spans], bytes(row.kept)) for row in rows]
 
 
@@ -60,7 +62,9 @@ def test_merged_transforms_are_in_suffix_order_with_their_common_prefixes(shards
 
 
 def test_the_length_counts_bytes_and_matches_stay_inside_a_text(spark):
-    passage, short, halves = prose(1, 99).encode("ascii", "ignore").decode(), prose(2, 40), prose(3, 80)
+    passage, short, halves = prose(1, 99).encode(
+        "ascii", "ignore"
+    ).decode(), prose(2, 40), prose(3, 80)
     texts = [
         *[f"{n}{passage[:400]}{n}" for n in (1, 2)],
         *[f"{n}{passage[-399:]}{n}" for n in (3, 4)],
@@ -99,7 +103,13 @@ def test_odd_rows_and_an_empty_table(spark):
 def test_the_query_digests_what_is_left(spark, data_dir):
     docs = rows_of(read_table(spark, data_dir, "documents"), "doc_id", "text")
     expected = [
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            doc_id,
+            len(text.encode()),
+            len(text.encode()) - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for (doc_id, text), (spans, kept) in zip(docs, brute_force([text for _, text in docs], 400))
     ]
     assert rows_of(queries.repeated_passages(spark, data_dir)) == expected

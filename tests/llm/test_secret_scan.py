@@ -13,7 +13,9 @@ from airgauge.llm.tables import read_table
 from tests.llm.support import ODD_ROWS, corpus, odd_corpus, prose
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+PLAIN_RULES = [
+    ("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+]
 
 
 def known_spans(text):
@@ -77,7 +79,9 @@ def test_each_test_keeps_its_level_and_catches_its_own_flaw(spark):
     flawed = ["".join(generator.choices("0f", k=64)), "0819" * 16, alphabet * 4]
     tokens = flawed + ["".join(generator.choices(alphabet, k=64)) for _ in range(2000)]
     tests = secret_scan.randomness_tests(F.col("text"), F.lit(alphabet))
-    p_values = np.array([row[1] for row in sorted(corpus(spark, tokens).select("doc_id", tests).collect())])
+    p_values = np.array(
+        [row[1] for row in sorted(corpus(spark, tokens).select("doc_id", tests).collect())]
+    )
     assert p_values[:3].diagonal().max() < 1e-4
     assert (p_values[3:] < 0.05).mean(axis=0) == pytest.approx([0.05] * 3, abs=0.02)
 
@@ -86,7 +90,10 @@ def test_the_threshold_follows_the_tokens_of_the_same_length(spark):
     borderline = "0A1B2C3D4E5F69788796F0E1"
     (alone,) = scan(spark, [borderline])
     generator = random.Random(4)
-    keys = {n: ["".join(generator.choices("0123456789ABCDEF", k=n)) for _ in range(300)] for n in (24, 80)}
+    keys = {
+        n: ["".join(generator.choices("0123456789ABCDEF", k=n)) for _ in range(300)]
+        for n in (24, 80)
+    }
     assert alone == scan(spark, [borderline, *keys[80]])[0] == []
     assert scan(spark, [borderline, *keys[24]])[0] == [("random", 0, 24)]
 
@@ -95,7 +102,9 @@ def test_odd_rows_and_an_empty_table(spark):
     text = f"{prose(1, 60_000)} passwd: hunter22"
     found = secret_scan.find_secrets(odd_corpus(spark, [*ODD_ROWS, (10, text)])).collect()
     assert len(found) == len(ODD_ROWS) + 1
-    assert [(row.doc_id, *row.spans[0]) for row in found if row.spans] == [(10, *known_spans(text)[0])]
+    assert [(row.doc_id, *row.spans[0]) for row in found if row.spans] == [
+        (10, *known_spans(text)[0])
+    ]
     assert secret_scan.find_secrets(odd_corpus(spark, [])).isEmpty()
 
 

@@ -29,7 +29,9 @@ def test_shards_fill_by_weight_whatever_the_partitioning_and_key_type(records):
     assert assert_gapless(assigned) == pytest.approx({0: 5000, 5: 10_000, 9: 25_000}, rel=0.04)
 
     narrow = records.select(records.doc_id.cast("int")).repartition(3)
-    assert rows_of(sharding.assign_shards(narrow, dict(reversed(weights.items())))) == rows_of(assigned)
+    assert rows_of(
+        sharding.assign_shards(narrow, dict(reversed(weights.items())))
+    ) == rows_of(assigned)
 
 
 @pytest.mark.parametrize(
