@@ -5,22 +5,40 @@ and added to the last totals. No document is read twice, and a commit costs what
 """
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import tiktoken
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgauge import workspace
-from airgauge.llm.bpe import Tokenizer, count_tokens
+from airgauge.llm.bpe import ID_TYPE, SPLIT_PATTERN, Tokenizer
 from airgauge.llm.frames import map_rows, whole_text
 from airgauge.operators.scaling import spread
 
 KEYS = ("source", "lang", "tokenizer")
 TOTALS = "source string, lang string, tokenizer string, documents bigint, tokens bigint"
 
+# tiktoken is the faster on ordinary texts, but its time can grow with the square of a word.
+_ORDINARY_LENGTH = 200_000
 
-def token_counts(docs: DataFrame, tokenizers: Mapping[str, Tokenizer]) -> DataFrame:
+
+def bpe_counter(tokens: Sequence[bytes]) -> Callable[[str], int]:
+    """A function that counts a text's tokens under a byte-level BPE vocabulary."""
+    linear = Tokenizer(tokens)
+    ranks = {token: rank for rank, token in enumerate(tokens) if token}
+    fast = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def count(text: str) -> int:
+        if len(text) <= _ORDINARY_LENGTH:
+            return len(fast.encode_ordinary(text))
+        return len(linear.encode(text)) // ID_TYPE.itemsize
+
+    return count
+
+
+def token_counts(docs: DataFrame, tokenizers: Mapping[str, Callable[[str], int]]) -> DataFrame:
     """``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens`` per row and named version.
 
     A null text has no tokens, and a long one is counted whole. Null and repeated ids are passed on,
@@ -28,7 +46,7 @@ def token_counts(docs: DataFrame, tokenizers: Mapping[str, Tokenizer]) -> DataFr
     """
 
     def counted(doc_id: int, source: str, lang: str, text: str) -> tuple:
-        return doc_id, source, lang, list(zip(tokenizers, count_tokens(text, tokenizers.values())))
+        return doc_id, source, lang, [(name, count(text)) for name, count in tokenizers.items()]
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "source", "lang", whole_text())
     schema = """
@@ -50,9 +68,10 @@ def signed_changes(
     changes its source or language is deleted and inserted. A null count is 0.
     """
     new, old = (F.coalesce(name, F.lit(0)).cast("bigint") for name in ("n_tokens", "old_tokens"))
+    effects = (inserted, 1, new), (deleted, -1, -new), (revised, 0, new - old)
     parts = [
         rows.select(*KEYS, F.lit(documents).alias("documents"), tokens.alias("tokens"))
-        for rows, documents, tokens in ((inserted, 1, new), (deleted, -1, -new), (revised, 0, new - old))
+        for rows, documents, tokens in effects
         if rows is not None
     ]
     return reduce(DataFrame.unionByName, parts)
@@ -69,14 +88,14 @@ class TokenLedger:
         self.spark, self.folder = spark, folder
 
     def totals(self) -> DataFrame:
-        """``documents`` and ``tokens`` per source, language and tokenizer; null is a key as well."""
+        """``documents`` and ``tokens`` per source, language and tokenizer; null is a key too."""
         latest = self._latest(workspace.entries(self.spark, self.folder))
         if latest is None:
             return self.spark.createDataFrame([], TOTALS)
         return self.spark.read.schema(TOTALS).parquet(f"{self.folder}/{latest}")
 
     def subtotals(self) -> DataFrame:
-        """Each tokenizer's totals by source and language, by either, and overall, with ``level``."""
+        """Each tokenizer's totals per ``level``: by source and language, by either, overall."""
         kept = [F.when(F.grouping(key) == 0, key) for key in KEYS]
         return (
             self.totals()
@@ -105,9 +124,11 @@ class TokenLedger:
         return True
 
     def _latest(self, versions: list[str]) -> str | None:
-        folder, spark = self.folder, self.spark
-        return next((v for v in versions[::-1] if workspace.is_complete(spark, f"{folder}/{v}")), None)
+        for version in reversed(versions):
+            if workspace.is_complete(self.spark, f"{self.folder}/{version}"):
+                return version
+        return None
 
 
-def _sums() -> list:
+def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("documents", "tokens")]

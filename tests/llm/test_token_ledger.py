@@ -7,8 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from airgauge.llm.bpe import Tokenizer
-from airgauge.llm.token_ledger import TokenLedger, signed_changes, token_counts
+from airgauge.llm.token_ledger import TokenLedger, bpe_counter, signed_changes, token_counts
 from tests.llm.support import ODD_ROWS, odd_corpus
 from tests.support import frame, rows_of
 
@@ -29,10 +28,14 @@ def test_totals_equal_a_recount_after_every_batch(spark, out):
         choices = (["web", "books", None], ["en", None], ["v1", "v2"], range(99))
         inserted = [tuple(map(generator.choice, choices)) for _ in range(20)]
         live += inserted + [row[:4] for row in revised]
-        assert ledger.commit(batch, changes(spark, inserted=inserted, deleted=deleted, revised=revised))
+        assert ledger.commit(
+            batch, changes(spark, inserted=inserted, deleted=deleted, revised=revised)
+        )
 
         documents = Counter(row[:3] for row in live)
-        expected = {(*key, n, sum(row[3] for row in live if row[:3] == key)) for key, n in documents.items()}
+        expected = {
+            (*key, n, sum(row[3] for row in live if row[:3] == key)) for key, n in documents.items()
+        }
         assert set(rows_of(ledger.totals())) == expected
 
 
@@ -71,7 +74,7 @@ def test_subtotals_tell_a_null_source_from_all_sources(spark, out):
 
 
 def test_odd_rows_and_an_empty_table(spark, out):
-    versions = {"bytes": Tokenizer(BYTES), "merged": Tokenizer([*BYTES, b"be"])}
+    versions = {"bytes": bpe_counter(BYTES), "merged": bpe_counter([*BYTES, b"be"])}
     ledger = TokenLedger(spark, out)
     assert ledger.commit("none", signed_changes(token_counts(odd_corpus(spark, []), versions)))
     assert ledger.totals().isEmpty()
