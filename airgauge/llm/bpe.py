@@ -8,25 +8,28 @@ of every prefix by walking backwards, and appending bytes never changes an entry
 
 import base64
 import os
-from collections.abc import Callable, Iterable, Sequence
+import struct
+import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import count, islice
 from pathlib import Path
-from struct import pack
-from sys import maxsize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airgauge.llm.frames import map_rows, whole_text
+from airgauge.llm.frames import map_rows, pieces, whole_text
 from airgauge.operators.scaling import spread
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # The pieces that are encoded separately, as the rank files expect them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_PIECES = regex.compile(SPLIT_PATTERN)
+_SPLIT = regex.compile(SPLIT_PATTERN)
 
 # Where white space follows anything else, a piece ends whatever comes before and after.
 _FIRM_BOUNDARY = r"(?<=\S)(?=\s)"
@@ -34,8 +37,11 @@ _FIRM_BOUNDARY = r"(?<=\S)(?=\s)"
 # Ids are stored packed, the way that training loaders map them into memory.
 ID_TYPE = np.dtype("<u4")
 
-# A task forgets the pieces and pairs that it has seen when it holds this many of either.
-CACHE_ENTRIES = 400_000
+# A task holds at most about this many distinct pieces, and as many verdicts on pairs of tokens.
+MAX_ENTRIES = 600_000
+
+_ENCODED = "doc_id bigint, ids binary"
+_START = -1
 
 
 def read_vocabulary(path: str | None = None) -> list[bytes]:
@@ -46,113 +52,43 @@ def read_vocabulary(path: str | None = None) -> list[bytes]:
     return [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
 
 
-class Tokenizer:
-    """An encoder for a vocabulary that holds all 256 bytes and is ranked in order of merging."""
+class Merges:
+    """What merges allow in a vocabulary that holds all bytes and is ranked in order of merging."""
 
     def __init__(self, tokens: Sequence[bytes]) -> None:
         self.tokens = tokens
-        self._ranks = {token: rank for rank, token in enumerate(tokens) if token}
-        if any(bytes([byte]) not in self._ranks for byte in range(256)):
+        self.ranks = {token: rank for rank, token in enumerate(tokens) if token}
+        if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("The vocabulary must have a token for every byte.")
-        self._longest = {token[-2:]: len(token) for token in sorted(self._ranks, key=len)}
-        self._spellings = pa.array(tokens, pa.large_binary())
+        # The merge at which each token comes into being. Bytes are there from the start.
+        self._births = [rank if len(token) > 1 else -1 for rank, token in enumerate(tokens)]
         self._halves: dict[int, tuple[int, int] | None] = {}
-        self._fitting: dict[tuple[int, int], bool] = {}
-        self._pieces = _PieceCache(self)
-
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text. There are no special tokens."""
-        return self.encode_pieces(_PIECES.findall(text))
-
-    def encode_pieces(self, pieces: Iterable[str]) -> bytes:
-        """The packed ids of a text that is split already."""
-        return b"".join(map(self._pieces.__getitem__, pieces))
-
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that packed ids stand for. An id outside the vocabulary is an error."""
-        spelled = self._spellings.take(np.frombuffer(ids, ID_TYPE))
-        return spelled.buffers()[2][: spelled.total_values_length].to_pybytes()
-
-    def edit(self, ids: bytes, start: int, end: int, replacement: str) -> bytes:
-        """The ids after replacing the code points ``start`` to ``end``; only words near are redone."""
-        text = self.decode(ids).decode()
-        head, tail = text[:start], text[max(start, end) :]
-        before = regex.search(_FIRM_BOUNDARY, head, regex.REVERSE)
-        after = regex.search(_FIRM_BOUNDARY, tail)
-        left, right = before.start() if before else 0, after.start() if after else len(tail)
-
-        offsets = np.cumsum([0, *(len(self.tokens[at]) for at in np.frombuffer(ids, ID_TYPE))])
-        untouched = [len(head[:left].encode()), offsets[-1] - len(tail[right:].encode())]
-        first, last = np.searchsorted(offsets, untouched) * ID_TYPE.itemsize
-        return ids[:first] + self.encode(head[left:] + replacement + tail[:right]) + ids[last:]
-
-    def extend(self, last_tokens: list[int], piece: bytes) -> list[int]:
-        """Complete the table whose entry ``n`` is the last token of ``piece[: n + 1]``.
-
-        To append, pass the table of the shorter piece. After an edit, cut it at the first change.
-        """
-        ranks, fitting = self._ranks, self._fitting
-        for end in range(len(last_tokens) + 1, len(piece) + 1):
-            longest = self._longest.get(piece[end - 2 : end], 1)
-            for start in range(end - longest if end > longest else 0, end):
-                token = ranks.get(piece[start:end])
-                if token is not None:
-                    pair = (last_tokens[start - 1] if start else -1, token)
-                    if fitting[pair] if pair in fitting else self._check(pair):
-                        last_tokens.append(token)
-                        break
-        return last_tokens
-
-    def walk_back(self, last_tokens: Sequence[int]) -> list[int]:
-        """The ids of the piece that a table covers."""
-        ids, end = [], len(last_tokens)
-        while end:
-            ids.append(last_tokens[end - 1])
-            end -= len(self.tokens[ids[-1]])
-        return ids[::-1]
 
-    def encode_piece(self, piece: bytes) -> list[int]:
-        """The ids of one piece. A piece that is a token is that token."""
-        rank = self._ranks.get(piece)
-        return self.walk_back(self.extend([], piece)) if rank is None else [rank]
-
-    def _check(self, pair: tuple[int, int]) -> bool:
-        """Whether a token may follow another, or start a piece if the other is -1."""
-        left, right = pair
-        if len(self._fitting) >= CACHE_ENTRIES:
-            self._fitting.clear()
-        fits = self._can_form(right) and (left < 0 or self._stay_apart(left, right, len(self.tokens)))
-        self._fitting[pair] = fits
-        return fits
-
-    def _can_form(self, token: int) -> bool:
+    def can_form(self, token: int) -> bool:
         """Whether merging a token's bytes gives that token. Notes the two halves merged last."""
         spelling = self.tokens[token]
         if len(spelling) > 1 and token not in self._halves:
             self._halves[token] = None
             for cut in range(1, len(spelling)):
-                halves = self._ranks.get(spelling[:cut]), self._ranks.get(spelling[cut:])
+                halves = self.ranks.get(spelling[:cut]), self.ranks.get(spelling[cut:])
                 if (
                     None not in halves
-                    and all(self._age(half) < token and self._can_form(half) for half in halves)
-                    and self._stay_apart(*halves, token)
+                    and all(self._births[half] < token and self.can_form(half) for half in halves)
+                    and self.stay_apart(*halves, token)
                 ):
                     self._halves[token] = halves
         return len(spelling) == 1 or self._halves[token] is not None
 
-    def _age(self, token: int) -> int:
-        """The merge at which a token comes into being; bytes are there from the start."""
-        return token if len(self.tokens[token]) > 1 else -1
-
-    def _stay_apart(self, left: int, right: int, until: int) -> bool:
-        """Whether no merge ranked below ``until`` crosses the boundary between two tokens.
+    def stay_apart(self, left: int, right: int, until: int = sys.maxsize) -> bool:
+        """Whether no merge ranked below ``until`` crosses between two tokens that can form.
 
         Undoes their merges, latest first, and looks at each pair that meets at the boundary.
         """
-        while self._ranks.get(self.tokens[left] + self.tokens[right], until) >= until:
-            if self._age(left) > self._age(right):
+        tokens, births = self.tokens, self._births
+        while self.ranks.get(tokens[left] + tokens[right], until) >= until:
+            if births[left] > births[right]:
                 until, left = left, self._halves[left][1]
-            elif self._age(right) >= 0:
+            elif births[right] >= 0:
                 # Of two equal merges the left one comes first, and that is the one across.
                 until, right = right + 1, self._halves[right][0]
             else:
@@ -160,22 +96,111 @@ class Tokenizer:
         return False
 
 
-class _PieceCache(dict):
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
+class PrefixTable:
+    """The last token of every prefix of one piece, kept up to date as the piece changes."""
+
+    def __init__(self, merges: Merges) -> None:
+        self.merges = merges
+        self.piece, self.last_tokens = b"", [_START]
+        # Per prefix, where its longest suffix starts that is the beginning of some token.
+        self._open_from = [0]
+        beginnings = (token[:end] for token in merges.ranks for end in range(1, len(token) + 1))
+        self._endings: dict[bytes, list | None] = dict.fromkeys(beginnings)
+        self._fits: dict[int, bool] = {}
+
+    def update(self, piece: bytes) -> None:
+        """Move to another piece. The entries for the bytes before the first change are kept."""
+        shared = min(len(piece), len(self.piece))
+        changes = int.from_bytes(piece[:shared]) ^ int.from_bytes(self.piece[:shared])
+        shared -= (changes.bit_length() + 7) // 8
+        last, open_from = self.last_tokens, self._open_from
+        del last[shared + 1 :], open_from[shared + 1 :]
+
+        self.piece, start, endings, fits = piece, open_from[-1], self._endings, self._fits
+        for end in range(shared + 1, len(piece) + 1):
+            while (suffix := piece[start:end]) not in endings:
+                start += 1
+            for token, length in endings[suffix] or self._tokens_ending(suffix):
+                fit = fits.get(last[end - length] << 32 | token)
+                if fit or fit is None and self._judge(last[end - length], token):
+                    break
+            last.append(token)
+            open_from.append(start)
+
+    def ids(self) -> list[int]:
+        """The encoding of the piece."""
+        ids, end, last, tokens = [], len(self.piece), self.last_tokens, self.merges.tokens
+        while end:
+            ids.append(last[end])
+            end -= len(tokens[last[end]])
+        return ids[::-1]
+
+    def _tokens_ending(self, suffix: bytes) -> list[tuple[int, int]]:
+        found = [(self.merges.ranks.get(suffix[-n:]), n) for n in range(len(suffix), 0, -1)]
+        usable = [(rank, n) for rank, n in found if rank is not None and self.merges.can_form(rank)]
+        self._endings[suffix] = usable
+        return usable
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        ids = self.tokenizer.encode_piece(piece.encode())
-        self[piece] = packed = pack(f"<{len(ids)}I", *ids)
-        return packed
+    def _judge(self, left: int, right: int) -> bool:
+        if len(self._fits) >= MAX_ENTRIES:
+            self._fits.clear()
+        fit = self._fits[left << 32 | right] = left == _START or self.merges.stay_apart(left, right)
+        return fit
+
+
+class Tokenizer:
+    """Texts to packed ids and back. There are no special tokens."""
 
+    def __init__(self, tokens: Sequence[bytes]) -> None:
+        self.merges = Merges(tokens)
+        self._spellings = pa.array(tokens, pa.large_binary())
+        self._table: PrefixTable | None = None
+
+    def encode(self, text: str) -> bytes:
+        """The packed ids of one text."""
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The packed ids of each text. Their distinct pieces are gathered and encoded once."""
+        numbers, waiting = defaultdict(count().__next__), []
+        for text in texts:
+            split = _SPLIT.findall(text, concurrent=False)
+            waiting.append(np.fromiter(map(numbers.__getitem__, split), np.int32, len(split)))
+            if len(numbers) >= MAX_ENTRIES:
+                yield from self._assemble(numbers, waiting)
+                numbers, waiting = defaultdict(count().__next__), []
+        yield from self._assemble(numbers, waiting)
+
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes that packed ids stand for. An id outside the vocabulary is an error."""
+        return _joined(self._spellings, np.frombuffer(ids, ID_TYPE))
+
+    def edit(self, ids: bytes, start: int, end: int, replacement: str) -> bytes:
+        """The ids after replacing code points ``start`` to ``end``. Only their words are redone."""
+        text = self.decode(ids).decode()
+        head, tail = text[:start], text[max(start, end) :]
+        before = regex.search(_FIRM_BOUNDARY, head, regex.REVERSE)
+        after = regex.search(_FIRM_BOUNDARY, tail)
+        left, right = before.start() if before else 0, after.start() if after else len(tail)
+
+        lengths = pc.binary_length(self._spellings.take(np.frombuffer(ids, ID_TYPE)))
+        offsets = np.append(0, np.cumsum(lengths))
+        untouched = [len(head[:left].encode()), offsets[-1] - len(tail[right:].encode())]
+        first, last = np.searchsorted(offsets, untouched) * ID_TYPE.itemsize
+        return ids[:first] + self.encode(head[left:] + replacement + tail[:right]) + ids[last:]
 
-def count_tokens(text: str, tokenizers: Iterable[Tokenizer]) -> list[int]:
-    """A text's number of tokens under each vocabulary. The text is split once."""
-    pieces = _PIECES.findall(text)
-    return [len(tokenizer.encode_pieces(pieces)) // ID_TYPE.itemsize for tokenizer in tokenizers]
+    def _assemble(self, numbers: dict[str, int], texts: list[np.ndarray]) -> Iterator[bytes]:
+        # In sorted order a piece is the one before with a new ending, and only that is worked out.
+        distinct = pa.array(list(numbers), pa.large_binary())
+        order = pc.sort_indices(distinct)
+        table = self._table = self._table or PrefixTable(self.merges)
+        packed = []
+        for piece in distinct.take(order).to_numpy(zero_copy_only=False):
+            table.update(piece)
+            ids = [self.merges.ranks[piece]] if piece in self.merges.ranks else table.ids()
+            packed.append(struct.pack(f"<{len(ids)}I", *ids))
+        encodings = pa.array(packed, pa.large_binary()).take(np.argsort(order))
+        return (_joined(encodings, text) for text in texts)
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, verify: bool = False) -> DataFrame:
@@ -187,21 +212,27 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, verify: bool = False) ->
     repeated ids are passed on and an empty table stays empty. Other columns are ignored.
     """
 
-    def encoded(text: str) -> bytes:
-        ids = tokenizer.encode(text)
-        if verify and tokenizer.decode(ids) != text.encode():
-            raise ValueError("A text's ids do not decode to that text.")
-        return ids
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            encodings = tokenizer.encode_all(text.as_py() for text in batch["text"])
+            for rows in pieces([batch]):
+                ids = list(islice(encodings, rows.num_rows))
+                decoded = (tokenizer.decode(own).decode() for own in ids)
+                if verify and list(decoded) != rows["text"].to_pylist():
+                    raise ValueError("A text's ids do not decode to that text.")
+                yield pa.record_batch({"doc_id": rows["doc_id"], "ids": pa.array(ids, pa.binary())})
 
-    texts = spread(docs.select(F.struct("doc_id").alias("kept"), whole_text()))
-    return _mapped(texts, encoded, "ids").select("kept.*", _token_count(), "ids")
+    texts = spread(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")))
+    return texts.mapInArrow(encode, _ENCODED).select("doc_id", _token_count(), "ids")
 
 
 def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Replace ``ids`` by ``decoded``, the bytes that they stand for. Null ids are empty."""
-    others = F.struct("*").dropFields("ids", "decoded").alias("kept")
+    others = F.struct("*").dropFields("ids", "decoded").alias("others")
     rows = encoded.select(others, F.coalesce("ids", F.lit(b"")))
-    return _mapped(rows, tokenizer.decode, "decoded").select("kept.*", "decoded")
+    schema = f"{rows.select('others').schema.toDDL()}, decoded binary"
+    decoded = map_rows(rows, lambda others, ids: (others, tokenizer.decode(ids)), schema)
+    return decoded.select("others.*", "decoded")
 
 
 def apply_edits(edits: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -211,16 +242,17 @@ def apply_edits(edits: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     ``end``. A null start appends, a null end inserts and a null replacement deletes.
     """
 
-    def edited(ids: bytes | None, start: int | None, end: int | None, text: str | None) -> bytes:
-        return tokenizer.edit(ids or b"", maxsize if start is None else start, end or 0, text or "")
+    def edited(doc_id: int, ids: bytes | None, start: int, end: int, text: str) -> tuple:
+        start = sys.maxsize if start is None else start
+        return doc_id, tokenizer.edit(ids or b"", start, end or 0, text or "")
 
-    rows = edits.select(F.struct("doc_id").alias("kept"), "ids", "start", "end", "replacement")
-    return _mapped(rows, edited, "ids").select("kept.*", _token_count(), "ids")
+    rows = edits.select("doc_id", "ids", "start", "end", "replacement")
+    return map_rows(rows, edited, _ENCODED).select("doc_id", _token_count(), "ids")
 
 
-def _mapped(rows: DataFrame, function: Callable[..., bytes], name: str) -> DataFrame:
-    schema = f"kept {rows.schema['kept'].dataType.simpleString()}, {name} binary"
-    return map_rows(rows, lambda kept, *values: (kept, function(*values)), schema)
+def _joined(parts: pa.Array, indices: np.ndarray) -> bytes:
+    taken = parts.take(indices)
+    return taken.buffers()[2][: taken.total_values_length].to_pybytes()
 
 
 def _token_count() -> Column:

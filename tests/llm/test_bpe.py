@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from airgauge.llm import bpe, queries
 from airgauge.llm.tables import read_table
-from tests.llm.support import ODD_ROWS, odd_corpus
+from tests.llm.support import ODD_ROWS, odd_corpus, prose
 from tests.support import frame, rows_of
 
 BYTES = [bytes([byte]) for byte in range(256)]
@@ -23,7 +23,9 @@ thorough = settings(max_examples=400, deadline=None, database=None, derandomize=
 
 def plain_encoder(tokens):
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    encoding = tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: np.array(encoding.encode_ordinary(text), "<u4").tobytes()
 
 
@@ -44,7 +46,7 @@ def test_any_text_encodes_as_by_merging_and_decodes_to_itself(encoders, text):
 def test_glued_tokens_and_long_runs(encoders):
     tokenizer, plain = encoders
     generator = random.Random(1)
-    words = [token.strip().decode(errors="ignore") for token in tokenizer.tokens]
+    words = [token.strip().decode(errors="ignore") for token in tokenizer.merges.tokens]
     glued = " ".join("".join(generator.choices(words, k=3)) for _ in range(20_000))
     for text in (glued, "a" * 3001, "=" * 3001, " " * 300, "ab" * 999, "0" * 777):
         assert tokenizer.encode(text) == plain(text)
@@ -61,12 +63,21 @@ def test_small_vocabularies_full_of_overlaps(seed):
     assert bpe.Tokenizer(tokens).encode(text[::-1]) == plain_encoder(tokens)(text[::-1])
 
 
-def test_the_table_gives_every_prefix_and_survives_appends(encoders):
+def test_the_table_gives_every_prefix_and_follows_appends_and_edits(encoders):
     tokenizer, plain = encoders
-    word, table = "unconstitutionallyish", []
-    for end in range(1, len(word) + 1):
-        ids = tokenizer.walk_back(tokenizer.extend(table, word[:end].encode()))
-        assert ids == np.frombuffer(plain(word[:end]), "<u4").tolist()
+    word, table = "unconstitutionallyish", bpe.PrefixTable(tokenizer.merges)
+    prefixes = [word[:end] for end in range(1, len(word) + 1)]
+    for piece in [*prefixes, "unconventionallyish", "", word]:
+        table.update(piece.encode())
+        assert table.ids() == np.frombuffer(plain(piece), "<u4").tolist()
+    assert table.last_tokens[1:] == [np.frombuffer(plain(part), "<u4")[-1] for part in prefixes]
+
+
+def test_forgetting_pieces_and_pairs_changes_no_ids(encoders, monkeypatch):
+    tokenizer, plain = encoders
+    monkeypatch.setattr(bpe, "MAX_ENTRIES", 50)
+    batch = [prose(seed, seed) for seed in range(40)]
+    assert list(tokenizer.encode_all(batch)) == list(map(plain, batch))
 
 
 @thorough
@@ -98,14 +109,19 @@ def test_odd_rows_and_an_empty_table(spark):
     tokenizer = bpe.Tokenizer(bpe.read_vocabulary())
     encoded = bpe.encode_texts(odd_corpus(spark), tokenizer, verify=True)
     decoded = rows_of(bpe.decode_ids(encoded, tokenizer), "doc_id", "decoded")
-    assert sorted(decoded, key=str) == sorted([(r[0], (r[1] or "").encode()) for r in ODD_ROWS], key=str)
+    assert sorted(decoded, key=str) == sorted(
+        [(r[0], (r[1] or "").encode()) for r in ODD_ROWS], key=str
+    )
     assert bpe.encode_texts(odd_corpus(spark, []), tokenizer).isEmpty()
 
 
 def test_the_query_digests_ids_and_decoded_bytes(spark, data_dir):
     plain = plain_encoder(bpe.read_vocabulary())
     expected = [
-        (doc_id, len(plain(text)) // 4, *[hashlib.sha256(b).hexdigest() for b in (plain(text), text.encode())])
+        (
+            doc_id, len(plain(text)) // 4, *[hashlib.sha256(b).hexdigest()
+            for b in (plain(text), text.encode())]
+        )
         for doc_id, text in rows_of(read_table(spark, data_dir, "documents"), "doc_id", "text")
     ]
     assert rows_of(queries.token_round_trip(spark, data_dir)) == expected
