@@ -112,8 +112,7 @@ class _NearCopies:
         members = join_salted(placed, buckets, "bucket", hot, "node")
         members = stored(members.select("bucket", "node", company))
         texts = self.texts.select(F.col("key.doc_id").alias("node"), "text")
-        wanted = members.select("node").distinct().hint("shuffle_hash")
-        texts = stored(texts.join(wanted, "node", "left_semi"))
+        texts = stored(texts.join(members.select("node").distinct(), "node", "left_semi"))
 
         centre = F.max(F.struct("company", "node"))["node"].alias("other")
         centres = members.groupBy("bucket").agg(centre)

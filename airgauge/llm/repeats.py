@@ -118,9 +118,7 @@ def _with_stretches(texts: DataFrame, unique: DataFrame, length: int) -> DataFra
     """The texts with ``stretches``, the ranges of windows that are not among the unique ones."""
     firsts = F.array_prepend(F.coalesce("end", F.array()), 0)
     ends = F.array_append(F.coalesce("first", F.array()), _window_count(length))
-    # Hashing the edges spares the texts a sort.
-    edges = _edges_per_text(unique).hint("shuffle_hash")
-    return texts.join(edges, "key", "left").select(
+    return texts.join(_edges_per_text(unique), "key", "left").select(
         "key", "text", _paired(firsts, ends).alias("stretches")
     )
 
