@@ -69,6 +69,9 @@ LEVELS_PER_DECADE = 20
 SMALLEST_P = 1e-30
 EXPECTED_PER_CELL = 4
 
+# A long token is worked off in parts that overlap by one symbol, and never as one array.
+_PARTS = "(?=(.{2,4097})).{1,4096}"
+
 # The normal tail as approximated in Abramowitz and Stegun, formula 26.2.17.
 _TAIL_SCALE = 0.2316419
 _TAIL_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
@@ -108,28 +111,31 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
 
 def randomness_tests(token: Column, alphabet: Column) -> Column:
     """The p-values ``uniformity``, ``runs`` and ``serial`` of a token over an alphabet."""
-    letters = F.length(alphabet)
-    pairs = F.octet_length(token) - 1
-    centred = F.transform(F.split(token, ""), lambda c: F.instr(alphabet, c) - (letters + 1) / 2)
-    products = using(
-        centred,
-        lambda values: F.zip_with(
-            F.slice(values, 1, pairs), F.slice(values, 2, pairs), lambda a, b: a * b
-        ),
-    )
+    letters, pairs = F.length(alphabet), F.octet_length(token) - 1
 
-    def tests(products: Column) -> Column:
+    def neighbours_multiplied(values: Column) -> Column:
+        left, right = (F.slice(values, first, F.size(values) - 1) for first in (1, 2))
+        return F.zip_with(left, right, lambda a, b: a * b)
+
+    def summed(products: Column) -> Column:
         # A run of symbols from one half of the alphabet ends wherever a product is negative.
         run_ends = F.size(F.filter(products, lambda product: product < 0))
-        runs = (2 * run_ends - pairs) / F.sqrt(pairs)
-        serial = _total(products) / ((letters * letters - 1) / 12 * F.sqrt(pairs))
+        return F.struct(run_ends.alias("run_ends"), _total(products).alias("products"))
+
+    def sums_of(part: Column) -> Column:
+        centred = F.transform(F.split(part, ""), lambda c: F.instr(alphabet, c) - (letters + 1) / 2)
+        return using(using(centred, neighbours_multiplied), summed)
+
+    def tests(sums: Column) -> Column:
+        runs = (2 * _total(sums["run_ends"]) - pairs) / F.sqrt(pairs)
+        serial = _total(sums["products"]) / ((letters * letters - 1) / 12 * F.sqrt(pairs))
         return F.struct(
             _uniformity(token, alphabet).alias("uniformity"),
             (2 * _upper_tail(F.abs(runs))).alias("runs"),
             (2 * _upper_tail(F.abs(serial))).alias("serial"),
         )
 
-    return using(products, tests)
+    return using(F.transform(F.regexp_extract_all(token, F.lit(_PARTS), 1), sums_of), tests)
 
 
 def _matches(text: Column, rule: Rule) -> Column:

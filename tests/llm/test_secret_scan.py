@@ -1,6 +1,7 @@
 """Secret scans. Every credential here is made up for the test."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -86,6 +87,16 @@ def test_each_test_keeps_its_level_and_catches_its_own_flaw(spark):
     assert (p_values[3:] < 0.05).mean(axis=0) == pytest.approx([0.05] * 3, abs=0.02)
 
 
+def test_a_very_long_token_is_tested_whole(spark):
+    generator, alphabet = random.Random(5), "0123456789ABCDEF"
+    token = "".join(generator.choices(alphabet, k=1_000_000))
+    centred = np.array([alphabet.index(symbol) for symbol in token]) - 7.5
+    score = centred[1:] @ centred[:-1] / (255 / 12 * math.sqrt(len(token) - 1))
+    tests = secret_scan.randomness_tests(F.col("text"), F.lit(alphabet))
+    p_value = corpus(spark, [token]).select(tests["serial"]).first()[0]
+    assert p_value == pytest.approx(math.erfc(abs(score) / math.sqrt(2)), abs=1e-6)
+
+
 def test_the_threshold_follows_the_tokens_of_the_same_length(spark):
     borderline = "0A1B2C3D4E5F69788796F0E1"
     (alone,) = scan(spark, [borderline])
