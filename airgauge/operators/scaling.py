@@ -28,6 +28,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of a DataFrame's size allows it to be broadcast."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work, in turn or ``by`` columns.
 
@@ -64,7 +69,7 @@ def join_lookup(
     The lookup is copied once per salt. One that grows in step with ``rows`` should get few bits.
     """
     if small is None:
-        small = estimated_bytes(lookup) <= broadcast_limit(rows.sparkSession)
+        small = is_small(lookup)
     if small:
         return rows.join(F.broadcast(lookup), list(on), how)
     # A mask, unlike a remainder, is never null and so adds no filter to the scan below.
@@ -81,7 +86,7 @@ def keep_keys(rows: DataFrame, keys: DataFrame, spread_by: Sequence[str]) -> Dat
     """
     (key,) = keys.columns
     size = or_zero(F.sum(F.octet_length(F.col(key).cast("string")) + _ROW_BYTES))
-    small = keys.agg(size).first()[0] <= broadcast_limit(rows.sparkSession)
+    small = is_small(keys) or keys.agg(size).first()[0] <= broadcast_limit(rows.sparkSession)
     return join_lookup(rows, keys, [key], spread_by, "left_semi", small=small, salt_bits=3)
 
 
