@@ -5,7 +5,8 @@ quadratic in a large group of near copies, so its links are found in two steps t
 
 1. Every member is compared with the bucket's most central one, which connects most groups.
 2. The members of buckets that still span several groups go through an exact prefix filter: two
-   similar sets must share one of their rarest shingles. Only pairs across groups are formed.
+   similar sets must share one of their rarest shingles. Only pairs across groups are formed, and
+   only if their parity bitmaps, which differ in no more bits than the sets in shingles, allow it.
 
 Documents with the same set take part once, through the smallest of their ids.
 """
@@ -26,10 +27,11 @@ from airgauge.llm.frames import (
     stored,
     text_bytes,
 )
-from airgauge.llm.sketches import band_keys, rows_per_band, shingle_hashes, shingles
+from airgauge.llm.sketches import band_keys, parity_bitmap, rows_per_band, shingle_hashes, shingles
 from airgauge.operators.scaling import spread
 
 BANDS = 32
+BITMAP_WORDS = 16
 
 # The chance that a pair right at the threshold shares no bucket. It falls steeply above that.
 MISS_CHANCE = 1e-4
@@ -131,23 +133,15 @@ class _NearCopies:
         words = self.words
 
         def hashed(node: int, component: int, text: bytes) -> tuple:
-            return node, component, shingle_hashes(text, words).view("int64")
+            hashes = shingle_hashes(text, words)
+            return node, component, hashes.view("int64"), parity_bitmap(hashes, BITMAP_WORDS)
 
-        sets = stored(map_rows(nodes, hashed, "node bigint, component bigint, set array<bigint>"))
-        found = sets.select(
-            "node", "component", F.size("set").alias("size"), F.explode("set").alias("shingle")
-        )
-        # If a shingle is the rarest that two sets share, they share at most those no rarer than it.
-        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-        size, offered = F.col("size"), F.col("offered")
-        rarest = stored(
-            _in_divided(found, "shingle")
-            .withColumn("offered", F.least(F.row_number().over(commonest_first), size))
-            .where(self._enough(offered, size, offered))
-            .drop("count")
-        )
+        schema = "node bigint, component bigint, set array<bigint>, bitmap array<bigint>"
+        sets = stored(map_rows(nodes, hashed, schema))
+        return self._joined_on_shingle(_rarest_shingles(sets, self.percent))
 
-        # Each pair has a side outside the largest group with that shingle, and those are few.
+    def _joined_on_shingle(self, rarest: DataFrame) -> DataFrame:
+        """Each pair has a side outside the largest group with its shingle, and those are few."""
         groups = stored(
             rarest.groupBy("shingle", "component")
             .agg(F.count("*").alias("count"), F.min("size").alias("size"))
@@ -158,18 +152,23 @@ class _NearCopies:
                 F.sum("count").alias("count"),
             )
         )
-        hot = hot_keys(groups, "shingle", "count")
+        hot, size, offered = hot_keys(groups, "shingle", "count"), F.col("size"), F.col("offered")
         members = join_salted(rarest, groups, "shingle", hot, "node").where(
             self._enough(offered, size, F.col("least_size"))
         )
         in_largest, stray = F.col("component") == F.col("largest"), F.col("stray")
         strays = members.where(~in_largest).select(
-            "shingle", F.struct("node", "size", "component", "offered").alias("stray")
+            "shingle", F.struct("node", "size", "component", "offered", "bitmap").alias("stray")
+        )
+        differing = sum(
+            F.bit_count(F.col("bitmap")[at].bitwiseXOR(stray["bitmap"][at]))
+            for at in range(BITMAP_WORDS)
         )
+        at_most = F.least(offered, stray["offered"], (size + stray["size"] - differing) / 2)
         return (
             join_salted(members, strays, "shingle", hot, "node")
             .where(in_largest | (F.col("component") < stray["component"]))
-            .where(self._enough(F.least(offered, stray["offered"]), size, stray["size"]))
+            .where(self._enough(at_most, size, stray["size"]))
             .select("node", stray["node"].alias("other"))
         )
 
@@ -198,6 +197,23 @@ class _NearCopies:
         return 100 * common >= self.percent * (ours - common + theirs)
 
 
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles that could be the rarest that a set shares with a similar one of another group.
+
+    The two then share at most those that are no rarer, whose number is ``offered``.
+    """
+    sets = sets.withColumn("size", F.size("set").cast("bigint"))
+    found = sets.select("node", "component", F.explode("set").alias("shingle"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    return stored(
+        _in_divided(found, "shingle")
+        .withColumn("offered", F.row_number().over(commonest_first).cast("bigint"))
+        .join(sets.select("node", "size", "bitmap"), "node")
+        .where(100 * F.col("offered") >= percent * F.col("size"))
+        .drop("count")
+    )
+
+
 def _in_divided(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in more than one component, with its ``count`` of rows."""
     divided = (F.min("component") < F.max("component")).alias("divided")

@@ -55,6 +55,12 @@ def band_keys(hashes: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return scramble(sketch).reshape(bands, rows).sum(axis=1).view(np.int64)
 
 
+def parity_bitmap(hashes: np.ndarray, words: int) -> np.ndarray:
+    """64-bit words in which every shingle flips one bit, so that shared shingles cancel out."""
+    flips = np.bincount((hashes % np.uint64(64 * words)).view(np.int64), minlength=64 * words)
+    return np.packbits(flips % 2).view(np.int64)
+
+
 def rows_per_band(similarity: float, bands: int, miss_chance: float) -> int:
     """The longest bands with which a pair of that similarity shares none at most that often."""
     fitting = [rows for rows in range(1, 33) if (1 - similarity**rows) ** bands <= miss_chance]

@@ -87,6 +87,25 @@ def test_one_bucket_for_everything_loses_no_link(spark, monkeypatch):
     assert rows_of(near_copies.find_near_copies(corpus(spark, texts))) == brute_force(texts, 5, 80)
 
 
+def test_a_crowd_just_below_the_threshold_is_not_compared_pair_by_pair(spark, monkeypatch):
+    generator, texts, compared = random.Random(3), [], []
+    for number in range(400):
+        words = prose(1, 150).split()
+        for at in generator.sample(range(150), 3):
+            words[at] = f"edit{number}"
+        texts.append(" ".join(words))
+    verified = near_copies._NearCopies._verified
+
+    def count_and_verify(self, pairs, texts):
+        compared.append(pairs.select("node", "other").distinct().count())
+        return verified(self, pairs, texts)
+
+    monkeypatch.setattr(near_copies._NearCopies, "_verified", count_and_verify)
+    found = near_copies.find_near_copies(corpus(spark, texts), 3, 85)
+    assert rows_of(found) == brute_force(texts, 3, 85)
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_the_threshold_is_inclusive_and_links_chain(spark):
     words = [f"w{number}" for number in range(60)]
     texts = [" ".join(words[:end]) for end in (42, 36, 31, 26)] + ["A b", "a\tB", "a", "É", "é"]
