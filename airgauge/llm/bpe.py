@@ -10,6 +10,7 @@ import base64
 import os
 import struct
 import sys
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import count, islice
@@ -38,7 +39,7 @@ _FIRM_BOUNDARY = r"(?<=\S)(?=\s)"
 ID_TYPE = np.dtype("<u4")
 
 # A task holds at most about this many distinct pieces, and as many verdicts on pairs of tokens.
-MAX_ENTRIES = 600_000
+MAX_ENTRIES = 340_000
 
 _ENCODED = "doc_id bigint, ids binary"
 _START = -1
@@ -102,8 +103,8 @@ class PrefixTable:
     def __init__(self, merges: Merges) -> None:
         self.merges = merges
         self.piece, self.last_tokens = b"", [_START]
-        # Per prefix, where its longest suffix starts that is the beginning of some token.
-        self._open_from = [0]
+        # Per prefix, the length of its longest suffix that is the beginning of some token.
+        self._open_lengths = [0]
         beginnings = (token[:end] for token in merges.ranks for end in range(1, len(token) + 1))
         self._endings: dict[bytes, list | None] = dict.fromkeys(beginnings)
         self._fits: dict[int, bool] = {}
@@ -113,10 +114,11 @@ class PrefixTable:
         shared = min(len(piece), len(self.piece))
         changes = int.from_bytes(piece[:shared]) ^ int.from_bytes(self.piece[:shared])
         shared -= (changes.bit_length() + 7) // 8
-        last, open_from = self.last_tokens, self._open_from
-        del last[shared + 1 :], open_from[shared + 1 :]
+        last, open_lengths = self.last_tokens, self._open_lengths
+        del last[shared + 1 :], open_lengths[shared + 1 :]
 
-        self.piece, start, endings, fits = piece, open_from[-1], self._endings, self._fits
+        self.piece, endings, fits = piece, self._endings, self._fits
+        start = shared - open_lengths[-1]
         for end in range(shared + 1, len(piece) + 1):
             while (suffix := piece[start:end]) not in endings:
                 start += 1
@@ -125,7 +127,7 @@ class PrefixTable:
                 if fit or fit is None and self._judge(last[end - length], token):
                     break
             last.append(token)
-            open_from.append(start)
+            open_lengths.append(end - start)
 
     def ids(self) -> list[int]:
         """The encoding of the piece."""
@@ -193,14 +195,18 @@ class Tokenizer:
         # In sorted order a piece is the one before with a new ending, and only that is worked out.
         distinct = pa.array(list(numbers), pa.large_binary())
         order = pc.sort_indices(distinct)
+        numbers.clear()
         table = self._table = self._table or PrefixTable(self.merges)
-        packed = []
+        packed, ends = bytearray(), array("q", [0])
         for piece in distinct.take(order).to_numpy(zero_copy_only=False):
             table.update(piece)
             ids = [self.merges.ranks[piece]] if piece in self.merges.ranks else table.ids()
-            packed.append(struct.pack(f"<{len(ids)}I", *ids))
-        encodings = pa.array(packed, pa.large_binary()).take(np.argsort(order))
-        return (_joined(encodings, text) for text in texts)
+            packed += struct.pack(f"<{len(ids)}I", *ids)
+            ends.append(len(packed))
+        buffers = [None, pa.py_buffer(ends), pa.py_buffer(packed)]
+        encodings = pa.Array.from_buffers(pa.large_binary(), len(order), buffers)
+        places = np.argsort(order)
+        return (_joined(encodings, places[text]) for text in texts)
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, verify: bool = False) -> DataFrame:
