@@ -11,36 +11,30 @@ import os
 import struct
 import sys
 from array import array
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import count, islice
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airgauge.llm.frames import map_rows, pieces, whole_text
+from airgauge.llm.splitting import first_firm_end, last_firm_end, split
 from airgauge.operators.scaling import spread
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# The pieces that are encoded separately, as the rank files expect them.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SPLIT = regex.compile(SPLIT_PATTERN)
-
-# Where white space follows anything else, a piece ends whatever comes before and after.
-_FIRM_BOUNDARY = r"(?<=\S)(?=\s)"
-
 # Ids are stored packed, the way that training loaders map them into memory.
 ID_TYPE = np.dtype("<u4")
 
-# A task holds at most about this many distinct pieces, and as many verdicts on pairs of tokens.
+# A task holds about this many bytes of waiting pieces, and this many verdicts on pairs of tokens.
+MAX_WAITING_BYTES = 32 << 20
 MAX_ENTRIES = 340_000
 
+_PIECES_AT_ONCE = 1 << 14
 _ENCODED = "doc_id bigint, ids binary"
 _START = -1
 
@@ -164,14 +158,15 @@ class Tokenizer:
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The packed ids of each text. Their distinct pieces are gathered and encoded once."""
-        numbers, waiting = defaultdict(count().__next__), []
+        waiting, size = [], 0
         for text in texts:
-            split = _SPLIT.findall(text, concurrent=False)
-            waiting.append(np.fromiter(map(numbers.__getitem__, split), np.int32, len(split)))
-            if len(numbers) >= MAX_ENTRIES:
-                yield from self._assemble(numbers, waiting)
-                numbers, waiting = defaultdict(count().__next__), []
-        yield from self._assemble(numbers, waiting)
+            waiting.append(split(text))
+            size += waiting[-1].get_total_buffer_size()
+            if size >= MAX_WAITING_BYTES:
+                yield from self._assemble(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from self._assemble(waiting)
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for. An id outside the vocabulary is an error."""
@@ -181,32 +176,34 @@ class Tokenizer:
         """The ids after replacing code points ``start`` to ``end``. Only their words are redone."""
         text = self.decode(ids).decode()
         head, tail = text[:start], text[max(start, end) :]
-        before = regex.search(_FIRM_BOUNDARY, head, regex.REVERSE)
-        after = regex.search(_FIRM_BOUNDARY, tail)
-        left, right = before.start() if before else 0, after.start() if after else len(tail)
+        left, right = last_firm_end(head), first_firm_end(tail)
+        redone = self.encode(head[left:] + replacement + tail[:right])
 
         lengths = pc.binary_length(self._spellings.take(np.frombuffer(ids, ID_TYPE)))
         offsets = np.append(0, np.cumsum(lengths))
         untouched = [len(head[:left].encode()), offsets[-1] - len(tail[right:].encode())]
         first, last = np.searchsorted(offsets, untouched) * ID_TYPE.itemsize
-        return ids[:first] + self.encode(head[left:] + replacement + tail[:right]) + ids[last:]
+        return ids[:first] + redone + ids[last:]
+
+    def _assemble(self, texts: list[pa.Array]) -> Iterator[bytes]:
+        numbered = pa.concat_arrays(texts).dictionary_encode()
+        order = pc.sort_indices(numbered.dictionary)
+        encodings, places = self._encode_sorted(numbered.dictionary.take(order)), np.argsort(order)
+        numbers = np.split(numbered.indices.to_numpy(), np.cumsum(list(map(len, texts)))[:-1])
+        return (_joined(encodings, places[own]) for own in numbers)
 
-    def _assemble(self, numbers: dict[str, int], texts: list[np.ndarray]) -> Iterator[bytes]:
+    def _encode_sorted(self, distinct: pa.Array) -> pa.Array:
         # In sorted order a piece is the one before with a new ending, and only that is worked out.
-        distinct = pa.array(list(numbers), pa.large_binary())
-        order = pc.sort_indices(distinct)
-        numbers.clear()
         table = self._table = self._table or PrefixTable(self.merges)
         packed, ends = bytearray(), array("q", [0])
-        for piece in distinct.take(order).to_numpy(zero_copy_only=False):
-            table.update(piece)
-            ids = [self.merges.ranks[piece]] if piece in self.merges.ranks else table.ids()
-            packed += struct.pack(f"<{len(ids)}I", *ids)
-            ends.append(len(packed))
+        for at in range(0, len(distinct), _PIECES_AT_ONCE):
+            for piece in distinct.slice(at, _PIECES_AT_ONCE).to_numpy(zero_copy_only=False):
+                table.update(piece)
+                ids = [self.merges.ranks[piece]] if piece in self.merges.ranks else table.ids()
+                packed += struct.pack(f"<{len(ids)}I", *ids)
+                ends.append(len(packed))
         buffers = [None, pa.py_buffer(ends), pa.py_buffer(packed)]
-        encodings = pa.Array.from_buffers(pa.large_binary(), len(order), buffers)
-        places = np.argsort(order)
-        return (_joined(encodings, places[text]) for text in texts)
+        return pa.Array.from_buffers(pa.large_binary(), len(distinct), buffers)
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, verify: bool = False) -> DataFrame:

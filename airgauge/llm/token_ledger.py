@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgauge import workspace
-from airgauge.llm.bpe import ID_TYPE, SPLIT_PATTERN, Tokenizer
+from airgauge.llm.bpe import ID_TYPE, Tokenizer
 from airgauge.llm.frames import map_rows, whole_text
+from airgauge.llm.splitting import SPLIT_PATTERN
 from airgauge.operators.scaling import spread
 
 KEYS = ("source", "lang", "tokenizer")

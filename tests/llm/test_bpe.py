@@ -9,7 +9,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from airgauge.llm import bpe, queries
+from airgauge.llm import bpe, queries, splitting
 from airgauge.llm.tables import read_table
 from tests.llm.support import ODD_ROWS, odd_corpus, prose
 from tests.support import frame, rows_of
@@ -24,7 +24,7 @@ thorough = settings(max_examples=400, deadline=None, database=None, derandomize=
 def plain_encoder(tokens):
     ranks = {token: rank for rank, token in enumerate(tokens)}
     encoding = tiktoken.Encoding(
-        "", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "", pat_str=splitting.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     return lambda text: np.array(encoding.encode_ordinary(text), "<u4").tobytes()
 
@@ -43,6 +43,17 @@ def test_any_text_encodes_as_by_merging_and_decodes_to_itself(encoders, text):
     assert tokenizer.decode(plain(text)) == text.encode()
 
 
+def test_every_character_ends_pieces_where_tiktoken_does():
+    # These tokens form only if the character behind a letter, digit or mark is in its piece.
+    tokens = BYTES + [lead + byte for lead in (b"a", b"1", b"!") for byte in BYTES]
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000), 0x10FFFF]
+    tokenizer, plain = bpe.Tokenizer(tokens), plain_encoder(tokens)
+    for lead in "a1!":
+        text = "\n".join(lead + chr(point) for point in points)
+        agrees = tokenizer.encode(text) == plain(text)
+        assert agrees, lead
+
+
 def test_glued_tokens_and_long_runs(encoders):
     tokenizer, plain = encoders
     generator = random.Random(1)
@@ -76,6 +87,7 @@ def test_the_table_gives_every_prefix_and_follows_appends_and_edits(encoders):
 def test_forgetting_pieces_and_pairs_changes_no_ids(encoders, monkeypatch):
     tokenizer, plain = encoders
     monkeypatch.setattr(bpe, "MAX_ENTRIES", 50)
+    monkeypatch.setattr(bpe, "MAX_WAITING_BYTES", 500)
     batch = [prose(seed, seed) for seed in range(40)]
     assert list(tokenizer.encode_all(batch)) == list(map(plain, batch))
 
