@@ -50,15 +50,14 @@ def find_exact_copies(docs: DataFrame, id_bytes: int = 12) -> DataFrame:
         "key.doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",
-        (F.col("key") == F.col("keeper")).alias("kept"),
+        "kept",
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def drop_exact_copies(docs: DataFrame, id_bytes: int = 12) -> DataFrame:
     """The rows that :func:`find_exact_copies` keeps, unchanged; a repeated row stays once."""
-    keepers = _with_keepers(docs, id_bytes).where(F.col("key") == F.col("keeper"))
-    return keep_rows(docs, keepers.select("key"))
+    return keep_rows(docs, _with_keepers(docs, id_bytes))
 
 
 def cut_chunks(data: bytes) -> Iterator[bytes]:
@@ -117,6 +116,7 @@ def _with_keepers(docs: DataFrame, id_bytes: int) -> DataFrame:
         .where(F.col("group_size") > 1)
     )
     hot = hot_keys(groups, "recipe", "group_size")
+    keeper, size = F.coalesce("keeper", "key"), F.coalesce("group_size", F.lit(1))
     return join_salted(recipes, groups, "recipe", hot, "key", "left").withColumns(
-        {"keeper": F.coalesce("keeper", "key"), "group_size": F.coalesce("group_size", F.lit(1))}
+        {"keeper": keeper, "group_size": size, "kept": F.col("key") == keeper}
     )

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,16 +47,25 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each :func:`row_key` in ``keys``. The texts are shuffled once."""
-    key, repeat = spare_name(docs, "key"), spare_name(docs, "repeat")
-    return (
-        docs.withColumn(key, row_key())
-        .join(keys.toDF(key), key, "left_semi")
-        .withColumn(repeat, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-        .where(F.col(repeat) == 1)
-        .drop(key, repeat)
-    )
+def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows that are ``kept``, a repeated one once. ``verdicts`` has each row's ``key``.
+
+    Only the keys of dropped and repeated rows are joined, so the texts are not shuffled while Spark
+    finds those small enough to broadcast. Very frequent repeats are combined before any shuffle.
+    """
+    per_key = verdicts.groupBy("key").agg(F.max("kept").alias("kept"), F.count("*").alias("count"))
+    affected = stored(per_key.where(~F.col("kept") | (F.col("count") > 1)))
+    key = spare_name(docs, "key")
+    rows = docs.withColumn(key, row_key())
+    if hot := hot_keys(affected, "key", "count"):
+        is_hot = F.xxhash64(key).isin(hot)
+        rows = rows.where(~is_hot).union(stored(rows.where(is_hot).dropDuplicates([key])))
+
+    kept = rows.join(affected.select("key").toDF(key), key, "left_anti")
+    repeated = affected.where("kept").select("key").toDF(key)
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def stored(rows: DataFrame) -> DataFrame:

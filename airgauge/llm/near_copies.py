@@ -52,7 +52,7 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows that :func:`find_near_copies` keeps, unchanged; a repeated row stays once."""
-    return keep_rows(docs, _NearCopies(docs, words, percent).verdicts().where("kept").select("key"))
+    return keep_rows(docs, _NearCopies(docs, words, percent).verdicts())
 
 
 class _NearCopies:
