@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airgauge.llm.frames import spare_name
+from airgauge.llm.frames import hot_keys, spare_name, stored
 
 Weights = Mapping[int, float]
 
@@ -46,27 +46,29 @@ def assign_shards(records: DataFrame, weights: Weights, key: str = "doc_id") ->
     Slots follow a hash of the key, so a shard is shuffled the same way in every run. No task sorts
     a whole shard: each sorts ranges of the hash and adds the sizes of the ranges before.
 
-    Rows that share a key, null included, take neighbouring slots of one shard. No other column is
-    looked at, and an empty table stays empty. Columns named ``shard`` or ``slot`` are replaced.
+    Rows that share a key, null included, take neighbouring slots of one shard, in the order of a
+    hash of their contents. Those of a hot key are scattered over their shard's slots instead, by
+    their place in the input. An empty table stays empty. Columns named ``shard`` or ``slot`` are
+    replaced, and all others are passed on.
     """
-    cell, before = spare_name(records, "cell"), spare_name(records, "before")
-    order = F.xxhash64(F.lit("slot"), F.col(key).cast("string"))
+    cell, before, order, tie = (spare_name(records, n) for n in ("cell", "before", "order", "tie"))
     shard = shard_of(key, weights)
     range_bits = max(1, (RANGES // len(weights)).bit_length() - 1)
     place = F.struct(shard.alias("shard"), F.shiftright(order, 64 - range_bits).alias("range"))
+    placed = _with_order(records, key, order).withColumn(cell, place)
 
     so_far = Window.partitionBy(f"{cell}.shard").orderBy(f"{cell}.range")
     offsets = (
-        records.groupBy(place.alias(cell))
+        placed.groupBy(cell)
         .count()
         .select(cell, (F.sum("count").over(so_far) - F.col("count")).alias(before))
     )
-    position = F.row_number().over(Window.partitionBy(cell).orderBy(order, key))
+    position = F.row_number().over(Window.partitionBy(cell).orderBy(order, tie))
     return (
-        records.withColumn(cell, place)
+        placed.withColumn(tie, F.xxhash64(F.struct("*").cast("string")))
         .join(F.broadcast(offsets), cell)
         .withColumns({"shard": F.col(f"{cell}.shard"), "slot": F.col(before) + position - 1})
-        .drop(cell, before)
+        .drop(cell, before, order, tie)
     )
 
 
@@ -76,3 +78,15 @@ def moved_records(
     """The records that a change of shards moves, with ``from_shard`` and ``to_shard``."""
     shards = {"from_shard": shard_of(key, before), "to_shard": shard_of(key, after)}
     return records.withColumns(shards).where(F.col("from_shard") != F.col("to_shard"))
+
+
+def _with_order(records: DataFrame, key: str, order: str) -> DataFrame:
+    """Add the hash that orders a shard. Each row of a hot key gets one of its own."""
+    by_key = records.withColumn(order, F.xxhash64(F.lit("slot"), F.col(key).cast("string")))
+    hot = hot_keys(records.select(F.col(key).alias("key")).groupBy("key").count(), "key", "count")
+    if not hot:
+        return by_key
+    is_hot = F.xxhash64(key).isin(hot)
+    by_row = records.where(is_hot).withColumn(order, F.xxhash64(F.monotonically_increasing_id()))
+    # Once written, these hashes are the same for the counting, the numbering and any retry.
+    return by_key.where(~is_hot).union(stored(by_row))

@@ -4,11 +4,12 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from airgauge.llm import queries, sharding
 from airgauge.llm.tables import read_table
 from tests.llm.support import odd_corpus
-from tests.support import assert_same_table, rows_of
+from tests.support import assert_same_table, rows_of, session_with
 
 
 def assert_gapless(assigned):
@@ -48,6 +49,25 @@ def test_changing_one_shard_moves_only_what_it_must(records, after, column, shar
     assert count == pytest.approx(40_000 * share, rel=0.04)
 
 
+@pytest.mark.parametrize("hot_key", [None, 7])
+def test_a_hot_key_keeps_to_one_shard_but_is_numbered_by_all_tasks(spark, hot_key):
+    ids = session_with(spark, {"spark.sql.adaptive.enabled": "false"}).range(8000)
+    rows = ids.select(F.when(ids.id < 2000, ids.id).otherwise(hot_key).alias("doc_id"))
+    assigned = sharding.assign_shards(rows, sharding.equal_shards(4))
+    assert sum(assert_gapless(assigned).values()) == 8000
+    assert len(set(rows_of(assigned.where(assigned.doc_id.eqNullSafe(hot_key)), "shard"))) == 1
+    tasks = Counter(row[0] for row in assigned.select(F.spark_partition_id(), "slot").collect())
+    assert max(tasks.values()) < 1500
+
+
+def test_rows_that_share_a_key_get_the_same_slots_in_any_input_order(spark):
+    rows = [(number % 5, f"text {number}") for number in range(60)]
+    first, second = (
+        sharding.assign_shards(odd_corpus(spark, order), {0: 1}) for order in (rows, rows[::-1])
+    )
+    assert rows_of(first, "text", "slot") == rows_of(second, "text", "slot")
+
+
 @pytest.mark.parametrize("weights", [{}, {0: 0}, {0: float("nan")}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="weight"):
