@@ -31,7 +31,7 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 ID_TYPE = np.dtype("<u4")
 
 # A task holds about this many bytes of waiting pieces, and this many verdicts on pairs of tokens.
-MAX_WAITING_BYTES = 32 << 20
+MAX_WAITING_BYTES = 8 << 20
 MAX_ENTRIES = 340_000
 
 _PIECES_AT_ONCE = 1 << 14
