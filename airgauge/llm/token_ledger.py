@@ -109,7 +109,7 @@ class TokenLedger:
 
         Every row counts, repeated ones too, and an empty batch is recorded like any other. A key
         whose documents are all deleted disappears. A batch that takes away more than a key has
-        fails and leaves the totals as they were.
+        fails and leaves the totals as they were. Other columns are ignored.
         """
         batch = hashlib.sha256(str(batch_id).encode()).hexdigest()[:32]
         versions = workspace.entries(self.spark, self.folder)
@@ -119,7 +119,8 @@ class TokenLedger:
         documents, tokens = F.col("documents"), F.col("tokens")
         overdrawn = (documents < 0) | (tokens < 0) | ((documents == 0) & (tokens > 0))
         problem = F.concat_ws(" ", F.lit(f"Batch {batch_id} does not fit the totals of"), *KEYS)
-        merged = self.totals().unionByName(changes).groupBy(*KEYS).agg(*_sums())
+        delta = changes.select(*KEYS, documents, tokens)
+        merged = self.totals().unionByName(delta).groupBy(*KEYS).agg(*_sums())
         checked = merged.where(F.when(overdrawn, F.raise_error(problem)).otherwise(documents > 0))
         checked.write.parquet(f"{self.folder}/{len(versions):010d}-{batch}")
         return True

@@ -60,6 +60,12 @@ def test_a_stopped_or_refused_commit_leaves_the_totals_and_can_be_repeated(spark
     assert ledger.totals().isEmpty()
 
 
+def test_further_columns_of_a_batch_are_ignored(spark, out):
+    batch = changes(spark, inserted=[("web", "en", "v1", 5)]).selectExpr("'own' AS level", "*")
+    assert TokenLedger(spark, out).commit(1, batch)
+    assert rows_of(TokenLedger(spark, out).totals()) == [("web", "en", "v1", 1, 5)]
+
+
 def test_subtotals_tell_a_null_source_from_all_sources(spark, out):
     ledger = TokenLedger(spark, out)
     ledger.commit(1, changes(spark, inserted=[("web", "en", "v1", 5), (None, "en", "v1", 2)]))
