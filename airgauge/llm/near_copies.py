@@ -8,7 +8,7 @@ quadratic in a large group of near copies, so its links are found in two steps t
    similar sets must share one of their rarest shingles. Only pairs across groups are formed, and
    only if their parity bitmaps, which differ in no more bits than the sets in shingles, allow it.
 
-Documents with the same set take part once, through the smallest of their ids.
+Rows with the same set take part once, however many there are and whatever their ids.
 """
 
 import hashlib
@@ -44,53 +44,51 @@ def find_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     lead to) and ``kept``, which says that this is the row's own id.
 
     A text that is null or has no words is linked with nothing, and long ones are compared whole. A
-    row with a null id is linked with nothing and kept. Rows that share an id share their verdict.
-    Other columns are ignored, and an empty table gives no rows.
+    row with a null id is linked with nothing and kept. Rows that share an id are each judged by
+    their own text, so repeated rows share their verdict. Other columns are ignored, and an empty
+    table gives no rows.
     """
-    return _NearCopies(docs, words, percent).verdicts().drop("key")
+    own_id, component_id = F.col("key.doc_id"), F.col("keeper.doc_id")
+    return _NearCopies(docs, words, percent).with_keepers().select(
+        own_id,
+        F.col("size").alias("n_shingles"),
+        component_id.alias("component_id"),
+        component_id.eqNullSafe(own_id).alias("kept"),
+    )
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows that :func:`find_near_copies` keeps, unchanged; a repeated row stays once."""
-    return keep_rows(docs, _NearCopies(docs, words, percent).verdicts())
+    """The rows that :func:`find_near_copies` keeps, unchanged.
+
+    If several rows of a group have its smallest id, a hash of the text picks the one that stays.
+    """
+    rows = _NearCopies(docs, words, percent).with_keepers()
+    return keep_rows(docs, rows.withColumn("kept", F.col("key") == F.col("keeper")))
 
 
 class _NearCopies:
-    """One search. A *node* is a distinct set of shingles, named by its smallest ``doc_id``."""
+    """One search. A *node* is the number of a distinct set of shingles."""
 
     def __init__(self, docs: DataFrame, words: int, percent: int) -> None:
-        self.texts = spread(docs.select("doc_id", "text")).select(
-            row_key().alias("key"), text_bytes().alias("text")
-        )
+        self.docs = spread(docs.select("doc_id", "text"))
         self.words, self.percent = words, percent
 
-    def verdicts(self) -> DataFrame:
+    def with_keepers(self) -> DataFrame:
+        """Per row: its ``key``, its set's ``size`` and ``keeper``, its group's smallest key."""
         sketches = stored(self._sketches())
         with_set = sketches.dropna(subset="digest")
-        sets = stored(
-            with_set.groupBy("digest").agg(
-                F.min("key.doc_id").alias("node"),
-                F.count("*").alias("copies"),
-                F.first("bands").alias("bands"),
-            )
-        )
-        components = self._components(sets.select("node", F.explode("bands").alias("bucket")))
-        groups = (
-            sets.join(components, "node", "left")
-            .where((F.col("copies") > 1) | F.col("component").isNotNull())
-            .select("digest", F.coalesce("component", "node").alias("component"))
+        sets = with_set.groupBy("digest").agg(
+            F.min("key").alias("key"), F.count("*").alias("copies"), F.first("bands").alias("bands")
         )
-        hot, component = hot_keys(sets, "digest", "copies"), F.coalesce("component", "key.doc_id")
+        # Once written, the numbers are the same for every reader and any retry.
+        sets = stored(sets.withColumn("node", F.monotonically_increasing_id()))
+        texts = _keyed_texts(keep_rows(self.docs, sketches.withColumn("kept", F.lit(True))))
+        keepers = _keepers(sets, self._components(sets, texts))
+        hot = hot_keys(sets, "digest", "copies")
         return (
-            join_salted(with_set, groups, "digest", hot, "key", "left")
+            join_salted(with_set, keepers, "digest", hot, "key", "left")
             .unionByName(sketches.where(F.col("digest").isNull()), allowMissingColumns=True)
-            .select(
-                "key",
-                "key.doc_id",
-                F.col("size").alias("n_shingles"),
-                component.alias("component_id"),
-                component.eqNullSafe(F.col("key.doc_id")).alias("kept"),
-            )
+            .select("key", "size", F.coalesce("keeper", "key").alias("keeper"))
         )
 
     def _sketches(self) -> DataFrame:
@@ -104,17 +102,18 @@ class _NearCopies:
             return key, len(hashes), digest, band_keys(hashes, BANDS, rows)
 
         schema = f"key {ROW_KEY}, size bigint, digest binary, bands array<bigint>"
-        return map_rows(self.texts, sketch, schema)
+        return map_rows(_keyed_texts(self.docs), sketch, schema)
 
-    def _components(self, placed: DataFrame) -> DataFrame:
+    def _components(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
         """The components of the nodes in their buckets. A central node has the most company."""
+        placed = sets.select("node", F.explode("bands").alias("bucket"))
         buckets = stored(placed.groupBy("bucket").count().where(F.col("count") > 1))
         hot = hot_keys(buckets, "bucket", "count")
         company = F.sum("count").over(Window.partitionBy("node")).alias("company")
         members = join_salted(placed, buckets, "bucket", hot, "node")
         members = stored(members.select("bucket", "node", company))
-        texts = self.texts.select(F.col("key.doc_id").alias("node"), "text")
-        texts = stored(texts.join(members.select("node").distinct(), "node", "left_semi"))
+        wanted = sets.select("node", "key").join(members.select("node").distinct(), "node")
+        texts = stored(texts.join(stored(wanted), "key").select("node", "text"))
 
         centre = F.max(F.struct("company", "node"))["node"].alias("other")
         centres = members.groupBy("bucket").agg(centre)
@@ -197,6 +196,25 @@ class _NearCopies:
         return 100 * common >= self.percent * (ours - common + theirs)
 
 
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key().alias("key"), text_bytes().alias("text"))
+
+
+def _keepers(sets: DataFrame, components: DataFrame) -> DataFrame:
+    """``digest`` and ``keeper`` of the sets whose group has more than one row."""
+    roots = components.select(F.col("component").alias("node"), "component").distinct()
+    grouped = stored(
+        sets.join(components.union(roots), "node", "left")
+        .where((F.col("copies") > 1) | F.col("component").isNotNull())
+        .select("digest", "key", F.coalesce("component", "node").alias("component"))
+    )
+    groups = stored(
+        grouped.groupBy("component").agg(F.min("key").alias("keeper"), F.count("*").alias("count"))
+    )
+    hot = hot_keys(groups, "component", "count")
+    return join_salted(grouped, groups, "component", hot, "digest").select("digest", "keeper")
+
+
 def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """The shingles that could be the rarest that a set shares with a similar one of another group.
 

@@ -116,6 +116,33 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
     ]
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    one, two, three = (prose(seed, 90) for seed in (1, 2, 3))
+    rows = [(1, one), (5, f"{one} x"), (5, two), (9, f"{two} x"), (7, three), (7, f"{three} x")]
+    docs = frame(spark, "doc_id bigint, text string", rows)
+    assert rows_of(near_copies.find_near_copies(docs)) == [
+        *[(1, 86, 1, True), (5, 86, 5, True), (5, 87, 1, False)],
+        *[(7, 86, 7, True), (7, 87, 7, True), (9, 87, 5, False)],
+    ]
+    *others, of_three = rows_of(near_copies.drop_near_copies(docs))
+    assert others == [(1, one), (5, two)] and of_three in rows[-2:]
+
+
+def test_repeated_rows_are_compared_once(spark, monkeypatch):
+    text, compared = prose(1, 90), []
+    docs = frame(spark, "doc_id bigint, text string", [(1, text), (2, f"{text} x")] * 300)
+
+    def count_and_map(rows, *arguments):
+        if "other_text" in rows.columns:
+            compared.append(rows.count())
+        return frames.map_rows(rows, *arguments)
+
+    monkeypatch.setattr(near_copies, "map_rows", count_and_map)
+    found = rows_of(near_copies.find_near_copies(docs))
+    assert found == [(1, 86, 1, True)] * 300 + [(2, 87, 1, False)] * 300
+    assert sum(compared) == 1
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = odd_corpus(spark, [*ODD_ROWS, (10, f"x {ODD_ROWS[3][1]}"), (11, ODD_ROWS[8][1])])
     found = rows_of(near_copies.find_near_copies(docs))
