@@ -69,8 +69,9 @@ def train(
     ``max_features`` n-grams with the most evidence. ``penalty`` weighs L2 against the summed loss.
 
     Labels with a null id or value, or without a document, are passed over, and an id that is
-    labelled both ways is toxic. With one class or none, every text gets the smoothed share of toxic
-    labels as its score, which is one half for an empty table. Other columns are ignored.
+    labelled both ways is toxic. A repeated row is one example. With one class or none, every text
+    gets the smoothed share of toxic labels as its score, which is one half for an empty table.
+    Other columns are ignored.
     """
     chosen = (
         labels.where(F.col("toxic").isin(0, 1))
@@ -81,7 +82,7 @@ def train(
         .limit(max_rows)
     )
     texts = docs.select("doc_id", whole_text().alias("text"))
-    examples = stored(texts.join(F.broadcast(chosen), "doc_id").select("text", "label"))
+    examples = stored(texts.join(F.broadcast(chosen), "doc_id").distinct().select("text", "label"))
     counts = dict(examples.groupBy("label").count().collect())
     clean, toxic = counts.get(0, 0), counts.get(1, 0)
 

@@ -63,6 +63,14 @@ def test_the_sample_and_the_model_are_bounded(labelled):
     assert len(toxicity.train(*labelled, max_rows=3).features) == 0
 
 
+def test_a_repeated_row_is_one_example(labelled, model):
+    docs, labels = labelled
+    copies = docs.where("doc_id = 4").withColumn("text", F.explode(F.array_repeat("text", 100)))
+    again = toxicity.train(docs.union(copies), labels)
+    assert np.array_equal(again.features, model.features)
+    assert again.weights == pytest.approx(model.weights, abs=1e-4)
+
+
 def test_odd_rows_and_an_empty_table(spark, model):
     docs = odd_corpus(spark, [*ODD_ROWS, (None, "xyzzwick")])
     scores = rows_of(toxicity.score_toxicity(docs, model), "score", "predicted")
