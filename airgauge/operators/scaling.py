@@ -1,18 +1,23 @@
 """Building blocks that keep work evenly spread when one key holds much of the data."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airgauge.functions.columns import ColumnOrName, or_zero
+from airgauge.functions.columns import ColumnOrName, as_column, or_zero
 from airgauge.workspace import materialize
 
 # Salts are hashed to partitions, so it takes a few dozen for a key to spread evenly.
 SALT_BITS = 5
 SMALL_SCAN_BYTES_PER_CORE = 16 * 1024 * 1024
 
+# A Bloom filter has a 64-bit word for so many keys, until it reaches 32 MB.
+KEYS_PER_FILTER_WORD = 4
+MAX_FILTER_WORDS = 1 << 22
+
 # monotonically_increasing_id keeps the position within the partition in this many low bits.
 _POSITION_BITS = 33
 _ROW_BYTES = 24
@@ -82,12 +87,46 @@ def join_lookup(
 def keep_keys(rows: DataFrame, keys: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """The rows whose key is in a materialized table of one column.
 
-    That table is measured, so that bulky rows are not shuffled whenever it can be broadcast.
+    That table is measured, so that bulky rows are not shuffled whenever it can be broadcast. Beyond
+    that, only the rows that pass its Bloom filter are.
     """
     (key,) = keys.columns
     size = or_zero(F.sum(F.octet_length(F.col(key).cast("string")) + _ROW_BYTES))
     small = is_small(keys) or keys.agg(size).first()[0] <= broadcast_limit(rows.sparkSession)
-    return join_lookup(rows, keys, [key], spread_by, "left_semi", small=small, salt_bits=3)
+    likely = rows if small else rows.where(might_contain(keys, key))
+    return join_lookup(likely, keys, [key], spread_by, "left_semi", small=small, salt_bits=3)
+
+
+def might_contain(keys: DataFrame, value: ColumnOrName) -> Column:
+    """True for every value in a materialized table of one column, and for under 1% of all others.
+
+    This is a Bloom filter of bounded size, which every task applies where it reads. Past some 16
+    million keys it lets more of the others through, so an exact step has to follow it.
+    """
+    (key,) = keys.schema
+    size = min(MAX_FILTER_WORDS, keys.count() // KEYS_PER_FILTER_WORD + 1)
+
+    def place(value: ColumnOrName) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(as_column(value).cast(key.dataType)), F.lit(1).cast("bigint")
+        shifts = [F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(4)]
+        masks = [F.call_function("shiftleft", one, shift) for shift in shifts]
+        bits = reduce(lambda so_far, mask: so_far.bitwiseOR(mask), masks)
+        return (F.shiftrightunsigned(hashed, 24) % size).cast("int"), bits
+
+    def in_order(index: str, name: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(index, name)))[name]
+
+    blank = keys.sparkSession.range(size).select(F.col("id").alias("at"), F.lit(0).alias("bits"))
+    words = (
+        blank.union(keys.select(*place(key.name)))
+        .groupBy("at")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy(F.shiftright("at", 12).alias("page"))
+        .agg(in_order("at", "bits").alias("words"))
+        .agg(F.flatten(in_order("page", "words")))
+    )
+    at, bits = place(value)
+    return F.get(words.scalar(), at).bitwiseAND(bits) == bits
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -98,3 +98,14 @@ def test_the_next_match_is_found_across_hours(spark):
     assert rows_of(found.select("g", "id", F.col("m.id").alias("next"))) == sorted(
         (row[0], row[2], next_match(row)) for row in rows
     )
+
+
+@pytest.mark.parametrize("count, words, others", [(0, 9, 0), (5_000, 9_999, 0.01), (5_000, 9, 1)])
+def test_a_bloom_filter_misses_no_key_even_when_it_is_full(
+    spark, monkeypatch, count, words, others
+):
+    monkeypatch.setattr(scaling, "MAX_FILTER_WORDS", words)
+    values = spark.range(50_000).select(F.col("id").cast("int"))
+    passed = values.where(scaling.might_contain(spark.range(count), "id"))
+    assert passed.where(F.col("id") < count).count() == count
+    assert passed.count() - count <= others * 45_000
