@@ -5,8 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
+CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
 
-TABLES = {"documents": DOCUMENTS, "labels": LABELS, "embeddings": EMBEDDINGS}
+TABLES = {
+    "documents": DOCUMENTS,
+    "labels": LABELS,
+    "embeddings": EMBEDDINGS,
+    "conversations": CONVERSATIONS,
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
