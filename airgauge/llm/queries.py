@@ -11,10 +11,13 @@ from airgauge.llm import (
     forest,
     mixing,
     near_copies,
+    prefix_trie,
+    quality,
     repeats,
     secret_scan,
     sharding,
     toxicity,
+    whitening,
 )
 from airgauge.llm.frames import stored, text_bytes
 from airgauge.llm.tables import read_table
@@ -43,9 +46,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def held_out() -> Column:
-    """Whether a document is in the third whose labels no model may learn from."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+def held_out(folds: int = 3, fold: int = 1) -> Column:
+    """Whether a document is in the fold whose labels a model may not learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
 def train_toxicity(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
@@ -140,3 +143,58 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     return sharding.assign_shards(measured, sharding.equal_shards(shards)).withColumn(
         "grown_shard", sharding.shard_of("doc_id", sharding.equal_shards(shards + 1))
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, and whether its label was kept from the model."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(folds=4, fold=2)
+    model = quality.train(docs, read_table(spark, data_dir, "labels").where(~is_held_out))
+    scores = quality.score_quality(docs, model)
+    return scores.select("doc_id", is_held_out.alias("held_out"), "score", "predicted")
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every distinct beginning of the conversations, with a digest of those that end there."""
+    trie = prefix_trie.build_trie(turns, conversations)
+    return trie.nodes.join(prefix_trie.digest_endings(trie.endings), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def whitened_components(vectors: DataFrame, components: int = 16) -> DataFrame:
+    """Integer vectors whitened, a row per vector and component, with how well that went.
+
+    Each distinct vector counts once in the fit, so that copies do not pull the components their
+    way. ``deviation`` is a vector's squared distance from the mean times the square of ``n``, which
+    makes it an exact integer. It is null where it does not fit into 64 bits.
+    """
+    distinct = stored(whitening.usable(vectors.select("embedding")).distinct())
+    whitener = whitening.fit(distinct, components)
+    n = F.lit(whitener.moments.count).cast("bigint")
+    sums = F.lit(whitener.moments.sums.tolist()).cast("array<bigint>")
+    gaps = F.zip_with(
+        "embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total)
+    )
+    deviation = F.aggregate(gaps, n * 0, lambda so_far, x: F.try_add(so_far, F.try_multiply(x, x)))
+    explained = F.lit(whitener.explained().tolist()).cast("array<double>")
+    return (
+        whitener.transform(vectors)
+        .select("vec_id", deviation.alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "value"))
+        .select(
+            "vec_id",
+            (F.col("at") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            F.col("value").alias("whitened"),
+            F.get(explained, "at").alias("explained"),
+            F.lit(whitener.identity_error(distinct)).alias("identity_error"),
+        )
+    )
