@@ -6,7 +6,6 @@ character beyond ASCII gets an ASCII stand-in of its class, and the pattern runs
 """
 
 import re
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,9 @@ _OTHER = "?"
 # Where white space follows anything else, a piece ends whatever comes before and after.
 _FIRM_END = rb"\S(?=\s)"
 
+# Filled on first use. A functools cache would be pickled by name and not travel with a task.
+_TABLE: list[np.ndarray] = []
+
 
 def split(text: str) -> pa.BinaryArray:
     """The UTF-8 bytes of the matches of ``SPLIT_PATTERN``, which together make up the text."""
@@ -55,8 +57,13 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-@cache
 def _stand_in_table() -> np.ndarray:
+    if not _TABLE:
+        _TABLE.append(_classify_code_points())
+    return _TABLE[0]
+
+
+def _classify_code_points() -> np.ndarray:
     """Each code point's stand-in. Without merges, tiktoken returns just the bytes that match."""
     beyond_ascii = np.r_[0x80:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
     ranks = {bytes([byte]): byte for byte in range(256)}
