@@ -13,9 +13,9 @@ from airgauge.workspace import scratch_folder
 
 ROW_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 
-# A key with more rows than this is hot. Any key beyond the hottest holds under a thousandth of all.
+# A key with more rows than this is hot. If there are too many to list, all keys count as hot.
 HOT_ROWS = 256
-MAX_HOT_KEYS = 1024
+MAX_LISTED_KEYS = 1024
 SALTS = 256
 
 PIECE_BYTES = 1 << 20
@@ -30,7 +30,7 @@ def whole_text() -> Column:
 
 def text_bytes() -> Column:
     """The UTF-8 bytes of ``text``; none for null."""
-    return F.coalesce("text", F.lit("")).cast("binary")
+    return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
 
 
 def row_key() -> Column:
@@ -57,8 +57,8 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     affected = stored(per_key.where(~F.col("kept") | (F.col("count") > 1)))
     key = spare_name(docs, "key")
     rows = docs.withColumn(key, row_key())
-    if hot := hot_keys(affected, "key", "count"):
-        is_hot = F.xxhash64(key).isin(hot)
+    if (hot := hot_keys(affected, "key", "count")) != []:
+        is_hot = F.xxhash64(key).isin(hot) if hot else F.lit(True)
         rows = rows.where(~is_hot).union(stored(rows.where(is_hot).dropDuplicates([key])))
 
     kept = rows.join(affected.select("key").toDF(key), key, "left_anti")
@@ -80,24 +80,30 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def hot_keys(groups: DataFrame, key: str, size: str) -> list[int]:
-    """Hashes of the keys of the largest hot groups, ``MAX_HOT_KEYS`` at most."""
-    largest = groups.where(F.col(size) > HOT_ROWS).orderBy(F.desc(size)).limit(MAX_HOT_KEYS)
-    return [row[0] for row in largest.select(F.xxhash64(key)).collect()]
+def hot_keys(groups: DataFrame, key: str, size: str) -> list[int] | None:
+    """Hashes of the keys of all hot groups, or None if there are too many to list."""
+    hashes = groups.where(F.col(size) > HOT_ROWS).select(F.xxhash64(key).alias("hash"))
+    listed = [row[0] for row in hashes.orderBy("hash").limit(MAX_LISTED_KEYS + 1).collect()]
+    return listed if len(listed) <= MAX_LISTED_KEYS else None
 
 
 def join_salted(
     rows: DataFrame,
     groups: DataFrame,
     key: str,
-    hot: Sequence[int],
+    hot: Sequence[int] | None,
     spread_by: str,
     how: str = "inner",
 ) -> DataFrame:
     """Join rows to their group, dealing those of the :func:`hot_keys` out by ``spread_by``.
 
-    Only the hot groups are copied per salt, so ``groups`` may be as large as ``rows``.
+    Only the hot groups are copied per salt, so ``groups`` may be as large as ``rows``. Without a
+    list, all rows are dealt out, and each group is copied for just the salts that its rows have.
     """
+    if hot is None:
+        salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+        copies = salted.select(key, "salt").distinct().join(groups, key)
+        return salted.join(copies, [key, "salt"], how).drop("salt")
     if not hot:
         return rows.join(groups, key, how)
     salts = F.when(F.xxhash64(key).isin(list(hot)), SALTS).otherwise(1)
