@@ -11,12 +11,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airgauge.llm.frames import hot_keys, spare_name, stored
+from airgauge.llm.frames import spare_name, stored
 
 Weights = Mapping[int, float]
 
-# Shards are numbered in about this many ranges altogether, each of which one task sorts.
-RANGES = 1 << 16
+# monotonically_increasing_id keeps the position within the partition in this many low bits.
+_POSITION_BITS = 33
 
 
 def equal_shards(count: int) -> dict[int, float]:
@@ -43,50 +43,43 @@ def shard_of(key: str, weights: Weights) -> Column:
 def assign_shards(records: DataFrame, weights: Weights, key: str = "doc_id") -> DataFrame:
     """The records with ``shard``, and with ``slot``, which counts from 0 within each shard.
 
-    Slots follow a hash of the key, so a shard is shuffled the same way in every run. No task sorts
-    a whole shard: each sorts ranges of the hash and adds the sizes of the ranges before.
+    Slots follow a hash of the key and then one of the row's contents, so a shard is shuffled the
+    same way in every run. No task sorts a whole shard, or all rows of a hot key: each sorts one
+    range of that order and adds the sizes of the ranges before.
 
-    Rows that share a key, null included, take neighbouring slots of one shard, in the order of a
-    hash of their contents. Those of a hot key are scattered over their shard's slots instead, by
-    their place in the input. An empty table stays empty. Columns named ``shard`` or ``slot`` are
-    replaced, and all others are passed on.
+    Rows that share a key, null included, take neighbouring slots of one shard, repeated rows too.
+    An empty table stays empty. Columns named ``shard`` or ``slot`` are replaced, and all others are
+    passed on.
     """
-    cell, before, order, tie = (spare_name(records, n) for n in ("cell", "before", "order", "tie"))
-    shard = shard_of(key, weights)
-    range_bits = max(1, (RANGES // len(weights)).bit_length() - 1)
-    place = F.struct(shard.alias("shard"), F.shiftright(order, 64 - range_bits).alias("range"))
-    placed = _with_order(records, key, order).withColumn(cell, place)
-
-    so_far = Window.partitionBy(f"{cell}.shard").orderBy(f"{cell}.range")
-    offsets = (
-        placed.groupBy(cell)
-        .count()
-        .select(cell, (F.sum("count").over(so_far) - F.col("count")).alias(before))
-    )
-    position = F.row_number().over(Window.partitionBy(cell).orderBy(order, tie))
-    return (
-        placed.withColumn(tie, F.xxhash64(F.struct("*").cast("string")))
-        .join(F.broadcast(offsets), cell)
-        .withColumns({"shard": F.col(f"{cell}.shard"), "slot": F.col(before) + position - 1})
-        .drop(cell, before, order, tie)
+    place, tie, part, shift = (spare_name(records, n) for n in ("place", "tie", "part", "shift"))
+    order = F.struct(
+        shard_of(key, weights).alias("shard"),
+        F.xxhash64(F.lit("slot"), F.col(key).cast("string")),
+        F.xxhash64(F.struct("*").cast("string")),
     )
+    # Identical rows may swap their slots unseen, so any number that a retry repeats can part them.
+    placed = records.withColumn(place, order).sortWithinPartitions(place)
+    placed = placed.withColumn(tie, F.monotonically_increasing_id())
+    ranges = placed.repartitionByRange(place, tie).sortWithinPartitions(place)
+    # Range bounds come from a sample. Once written, they are the same for every reader and retry.
+    numbered = {"shard": F.col(f"{place}.shard"), "slot": F.monotonically_increasing_id()}
+    ranges = stored(ranges.withColumns(numbered).drop(place, tie))
+    parted = ranges.withColumn(part, F.shiftright("slot", _POSITION_BITS))
+
+    # This table has at most a row for each range and one for each shard.
+    through = F.sum(F.count("*")).over(Window.partitionBy("shard").orderBy(part))
+    shifts = parted.groupBy("shard", part).agg((through - 1 - F.max("slot")).alias(shift))
+    shifted = parted.join(F.broadcast(shifts), ["shard", part])
+    return shifted.withColumn("slot", F.col("slot") + F.col(shift)).to(ranges.schema)
 
 
 def moved_records(
     records: DataFrame, before: Weights, after: Weights, key: str = "doc_id"
 ) -> DataFrame:
-    """The records that a change of shards moves, with ``from_shard`` and ``to_shard``."""
+    """The records that a change of shards moves, with ``from_shard`` and ``to_shard``.
+
+    Rows that share a key, null included, move together. Columns of those two names are replaced,
+    all others are passed on, and an empty table stays empty.
+    """
     shards = {"from_shard": shard_of(key, before), "to_shard": shard_of(key, after)}
     return records.withColumns(shards).where(F.col("from_shard") != F.col("to_shard"))
-
-
-def _with_order(records: DataFrame, key: str, order: str) -> DataFrame:
-    """Add the hash that orders a shard. Each row of a hot key gets one of its own."""
-    by_key = records.withColumn(order, F.xxhash64(F.lit("slot"), F.col(key).cast("string")))
-    hot = hot_keys(records.select(F.col(key).alias("key")).groupBy("key").count(), "key", "count")
-    if not hot:
-        return by_key
-    is_hot = F.xxhash64(key).isin(hot)
-    by_row = records.where(is_hot).withColumn(order, F.xxhash64(F.monotonically_increasing_id()))
-    # Once written, these hashes are the same for the counting, the numbering and any retry.
-    return by_key.where(~is_hot).union(stored(by_row))

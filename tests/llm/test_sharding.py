@@ -2,9 +2,11 @@
 
 import zlib
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64
 
 from airgauge.llm import queries, sharding
 from airgauge.llm.tables import read_table
@@ -60,8 +62,24 @@ def test_a_hot_key_keeps_to_one_shard_but_is_numbered_by_all_tasks(spark, hot_ke
     assert max(tasks.values()) < 1500
 
 
-def test_rows_that_share_a_key_get_the_same_slots_in_any_input_order(spark):
-    rows = [(number % 5, f"text {number}") for number in range(60)]
+def test_each_key_goes_to_the_shard_with_the_best_bid(spark):
+    weights = {0: 1, 5: 2, 9: 5}
+
+    def bid(key, shard):
+        hashed = 42
+        for data in (xxh64(b"%d" % key, 42).digest()[::-1], shard.to_bytes(4, "little")):
+            hashed = xxh64(data, hashed).intdigest()
+        return (hashed / 2**64) ** (1 / weights[shard])
+
+    expected = [(key, max(weights, key=partial(bid, key))) for key in range(500)]
+    assert rows_of(
+        sharding.assign_shards(spark.range(500), weights, "id"), "id", "shard"
+    ) == expected
+
+
+@pytest.mark.parametrize("per_key", [12, 300])
+def test_rows_that_share_a_key_get_the_same_slots_in_any_input_order(spark, per_key):
+    rows = [(number % 5, f"text {number % 1000}") for number in range(5 * per_key)]
     first, second = (
         sharding.assign_shards(odd_corpus(spark, order), {0: 1}) for order in (rows, rows[::-1])
     )
