@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgauge import workspace
-from airgauge.llm.bpe import ID_TYPE, Tokenizer
 from airgauge.llm.frames import map_rows, whole_text
 from airgauge.llm.splitting import SPLIT_PATTERN
 from airgauge.operators.scaling import spread
@@ -21,22 +20,15 @@ from airgauge.operators.scaling import spread
 KEYS = ("source", "lang", "tokenizer")
 TOTALS = "source string, lang string, tokenizer string, documents bigint, tokens bigint"
 
-# tiktoken is the faster on ordinary texts, but its time can grow with the square of a word.
-_ORDINARY_LENGTH = 200_000
+# The same pieces. Taking white space a thousand characters at a time keeps tiktoken's stack small.
+_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{1000}(?=\s\s))*+\s+(?!\S)")
 
 
 def bpe_counter(tokens: Sequence[bytes]) -> Callable[[str], int]:
     """A function that counts a text's tokens under a byte-level BPE vocabulary."""
-    linear = Tokenizer(tokens)
     ranks = {token: rank for rank, token in enumerate(tokens) if token}
-    fast = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    def count(text: str) -> int:
-        if len(text) <= _ORDINARY_LENGTH:
-            return len(fast.encode_ordinary(text))
-        return len(linear.encode(text)) // ID_TYPE.itemsize
-
-    return count
+    encoding = tiktoken.Encoding("own", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: len(encoding.encode_ordinary(text))
 
 
 def token_counts(docs: DataFrame, tokenizers: Mapping[str, Callable[[str], int]]) -> DataFrame:

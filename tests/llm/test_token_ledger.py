@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from airgauge.llm.bpe import Tokenizer
 from airgauge.llm.token_ledger import TokenLedger, bpe_counter, signed_changes, token_counts
 from tests.llm.support import ODD_ROWS, odd_corpus
 from tests.support import frame, rows_of
@@ -79,6 +80,15 @@ def test_subtotals_tell_a_null_source_from_all_sources(spark, out):
     ]
 
 
+def test_very_long_words_and_runs_of_space_are_counted_like_any_other():
+    tokens = [*BYTES, b"  ", b" a", b"aa"]
+    count, tokenizer = bpe_counter(tokens), Tokenizer(tokens)
+    for run in (999, 1000, 1001, 1002, 2001):
+        for text in (" " * run, f"a{' ' * run}a", "\n" * run + "a" * run):
+            assert count(text) == len(tokenizer.encode(text)) // 4
+    assert count(" " * 2_000_001 + "a" * 1_000_001) == 1_000_000 + 1 + 500_000
+
+
 def test_odd_rows_and_an_empty_table(spark, out):
     versions = {"bytes": bpe_counter(BYTES), "merged": bpe_counter([*BYTES, b"be"])}
     ledger = TokenLedger(spark, out)
