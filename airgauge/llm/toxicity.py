@@ -12,12 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from airgauge.llm.arrays import GOLDEN, distinct
-from airgauge.llm.frames import stored, whole_text
+from airgauge.llm.frames import pieces, stored, whole_text
 from airgauge.operators.scaling import spread
 
 SHORTEST, LONGEST = 4, 7
@@ -31,6 +33,7 @@ EVIDENCE_FACTOR = 3.0
 MIN_LOG_RATIO = 1.0
 
 _SLICE = 1 << 18
+_SPARSE = 0
 _TRAINING_ROWS_PER_TASK = 4000
 _SEPARATORS = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
 
@@ -57,16 +60,12 @@ class ToxicityModel:
 
 
 def train(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_rows: int = 20_000,
-    max_features: int = 1 << 16,
-    penalty: float = 0.2,
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, penalty: float = 0.2
 ) -> ToxicityModel:
     """Fit a model to the texts of the documents that ``labels`` marks as ``toxic`` 0 or 1.
 
-    It learns from at most ``max_rows`` labels, chosen by a hash of the id, and from the
-    ``max_features`` n-grams with the most evidence. ``penalty`` weighs L2 against the summed loss.
+    It learns from at most ``max_rows`` labels, chosen by a hash of the id, and from every n-gram
+    that tells their classes apart. ``penalty`` weighs L2 against the summed loss.
 
     Labels with a null id or value, or without a document, are passed over, and an id that is
     labelled both ways is toxic. A repeated row is one example. With one class or none, every text
@@ -89,17 +88,11 @@ def train(
     examples = examples.repartition(1 + (clean + toxic) // _TRAINING_ROWS_PER_TASK)
     features = ratios = np.zeros(0, int)
     if clean and toxic:
-        features, ratios = _log_count_ratios(examples, clean, toxic, max_features)
+        features, ratios = _log_count_ratios(examples, clean, toxic)
     if not len(features):
         return ToxicityModel(features, np.zeros(0), math.log((toxic + 1) / (clean + 1)))
 
-    @F.udf(VectorUDT(), useArrow=False)
-    def scaled(text: str) -> SparseVector:
-        at, values = vectorize(text)
-        return SparseVector(len(ratios), at, values * ratios[at])
-
-    vectorize = _vectorizer(features)
-    vectors = stored(examples.select("label", scaled("text").alias("features")))
+    vectors = stored(_scaled_vectors(examples, features, ratios))
     # Standardising would undo the scaling.
     regression = LogisticRegression(
         regParam=penalty / (clean + toxic), standardization=False, maxIter=MAX_STEPS, tol=1e-4
@@ -152,9 +145,23 @@ def _vectorizer(features: np.ndarray) -> Callable[[str], tuple[np.ndarray, np.nd
     return vectorize
 
 
-def _log_count_ratios(
-    examples: DataFrame, clean: int, toxic: int, max_features: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _scaled_vectors(examples: DataFrame, features: np.ndarray, ratios: np.ndarray) -> DataFrame:
+    """``label`` and the sparse vector ``features`` of every example, built in Arrow batches."""
+    schema = StructType().add("label", "integer").add("features", VectorUDT())
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectorize = _vectorizer(features)
+        for piece in pieces(batches):
+            vectors = map(vectorize, piece["text"].to_pylist())
+            sparse = [(_SPARSE, len(ratios), at, values * ratios[at]) for at, values in vectors]
+            rows = list(zip(piece["label"].to_pylist(), sparse))
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    return examples.mapInArrow(build, schema)
+
+
+def _log_count_ratios(examples: DataFrame, clean: int, toxic: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that tell the classes apart, in order, and the naive Bayes ratio of each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,8 +186,7 @@ def _log_count_ratios(
         .groupBy("feature")
         .agg(evidence.alias("evidence"), ratio.alias("ratio"))
         .where((F.col("evidence") >= least_evidence) & (F.abs("ratio") >= MIN_LOG_RATIO))
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(max_features)
+        .drop("evidence")
         .toArrow()
         .sort_by("feature")
     )

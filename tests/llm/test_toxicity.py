@@ -53,13 +53,28 @@ def test_one_insult_counts_anywhere_in_a_long_text_whatever_its_case(spark, mode
 def test_ratios_are_those_of_naive_bayes(labelled):
     docs, _ = labelled
     examples = docs.select("text", (F.col("doc_id") % 4 == 0).cast("int").alias("label"))
-    ratios = dict(zip(*toxicity._log_count_ratios(examples.repartition(3), 150, 50, 1000)))
+    ratios = dict(zip(*toxicity._log_count_ratios(examples.repartition(3), 150, 50)))
     (insult,) = toxicity.ngram_hashes("xyzzwick")
     assert np.median([ratios[gram] for gram in insult]) == pytest.approx(np.log(51 / 52 * 152))
 
 
-def test_the_sample_and_the_model_are_bounded(labelled):
-    assert len(toxicity.train(*labelled, max_features=5).features) == 5
+def test_the_fit_and_the_scores_are_those_of_a_dense_newton_method(labelled, model):
+    docs, _ = labelled
+    grams = [next(toxicity.ngram_hashes(text)) for _, text in rows_of(docs)]
+    counts = np.array([(own[:, None] == model.features).sum(axis=0) for own in grams])
+    toxic, present = np.arange(200) % 4 == 0, counts > 0
+    ratios = np.log((present[toxic].sum(axis=0) + 1) / 52 / (present[~toxic].sum(axis=0) + 1) * 152)
+    x = np.column_stack([present * (1 + np.log(np.maximum(counts, 1))) * ratios, np.ones(200)])
+    weights, penalty = np.zeros(x.shape[1]), np.diag([0.2] * len(ratios) + [0])
+    for _ in range(50):
+        chances = 1 / (1 + np.exp(-x @ weights))
+        curvature = (x.T * chances * (1 - chances)) @ x + penalty
+        weights -= np.linalg.solve(curvature, x.T @ (chances - toxic) + penalty @ weights)
+    scores = [row[1] for row in rows_of(toxicity.score_toxicity(docs, model))]
+    assert scores == pytest.approx(chances, abs=0.005)
+
+
+def test_the_sample_is_bounded(labelled):
     assert len(toxicity.train(*labelled, max_rows=3).features) == 0
 
 
