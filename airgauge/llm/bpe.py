@@ -230,19 +230,25 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, verify: bool = False) ->
 
 
 def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Replace ``ids`` by ``decoded``, the bytes that they stand for. Null ids are empty."""
-    others = F.struct("*").dropFields("ids", "decoded").alias("others")
-    rows = encoded.select(others, F.coalesce("ids", F.lit(b"")))
+    """Replace ``ids`` by ``decoded``, the bytes that they stand for.
+
+    Null ids are empty. Rows are decoded one by one, so repeated ones stay and an empty table stays
+    empty. A column ``decoded`` is replaced, and all others are passed on.
+    """
+    others = F.struct("*").withField("ids", F.lit(0)).alias("others")
+    rows = encoded.drop("decoded").select(others, F.coalesce("ids", F.lit(b"")))
     schema = f"{rows.select('others').schema.toDDL()}, decoded binary"
     decoded = map_rows(rows, lambda others, ids: (others, tokenizer.decode(ids)), schema)
-    return decoded.select("others.*", "decoded")
+    return decoded.select("others.*", "decoded").drop("ids")
 
 
 def apply_edits(edits: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` of edited texts, exactly as if they were encoded anew.
 
     Each row holds a text's stored ``ids``, and the ``replacement`` for its code points ``start`` to
-    ``end``. A null start appends, a null end inserts and a null replacement deletes.
+    ``end``. A null start appends, a null end inserts and a null replacement deletes. Null ids are
+    an empty text. Each row is an edit of its own, even if a ``doc_id`` repeats or is null. Other
+    columns are ignored, and an empty table stays empty.
     """
 
     def edited(doc_id: int, ids: bytes | None, start: int, end: int, text: str) -> tuple:

@@ -125,6 +125,8 @@ def test_odd_rows_and_an_empty_table(spark):
         [(r[0], (r[1] or "").encode()) for r in ODD_ROWS], key=str
     )
     assert bpe.encode_texts(odd_corpus(spark, []), tokenizer).isEmpty()
+    alone = rows_of(bpe.decode_ids(encoded.select("ids"), tokenizer))
+    assert alone == sorted(row[1:] for row in decoded)
 
 
 def test_the_query_digests_ids_and_decoded_bytes(spark, data_dir):
