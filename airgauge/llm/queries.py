@@ -75,15 +75,26 @@ def token_round_trip(
     )
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, length: int = 400) -> DataFrame:
-    """How much of each document lies in long repeated passages, with a digest of the rest."""
-    return repeats.remove_repeats(read_table(spark, data_dir, "documents"), length).select(
+def repeated_passages(
+    spark: SparkSession, data_dir: str, length: int = 400, words: int = 51
+) -> DataFrame:
+    """How much of each document lies in long repeated passages, with a digest of the rest.
+
+    Removal goes by bytes, which a passage of short words may not reach. ``repeated`` therefore says
+    whether a document has any of over 50 words, and ``n_repeated_words`` how many those cover.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    in_words = stored(repeats.find_repeated_words(docs, words))
+    covered = in_words.groupBy("doc_id").agg(F.max("n_repeated_words").alias("n_repeated_words"))
+    removed = repeats.remove_repeats(docs, length).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    repeated = F.col("n_repeated_words") > 0
+    return removed.join(covered, "doc_id", "left").withColumn("repeated", repeated)
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

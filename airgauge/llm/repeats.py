@@ -18,13 +18,13 @@ costs time but never changes the result.
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import groupby, zip_longest
-from operator import itemgetter
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 from airgauge.llm.arrays import GOLDEN, run_starts, scramble
 from airgauge.llm.bwt import repeated_starts
@@ -47,6 +47,8 @@ MIN_LENGTH = 16
 # Bytes that are hashed or merged at once. Arrays of this many entries stay in a core's cache.
 BLOCK_BYTES = 1 << 16
 
+_WORD_CODE = np.dtype("<u4")
+
 # Windows are named by their first byte, and ranges of them are half-open.
 _RANGES = f"key {ROW_KEY}, first int, end int"
 _SEGMENTS = f"{_RANGES}, anchor bigint, copies bigint"
@@ -88,6 +90,29 @@ def remove_repeats(docs: DataFrame, length: int = 400, max_group: int = 1024) ->
     return map_rows(_with_stretches(texts, stored(unique), length), cut_out, schema)
 
 
+def find_repeated_words(docs: DataFrame, words: int = 51) -> DataFrame:
+    """The same search with words for bytes: where a run of so many words occurs a second time.
+
+    One row per input row: ``doc_id``, ``n_words`` and ``n_repeated_words``, those that lie in such
+    runs. Words are what ASCII white space parts, and each stands as a 32-bit hash, so spacing makes
+    no difference. Odd rows and tables fare as in :func:`remove_repeats`.
+    """
+
+    def coded(doc_id: int, text: bytes) -> tuple:
+        return doc_id, np.fromiter(map(xxh32_intdigest, text.split()), _WORD_CODE).tobytes()
+
+    texts = spread(docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text")))
+    codes = stored(map_rows(texts, coded, "doc_id bigint, text binary"))
+    size = _WORD_CODE.itemsize
+    # By chance, a match may take in some bytes of the words beside it.
+    whole = F.transform("spans", lambda span: F.floor(span.end / size) - F.ceil(span.start / size))
+    return remove_repeats(codes, words * size).select(
+        "doc_id",
+        F.floor(F.col("n_bytes") / size).alias("n_words"),
+        F.aggregate(whole, F.lit(0).cast("bigint"), add).alias("n_repeated_words"),
+    )
+
+
 def _window_count(length: int) -> Column:
     return F.greatest(F.length("text") - length + 1, F.lit(0))
 

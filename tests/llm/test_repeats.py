@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import Counter
+from operator import add
 
 import numpy as np
 import pytest
@@ -33,6 +34,15 @@ def brute_force(texts, length):
     return results
 
 
+def repeated_words(texts, length):
+    """Per text, how many of its words lie in a run of ``length`` that occurs twice."""
+    texts = [tuple(text.encode().split()) for text in texts]
+    runs = [[hash(t[at : at + length]) for at in range(len(t) - length + 1)] for t in texts]
+    counts = Counter(run for own in runs for run in own)
+    starts = [[at for at, run in enumerate(own) if counts[run] > 1] for own in runs]
+    return [len({word for at in own for word in range(at, at + length)}) for own in starts]
+
+
 def removed(docs, *settings):
     rows = sorted(
         repeats.remove_repeats(docs, *settings).collect(), key=lambda row: row.doc_id or 0
@@ -112,4 +122,15 @@ def test_the_query_digests_what_is_left(spark, data_dir):
         )
         for (doc_id, text), (spans, kept) in zip(docs, brute_force([text for _, text in docs], 400))
     ]
-    assert rows_of(queries.repeated_passages(spark, data_dir)) == expected
+    in_words = [(n, n > 0) for n in repeated_words([text for _, text in docs], 51)]
+    assert rows_of(queries.repeated_passages(spark, data_dir)) == list(map(add, expected, in_words))
+
+
+def test_passages_of_short_words_are_found_whatever_their_spacing(spark):
+    passage, other = [f"w{n}" for n in range(51)], [f"v{n}" for n in range(50)]
+    texts = [
+        f"{prose(n, 9)} {gap.join(passage)} {prose(-n, 9)}" for n, gap in ((1, " "), (2, "\n "))
+    ]
+    texts += [f"{prose(n, 9)} {' '.join(other)}" for n in (3, 4)] + [None, ""]
+    found = rows_of(repeats.find_repeated_words(corpus(spark, texts)))
+    assert found == [(0, 69, 51), (1, 69, 51), (2, 59, 0), (3, 59, 0), (4, 0, 0), (5, 0, 0)]
