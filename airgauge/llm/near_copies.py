@@ -28,7 +28,7 @@ from airgauge.llm.frames import (
     text_bytes,
 )
 from airgauge.llm.sketches import band_keys, parity_bitmap, rows_per_band, shingle_hashes, shingles
-from airgauge.operators.scaling import spread
+from airgauge.operators.scaling import might_contain, spread
 
 BANDS = 32
 BITMAP_WORDS = 16
@@ -82,8 +82,7 @@ class _NearCopies:
         )
         # Once written, the numbers are the same for every reader and any retry.
         sets = stored(sets.withColumn("node", F.monotonically_increasing_id()))
-        texts = _keyed_texts(keep_rows(self.docs, sketches.withColumn("kept", F.lit(True))))
-        keepers = _keepers(sets, self._components(sets, texts))
+        keepers = _keepers(sets, self._components(sets, _keyed_texts(self.docs)))
         hot = hot_keys(sets, "digest", "copies")
         return (
             join_salted(with_set, keepers, "digest", hot, "key", "left")
@@ -112,8 +111,9 @@ class _NearCopies:
         company = F.sum("count").over(Window.partitionBy("node")).alias("company")
         members = join_salted(placed, buckets, "bucket", hot, "node")
         members = stored(members.select("bucket", "node", company))
-        wanted = sets.select("node", "key").join(members.select("node").distinct(), "node")
-        texts = stored(texts.join(stored(wanted), "key").select("node", "text"))
+        wanted = stored(sets.select("node", "key").join(members.select("node").distinct(), "node"))
+        likely = texts.where(might_contain(wanted.select("key"), "key"))
+        texts = stored(likely.dropDuplicates(["key"]).join(wanted, "key").select("node", "text"))
 
         centre = F.max(F.struct("company", "node"))["node"].alias("other")
         centres = members.groupBy("bucket").agg(centre)
@@ -124,6 +124,9 @@ class _NearCopies:
             "bucket", "node", F.coalesce("component", "node").alias("component")
         )
         undecided = _in_divided(stored(labelled), "bucket").select("node", "component").distinct()
+        undecided = stored(undecided)
+        if undecided.isEmpty():
+            return components
         links = self._verified(self._pairs_across_groups(undecided.join(texts, "node")), texts)
         return connected_components(components.union(links))
 
