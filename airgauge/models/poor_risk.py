@@ -23,6 +23,7 @@ from airgauge.workspace import materialize
 
 TRAINING_PERIODS = 2
 PRIOR_CRITICAL_MINUTES = 2
+MAX_STEPS = 1000
 REGULARIZATION = 0.001
 # Sums of doubles depend on task order in their last digits; rounding makes reruns equal.
 PROBABILITY_DIGITS = 6
@@ -138,5 +139,7 @@ def _fit_and_apply(training: DataFrame, current: DataFrame) -> DataFrame:
         # With one kind of outcome there is nothing to tell apart, only a smoothed rate.
         return current.withColumn("probability", F.lit((poor + 1) / (outcomes + 2)))
     labelled = training.withColumn("label", F.col("actual_poor").cast("double"))
-    model = LogisticRegression(regParam=REGULARIZATION).fit(labelled)
+    model = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_STEPS).fit(labelled)
+    if model.summary.totalIterations >= MAX_STEPS:
+        raise RuntimeError(f"The weights did not settle within {MAX_STEPS} steps.")
     return model.transform(current).withColumn("probability", vector_to_array("probability")[1])

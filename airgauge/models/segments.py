@@ -16,7 +16,7 @@ FEATURES = ("log_minutes", "log_drivers", "critical_share", "warning_share")
 
 # The centres have settled when none moves by more than this many standard deviations.
 TOLERANCE = 0.01
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1000
 
 
 def account_features(telemetry: DataFrame) -> DataFrame:
@@ -56,4 +56,7 @@ def account_segments(telemetry: DataFrame, segments: int = SEGMENTS, seed: int =
     points = accounts.withColumn("features", array_to_vector(F.array(*scaled)))
     # The default block solver fails when there are fewer distinct points than segments.
     k_means = KMeans(k=segments, seed=seed, tol=TOLERANCE, maxIter=MAX_ITERATIONS, solver="row")
-    return k_means.setPredictionCol("segment").fit(points).transform(points).drop("features")
+    model = k_means.setPredictionCol("segment").fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"The centres did not settle within {MAX_ITERATIONS} iterations.")
+    return model.transform(points).drop("features")
