@@ -66,6 +66,13 @@ def in_trailing_window(
     return (instant >= F.lit(end - timedelta(days=days))) & (instant < F.lit(end))
 
 
+def window_dates(as_of: date | datetime, days: int = LOOKBACK_DAYS) -> list[date]:
+    """The UTC dates into which :func:`in_trailing_window` reaches, in order."""
+    end = as_instant(as_of)
+    first, last = (end - timedelta(days)).date(), (end - timedelta.resolution).date()
+    return [first + timedelta(step) for step in range((last - first).days + 1)]
+
+
 def run_window(as_of: ColumnOrName, days: Column | int = LOOKBACK_DAYS) -> Column:
     """The date of a run and the epoch milliseconds that bound its request to the KPI service."""
     to_ms = F.unix_millis(as_of)

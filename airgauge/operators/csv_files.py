@@ -38,7 +38,7 @@ def split_files(files: DataFrame) -> DataFrame:
 
     split = evaluate_once(spread(files), "lines", using(split_records("content"), if_readable))
     return split.select(
-        *FILE_COLUMNS,
+        *files.drop("content").columns,
         F.get("lines", 0).alias("header"),
         F.slice("lines", 2, F.array_size("lines")).alias("records"),
     )
@@ -54,6 +54,17 @@ def cells_under(header: str) -> Column:
     return using(header_index(header), lambda at: F.transform("records", lambda r: F.get(r, at)))
 
 
+def typed_records(fields: Sequence[Field]) -> Column:
+    """A split file's records as an array of structs, with the fields found by their headers."""
+
+    def typed(places: Column, cells: Column) -> Column:
+        values = [coerce(F.get(cells, places[at]), field.type) for at, field in enumerate(fields)]
+        return F.struct(*[value.alias(field.name) for value, field in zip(values, fields)])
+
+    places = F.array(*[header_index(field.header) for field in fields])
+    return using(places, lambda places: F.transform("records", lambda cells: typed(places, cells)))
+
+
 def explode_files(judged: DataFrame, fields: Sequence[Field], keep: Sequence[str]) -> DataFrame:
     """One row per split and judged file, followed by one per record if the file is accepted.
 

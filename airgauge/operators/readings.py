@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from airgauge.functions.columns import ColumnOrName, or_zero, sums
 from airgauge.functions.scores import total_minutes
 from airgauge.functions.text import clean_key, strip_provider
-from airgauge.functions.times import in_trailing_window
+from airgauge.functions.times import in_trailing_window, window_dates
 from airgauge.settings import LOOKBACK_DAYS
 
+# The column by which a feed may be divided: the UTC date of observed_at.
+DATE_COLUMN = "observed_date"
+
 
 def named_readings(readings: DataFrame) -> DataFrame:
     """The readings that can be put down to a driver: those with a provider and a version."""
@@ -22,7 +25,12 @@ def named_readings(readings: DataFrame) -> DataFrame:
 def filter_trailing_window(
     rows: DataFrame, as_of: date | datetime, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """The rows observed in the ``days`` before ``as_of``. The bounds reach the Parquet scan."""
+    """The rows observed in the ``days`` before ``as_of``.
+
+    The bounds reach the Parquet scan, and of rows divided by date no other date's file is opened.
+    """
+    if DATE_COLUMN in rows.columns:
+        rows = rows.where(F.col(DATE_COLUMN).isin(window_dates(as_of, days)))
     return rows.where(in_trailing_window("observed_at", as_of, days))
 
 

@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airgauge.conventions import kpi_type_of
 from airgauge.functions.columns import or_zero, using
 from airgauge.functions.text import driver_key
+from airgauge.operators.redeliveries import once_each
 from airgauge.operators.roster import listed_ids
 from airgauge.operators.scaling import evaluate_once, join_lookup, spread
 from airgauge.schemas import READING_COUNTERS
-from airgauge.settings import KPI_TYPE, UNKNOWN
+from airgauge.settings import UNKNOWN
 
 FIRST_ERROR_STATUS = 400
 BROKEN_VERDICTS = ("no_reply", "http_error", "bad_body")
@@ -41,9 +43,9 @@ def has_failed() -> Column:
     return F.col("status").isNull() | (F.col("status") >= FIRST_ERROR_STATUS)
 
 
-def filter_kpi_type(responses: DataFrame, kpi_type: str = KPI_TYPE) -> DataFrame:
-    """The replies for one KPI; case matters."""
-    return responses.where(F.col("kpi_type") == kpi_type)
+def filter_kpi_type(responses: DataFrame, kpi_type: str | None = None) -> DataFrame:
+    """The replies for one KPI; case matters. See :mod:`airgauge.conventions` for the default."""
+    return responses.where(F.col("kpi_type") == (kpi_type or kpi_type_of(responses)))
 
 
 def drop_failed_responses(responses: DataFrame) -> DataFrame:
@@ -116,23 +118,24 @@ def readings_of(decoded: DataFrame) -> DataFrame:
     )
 
 
-def usable_readings(responses: DataFrame, kpi_type: str = KPI_TYPE) -> DataFrame:
+def usable_readings(responses: DataFrame, kpi_type: str | None = None) -> DataFrame:
     """The readings of every usable reply; redeliveries count once.
 
-    Unusable envelopes are filtered in the scan, and bodies are decoded where they are read. Only
-    the flat readings are shuffled, for copies to collapse.
+    Unusable envelopes and copies are dropped in the scan, and bodies are decoded where they are
+    read, so the readings can be summed before any shuffle.
     """
-    replies = spread(filter_kpi_type(responses, kpi_type), "response_id")
-    return readings_of(drop_failed_responses(replies)).distinct()
+    answered = filter_kpi_type(responses, kpi_type).where(F.col("status") < FIRST_ERROR_STATUS)
+    replies = spread(once_each(answered, "response_id"), "response_id")
+    return readings_of(drop_failed_responses(replies))
 
 
-def judge_replies(responses: DataFrame, kpi_type: str = KPI_TYPE) -> DataFrame:
+def judge_replies(responses: DataFrame, kpi_type: str | None = None) -> DataFrame:
     """Decode replies and add ``verdict``: the first reason why one is of no use, else ``ok``.
 
     The raw ``body`` is kept for broken replies only.
     """
     verdict = (
-        F.when(~F.col("kpi_type").eqNullSafe(kpi_type), "other_kpi")
+        F.when(~F.col("kpi_type").eqNullSafe(kpi_type or kpi_type_of(responses)), "other_kpi")
         .when(F.col("status").isNull(), "no_reply")
         .when(has_failed(), "http_error")
         .when(F.col("reply").isNull(), "bad_body")
@@ -144,7 +147,7 @@ def judge_replies(responses: DataFrame, kpi_type: str = KPI_TYPE) -> DataFrame:
 
 
 def validate_responses(
-    responses: DataFrame, accounts: DataFrame, kpi_type: str = KPI_TYPE
+    responses: DataFrame, accounts: DataFrame, kpi_type: str | None = None
 ) -> DataFrame:
     """One row per reply: how often it was delivered, its verdict and how many results it has.
 

@@ -38,6 +38,12 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a DataFrame may be broadcast. It is measured if Spark's estimate does not say so."""
+    size = or_zero(F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_BYTES))
+    return is_small(rows) or rows.agg(size).first()[0] <= broadcast_limit(rows.sparkSession)
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work, in turn or ``by`` columns.
 
@@ -91,8 +97,7 @@ def keep_keys(rows: DataFrame, keys: DataFrame, spread_by: Sequence[str]) -> Dat
     that, only the rows that pass its Bloom filter are.
     """
     (key,) = keys.columns
-    size = or_zero(F.sum(F.octet_length(F.col(key).cast("string")) + _ROW_BYTES))
-    small = is_small(keys) or keys.agg(size).first()[0] <= broadcast_limit(rows.sparkSession)
+    small = fits_broadcast(keys)
     likely = rows if small else rows.where(might_contain(keys, key))
     return join_lookup(likely, keys, [key], spread_by, "left_semi", small=small, salt_bits=3)
 

@@ -42,6 +42,11 @@ def filter_denylist(history: DataFrame, denylist: Denylist = DENYLIST) -> DataFr
     return history
 
 
+def eligible_rows(history: DataFrame, denylist: Denylist = DENYLIST) -> DataFrame:
+    """The rows that count towards the scorecard: all that the three filters above let through."""
+    return filter_denylist(drop_numeric_keys(drop_missing_keys(history)), denylist)
+
+
 def rollup_history(label_sums: DataFrame) -> DataFrame:
     """Total the counters per key, on every distinct adapter and version that the key came with."""
     key = Window.partitionBy("adapter_driver")
@@ -74,10 +79,8 @@ def score_drivers(
 ) -> DataFrame:
     """The scorecard's rows in no order, for those who sum them or add columns before sorting."""
     return (
-        history.transform(drop_missing_keys)
-        .transform(sum_by_labels)
-        .transform(drop_numeric_keys)
-        .transform(filter_denylist, denylist)
+        history.transform(sum_by_labels)
+        .transform(eligible_rows, denylist)
         .transform(rollup_history)
         .transform(filter_min_samples, min_samples)
         .transform(with_good_pct)

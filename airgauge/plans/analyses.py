@@ -1,18 +1,21 @@
-"""Analyses of the accounts, the fleet and its driver versions."""
+"""Analyses of the accounts, the fleet and its driver versions.
+
+Those that take a ``store_dir`` can read their few days from what ``telemetry_retention`` keeps.
+"""
 
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airgauge.analytics import accounts, fleet, similarity, sketches, trends, versions
+from airgauge.analytics import accounts, changes, fleet, similarity, sketches, trends, versions
 from airgauge.functions.times import as_instant
-from airgauge.operators.readings import filter_trailing_window
 from airgauge.operators.scorecard import score_drivers
 from airgauge.operators.snapshot_files import load_snapshot_files
 from airgauge.operators.vintage import enriched_scorecard
-from airgauge.settings import AS_OF, LOOKBACK_DAYS, POOR_BELOW
+from airgauge.settings import AS_OF, GOOD_ABOVE, LOOKBACK_DAYS, MIN_SAMPLES, POOR_BELOW
 from airgauge.sinks.tables import DividedTable
-from airgauge.sources.tables import read_table
+from airgauge.sources.tables import read_naming, read_recent, read_table
+from airgauge.streaming.retention import read_stored_window
 from airgauge.workspace import scratch_folder
 
 FEED_START = date(2024, 6, 3)
@@ -76,9 +79,10 @@ def poor_driver_reach(
     as_of: datetime = AS_OF,
     days: int = LOOKBACK_DAYS,
     below: float = POOR_BELOW,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Show for how many of the accounts that run a driver it has lately been poor."""
-    recent = filter_trailing_window(_telemetry(spark, data_dir), as_of, days)
+    recent = _recent(spark, data_dir, store_dir, as_of, days)
     return fleet.poor_driver_reach(recent, below)
 
 
@@ -94,10 +98,15 @@ def poor_driver_episodes(
 
 
 def poor_threshold_sweep(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: int = LOOKBACK_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    days: int = LOOKBACK_DAYS,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Show how much would be flagged under other thresholds and minimums of minutes."""
-    return fleet.threshold_sweep(filter_trailing_window(_telemetry(spark, data_dir), as_of, days))
+    return fleet.threshold_sweep(_recent(spark, data_dir, store_dir, as_of, days))
 
 
 def version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,10 +120,15 @@ def account_version_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outdated_drivers(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF, days: int = LOOKBACK_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    days: int = LOOKBACK_DAYS,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """List the drivers still in use although the vendor's page offers a newer version."""
-    recent = filter_trailing_window(_telemetry(spark, data_dir), as_of, days)
+    recent = _recent(spark, data_dir, store_dir, as_of, days)
     return versions.outdated_drivers(recent, read_table(spark, data_dir, "release_pages"))
 
 
@@ -137,6 +151,28 @@ def vintage_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.score_trends(enriched_scorecard(scored, pages))
 
 
+def recommendation_history(
+    spark: SparkSession, data_dir: str, *, min_samples: int = MIN_SAMPLES, above: float = GOOD_ABOVE
+) -> DataFrame:
+    """Backfill when each driver was recommended or withdrawn, and which vintage was known then."""
+    pages = read_table(spark, data_dir, "catalog_pages")
+    history, denylist = _file_history(spark, data_dir), read_table(spark, data_dir, "denylist")
+    return changes.recommendation_history(history, pages, denylist, min_samples, above)
+
+
+def score_change_breakdown(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    days: int = LOOKBACK_DAYS,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Explain each account's move between two reports by its drivers' changed use and quality."""
+    both_periods = _recent(spark, data_dir, store_dir, as_of, 2 * days)
+    return changes.score_change_breakdown(both_periods, as_of, days)
+
+
 def approx_driver_reach(
     spark: SparkSession,
     data_dir: str,
@@ -190,8 +226,17 @@ def _telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "telemetry")
 
 
+def _recent(
+    spark: SparkSession, data_dir: str, store_dir: str | None, as_of: datetime, days: int
+) -> DataFrame:
+    if store_dir:
+        return read_stored_window(spark, store_dir, as_of, days)
+    return read_recent(spark, data_dir, "telemetry", as_of, days)
+
+
 def _file_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_snapshot_files(read_table(spark, data_dir, "snapshot_files"))
+    files = read_table(spark, data_dir, "snapshot_files")
+    return load_snapshot_files(files, read_naming(spark, data_dir))
 
 
 def _reach_summaries(spark: SparkSession, output_dir: str | None) -> DividedTable:

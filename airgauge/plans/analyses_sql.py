@@ -5,6 +5,7 @@ from airgauge.plans.common_sql import (
     LAST_TEN_DAYS,
     NAMES_CTE,
     NUMERIC_VERSION,
+    SCORECARD_CTE,
     SPACE,
     duration,
     maker,
@@ -331,3 +332,59 @@ SELECT adapter, count(*) AS drivers, count(updated_on) AS dated_drivers,
        min(updated_on) AS oldest_vintage, max(updated_on) AS newest_vintage, points_per_year
 FROM keys LEFT JOIN slopes USING (adapter) GROUP BY adapter, points_per_year
 """
+
+RECOMMENDATION_HISTORY = f"""
+WITH {SNAPSHOT_FILES_CTE}, {CATALOG_CTE},
+history AS (SELECT * FROM loaded WHERE snapshot_date IS NOT NULL), {SCORECARD_CTE},
+calendar AS (
+    SELECT unnest(generate_series(min(snapshot_date), max(snapshot_date), INTERVAL 1 DAY))::DATE
+               AS day
+    FROM history
+),
+so_far AS (
+    SELECT day, adapter_driver, {totals("good_sum", "total_sum")}
+    FROM calendar JOIN eligible ON snapshot_date <= day GROUP BY ALL
+),
+listed AS (
+    SELECT *, printf('%.1f', good_sum / total_sum * 100)::DOUBLE AS good_pct
+    FROM so_far WHERE total_sum >= 10000 AND good_pct <> 0
+),
+advised AS (
+    SELECT listed.*, good_pct > 99.5 AS recommended, updated_on AS driver_vintage
+    FROM listed LEFT JOIN (FROM catalog_rows WHERE position = 1 AND last_updated IS NOT NULL) hit
+      ON hit.adapter_driver = listed.adapter_driver AND fetched_at::DATE <= day
+    QUALIFY row_number() OVER (
+        PARTITION BY listed.adapter_driver, day ORDER BY fetched_at DESC, page_id DESC) = 1
+),
+runs AS (
+    SELECT *, day - (row_number() OVER (
+               PARTITION BY adapter_driver, recommended, driver_vintage ORDER BY day))::INT AS run
+    FROM advised
+)
+SELECT adapter_driver, min(day) AS first_date, max(day) AS last_date, recommended, driver_vintage,
+       max_by(good_pct, day) AS good_pct, max_by(total_sum, day) AS total_sum
+FROM runs GROUP BY adapter_driver, recommended, driver_vintage, run
+"""
+
+SCORE_CHANGE_BREAKDOWN = f"""
+WITH {FEED_CTE},
+periods AS (
+    SELECT account_id, provider, driver, {LAST_TEN_DAYS} AS is_after,
+           sum(total_minutes) / sum(sum(total_minutes)) OVER own AS w,
+           sum(critical_minutes) / sum(total_minutes) AS r,
+           (1 - sum(sum(critical_minutes)) OVER own / sum(sum(total_minutes)) OVER own) * 100 AS pct
+    FROM feed WHERE total_minutes > 0 AND day BETWEEN DATE '2024-06-24' AND DATE '2024-07-13'
+    GROUP BY 1, 2, 3, 4 WINDOW own AS (PARTITION BY account_id, is_after)
+),
+paired AS (
+    SELECT account_id, provider, driver, coalesce(a.w, 0) AS w0, coalesce(b.w, 0) AS w1,
+           coalesce(a.r, b.r) AS r0, coalesce(b.r, a.r) AS r1,
+           max(a.pct) OVER (PARTITION BY account_id) AS before_pct,
+           max(b.pct) OVER (PARTITION BY account_id) AS after_pct
+    FROM (FROM periods WHERE NOT is_after) a
+    FULL JOIN (FROM periods WHERE is_after) b USING (account_id, provider, driver)
+)
+SELECT account_id, provider, driver, 100 * (w0 - w1) * (r0 + r1) / 2 AS mix_points,
+       100 * (r0 - r1) * (w0 + w1) / 2 AS quality_points, before_pct, after_pct
+FROM paired WHERE before_pct IS NOT NULL AND after_pct IS NOT NULL
+"""

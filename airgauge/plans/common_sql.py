@@ -1,7 +1,8 @@
 """Pieces shared by the DuckDB statements that the tests compare the jobs with.
 
 Expressions are small functions that return SQL text. Constants that end in ``_CTE`` are entries
-for a ``WITH`` clause. The input tables are expected as views under their own names.
+for a ``WITH`` clause. The input tables are expected as views under the names in
+``schemas.TABLES``.
 """
 
 SPACE = r"[\s\x{0b}\x{85}\p{Z}]"
@@ -54,6 +55,20 @@ def totals(*names: str) -> str:
     return ", ".join(f"coalesce(sum({name}), 0)::BIGINT AS {name}" for name in names)
 
 
+def commonest(value: str, table: str) -> str:
+    """The commonest text that an expression has over a table."""
+    return f"""(
+        SELECT v FROM (SELECT {value} AS v FROM {table}) WHERE v <> ''
+        GROUP BY v ORDER BY count(*) DESC, v LIMIT 1
+    )"""
+
+
+KPI_TYPE = commonest("kpi_type", "kpi_responses")
+SNAPSHOT_PREFIX = commonest(
+    "regexp_extract(file_name, '^(.*?)_[0-9]{4}-[0-9]{2}-[0-9]{2}', 1)", "main.snapshot_files"
+)
+PERCENT_HEADER = commonest(r"""regexp_extract(content, '[^,"\n]*\(%\)')""", "main.snapshot_files")
+
 NAMES_CTE = """
 names AS (SELECT DISTINCT account_id, account_name FROM accounts WHERE account_name IS NOT NULL)
 """

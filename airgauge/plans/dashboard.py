@@ -1,5 +1,6 @@
 """The dashboard's tables and figures, one by one and as a single refresh."""
 
+import json
 from collections.abc import Callable
 from functools import partial
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airgauge import layouts
 from airgauge.concurrency import run_together
+from airgauge.conventions import Naming
 from airgauge.operators import headlines, releases, scorecard, snapshots, vintage
 from airgauge.operators.csv_files import rejected_files
 from airgauge.operators.readings import union_by_name
@@ -16,8 +18,8 @@ from airgauge.settings import HISTORY_TABLE, MIN_SAMPLES
 from airgauge.sinks import reports
 from airgauge.sinks.page_stores import VintageCache
 from airgauge.sinks.tables import write_once
-from airgauge.sources.tables import read_table
-from airgauge.workspace import materialize, scratch_folder, write_marker
+from airgauge.sources.tables import read_kpi_type, read_naming, read_table
+from airgauge.workspace import materialize, read_marker, scratch_folder, write_marker
 
 
 def driver_scorecard(
@@ -97,13 +99,17 @@ def dashboard_refresh(
     """
     output_dir = output_dir or scratch_folder(spark, "dashboard")
     table = partial(read_table, spark, data_dir)
-    keep = partial(_keep_stage, run_id and f"{output_dir}/runs/{run_id}")
-    readings = usable_readings(table("kpi_responses"))
+    run_folder = run_id and f"{output_dir}/runs/{run_id}"
+    keep, naming = partial(_keep_stage, run_folder), _naming_of_run(spark, data_dir, run_folder)
+
+    def build_snapshots() -> DataFrame:
+        readings = usable_readings(table("kpi_responses"), read_kpi_type(spark, data_dir))
+        return keep("snapshots", snapshots.daily_snapshot(readings, table("accounts")))
 
     new_days, digest, hits, release_notes = run_together(
         spark,
-        lambda: keep("snapshots", snapshots.daily_snapshot(readings, table("accounts"))),
-        lambda: digest_snapshot_files(table("snapshot_files"), partial(keep, "files")),
+        build_snapshots,
+        lambda: digest_snapshot_files(table("snapshot_files"), naming, partial(keep, "files")),
         lambda: VintageCache(spark, f"{output_dir}/vintage_cache").upsert(table("catalog_pages")),
         lambda: keep("releases", releases.release_info(table("release_pages"))),
     )
@@ -112,20 +118,21 @@ def dashboard_refresh(
     main = scorecard.sort_scorecard(vintage.with_vintage_date(vintage.lookup_vintage(scored, hits)))
     time_lost = headlines.critical_time(union_by_name(digest.critical_sums, new_days))
 
-    def csv(name: str, rows: DataFrame, layout: layouts.Layout | None = None) -> Callable[[], None]:
-        return partial(reports.write_csv_report, rows, f"{output_dir}/{name}", layout)
+    def csv(name: str, rows: DataFrame, layout: layouts.Layout = ()) -> Callable[[], None]:
+        folder = f"{output_dir}/{name}"
+        return partial(reports.write_csv_report, rows, folder, naming.titled(layout))
 
     json_copies = [f"{output_dir}/main_table_json", f"{output_dir}/data_json"]
     write_marker(spark, f"{output_dir}/status", "publishing")
     run_together(
         spark,
-        partial(reports.write_snapshot, new_days, f"{output_dir}/snapshots"),
+        partial(reports.write_snapshot, new_days, f"{output_dir}/snapshots", naming),
         csv("rejected_files", rejected_files(digest.audit)),
         csv("skipped_files", rejected_files(digest.critical_sums)),
         csv("scorecard", main, layouts.SCORECARD),
         csv("vintages", main, layouts.VINTAGE),
         csv("main_table", main, layouts.ENRICHED),
-        partial(reports.write_json_records, main, json_copies, layouts.ENRICHED),
+        partial(reports.write_json_records, main, json_copies, naming.titled(layouts.ENRICHED)),
         csv("manufacturers", headlines.manufacturer_share(main), layouts.MANUFACTURERS),
         csv("total_samples", headlines.total_samples(main), layouts.TOTAL_SAMPLES),
         partial(reports.write_json_summary, time_lost, f"{output_dir}/critical_time"),
@@ -140,6 +147,15 @@ def _scored_drivers(spark: SparkSession, data_dir: str, min_samples: int) -> Dat
     return scorecard.score_drivers(history, read_table(spark, data_dir, "denylist"), min_samples)
 
 
+def _naming_of_run(spark: SparkSession, data_dir: str, run_folder: str | None) -> Naming:
+    """All attempts at a named run keep to the naming of the first."""
+    noted = run_folder and read_marker(spark, f"{run_folder}/naming")
+    naming = Naming(*json.loads(noted)) if noted else read_naming(spark, data_dir)
+    if run_folder and not noted:
+        write_marker(spark, f"{run_folder}/naming", json.dumps(naming))
+    return naming
+
+
 def _keep_stage(run_folder: str | None, name: str, rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once: for this attempt only, or for all attempts at a named run."""
     return write_once(rows, f"{run_folder}/{name}") if run_folder else materialize(rows)

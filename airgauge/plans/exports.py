@@ -15,7 +15,7 @@ from airgauge.sinks.reports import (
     write_snapshot,
 )
 from airgauge.sources import files
-from airgauge.sources.tables import read_table
+from airgauge.sources.tables import read_naming, read_table
 from airgauge.workspace import make_folder, materialize, scratch_folder
 
 
@@ -25,10 +25,10 @@ def export_telemetry_snapshots(
     """Write the listed accounts' telemetry as daily CSV files to ``telemetry_snapshots``."""
     folder = f"{output_dir or scratch_folder(spark, 'export')}/telemetry_snapshots"
     telemetry = read_table(spark, data_dir, "telemetry")
-    accounts = read_table(spark, data_dir, "accounts")
+    accounts, naming = read_table(spark, data_dir, "accounts"), read_naming(spark, data_dir)
     make_folder(spark, folder)
-    write_snapshot(materialize(snapshots.daily_snapshot(telemetry, accounts)), folder)
-    return files.scan_history(spark, folder)
+    write_snapshot(materialize(snapshots.daily_snapshot(telemetry, accounts)), folder, naming)
+    return files.scan_history(spark, folder, naming)
 
 
 def export_scorecard_csv(
@@ -37,8 +37,9 @@ def export_scorecard_csv(
     """Write the stored history's ``scorecard`` as CSV, worst driver first."""
     folder = f"{output_dir or scratch_folder(spark, 'export')}/scorecard"
     scorecard = dashboard.driver_scorecard(spark, data_dir)
-    write_csv_report(scorecard, folder, layouts.SCORECARD)
-    return files.scan_stage_csv(spark, folder, layouts.SCORECARD)
+    layout = read_naming(spark, data_dir).titled(layouts.SCORECARD)
+    write_csv_report(scorecard, folder, layout)
+    return files.scan_stage_csv(spark, folder, layout)
 
 
 def export_main_table_json(
@@ -47,8 +48,9 @@ def export_main_table_json(
     """Write the scorecard with vintages as a JSON array to ``main_table_json``."""
     folder = f"{output_dir or scratch_folder(spark, 'export')}/main_table_json"
     main_table = dashboard.enriched_scorecard(spark, data_dir)
-    write_json_records(main_table, [folder], layouts.ENRICHED)
-    return files.scan_json_records(spark, folder, layouts.ENRICHED)
+    layout = read_naming(spark, data_dir).titled(layouts.ENRICHED)
+    write_json_records(main_table, [folder], layout)
+    return files.scan_json_records(spark, folder, layout)
 
 
 def export_critical_time_json(
@@ -67,7 +69,8 @@ def export_account_reports(
     """Write each affected account's poor drivers to ``account_reports``."""
     output_dir = output_dir or scratch_folder(spark, "export")
     reports.poor_drivers(spark, data_dir, output_dir)
-    return files.scan_account_reports(spark, f"{output_dir}/account_reports").drop("file_id")
+    folder = f"{output_dir}/account_reports"
+    return files.scan_account_reports(spark, folder, read_naming(spark, data_dir)).drop("file_id")
 
 
 def export_impact_reports(
@@ -76,4 +79,5 @@ def export_impact_reports(
     """Write each affected account's impact report to ``impact_reports``."""
     output_dir = output_dir or scratch_folder(spark, "export")
     reports.impact_report(spark, data_dir, output_dir)
-    return files.scan_stage_csv(spark, f"{output_dir}/impact_reports", layouts.IMPACT_REPORT)
+    layout = read_naming(spark, data_dir).titled(layouts.IMPACT_REPORT)
+    return files.scan_stage_csv(spark, f"{output_dir}/impact_reports", layout)

@@ -6,10 +6,11 @@ from airgauge import layouts
 from airgauge.concurrency import run_together
 from airgauge.operators import headlines, report_files, scorecard, snapshot_files
 from airgauge.operators.csv_files import files_of, records_of, rejected_files
+from airgauge.operators.scaling import keep_keys
 from airgauge.settings import MIN_SAMPLES
 from airgauge.sinks.reports import write_csv_report, write_json_summary
 from airgauge.sinks.tables import DividedTable
-from airgauge.sources.tables import read_table
+from airgauge.sources.tables import read_naming, read_table, table_location
 from airgauge.workspace import materialize, scratch_folder
 
 LOADED_HISTORY = """
@@ -22,7 +23,8 @@ LOADED_HISTORY = """
 
 def snapshot_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every file in the history folders whether the scorecard may use it, and why not."""
-    return snapshot_files.audit_snapshot_files(read_table(spark, data_dir, "snapshot_files"))
+    files = read_table(spark, data_dir, "snapshot_files")
+    return snapshot_files.audit_snapshot_files(files, read_naming(spark, data_dir))
 
 
 def snapshot_file_load(
@@ -34,9 +36,11 @@ def snapshot_file_load(
     """
     output_dir = output_dir or scratch_folder(spark, "history")
     history = DividedTable(spark, f"{output_dir}/history", LOADED_HISTORY, "snapshot_date")
+    files = read_table(spark, data_dir, "snapshot_files")
     loaded = history.read().select("file_id").distinct()
-    files = read_table(spark, data_dir, "snapshot_files").join(loaded, "file_id", "left_anti")
-    exploded = materialize(snapshot_files.read_snapshot_files(files))
+    new_ids = materialize(files.select("file_id").join(loaded, "file_id", "left_anti"))
+    new = keep_keys(files, new_ids, ["file_id"])
+    exploded = materialize(snapshot_files.read_snapshot_files(new, read_naming(spark, data_dir)))
     rejected = rejected_files(files_of(exploded))
     run_together(
         spark,
@@ -55,12 +59,13 @@ def driver_scorecard_from_files(
 ) -> DataFrame:
     """Build the ``scorecard`` CSV straight from snapshot files and list the ``rejected_files``."""
     output_dir = output_dir or scratch_folder(spark, "scorecard")
-    digest = snapshot_files.digest_snapshot_files(read_table(spark, data_dir, "snapshot_files"))
-    denylist = read_table(spark, data_dir, "denylist")
+    files, naming = read_table(spark, data_dir, "snapshot_files"), read_naming(spark, data_dir)
+    digest = snapshot_files.digest_snapshot_files(files, naming)
+    denylist, layout = read_table(spark, data_dir, "denylist"), naming.titled(layouts.SCORECARD)
     rows = scorecard.driver_scorecard(digest.label_sums, denylist, min_samples)
     run_together(
         spark,
-        lambda: write_csv_report(rows, f"{output_dir}/scorecard", layouts.SCORECARD),
+        lambda: write_csv_report(rows, f"{output_dir}/scorecard", layout),
         lambda: write_csv_report(rejected_files(digest.audit), f"{output_dir}/rejected_files"),
     )
     return rows
@@ -70,7 +75,7 @@ def critical_time(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Total the snapshot files' critical minutes in ``critical_time``; list ``skipped_files``."""
     output_dir = output_dir or scratch_folder(spark, "critical-time")
     files = read_table(spark, data_dir, "snapshot_files")
-    per_file = materialize(snapshot_files.critical_sums(files))
+    per_file = materialize(snapshot_files.critical_sums(files, read_naming(spark, data_dir)))
     time_lost = headlines.critical_time(per_file)
     run_together(
         spark,
@@ -86,6 +91,7 @@ def report_file_load(
     """Load the per-account poor-driver files into one typed table; list the ``skipped_files``."""
     output_dir = output_dir or scratch_folder(spark, "report-files")
     files = read_table(spark, data_dir, "report_files")
-    exploded = materialize(report_files.read_report_files(files))
+    naming = read_naming(spark, data_dir, table_location(spark, data_dir, "report_files"))
+    exploded = materialize(report_files.read_report_files(files, naming))
     write_csv_report(rejected_files(files_of(exploded)), f"{output_dir}/skipped_files")
     return records_of(exploded)

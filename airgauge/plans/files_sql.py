@@ -5,8 +5,13 @@ way to the cells than the one that the library takes.
 """
 
 from airgauge.functions.cells import MISSING_TOKENS
-from airgauge.plans.common_sql import SCORECARD_CTE, duration, trimmed
-from airgauge.settings import PERCENT_HEADER, SNAPSHOT_PREFIX
+from airgauge.plans.common_sql import (
+    PERCENT_HEADER,
+    SCORECARD_CTE,
+    SNAPSHOT_PREFIX,
+    duration,
+    trimmed,
+)
 
 
 def present(cell: str) -> str:
@@ -14,8 +19,12 @@ def present(cell: str) -> str:
     return f"(CASE WHEN {cell} NOT IN {MISSING_TOKENS} THEN {cell} END)"
 
 
+def _text_under(header_expression: str) -> str:
+    return present(f"cells[list_position(header, {header_expression})]")
+
+
 def _text(header: str) -> str:
-    return present(f"cells[list_position(header, '{header}')]")
+    return _text_under(f"'{header}'")
 
 
 def _integer(header: str) -> str:
@@ -35,7 +44,7 @@ def _csv_cte(table: str, prefix: str, header: str = "lines[1]") -> str:
                        replace(regexp_replace(part, '\r?\n', chr(30), 'g'), ',', chr(31)) END
                ), '"') AS marked
         FROM {table}
-        WHERE starts_with(file_name, '{prefix}') AND ends_with(file_name, '.csv')
+        WHERE starts_with(file_name, {prefix}) AND ends_with(file_name, '.csv')
     ),
     {table}_lines AS (
         SELECT *, list_transform(
@@ -77,8 +86,8 @@ typed_records AS MATERIALIZED (
            {_integer("Client Count")} AS client_count,
            {_integer("Total Sum")} AS total_sum,
            {_text("Critical Sum")} AS critical_text,
-           {_text(PERCENT_HEADER)} AS pct_text,
-           {_decimal("replace(pct_text, '%', '')")} AS pct
+           {_text_under(PERCENT_HEADER)} AS pct_text,
+           {_decimal(f"replace({_text_under(PERCENT_HEADER)}, '%', '')")} AS pct
     FROM snapshot_files_records
 ),
 file_facts AS (
@@ -93,7 +102,7 @@ file_facts AS (
 judged_files AS (
     SELECT *,
            CASE WHEN NOT readable THEN 'unreadable'
-                WHEN NOT list_contains(header, '{PERCENT_HEADER}') THEN 'no_percent'
+                WHEN NOT list_contains(header, {PERCENT_HEADER}) THEN 'no_percent'
                 WHEN bad_percent THEN 'bad_percent'
                 ELSE 'accepted' END AS verdict,
            readable AND list_contains(header, 'Critical Sum') AND bad_critical IS NOT TRUE
@@ -115,7 +124,7 @@ time_lost AS (
 _TIDY_HEADER = f"list_transform(lines[1], lambda c: lower({trimmed('c')}))"
 
 REPORT_FILES_CTE = f"""
-{_csv_cte("report_files", "bad_drivers", _TIDY_HEADER)},
+{_csv_cte("report_files", "'bad_drivers'", _TIDY_HEADER)},
 kept_reports AS (
     SELECT file_id, replace(replace(file_name, 'bad_drivers_for_', ''), '.csv', '') AS account
     FROM report_files_split
@@ -129,7 +138,7 @@ report_rows AS (
            {_integer("critical minutes")} AS critical_minutes,
            {_integer("client count")} AS client_count,
            {_integer("total minutes")} AS total_minutes,
-           {_decimal(_text(PERCENT_HEADER.lower()))} AS pct
+           {_decimal(_text_under(f"lower({PERCENT_HEADER})"))} AS pct
     FROM report_files_records JOIN kept_reports USING (file_id)
 )
 """
@@ -140,8 +149,9 @@ SELECT file_id, f.folder, f.file_name, coalesce(verdict, 'ignored') AS verdict,
        CASE WHEN readable THEN len(records) END AS records,
        CASE WHEN readable THEN 9 - len(list_intersect(header, [
            'Adapter', 'Driver', 'Adapter-Driver', 'Good Sum', 'Critical Sum', 'Warning Sum',
-           'Client Count', 'Total Sum', '{PERCENT_HEADER}'])) END::INT AS absent_columns
-FROM snapshot_files f LEFT JOIN judged_files USING (file_id)
+           'Client Count', 'Total Sum', percent_header])) END::INT AS absent_columns
+FROM (SELECT *, {PERCENT_HEADER} AS percent_header FROM snapshot_files) f
+LEFT JOIN judged_files USING (file_id)
 """
 
 SNAPSHOT_FILE_LOAD = f"WITH {SNAPSHOT_FILES_CTE} SELECT * FROM loaded"

@@ -4,18 +4,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airgauge.concurrency import run_together
 from airgauge.operators import responses, snapshots
-from airgauge.operators.readings import filter_trailing_window
 from airgauge.operators.roster import keep_listed
 from airgauge.sinks.reports import write_snapshot
 from airgauge.sinks.tables import write_table
-from airgauge.sources.tables import read_table
+from airgauge.sources.tables import read_kpi_type, read_naming, read_recent, read_table
 from airgauge.workspace import materialize, scratch_folder
 
 
 def response_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the usable replies of listed accounts into flat readings."""
-    readings = responses.usable_readings(read_table(spark, data_dir, "kpi_responses"))
+    landed = read_table(spark, data_dir, "kpi_responses")
+    readings = responses.usable_readings(landed, read_kpi_type(spark, data_dir))
     return keep_listed(readings, read_table(spark, data_dir, "accounts"), ["response_id"])
 
 
@@ -25,8 +26,8 @@ def response_validation(
     """Say for every reply whether it is usable, and write the broken ones to ``quarantine``."""
     output_dir = output_dir or scratch_folder(spark, "validation")
     landed = read_table(spark, data_dir, "kpi_responses")
-    accounts = read_table(spark, data_dir, "accounts")
-    judged = materialize(responses.validate_responses(landed, accounts))
+    accounts, kpi_type = read_table(spark, data_dir, "accounts"), read_kpi_type(spark, data_dir)
+    judged = materialize(responses.validate_responses(landed, accounts, kpi_type))
     write_table(responses.broken_replies(judged), f"{output_dir}/quarantine")
     return judged.drop("observed_at", "status", "body")
 
@@ -44,10 +45,14 @@ def daily_snapshot(
     All dates are built unless ``before_date`` limits the run to the ``days`` before it.
     """
     output_dir = output_dir or scratch_folder(spark, "snapshots")
-    landed = read_table(spark, data_dir, "kpi_responses")
     if before_date:
-        landed = filter_trailing_window(landed, before_date, days)
-    accounts = read_table(spark, data_dir, "accounts")
-    rows = materialize(snapshots.daily_snapshot(responses.usable_readings(landed), accounts))
-    write_snapshot(rows, f"{output_dir}/snapshots")
+        landed = read_recent(spark, data_dir, "kpi_responses", before_date, days)
+    else:
+        landed = read_table(spark, data_dir, "kpi_responses")
+    readings = responses.usable_readings(landed, read_kpi_type(spark, data_dir))
+    summed = snapshots.daily_snapshot(readings, read_table(spark, data_dir, "accounts"))
+    rows, naming = run_together(
+        spark, lambda: materialize(summed), lambda: read_naming(spark, data_dir)
+    )
+    write_snapshot(rows, f"{output_dir}/snapshots", naming)
     return rows

@@ -1,7 +1,6 @@
 """The results of :mod:`airgauge.plans.replies` in SQL for DuckDB."""
 
-from airgauge.plans.common_sql import raw_score, stripped, totals, utc
-from airgauge.settings import KPI_TYPE
+from airgauge.plans.common_sql import KPI_TYPE, raw_score, stripped, totals, utc
 
 REPLIES_CTE = f"""
 replies AS (
@@ -14,7 +13,7 @@ judged_replies AS (
     SELECT *, CASE
         WHEN NOT EXISTS (SELECT 1 FROM accounts a WHERE a.account_id = replies.account_id)
             THEN 'unlisted_account'
-        WHEN kpi_type IS DISTINCT FROM '{KPI_TYPE}' THEN 'other_kpi'
+        WHEN (kpi_type = {KPI_TYPE}) IS NOT TRUE THEN 'other_kpi'
         WHEN status IS NULL THEN 'no_reply'
         WHEN status >= 400 THEN 'http_error'
         WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'bad_body'

@@ -13,7 +13,6 @@ from airgauge.concurrency import run_together
 from airgauge.functions.times import as_instant
 from airgauge.operators import impact, poor, report_files, roster
 from airgauge.operators.csv_files import files_of, records_of, rejected_files
-from airgauge.operators.readings import filter_trailing_window
 from airgauge.operators.responses import usable_readings
 from airgauge.operators.scorecard import score_drivers
 from airgauge.operators.snapshot_files import load_snapshot_files
@@ -26,7 +25,7 @@ from airgauge.sinks.reports import (
     write_kept_impact_reports,
 )
 from airgauge.sinks.tables import WholeTable, write_once, write_table
-from airgauge.sources.tables import read_table
+from airgauge.sources.tables import read_kpi_type, read_naming, read_recent, read_table
 from airgauge.workspace import materialize, scratch_folder
 
 SYNC_INTERVAL_DAYS = 7
@@ -39,8 +38,9 @@ def account_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_driver_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total every account's minutes per driver over the replies and the telemetry feed."""
+    landed = read_table(spark, data_dir, "kpi_responses")
     return poor.account_driver_rollup(
-        usable_readings(read_table(spark, data_dir, "kpi_responses")),
+        usable_readings(landed, read_kpi_type(spark, data_dir)),
         read_table(spark, data_dir, "telemetry"),
         read_table(spark, data_dir, "accounts"),
     )
@@ -70,8 +70,14 @@ def poor_drivers(
 ) -> DataFrame:
     """Find the poor drivers and write one CSV per affected account to ``account_reports``."""
     output_dir = output_dir or scratch_folder(spark, "poor-drivers")
-    rows = materialize(find_poor_drivers(spark, data_dir, as_of=as_of, days=days, below=below))
-    write_account_reports(rows, account_slugs(spark, data_dir), f"{output_dir}/account_reports")
+    find = partial(find_poor_drivers, spark, data_dir, as_of=as_of, days=days, below=below)
+    rows, names, naming = run_together(
+        spark,
+        lambda: materialize(find()),
+        lambda: materialize(account_slugs(spark, data_dir)),
+        lambda: read_naming(spark, data_dir),
+    )
+    write_account_reports(rows, names, f"{output_dir}/account_reports", naming)
     return rows
 
 
@@ -133,8 +139,10 @@ def impact_report(
     )
     report = impact.impact_report(flagged, enriched, above, order)
     if output_dir:
-        report = materialize(report)
-        write_impact_reports(report, account_slugs(spark, data_dir), f"{output_dir}/impact_reports")
+        tables = report, account_slugs(spark, data_dir)
+        report, names = run_together(spark, *[partial(materialize, rows) for rows in tables])
+        folder = f"{output_dir}/impact_reports"
+        write_impact_reports(report, names, folder, read_naming(spark, data_dir))
     return report
 
 
@@ -150,10 +158,10 @@ def impact_report_from_files(
 
     With an ``output_dir``, they are written to ``impact_reports`` beside the ``skipped_reports``.
     """
-    files = read_table(spark, data_dir, "report_files")
+    files, naming = read_table(spark, data_dir, "report_files"), read_naming(spark, data_dir)
     kept, enriched = run_together(
         spark,
-        lambda: materialize(report_files.read_report_files(files)),
+        lambda: materialize(report_files.read_report_files(files, naming)),
         lambda: enriched_scorecard(spark, data_dir, output_dir),
     )
     names = report_files.impact_names(kept)
@@ -161,7 +169,7 @@ def impact_report_from_files(
     report = impact.impact_report(records_of(kept), enriched, above, order, accepted)
     if output_dir:
         report = materialize(report)
-        write_kept_impact_reports(report, names, f"{output_dir}/impact_reports")
+        write_kept_impact_reports(report, names, f"{output_dir}/impact_reports", naming)
         write_csv_report(rejected_files(files_of(kept)), f"{output_dir}/skipped_reports")
     return report
 
@@ -177,11 +185,12 @@ def upgrade_savings(
 ) -> DataFrame:
     """Estimate what replacing each poor driver would save, and which change to make first."""
     flagged = find_poor_drivers(spark, data_dir, as_of=as_of, days=days, below=below)
-    history = load_snapshot_files(read_table(spark, data_dir, "snapshot_files"))
+    files = read_table(spark, data_dir, "snapshot_files")
+    history = load_snapshot_files(files, read_naming(spark, data_dir))
     scored = score_drivers(history, read_table(spark, data_dir, "denylist"))
     return trends.upgrade_savings(flagged, impact.filter_good(scored, above))
 
 
 def _recent_readings(spark: SparkSession, data_dir: str, as_of: datetime, days: int) -> DataFrame:
-    landed = read_table(spark, data_dir, "kpi_responses")
-    return usable_readings(filter_trailing_window(landed, as_of, days))
+    landed = read_recent(spark, data_dir, "kpi_responses", as_of, days)
+    return usable_readings(landed, read_kpi_type(spark, data_dir))

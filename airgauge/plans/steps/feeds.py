@@ -8,7 +8,7 @@ from airgauge.operators import poor, readings, responses, roster, snapshot_files
 from airgauge.operators.scaling import spread
 from airgauge.plans.replies import response_flatten
 from airgauge.settings import AS_OF, HISTORY_TABLE
-from airgauge.sources.tables import read_table
+from airgauge.sources.tables import read_naming, read_recent, read_table
 
 
 def filter_kpi_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the telemetry of the last ten days."""
-    return readings.filter_trailing_window(read_table(spark, data_dir, "telemetry"), AS_OF)
+    return read_recent(spark, data_dir, "telemetry", AS_OF)
 
 
 def attach_account(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,8 @@ def sort_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the stored history together with the snapshot files that are not loaded yet."""
-    from_files = snapshot_files.load_snapshot_files(read_table(spark, data_dir, "snapshot_files"))
+    files = read_table(spark, data_dir, "snapshot_files")
+    from_files = snapshot_files.load_snapshot_files(files, read_naming(spark, data_dir))
     stored = read_table(spark, data_dir, HISTORY_TABLE).withColumn("pct", parse_pct("pct_label"))
     return readings.union_by_name(stored.drop("pct_label"), from_files)
 

@@ -1,12 +1,12 @@
 """The results of :mod:`airgauge.plans.steps.feeds` in SQL for DuckDB."""
 
-from airgauge.plans.common_sql import FEED_CTE, NAMES_CTE, totals, utc
+from airgauge.plans.common_sql import FEED_CTE, KPI_TYPE, NAMES_CTE, totals, utc
 from airgauge.plans.files_sql import SNAPSHOT_FILES_CTE
 from airgauge.plans.replies_sql import REPLIES_CTE, SNAPSHOT_MEASURES
 from airgauge.schemas import READING_COUNTERS
-from airgauge.settings import HISTORY_TABLE, KPI_TYPE
+from airgauge.settings import HISTORY_TABLE
 
-FILTER_KPI_TYPE = f"SELECT * FROM kpi_responses WHERE kpi_type = '{KPI_TYPE}'"
+FILTER_KPI_TYPE = f"SELECT * FROM kpi_responses WHERE kpi_type = {KPI_TYPE}"
 
 DROP_FAILED_RESPONSES = """
 SELECT * FROM kpi_responses

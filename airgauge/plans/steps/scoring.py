@@ -9,7 +9,7 @@ from airgauge.operators.scaling import number_rows
 from airgauge.plans import dashboard
 from airgauge.schemas import COUNTERS
 from airgauge.settings import HISTORY_TABLE
-from airgauge.sources.tables import read_table
+from airgauge.sources.tables import read_naming, read_table
 
 
 def drop_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,8 @@ def sort_manufacturers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the history under the display headers of a snapshot file."""
-    return headers.project_report_columns(_history(spark, data_dir), layouts.SNAPSHOT)
+    layout = read_naming(spark, data_dir).titled(layouts.SNAPSHOT)
+    return headers.project_report_columns(_history(spark, data_dir), layout)
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of :mod:`airgauge.plans.steps.scoring` in SQL for DuckDB."""
 
 from airgauge.layouts import SNAPSHOT
-from airgauge.plans.common_sql import maker, totals
+from airgauge.plans.common_sql import PERCENT_HEADER, maker, totals
 from airgauge.plans.dashboard_sql import DRIVER_SCORECARD, MANUFACTURER_SHARE
 from airgauge.plans.pages_sql import CATALOG_CTE
 from airgauge.schemas import COUNTERS
@@ -64,10 +64,18 @@ SELECT row_number() OVER (ORDER BY percentage DESC, manufacturer) AS row_no, *
 FROM ({MANUFACTURER_SHARE})
 """
 
-PROJECT_REPORT_COLUMNS = f"""
-SELECT {", ".join(f'{field.name} AS "{field.header}"' for field in SNAPSHOT)} FROM {HISTORY_TABLE}
+_FIXED_COLUMNS = ", ".join(f'{field.name} AS "{field.header}"' for field in SNAPSHOT[:-1])
+
+# A pivot is the one way to give a column a name that only the data know.
+_UNDER_HEADERS = f"""
+SELECT * EXCLUDE (n) FROM (
+    PIVOT (SELECT row_number() OVER () AS n, {{}}, pct_label, {{}} AS header FROM {HISTORY_TABLE})
+    ON header USING first(pct_label)
+)
 """
 
-NORMALIZE_HEADERS = PROJECT_REPORT_COLUMNS.lower()
+PROJECT_REPORT_COLUMNS = _UNDER_HEADERS.format(_FIXED_COLUMNS, PERCENT_HEADER)
+
+NORMALIZE_HEADERS = _UNDER_HEADERS.format(_FIXED_COLUMNS.lower(), f"lower({PERCENT_HEADER})")
 
 RESOLVE_COLUMN = f"SELECT *, {maker('adapter_driver')} AS manufacturer FROM {HISTORY_TABLE}"

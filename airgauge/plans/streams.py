@@ -2,19 +2,32 @@
 
 A call works off the files that no earlier call with the same ``output_dir`` has seen, in their
 order of arrival, and returns the job's table. With ``every``, such as ``"5 minutes"``, it keeps
-running instead. ``inbox`` names another folder to follow. A file must not change once it is there.
+running instead. ``inbox`` names another folder to follow. A Parquet file must not change once it is
+there.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airgauge import schemas
-from airgauge.settings import HISTORY_TABLE
-from airgauge.sources.tables import read_stream, read_table
+from airgauge.settings import AS_OF, HISTORY_TABLE, LOOKBACK_DAYS
+from airgauge.sources.files import folder_naming
+from airgauge.sources.journal import FolderJournal
+from airgauge.sources.tables import (
+    read_kpi_type,
+    read_naming,
+    read_stream,
+    read_table,
+    table_location,
+)
 from airgauge.streaming.alerts import CriticalIncidents, FetchOutages
-from airgauge.streaming.daily import ClosedDays, DailySnapshots, PoorDriverWindows
-from airgauge.streaming.headlines import CriticalTime, Scorecard
+from airgauge.streaming.daily import ClosedDays, DailySnapshots
+from airgauge.streaming.headlines import CriticalTime, HistoryScorecard, Scorecard
 from airgauge.streaming.ingest import ResponseIngest
-from airgauge.streaming.job import StreamJob
+from airgauge.streaming.job import StreamJob, await_any
+from airgauge.streaming.retention import TelemetryRetention
+from airgauge.streaming.windows import PoorDriverWindows
 from airgauge.workspace import scratch_folder
 
 # A backlog is worked off in batches of this size.
@@ -31,7 +44,8 @@ def stream_response_ingest(
 ) -> DataFrame:
     """Decode landing replies into a dated table of readings, each reply exactly once."""
     accounts = read_table(spark, data_dir, "accounts")
-    job = ResponseIngest(spark, _job_folder(spark, output_dir, "ingest"), accounts)
+    kpi_type = read_kpi_type(spark, data_dir, inbox)
+    job = ResponseIngest(spark, _job_folder(spark, output_dir, "ingest"), accounts, kpi_type)
     return _follow(job, data_dir, "kpi_responses", inbox, every)
 
 
@@ -59,7 +73,8 @@ def stream_closed_days(
 ) -> DataFrame:
     """Publish each day's snapshot file as soon as no more telemetry for it can be on time."""
     accounts = read_table(spark, data_dir, "accounts")
-    job = ClosedDays(spark, _job_folder(spark, output_dir, "closed_days"), accounts)
+    naming = read_naming(spark, data_dir)
+    job = ClosedDays(spark, _job_folder(spark, output_dir, "closed_days"), accounts, naming=naming)
     return _follow(job, data_dir, "telemetry", inbox, every)
 
 
@@ -112,7 +127,8 @@ def stream_critical_time(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the time-lost headline current as snapshot files land."""
-    job = CriticalTime(spark, _job_folder(spark, output_dir, "critical_time"))
+    naming = read_naming(spark, data_dir, inbox)
+    job = CriticalTime(spark, _job_folder(spark, output_dir, "critical_time"), naming=naming)
     return _follow(job, data_dir, "snapshot_files", inbox, every)
 
 
@@ -121,24 +137,73 @@ def stream_scorecard(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    history_dir: str | None = None,
     inbox: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the scorecard current as daily snapshots are added to the history."""
+    """Keep the scorecard current as snapshot files are written, redone and removed.
+
+    It follows the CSV files under ``history_dir`` or, without that, the ``snapshot_deliveries``.
+    """
+    folder = _job_folder(spark, output_dir, "scorecard")
     denylist = read_table(spark, data_dir, "denylist")
-    job = Scorecard(spark, _job_folder(spark, output_dir, "scorecard"), denylist)
+    if not history_dir:
+        deliveries = inbox or table_location(spark, data_dir, "snapshot_deliveries")
+        job = Scorecard(spark, folder, denylist, naming=read_naming(spark, data_dir, deliveries))
+        return _follow(job, data_dir, "snapshot_deliveries", inbox, every)
+
+    naming = folder_naming(spark, history_dir, data_dir, memo=f"{folder}/naming")
+    job = Scorecard(spark, folder, denylist, naming=naming)
+    journal = FolderJournal(spark, history_dir, naming.prefix, f"{folder}/journal")
+    journal.poll()
+    scoring = job.start(journal.stream(_batch_bytes(spark)), every)
+    await_any(scoring, *([journal.keep_polling(every)] if every else []))
+    return job.result()
+
+
+def stream_history_scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep the scorecard current as daily snapshots are added to the stored history."""
+    folder = _job_folder(spark, output_dir, "history_scorecard")
+    naming = read_naming(spark, data_dir)
+    job = HistoryScorecard(spark, folder, read_table(spark, data_dir, "denylist"), naming=naming)
     return _follow(job, data_dir, HISTORY_TABLE, inbox, every)
 
 
+def telemetry_retention(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_date: date = AS_OF.date(),
+    days: int = LOOKBACK_DAYS,
+    inbox: str | None = None,
+) -> DataFrame:
+    """Keep telemetry by date: single readings for the last ``days``, daily sums for those before.
+
+    The ten-day analyses read the store if they get its folder, ``telemetry``, as ``store_dir``.
+    """
+    folder = f"{output_dir or scratch_folder(spark, 'retention')}/telemetry"
+    return _follow(TelemetryRetention(spark, folder, run_date, days), data_dir, "telemetry", inbox)
+
+
 def _job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir or scratch_folder(spark, 'stream')}/stream_{name}"
 
 
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def _follow(
-    job: StreamJob, data_dir: str, table: str, inbox: str | None, every: str | None
+    job: StreamJob, data_dir: str, table: str, inbox: str | None, every: str | None = None
 ) -> DataFrame:
-    batch_bytes = BATCH_BYTES_PER_CORE * job.spark.sparkContext.defaultParallelism
-    inbox = inbox or f"{data_dir}/{table}.parquet"
-    stream = read_stream(job.spark, inbox, schemas.TABLES[table], batch_bytes)
-    job.start(stream, every).awaitTermination()
-    return job.result()
+    inbox = inbox or table_location(job.spark, data_dir, table)
+    stream = read_stream(job.spark, inbox, schemas.TABLES[table], _batch_bytes(job.spark))
+    return job.run(stream, every)

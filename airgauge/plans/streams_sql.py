@@ -4,12 +4,32 @@ from airgauge.layouts import SNAPSHOT
 from airgauge.plans.common_sql import FEED_CTE, NAMES_CTE, duration, score, totals, utc
 from airgauge.plans.dashboard_sql import DRIVER_SCORECARD
 from airgauge.plans.exports_sql import as_read_back
-from airgauge.plans.files_sql import SNAPSHOT_FILES_CTE
+from airgauge.plans.files_sql import DRIVER_SCORECARD_FROM_FILES, SNAPSHOT_FILES_CTE
 from airgauge.plans.replies_sql import RESPONSE_FLATTEN, SNAPSHOT_MEASURES
 
 STREAM_RESPONSE_INGEST = RESPONSE_FLATTEN
 
-STREAM_SCORECARD = DRIVER_SCORECARD
+STREAM_HISTORY_SCORECARD = DRIVER_SCORECARD
+
+STREAM_SCORECARD = f"""
+WITH snapshot_files AS (
+    SELECT delivery_id AS file_id, folder, file_name, content FROM snapshot_deliveries
+    QUALIFY row_number() OVER (PARTITION BY folder, file_name ORDER BY delivery_id DESC) = 1
+        AND NOT removed
+)
+SELECT * FROM ({DRIVER_SCORECARD_FROM_FILES})
+"""
+
+TELEMETRY_RETENTION = f"""
+WITH {FEED_CTE}
+SELECT day AS observed_date, 'recent' AS tier, account_id, provider, driver, observed_at,
+       1::BIGINT AS readings, good_sum, critical_sum, warning_sum, client_count
+FROM whole_feed WHERE day >= DATE '2024-07-04'
+UNION ALL
+SELECT day, 'daily', account_id, provider, driver, NULL, count(*),
+       {totals("good_sum", "critical_sum", "warning_sum", "client_count")}
+FROM whole_feed WHERE day < DATE '2024-07-04' GROUP BY day, account_id, provider, driver
+"""
 
 STREAM_DAILY_SNAPSHOT = f"""
 WITH {FEED_CTE}

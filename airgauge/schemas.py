@@ -30,6 +30,12 @@ DENYLIST = "entry string"
 
 FILES = "file_id bigint, folder string, file_name string, content string"
 
+# Writings and removals of whole files. Of a file's deliveries, a later one has a higher id.
+DELIVERIES = """
+    delivery_id bigint, folder string, file_name string, landed_at timestamp, removed boolean,
+    content string
+"""
+
 CATALOG_PAGES = "page_id bigint, adapter_driver string, fetched_at timestamp, html string"
 
 RELEASE_PAGES = "page_id bigint, url string, fetched_at timestamp, html string"
@@ -41,6 +47,7 @@ TABLES = {
     HISTORY_TABLE: HISTORY,
     "denylist": DENYLIST,
     "snapshot_files": FILES,
+    "snapshot_deliveries": DELIVERIES,
     "report_files": FILES,
     "catalog_pages": CATALOG_PAGES,
     "release_pages": RELEASE_PAGES,

@@ -2,11 +2,13 @@
 
 from datetime import datetime, timezone
 
-# Values that the landed data and its files fix.
-KPI_TYPE = "ROAMING"
-HISTORY_TABLE = "roaming_history"
-SNAPSHOT_PREFIX = "roaming_data"
-PERCENT_HEADER = "Good Roaming Calculation (%)"
+# These apply only where neither a setting nor the input says otherwise; see airgauge.conventions.
+KPI_TYPE = "HANDOVER"
+SNAPSHOT_PREFIX = "snapshot"
+PERCENT_HEADER = "Score (%)"
+
+# What the library calls the input table whose name ends in _history.
+HISTORY_TABLE = "stored_history"
 
 # Nothing reads the clock, so that every run can be repeated. Scheduled runs pass their own time.
 AS_OF = datetime(2024, 7, 14, tzinfo=timezone.utc)

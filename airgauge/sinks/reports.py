@@ -1,7 +1,7 @@
 """CSV and JSON reports, all written through Spark's commit protocol and alike on every storage.
 
 A single report is a folder of part files which, read in name order, keep the row order. Snapshots
-and account reports are series of files, each of them a folder ``file_name=<name>`` with one part.
+and account reports are each a :class:`~airgauge.sinks.series.Series` of files.
 """
 
 import math
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from airgauge import layouts
 from airgauge.concurrency import run_together
+from airgauge.conventions import Naming, session_naming
 from airgauge.functions.columns import ColumnOrName
 from airgauge.operators.headers import project_report_columns
 from airgauge.operators.impact import SECTIONS
 from airgauge.operators.snapshots import snapshot_order
-from airgauge.settings import ACCOUNT_REPORT_PREFIX, IMPACT_REPORT_PREFIX, SNAPSHOT_PREFIX
+from airgauge.settings import ACCOUNT_REPORT_PREFIX, IMPACT_REPORT_PREFIX
+from airgauge.sinks.series import CSV_OPTIONS, Series
 from airgauge.sinks.tables import replacing
 
 ROWS_PER_JSON_PART = 1_000_000
@@ -25,13 +27,6 @@ ROWS_PER_JSON_PART = 1_000_000
 MAX_NAME_BYTES = 200
 SHORTENED_NAME_LENGTH = 32
 
-_CSV_OPTIONS = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -48,7 +43,7 @@ def write_csv_report(
     """
     ordered = rows.orderBy(*order_by) if order_by else rows
     report = project_report_columns(ordered, layout) if layout else ordered
-    replacing(report, folder).options(**_CSV_OPTIONS).csv(folder)
+    replacing(report, folder).options(**CSV_OPTIONS).csv(folder)
 
 
 def write_json_summary(summary: DataFrame, folder: str) -> None:
@@ -84,64 +79,58 @@ def write_json_records(
         replacing(lines, folder).text(folder)
 
 
-def write_snapshot(snapshots: DataFrame, folder: str) -> None:
+def write_snapshot(snapshots: DataFrame, folder: str, naming: Naming | None = None) -> None:
     """Write one CSV snapshot per date. Only these dates are replaced; no rows write nothing."""
     if not snapshots.isEmpty():
-        name = F.concat(F.lit(f"{SNAPSHOT_PREFIX}_"), "snapshot_date", F.lit(".csv"))
-        named = snapshots.withColumn("file_name", name)
-        files = _in_files(named, layouts.SNAPSHOT, snapshot_order())
-        writer = files.write.options(**_CSV_OPTIONS, partitionOverwriteMode="dynamic")
-        writer.partitionBy("file_name").csv(folder, mode="overwrite")
+        spark = snapshots.sparkSession
+        naming = naming or session_naming(spark)
+        name = F.concat(F.lit(f"{naming.prefix}_"), "snapshot_date", F.lit(".csv"))
+        layout = naming.titled(layouts.SNAPSHOT)
+        series = Series(spark, folder, naming.prefix, layout, snapshot_order())
+        series.update(snapshots.withColumn("file_name", name))
 
 
-def write_account_reports(poor: DataFrame, names: DataFrame, folder: str) -> None:
+def write_account_reports(
+    poor: DataFrame, names: DataFrame, folder: str, naming: Naming | None = None
+) -> None:
     """Write one CSV per account with a poor driver, worst first.
 
     ``names`` gives each account its ``report_name``, and the report ``<folder>_index`` says which
-    file is whose. The reports replace the last run's as a whole, so a recovered account's is gone.
+    file is whose. Only the reports that have changed are written, and a recovered account's goes.
     """
-    _write_series(poor, names, folder, ACCOUNT_REPORT_PREFIX, layouts.POOR_DRIVERS, ["row_no"])
+    layout = (naming or session_naming(poor.sparkSession)).titled(layouts.POOR_DRIVERS)
+    series = Series(poor.sparkSession, folder, ACCOUNT_REPORT_PREFIX, layout, ["row_no"])
+    _write_reports(poor, names, series)
 
 
-def write_impact_reports(report: DataFrame, names: DataFrame, folder: str) -> None:
+def write_impact_reports(
+    report: DataFrame, names: DataFrame, folder: str, naming: Naming | None = None
+) -> None:
     """Write one CSV per impact report, section by section, like :func:`write_account_reports`."""
+    layout = (naming or session_naming(report.sparkSession)).titled(layouts.IMPACT_REPORT)
     order = [F.array_position(F.lit(list(SECTIONS)), F.col("section")), "row_no"]
-    _write_series(report, names, folder, IMPACT_REPORT_PREFIX, layouts.IMPACT_REPORT, order)
+    series = Series(report.sparkSession, folder, IMPACT_REPORT_PREFIX, layout, order)
+    _write_reports(report, names, series)
 
 
-def write_kept_impact_reports(report: DataFrame, names: DataFrame, folder: str) -> None:
+def write_kept_impact_reports(
+    report: DataFrame, names: DataFrame, folder: str, naming: Naming | None = None
+) -> None:
     """As :func:`write_impact_reports`, for reports on kept files, which name their ``account``."""
-    write_impact_reports(report.withColumn("account_name", F.col("account")), names, folder)
+    write_impact_reports(report.withColumn("account_name", F.col("account")), names, folder, naming)
 
 
-def _write_series(
-    rows: DataFrame,
-    names: DataFrame,
-    folder: str,
-    prefix: str,
-    layout: layouts.Layout,
-    order: Sequence[ColumnOrName],
-) -> None:
+def _write_reports(rows: DataFrame, names: DataFrame, series: Series) -> None:
     """Write a file per report. The columns that ``rows`` and ``names`` share tell reports apart."""
     # An over-long name is cut and told apart by a digest, behind a dot that no slug contains.
     name = F.col("report_name")
     shortened = F.concat(name.substr(1, SHORTENED_NAME_LENGTH), F.lit("."), F.sha2(name, 256))
     fitting = F.when(F.octet_length(name) <= MAX_NAME_BYTES, name).otherwise(shortened)
     key = [column for column in names.columns if column in rows.columns]
-    names = names.select(*key, F.concat(F.lit(prefix), fitting, F.lit(".csv")).alias("file_name"))
-
-    files = _in_files(rows.join(names, key), layout, order)
-    writer = replacing(files, folder, f"file_name={prefix}*").options(**_CSV_OPTIONS)
+    file_name = F.concat(F.lit(series.prefix), fitting, F.lit(".csv"))
+    names = names.select(*key, file_name.alias("file_name"))
     run_together(
         rows.sparkSession,
-        lambda: writer.partitionBy("file_name").csv(folder),
-        lambda: write_csv_report(names.join(rows, key, "left_semi"), f"{folder}_index"),
+        lambda: series.replace(rows.join(names, key)),
+        lambda: write_csv_report(names.join(rows, key, "left_semi"), f"{series.folder}_index"),
     )
-
-
-def _in_files(rows: DataFrame, layout: layouts.Layout, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Each ``file_name``'s lines together and in order. A file has a row per driver at most."""
-    # The cost lies in the files and not in their bytes, by which Spark would merge the partitions.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(tasks, "file_name").sortWithinPartitions("file_name", *order)
-    return project_report_columns(ordered, layout, keep=["file_name"])

@@ -21,6 +21,9 @@ Part = date | int | tuple
 
 MIN_BUCKETS = 4
 
+_PENDING = "pending"
+_FLAG = "_UNMERGED"
+
 
 def replacing(rows: DataFrame, folder: str, *own_patterns: str) -> DataFrameWriter:
     """A writer that replaces the earlier output in ``folder``, provided that is all it holds."""
@@ -28,6 +31,13 @@ def replacing(rows: DataFrame, folder: str, *own_patterns: str) -> DataFrameWrit
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds to a folder. Even after a stop, a task's rows are all there or none is."""
+    # Under the usual attempt number, the commit would take along a killed job's leftovers.
+    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+    return rows.write.mode("append").options(maxRecordsPerFile=0, **attempt)
+
+
 def write_table(rows: DataFrame, folder: str) -> None:
     """Replace a Parquet table."""
     replacing(rows, folder).parquet(folder)
@@ -70,23 +80,21 @@ class _ParquetTable:
 class WholeTable(_ParquetTable):
     """A table of summaries that is replaced as a whole."""
 
-    _PENDING = "pending"
-
     def exists(self) -> bool:
         """Whether anything was ever stored."""
-        return self._is_staged(self._PENDING) or workspace.exists(self.spark, self.folder)
+        return self._is_staged(_PENDING) or workspace.exists(self.spark, self.folder)
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing was stored yet."""
-        if self._is_staged(self._PENDING):
+        if self._is_staged(_PENDING):
             return self._scan(self._staging)
         return self._scan(self.folder) if self.exists() else self._empty()
 
     def merge(self, combine: Combine) -> None:
         """Replace the rows by ``combine(rows)``. Applying ``combine`` twice must do no harm."""
-        if self._is_staged(self._PENDING):
+        if self._is_staged(_PENDING):
             self._publish()
-        self._stage(combine(self.read()), self._PENDING)
+        self._stage(combine(self.read()), _PENDING)
         self._publish()
 
     def _publish(self) -> None:
@@ -134,15 +142,13 @@ class DividedTable(_ParquetTable):
         The rows of one part that one task produces end up in one file. Even after a stop, they
         are therefore either all in the table or not at all.
         """
-        # Under the usual attempt number, the commit would take along a killed job's leftovers.
-        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
-        self._writer(rows).options(maxRecordsPerFile=0, **attempt).parquet(self.folder, "append")
+        appending(self._by_part(rows)).partitionBy(*self.by).parquet(self.folder)
 
     def replace(self, rows: DataFrame, parts: Collection[Part]) -> None:
         """Make ``rows`` the whole content of their own parts and of ``parts``."""
         before = {path: workspace.entries(self.spark, path) for path in self._stored_folders(parts)}
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder, mode="overwrite")
+        writer = self._by_part(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.by).parquet(self.folder, mode="overwrite")
 
         # Spark leaves a part alone if it gets no rows, which shows in its file names not changing.
         for folder, files in before.items():
@@ -159,12 +165,35 @@ class DividedTable(_ParquetTable):
             self._stage(combine(self.read(parts)), str(step))
         return self._scan(self._staging)
 
+    def merge(self, dates: Collection[date], combine: Combine) -> None:
+        """Replace some dates' rows by ``combine(rows)``. After a stop, call :meth:`recover`."""
+        if dates:
+            self._stage(combine(self.read(dates)), " ".join([_PENDING, *map(str, dates)]))
+            self.recover()
+
+    def recover(self) -> None:
+        """Finish a :meth:`merge` whose rows are staged."""
+        state, *dates = workspace.read_marker(self.spark, self._marker).split(" ")
+        if state == _PENDING:
+            self.replace(self._scan(self._staging), list(map(date.fromisoformat, dates)))
+            workspace.write_marker(self.spark, self._marker, "")
+
+    def flag(self, dates: Collection[date]) -> None:
+        """Note that these dates will need a merge. Replacing a date takes its flag away."""
+        for day in dates:
+            workspace.write_marker(self.spark, f"{self.folder_of(day)}/{_FLAG}", "")
+
+    def flagged(self) -> list[date]:
+        """The dates that have a flag."""
+        names = workspace.folders_with(self.spark, self.folder, _FLAG)
+        return [date.fromisoformat(name.split("=")[1]) for name in names]
+
     def _stored_folders(self, parts: Collection[Part]) -> list[str]:
         return [path for path in map(self.folder_of, parts) if workspace.exists(self.spark, path)]
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _by_part(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small part one file and splits a large one over many tasks.
-        return self._conform(rows).hint("rebalance", *self.by).write.partitionBy(*self.by)
+        return self._conform(rows).hint("rebalance", *self.by)
 
 
 def key_bucket(spark: SparkSession, folder: str, key: str, buckets: int | None = None) -> Column:

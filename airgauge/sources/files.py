@@ -1,31 +1,43 @@
 """Inputs that lie in folders as CSV or JSON files.
 
 A snapshot or account report may be a plain file, as collectors deliver it, or the folder
-``file_name=<name>`` that :mod:`airgauge.sinks.reports` writes.
+``file_name=<name>`` that :mod:`airgauge.sinks.series` writes.
 """
 
-import pyarrow as pa
+import json
+from datetime import date, datetime
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airgauge import layouts, schemas
+from airgauge import layouts, schemas, workspace
+from airgauge.conventions import HEADER_SETTING, PREFIX_SETTING, Naming, commonest, or_default
 from airgauge.functions.cells import coerce
 from airgauge.functions.times import date_in_name
 from airgauge.operators import csv_files, report_files, snapshot_files
 from airgauge.operators.headers import normalize_headers, resolve_column
-from airgauge.settings import REPORT_PREFIX, SNAPSHOT_PREFIX
+from airgauge.operators.readings import union_by_name
+from airgauge.settings import LOOKBACK_DAYS, REPORT_PREFIX, SNAPSHOT_PREFIX
+from airgauge.sources.folders import Folder
+from airgauge.sources.tables import find_setting, load_window
 
 _CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 
 
-def scan_responses(spark: SparkSession, path: str) -> DataFrame:
+def scan_responses(
+    spark: SparkSession, path: str, as_of: date | datetime | None = None, days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """Landed replies from JSON Lines, one envelope per line.
 
     The bodies stay text and may be anything. A broken envelope is a fault of the landing process
-    and stops the job.
+    and stops the job. With ``as_of``, these are the replies of the ``days`` before it, and if they
+    lie in folders ``observed_date=<date>``, no line of another date is read.
     """
-    return spark.read.schema(schemas.RESPONSES).option("mode", "FAILFAST").json(path)
+    reader = spark.read.format("json").schema(schemas.RESPONSES).option("mode", "FAILFAST")
+    if as_of is None:
+        return reader.load(path, recursiveFileLookup=True)
+    return load_window(spark, reader, path, as_of, days)
 
 
 def scan_accounts(spark: SparkSession, path: str) -> DataFrame:
@@ -66,68 +78,85 @@ def scan_json_records(spark: SparkSession, folder: str, layout: layouts.Layout)
     return records.select(*[F.col("record")[field.header].alias(field.name) for field in layout])
 
 
-def scan_history(spark: SparkSession, folder: str) -> DataFrame:
+def scan_history(spark: SparkSession, folder: str, naming: Naming | None = None) -> DataFrame:
     """All snapshots under ``folder`` as a history table, by Spark's own CSV reader.
 
-    This is the fast way for folders that can be trusted. Other files are ignored, but a snapshot
-    whose header is not the standard one stops the job instead of having its columns swapped.
+    This is the fast way for folders that can be trusted. Other files are ignored, as is all whose
+    name starts with ``_`` or ``.``, but a snapshot whose header is not the standard one stops the
+    job instead of having its columns swapped.
     """
-    cells = (
-        spark.read.schema(_text_schema(layouts.SNAPSHOT))
-        .options(**_CSV_OPTIONS, recursiveFileLookup=True)
-        .csv(folder)
-    )
+    naming = naming or folder_naming(spark, folder)
+    layout = naming.titled(layouts.SNAPSHOT)
+    reader = spark.read.schema(_text_schema(layout))
+    cells = reader.options(**_CSV_OPTIONS, recursiveFileLookup=True).csv(folder)
     return (
-        cells.withColumn("file_name", _file_name(_path("_metadata.file_path")))
-        .where(csv_files.is_named(SNAPSHOT_PREFIX))
+        cells.withColumn("file_name", _file_name(_unescaped(F.col("_metadata.file_path"))))
+        .where(csv_files.is_named(naming.prefix))
         .select(
             date_in_name("file_name").alias("snapshot_date"),
-            *[coerce(field.header, field.type).alias(field.name) for field in layouts.SNAPSHOT],
+            *[coerce(f"`{field.header}`", field.type).alias(field.name) for field in layout],
         )
     )
 
 
 def scan_files(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
-    """Every file under ``folder`` as one row of a file table; ``file_id`` hashes its path.
+    """Every file under ``folder``, whatever its name, as one row of a file table.
 
-    Only files named ``<prefix>*.csv`` are opened. The others, and empty ones, have null content.
+    Only files named ``<prefix>*.csv`` are opened. The others have null content, and so has one that
+    cannot be opened or is not UTF-8.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    content = F.try_validate_utf8(F.col("content").cast("string")).alias("content")
-    opened = files.select(*_describe("_metadata.file_path"), content)
-    opened = opened.where(csv_files.is_named(prefix))
-    # Spark scans no empty file, but its listing has them all.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    unopened = listing.select(*_describe("uri")).join(opened, "file_id", "left_anti")
-    return opened.unionByName(unopened, allowMissingColumns=True)
+    source, is_wanted = Folder(spark, folder), csv_files.is_named(prefix)
+    manifest = source.manifest()
+    opened = source.read(manifest.where(is_wanted)).drop("stamp")
+    return union_by_name(opened, manifest.where(~is_wanted).select(*csv_files.FILE_COLUMNS))
 
 
-def scan_history_tolerant(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def scan_history_tolerant(
+    spark: SparkSession, folder: str, naming: Naming | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The records of the sound snapshots under ``folder``, and the rejected files with reasons."""
-    files = scan_files(spark, folder, SNAPSHOT_PREFIX)
-    rejected = csv_files.rejected_files(snapshot_files.audit_snapshot_files(files))
-    return snapshot_files.load_snapshot_files(files), rejected
+    naming = naming or folder_naming(spark, folder)
+    files = scan_files(spark, folder, naming.prefix)
+    rejected = csv_files.rejected_files(snapshot_files.audit_snapshot_files(files, naming))
+    return snapshot_files.load_snapshot_files(files, naming), rejected
 
 
-def scan_account_reports(spark: SparkSession, folder: str) -> DataFrame:
+def scan_account_reports(
+    spark: SparkSession, folder: str, naming: Naming | None = None
+) -> DataFrame:
     """The records of all per-account poor-driver reports under ``folder``."""
-    return report_files.load_report_files(scan_files(spark, folder, REPORT_PREFIX))
+    return report_files.load_report_files(scan_files(spark, folder, REPORT_PREFIX), naming)
 
 
-def _text_schema(layout: layouts.Layout) -> str:
-    return ", ".join(f"`{field.header}` string" for field in layout)
+def folder_naming(
+    spark: SparkSession, folder: str, data_dir: str | None = None, memo: str | None = None
+) -> Naming:
+    """The naming that is set, else that of the tables in ``data_dir``, else the folder's own.
 
+    To find the folder's header, its snapshots have to be opened. With a ``memo`` file, that is done
+    only the first time.
+    """
+    settings = PREFIX_SETTING, HEADER_SETTING
+    noted = json.loads(memo and workspace.read_marker(spark, memo) or "{}")
+
+    def known(setting: str) -> str | None:
+        value = spark.conf.get(setting, None) or noted.get(setting)
+        return find_setting(spark, data_dir, setting) if data_dir and not value else value
 
-def _describe(uri: str) -> list[Column]:
-    return [
-        F.xxhash64(_path(uri)).alias("file_id"),
-        F.regexp_replace(_path(uri), r"(/file_name=[^/]*)?/[^/]*\z", "").alias("folder"),
-        _file_name(_path(uri)).alias("file_name"),
-    ]
+    prefix, header = map(known, settings)
+    if not (prefix and header):
+        source = Folder(spark, folder)
+        manifest = source.manifest()
+        prefix = prefix or commonest(manifest, PREFIX_SETTING)
+        snapshots = manifest.where(csv_files.is_named(prefix or SNAPSHOT_PREFIX))
+        header = header or commonest(source.read(snapshots), HEADER_SETTING)
+    if memo and prefix and header and not noted:
+        workspace.write_marker(spark, memo, json.dumps(dict(zip(settings, (prefix, header)))))
+    return Naming(*map(or_default, (prefix, header), settings))
 
 
-def _path(uri: str) -> Column:
-    return _unescaped(F.regexp_replace(uri, r"\A(\w+):///", "$1:/"))
+def _text_schema(layout: layouts.Layout) -> str:
+    return ", ".join(f"`{field.header}` string" for field in layout)
 
 
 def _file_name(path: Column) -> Column:

@@ -1,16 +1,56 @@
-"""Parquet inputs, read with their declared schemas."""
+"""Parquet inputs, read with their declared schemas.
+
+A feed may be divided into folders ``observed_date=<UTC date>``. A job on a few days then neither
+lists nor opens the files of other dates.
+"""
 
 import re
+from datetime import date, datetime
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from airgauge import schemas
+from airgauge import conventions, schemas, workspace
+from airgauge.functions.times import window_dates
+from airgauge.operators.readings import DATE_COLUMN, filter_trailing_window
+from airgauge.settings import HISTORY_TABLE, LOOKBACK_DAYS
+
+
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where an input table lies. The stored history is the one whose name ends in ``_history``."""
+    if name != HISTORY_TABLE:
+        return f"{data_dir}/{name}.parquet"
+    found = workspace.entries(spark, data_dir, "*_history.parquet") or [f"{name}.parquet"]
+    if len(found) > 1:
+        raise ValueError(f"{data_dir} has several stored histories: {found}.")
+    return f"{data_dir}/{found[0]}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _reader(spark, name).load(table_location(spark, data_dir, name))
+
+
+def read_recent(
+    spark: SparkSession, data_dir: str, name: str, as_of: date | datetime, days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The rows of a feed that were observed in the ``days`` before ``as_of``."""
+    location = table_location(spark, data_dir, name)
+    return load_window(spark, _reader(spark, name), location, as_of, days)
+
+
+def load_window(
+    spark: SparkSession, reader: DataFrameReader, location: str, as_of: date | datetime, days: int
+) -> DataFrame:
+    """As :func:`read_recent`, for a reader of any format that has a declared schema."""
+    dated = workspace.count_entries(spark, location, f"{DATE_COLUMN}=*")
+    places = [location]
+    # Whatever lies beside the dated folders may be of any date.
+    if dated and dated == workspace.count_entries(spark, location, "[!_.]*"):
+        folders = [f"{location}/{DATE_COLUMN}={day}" for day in window_dates(as_of, days)]
+        places = [folder for folder in folders if workspace.exists(spark, folder)]
+    return filter_trailing_window(reader.load(places, recursiveFileLookup=True), as_of, days)
 
 
 def read_stream(
@@ -26,3 +66,41 @@ def read_stream(
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # Spark follows a single file only if a pattern names it.
     return reader.parquet(re.sub(r"\.parquet\Z", "[.]parquet", inbox))
+
+
+def read_kpi_type(spark: SparkSession, data_dir: str, inbox: str | None = None) -> str:
+    """The KPI type that is set, or else the commonest in the table of replies or in ``inbox``."""
+    setting = conventions.KPI_TYPE_SETTING
+    return conventions.or_default(find_setting(spark, data_dir, setting, inbox), setting)
+
+
+def read_naming(spark: SparkSession, data_dir: str, inbox: str | None = None) -> conventions.Naming:
+    """The naming that is set, or else the commonest among the snapshot files or in ``inbox``."""
+    settings = conventions.PREFIX_SETTING, conventions.HEADER_SETTING
+    found = [find_setting(spark, data_dir, setting, inbox) for setting in settings]
+    return conventions.Naming(*map(conventions.or_default, found, settings))
+
+
+def find_setting(
+    spark: SparkSession, data_dir: str, setting: str, inbox: str | None = None
+) -> str | None:
+    """A value for one of the :mod:`~airgauge.conventions`, if it is set or the input shows it."""
+    table = "kpi_responses" if setting == conventions.KPI_TYPE_SETTING else "snapshot_files"
+    value = spark.conf.get(setting, None)
+    for location in (table_location(spark, data_dir, table), inbox):
+        if not value and location and (stamp := workspace.stamp(spark, location)):
+            value = _commonest_in(spark, table, location, stamp, setting)
+    return value
+
+
+@lru_cache
+def _commonest_in(
+    spark: SparkSession, table: str, location: str, stamp: tuple, setting: str
+) -> str | None:
+    """Jobs of one session share the answer for as long as the table keeps its ``stamp``."""
+    return conventions.commonest(_reader(spark, table).load(location), setting)
+
+
+def _reader(spark: SparkSession, name: str) -> DataFrameReader:
+    reader = spark.read.format("parquet").schema(schemas.TABLES[name])
+    return reader.option("recursiveFileLookup", True)

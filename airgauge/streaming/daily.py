@@ -1,26 +1,23 @@
-"""Streams that add telemetry up by day: the fleet's snapshots and the accounts' poor drivers.
+"""Streams that add telemetry up by day into the fleet's snapshots.
 
 Whether a row is late is decided by its own two timestamps, so that no result depends on which rows
 happen to share a batch.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgauge import schemas, workspace
 from airgauge.concurrency import run_together
+from airgauge.conventions import Naming, session_naming
 from airgauge.functions.columns import sums
-from airgauge.functions.scores import account_score, total_minutes
-from airgauge.functions.times import utc_date, utc_midnight
+from airgauge.functions.times import utc_date
 from airgauge.operators import snapshots
-from airgauge.operators.poor import ACCOUNT_DRIVER, filter_poor
-from airgauge.operators.readings import named_readings, union_by_name
-from airgauge.operators.roster import attach_account
-from airgauge.settings import LOOKBACK_DAYS, POOR_BELOW
+from airgauge.operators.readings import union_by_name
 from airgauge.sinks.reports import write_snapshot
-from airgauge.sinks.tables import DividedTable, key_bucket, write_table
+from airgauge.sinks.tables import DividedTable, write_table
 from airgauge.sources.files import scan_history
 from airgauge.streaming.job import StreamJob
 
@@ -31,15 +28,6 @@ SNAPSHOTS = """
     good_sum bigint, critical_sum bigint, warning_sum bigint, client_count bigint,
     total_sum bigint, pct_label string
 """
-ACCOUNT_DAYS = """
-    observed_date date, bucket int, account_name string, provider string, driver string,
-    critical_minutes bigint, client_count bigint, total_minutes bigint
-"""
-POOR_WINDOWS = """
-    end_date date, bucket int, account_name string, provider string, driver string,
-    critical_minutes bigint, client_count bigint, total_minutes bigint, non_critical_pct double
-"""
-_WINDOW_COUNTERS = ("critical_minutes", "client_count", "total_minutes")
 
 
 def is_late(grace_days: int = GRACE_DAYS) -> Column:
@@ -101,6 +89,17 @@ class ClosedDays(DailySnapshots):
     close it. If files come out of order and a closed day still gains rows, it is published again.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        accounts: DataFrame,
+        grace_days: int = GRACE_DAYS,
+        naming: Naming | None = None,
+    ) -> None:
+        super().__init__(spark, output_dir, accounts, grace_days)
+        self.naming = naming or session_naming(spark)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         super().apply_batch(batch, batch_id)
         on_time = F.when(~is_late(self.grace_days), utc_date("observed_at"))
@@ -111,100 +110,9 @@ class ClosedDays(DailySnapshots):
         was_open = date.fromisoformat(workspace.read_marker(self.spark, marker) or str(date.min))
         first_open = max(first_open or date.min, was_open)
         due = [day for day in {*touched, *self.snapshots.dates(was_open)} if day < first_open]
-        write_snapshot(self.snapshots.read(due), f"{self.output_dir}/closed_days")
+        write_snapshot(self.snapshots.read(due), f"{self.output_dir}/closed_days", self.naming)
         workspace.write_marker(self.spark, marker, str(first_open))
 
     def result(self) -> DataFrame:
         workspace.make_folder(self.spark, f"{self.output_dir}/closed_days")
-        return scan_history(self.spark, f"{self.output_dir}/closed_days")
-
-
-class PoorDriverWindows(StreamJob):
-    """Keeps ``poor_drivers`` current for a window of ``days`` that ends at every UTC midnight.
-
-    Telemetry is summed into ``account_days`` once. Only those sums are spread over the windows
-    that contain them. A batch redoes its own accounts' windows, and both tables are divided by date
-    and by bucket of accounts, so that it leaves the other buckets' files alone.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        accounts: DataFrame,
-        days: int = LOOKBACK_DAYS,
-        below: float = POOR_BELOW,
-        grace_days: int = GRACE_DAYS,
-        buckets: int | None = None,
-    ) -> None:
-        super().__init__(spark, output_dir)
-        self.accounts = accounts
-        self.days = days
-        self.below = below
-        self.grace_days = grace_days
-        sums_folder, windows_folder = f"{output_dir}/account_days", f"{output_dir}/poor_drivers"
-        self.sums = DividedTable(spark, sums_folder, ACCOUNT_DAYS, "observed_date", "bucket")
-        self.windows = DividedTable(spark, windows_folder, POOR_WINDOWS, "end_date", "bucket")
-        self._bucket = key_bucket(spark, windows_folder, "account_name", buckets)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            named_readings(stream)
-            .where(~is_late(self.grace_days))
-            .select(
-                utc_date("observed_at").alias("observed_date"),
-                "account_id",
-                "provider",
-                "driver",
-                F.col("critical_sum").alias("critical_minutes"),
-                "client_count",
-                total_minutes().alias("total_minutes"),
-            )
-        )
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        per_id = batch.groupBy("observed_date", "account_id", "provider", "driver")
-        named = attach_account(per_id.agg(*sums(*_WINDOW_COUNTERS)), self.accounts)
-        added = workspace.materialize(named.withColumn("bucket", self._bucket))
-        days = self.sums.parts_of(added)
-        steps = [timedelta(step) for step in range(1, self.days + 1)]
-        ends = {(day + step, bucket) for day, bucket in days for step in steps}
-        covered = {(end - step, bucket) for end, bucket in ends for step in steps}
-
-        def add_sums(stored: DataFrame) -> DataFrame:
-            both = union_by_name(stored, added).groupBy("observed_date", "bucket", *ACCOUNT_DRIVER)
-            return both.agg(*sums(*_WINDOW_COUNTERS))
-
-        merged = self.sums.stage(batch_id, days, add_sums)
-
-        def redo_windows(stored: DataFrame) -> DataFrame:
-            touched = added.select("account_name").distinct()
-            account_days = merged.unionByName(self.sums.read(covered - days))
-            own_days = account_days.join(touched, "account_name", "left_semi")
-            redone = self._poor_in_windows(own_days, ends)
-            return stored.join(touched, "account_name", "left_anti").unionByName(redone)
-
-        run_together(
-            self.spark,
-            lambda: self.sums.replace(merged, days),
-            lambda: self.windows.replace(self.windows.stage(batch_id, ends, redo_windows), ends),
-        )
-
-    def _poor_in_windows(self, account_days: DataFrame, ends: set[tuple[date, int]]) -> DataFrame:
-        wanted = [f"{end}/{bucket}" for end, bucket in ends]
-        day = F.col("observed_date")
-        own_ends = F.sequence(F.date_add(day, 1), F.date_add(day, self.days))
-        # The days are shuffled before they are repeated for each window, not after.
-        return (
-            account_days.repartition(*ACCOUNT_DRIVER)
-            .withColumn("end_date", F.explode(own_ends))
-            .where(F.concat_ws("/", "end_date", "bucket").isin(wanted))
-            .groupBy("end_date", "bucket", *ACCOUNT_DRIVER)
-            .agg(*sums(*_WINDOW_COUNTERS))
-            .withColumn("non_critical_pct", account_score())
-            .transform(filter_poor, self.below)
-        )
-
-    def result(self) -> DataFrame:
-        windows = self.windows.read().drop("bucket")
-        return windows.select(utc_midnight("end_date").alias("window_end"), "*").drop("end_date")
+        return scan_history(self.spark, f"{self.output_dir}/closed_days", self.naming)

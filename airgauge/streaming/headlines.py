@@ -1,15 +1,19 @@
 """Streams that keep the dashboard's all-time figures current as snapshots land."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgauge import layouts, workspace
 from airgauge.concurrency import run_together
+from airgauge.conventions import Naming, session_naming
 from airgauge.functions.columns import sums
 from airgauge.functions.times import split_duration
 from airgauge.operators import csv_files, headlines, scorecard, snapshot_files
 from airgauge.settings import DENYLIST, MIN_SAMPLES
 from airgauge.sinks.reports import write_csv_report, write_json_summary
+from airgauge.sinks.snapshot_sums import SnapshotSums
 from airgauge.sinks.tables import DividedTable, WholeTable, key_bucket, write_table
 from airgauge.streaming.job import StreamJob
 
@@ -29,14 +33,21 @@ class CriticalTime(StreamJob):
     Only the files' ids are kept, so that a redelivered file adds nothing.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, buckets: int | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        buckets: int | None = None,
+        naming: Naming | None = None,
+    ) -> None:
         super().__init__(spark, output_dir)
+        self.naming = naming or session_naming(spark)
         self.files = DividedTable(spark, f"{output_dir}/files", COUNTED_FILES, "bucket")
         self.totals = DividedTable(spark, f"{output_dir}/totals", RUNNING_TOTALS, "batch_id")
         self._bucket = key_bucket(spark, self.files.folder, "file_id", buckets)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        landed = snapshot_files.critical_sums(batch).dropDuplicates(["file_id"])
+        landed = snapshot_files.critical_sums(batch, self.naming).dropDuplicates(["file_id"])
         landed = workspace.materialize(landed.withColumn("bucket", self._bucket))
         earlier = self.files.read(self.files.parts_of(landed)).where(F.col("batch_id") < batch_id)
         new = workspace.materialize(landed.join(earlier, "file_id", "left_anti"))
@@ -63,15 +74,8 @@ class CriticalTime(StreamJob):
         return latest.agg(*sums(*latest.columns)).select("*", *split_duration("total_minutes"))
 
 
-class Scorecard(StreamJob):
-    """Rewrites ``scorecard``, its CSV report and ``critical_time`` as history rows land.
-
-    The all-time sums are streaming state, one entry per driver, so no old snapshot is read again.
-    History must only grow: a snapshot that is rewritten arrives as new rows and counts again.
-    """
-
-    output_mode = "complete"
-    keeps_state = True
+class _ScorecardJob(StreamJob):
+    """Rewrites ``scorecard``, its CSV report and ``critical_time`` after each batch."""
 
     def __init__(
         self,
@@ -79,25 +83,63 @@ class Scorecard(StreamJob):
         output_dir: str,
         denylist: scorecard.Denylist = DENYLIST,
         min_samples: int = MIN_SAMPLES,
+        naming: Naming | None = None,
     ) -> None:
         super().__init__(spark, output_dir)
         self.denylist = denylist
         self.min_samples = min_samples
+        self.naming = naming or session_naming(spark)
         self.table = WholeTable(spark, f"{output_dir}/scorecard", SCORECARD)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return scorecard.sum_by_labels(stream)
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        totals = workspace.materialize(batch)
-        rows = scorecard.driver_scorecard(totals, self.denylist, self.min_samples)
-        time_lost = headlines.critical_time(totals)
+    def _publish(self, label_sums: DataFrame, critical_sums: DataFrame) -> None:
+        rows = scorecard.driver_scorecard(label_sums, self.denylist, self.min_samples)
+        layout = self.naming.titled(layouts.SCORECARD)
+        time_lost = headlines.critical_time(critical_sums)
         run_together(
             self.spark,
             lambda: write_table(rows, self.table.folder),
-            lambda: write_csv_report(rows, f"{self.output_dir}/scorecard_csv", layouts.SCORECARD),
+            lambda: write_csv_report(rows, f"{self.output_dir}/scorecard_csv", layout),
             lambda: write_json_summary(time_lost, f"{self.output_dir}/critical_time"),
         )
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+
+class Scorecard(_ScorecardJob):
+    """The scorecard of snapshot files that are written, written again and removed.
+
+    Its stream has the columns of ``schemas.DELIVERIES``, as that of a
+    :class:`~airgauge.sources.journal.FolderJournal` has. After every batch, the figures are those
+    of each file's latest version: a day that is redone takes the place of what it said before.
+    """
+
+    @cached_property
+    def sums(self) -> SnapshotSums:
+        """Each file's verdicts and sums, and their totals."""
+        return SnapshotSums(self.spark, f"{self.output_dir}/snapshot_sums", self.naming)
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.sums.apply(batch)
+        self._publish(self.sums.label_sums(), self.sums.lost_minutes())
+
+    def rejected_files(self) -> DataFrame:
+        """The files whose latest version cannot count, each with the reason."""
+        return csv_files.rejected_files(self.sums.digest().audit)
+
+
+class HistoryScorecard(_ScorecardJob):
+    """The scorecard of a history table to which typed rows are only ever added.
+
+    The all-time sums are streaming state, one entry per driver, so no old snapshot is read again.
+    """
+
+    output_mode = "complete"
+    keeps_state = True
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return scorecard.sum_by_labels(stream)
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        totals = workspace.materialize(batch)
+        self._publish(totals, totals)

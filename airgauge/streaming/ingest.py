@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from airgauge import workspace
 from airgauge.concurrency import run_together
+from airgauge.conventions import session_kpi_type
 from airgauge.functions.times import utc_date
 from airgauge.operators import responses
 from airgauge.operators.roster import keep_listed
 from airgauge.operators.scaling import spread
-from airgauge.settings import KPI_TYPE
 from airgauge.sinks.tables import DividedTable
 from airgauge.streaming.job import StreamJob
 
@@ -32,11 +32,11 @@ class ResponseIngest(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, accounts: DataFrame, kpi_type: str = KPI_TYPE
+        self, spark: SparkSession, output_dir: str, accounts: DataFrame, kpi_type: str | None = None
     ) -> None:
         super().__init__(spark, output_dir)
         self.accounts = accounts
-        self.kpi_type = kpi_type
+        self.kpi_type = kpi_type or session_kpi_type(spark)
         self.readings, self.quarantine, self.replies = [
             DividedTable(spark, f"{output_dir}/{name}", schema, "observed_date")
             for name, schema in TABLES.items()

@@ -11,6 +11,16 @@ from airgauge.session import session_settings
 # Jobs start one at a time, because a start may change a setting and put it back.
 _STARTING = Lock()
 
+# State lies on disk, and a batch saves only its changes to it. Old state goes with the next data.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+_SECONDS_BETWEEN_LOOKS = 10
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches are applied to tables under one output folder.
@@ -37,13 +47,20 @@ class StreamJob(ABC):
             .foreachBatch(self.apply_batch)
             .trigger(**trigger)
         )
-        # State has one entry per driver, and every partition of it commits files in every batch.
-        # A partition per core is plenty, whatever number the session has for large shuffles.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        settings = {"spark.sql.shuffle.partitions": cores} if self.keeps_state else {}
+        # Every partition of the state commits files in every batch. One per core is plenty,
+        # whatever number the session has for large shuffles.
+        partitions = {
+            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)
+        }
+        settings = _STATE_SETTINGS | partitions if self.keeps_state else {}
         with _STARTING, session_settings(stream.sparkSession, settings):
             return writer.start()
 
+    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """As :meth:`start`, but wait for the end and return the result."""
+        await_any(self.start(stream, every))
+        return self.result()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs in the stream itself and reaches the source's scan."""
         return stream
@@ -55,3 +72,20 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
+
+
+def await_any(*queries: StreamingQuery) -> None:
+    """Wait until one of the queries ends, and stop the others.
+
+    Spark silently leaves out a row whose state a watermark has dropped. Here that is an error.
+    """
+    try:
+        has_ended = False
+        while not has_ended:
+            has_ended = any(query.awaitTermination(_SECONDS_BETWEEN_LOOKS) for query in queries)
+            for batch in (batch for query in queries for batch in query.recentProgress):
+                if any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                    raise RuntimeError(f"Batch {batch.batchId} had rows older than the kept state.")
+    finally:
+        for query in queries:
+            query.stop()

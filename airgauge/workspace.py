@@ -4,8 +4,10 @@ Everything lives under the folder that the cluster names in ``spark.checkpoint.d
 executor never loses an intermediate result.
 """
 
+import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,12 +54,36 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def entries(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
+def stamp(spark: SparkSession, location: str) -> tuple[int, int] | None:
+    """The length and time of modification of a file or folder; None if there is none."""
+    file_system, path = _locate(spark, location)
     if not file_system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        return None
+    status = file_system.getFileStatus(path)
+    return status.getLen(), status.getModificationTime()
+
+
+def entries(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names directly inside ``folder`` that match a glob; none if it does not exist."""
+    return sorted(status.getPath().getName() for status in _matching(spark, folder, pattern))
+
+
+def count_entries(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    """The number of :func:`entries`, without fetching their names."""
+    return len(_matching(spark, folder, pattern))
+
+
+def folders_with(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The sorted names of the folders inside ``folder`` that hold an entry called ``name``."""
+    file_system, path = _locate(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/*/{name}")
+    found = file_system.globStatus(path) or []
+    return sorted(status.getPath().getParent().getName() for status in found)
+
+
+def partition_name(spark: SparkSession, column: str, value: str) -> str:
+    """The name of the folder into which Spark writes the rows with this value of a column."""
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    return f"{column}={escape(value)}"
 
 
 def check_replaceable(spark: SparkSession, folder: str, *own_patterns: str) -> None:
@@ -65,12 +91,9 @@ def check_replaceable(spark: SparkSession, folder: str, *own_patterns: str) -> N
 
     Replacing an output must not take along files that someone else keeps in the same place.
     """
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return
     patterns = ",".join([*_SPARK_OUTPUT, *own_patterns])
-    is_own = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{{{patterns}}}")
-    if len(file_system.listStatus(path, is_own)) < len(file_system.listStatus(path)):
+    total = count_entries(spark, folder)
+    if total and count_entries(spark, folder, f"{{{patterns}}}") < total:
         raise FileExistsError(f"{folder} holds files that are no output of this job.")
 
 
@@ -81,9 +104,9 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def full_uri(spark: SparkSession, location: str) -> str:
-    """``location`` as Spark resolves it, with scheme and authority."""
+    """Where an existing ``location`` really is, with scheme and authority and past any mount."""
     file_system, path = _locate(spark, location)
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    return file_system.resolvePath(path).toUri().toASCIIString()
 
 
 def read_marker(spark: SparkSession, location: str) -> str:
@@ -110,6 +133,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+def _matching(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return file_system.listStatus(path, _hadoop(spark, "GlobFilter")(pattern))
+
+
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _hadoop(spark, "Path")(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path

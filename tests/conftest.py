@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from airgauge.session import build_session
+from airgauge.sources.folders import Folder
+from tests.support import rows_of
 
 JOBS_AT_ONCE = 4
 
@@ -48,6 +50,19 @@ def out(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def opened(monkeypatch) -> list[str]:
+    """The names of the files that are opened from now on."""
+    read, names = Folder.read, []
+
+    def note_and_read(self, manifest):
+        names.extend(name for (name,) in rows_of(manifest, "file_name"))
+        return read(self, manifest)
+
+    monkeypatch.setattr(Folder, "read", note_and_read)
+    return names
+
+
 @pytest.fixture(scope="session")
 def _started() -> Iterator[tuple[ThreadPoolExecutor, dict]]:
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)

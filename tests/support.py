@@ -55,6 +55,20 @@ def land(data_dir: Path | str, name: str, rows: Iterable[dict | tuple]) -> str:
     return str(data_dir)
 
 
+def write_files(folder: Path, contents: dict[str, str]) -> str:
+    """Write plain files, given by their paths beneath a folder."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
+def snapshot_text(*drivers: tuple[str, int, int]) -> str:
+    """A sound snapshot file, with each version's good and critical minutes."""
+    records = [f"W6,{v},W6 - {v},{good},{bad},0,1,{good + bad},9%" for v, good, bad in drivers]
+    return "\n".join([SNAPSHOT_HEADER, *records])
+
+
 def reading(account="a", when="2024-07-10", good=100, critical=0, **columns) -> dict:
     """A row of telemetry that lands at once unless told otherwise."""
     return {
@@ -133,11 +147,19 @@ def _close(left, right) -> bool:
     return left == right
 
 
+def table_file(data_dir: Path | str, name: str) -> Path:
+    """Where an input table lies, the stored history under whatever name it has there."""
+    (file,) = Path(data_dir).glob(f"{'*_history' if name == HISTORY_TABLE else name}.parquet")
+    return file
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """A statement's result in DuckDB, with the input tables as views."""
     with duckdb.connect() as connection:
         for name in schemas.TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            file = table_file(data_dir, name)
+            for view in (name, file.stem):
+                connection.read_parquet(str(file)).create_view(view)
         return connection.sql(statement).to_arrow_table()
 
 

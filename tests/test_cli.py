@@ -6,7 +6,6 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 
 from airgauge import cli
-from airgauge.session import session_settings
 from airgauge.settings import SNAPSHOT_PREFIX
 from tests.support import (
     SNAPSHOT_HEADER,
@@ -18,10 +17,12 @@ from tests.support import (
     result,
     rows_of,
     series,
+    write_files,
     write_tables,
 )
 
 OLD_RECORD = "W6,1.0,W6 - 1.0,2999,1,0,1,3000,100.0%"
+KEPT_REPORT = "Adapter,Client Count,Critical Minutes\n w6 ,2,30\nW6,1,"
 
 
 def test_a_jobs_parameters_are_typed_options():
@@ -54,7 +55,7 @@ def test_a_job_runs_and_saves_or_shows_its_result(spark, tmp_path, out, capsys):
     assert "report_name" in capsys.readouterr().out
 
 
-def test_the_daily_cycle_runs_on_real_folders_and_can_be_repeated(spark, tmp_path, out):
+def test_the_daily_cycle_runs_on_real_folders_and_can_be_repeated(spark, tmp_path, out, opened):
     landed = [reply(day, result(good=4_000), when=f"2024-07-0{day}") for day in (1, 2, 3)]
     files = {
         "replies.json": "\n".join(json.dumps(row, default=datetime.isoformat) for row in landed),
@@ -62,13 +63,12 @@ def test_the_daily_cycle_runs_on_real_folders_and_can_be_repeated(spark, tmp_pat
         f"history/north/{SNAPSHOT_PREFIX}_2024-01-01.csv": f"{SNAPSHOT_HEADER}\n{OLD_RECORD}",
         f"history/north/{SNAPSHOT_PREFIX}_2024-01-02.csv": "",
         "history/north/backup.zip": "x" * 5000,
-        "kept/may/bad_drivers_for_A.csv": "Adapter,Client Count,Critical Minutes\n w6 ,2,30\nW6,1,",
+        "kept/_archive/12:00/bad_drivers_for_A.csv": KEPT_REPORT,
         "kept/june/bad_drivers_for_A.csv": "Driver\n1.0",
         "kept/june/notes.txt": "x" * 5000,
+        "kept/.DS_Store": "",
     }
-    for name, content in files.items():
-        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_text(content)
+    write_files(tmp_path, files)
     searches = [(1, "W6 - 1.0", at("2024-01-01"), catalog_page("2/1/2023"))]
     data = write_tables(tmp_path / "tables", catalog_pages=searches)
     places = {
@@ -79,14 +79,16 @@ def test_the_daily_cycle_runs_on_real_folders_and_can_be_repeated(spark, tmp_pat
     }
     options = [f"--{option}={tmp_path / name}" for option, name in places.items()]
 
-    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
-        for run, day in enumerate(("2024-07-01", "2024-07-02")):
-            dated = [f"--run-date={day}", f"--save={tmp_path}/result{run}"]
-            cli.main(["daily_cycle", data, f"--output-dir={out}", *options, *dated])
+    for run, day in enumerate(("2024-07-01", "2024-07-02")):
+        assert all(name.endswith(".csv") for name in opened)
+        opened.clear()
+        dated = [f"--run-date={day}", f"--save={tmp_path}/result{run}"]
+        cli.main(["daily_cycle", data, f"--output-dir={out}", *options, *dated])
+    assert set(opened) == {f"{SNAPSHOT_PREFIX}_2024-07-02.csv", "bad_drivers_for_A.csv"}
 
     summary = spark.read.parquet(f"{tmp_path}/result1").drop("file_id", "folder", "file_name")
     assert rows_of(summary) == [
-        ("ignored", *[None] * 7),
+        *[("ignored", *[None] * 7)] * 2,
         ("no_adapter", *[None] * 7),
         ("reported", "A", 2, 3, 30, 1, 11_000, date(2023, 2, 1)),
     ]

@@ -6,8 +6,8 @@ import pytest
 
 from airgauge import layouts
 from airgauge.plans import dashboard
-from airgauge.settings import SNAPSHOT_PREFIX
 from airgauge.sinks import reports
+from airgauge.sources.tables import read_naming
 from tests.support import assert_same_table, csv_lines, json_document, write_tables
 
 
@@ -17,14 +17,14 @@ def published(spark, tiny_dir, tmp_path_factory):
     return folder, dashboard.dashboard_refresh(spark, tiny_dir, str(folder)).toArrow()
 
 
-def test_the_published_files_agree_with_the_returned_table(published):
-    folder, table = published
+def test_the_published_files_agree_with_the_returned_table(spark, tiny_dir, published):
+    (folder, table), naming = published, read_naming(spark, tiny_dir)
     rows = table.sort_by("row_no").to_pylist()
     assert rows and Path(folder, "status").read_text() == "complete"
 
     def as_text(layout):
         cells = [["" if row[f.name] is None else str(row[f.name]) for f in layout] for row in rows]
-        return [[field.header for field in layout], *cells]
+        return [[field.header for field in naming.titled(layout)], *cells]
 
     assert csv_lines(folder / "scorecard") == as_text(layouts.SCORECARD)
     assert csv_lines(folder / "main_table") == as_text(layouts.ENRICHED)
@@ -43,7 +43,7 @@ def test_the_published_files_agree_with_the_returned_table(published):
     assert json_document(folder / "critical_time")["total_minutes"] == rows[0]["critical_minutes"]
     assert len(csv_lines(folder / "release_info")) > 1
     assert len(csv_lines(folder / "rejected_files")) > 1
-    assert list(folder.glob(f"snapshots/file_name={SNAPSHOT_PREFIX}_*.csv"))
+    assert list(folder.glob(f"snapshots/file_name={naming.prefix}_*.csv"))
 
 
 def test_a_stopped_run_resumes_without_reading_the_large_inputs_again(

@@ -9,7 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from airgauge import cli
 from airgauge.functions.text import WHITE_SPACE
-from airgauge.settings import HISTORY_TABLE, KPI_TYPE
+from airgauge.sources.tables import read_kpi_type
 from tests.support import session_with
 
 JOBS = {
@@ -76,14 +76,15 @@ def test_no_job_pairs_everything_or_funnels_rows_through_one_task(ahead, plan_of
         ("account_versus_fleet", "telemetry"),
         ("similar_account_fleets", "telemetry"),
         ("poor_driver_prediction", "telemetry"),
-        ("manufacturer_share", HISTORY_TABLE),
+        ("manufacturer_share", "_history"),
         ("dashboard_refresh", "snapshot_files"),
         ("poor_report_sync", "kpi_responses"),
         ("impact_report_from_files", "report_files"),
     ],
 )
 def test_a_table_that_serves_several_ends_is_scanned_once(plan_of, name, table):
-    assert len(re.findall(rf"FileScan.*{table}\.parquet", plan_of(name))) == 1
+    more_than_ids = rf"FileScan.*{table}\.parquet.*ReadSchema: .*(good_sum|content|body)"
+    assert len(re.findall(more_than_ids, plan_of(name))) == 1
 
 
 @pytest.mark.parametrize(
@@ -110,10 +111,13 @@ def test_only_sums_or_salted_rows_are_shuffled_by_account(ahead, plan_of, name):
         assert not further_keys[0].isdigit() or is_roster or "sum(good_sum" in source
 
 
-def test_the_envelope_filters_reach_the_scan_of_the_replies(plan_of):
-    (scan,) = re.findall(r"FileScan.*kpi_responses\.parquet.*", plan_of("find_poor_drivers"))
-    assert f"EqualTo(kpi_type,{KPI_TYPE})" in scan and "LessThan(status,400)" in scan
-    assert "GreaterThanOrEqual(observed_at" in scan and "LessThan(observed_at" in scan
+def test_the_envelope_filters_reach_the_scan_of_the_replies(spark, tiny_dir, plan_of):
+    scans = re.findall(r"FileScan.*kpi_responses\.parquet.*", plan_of("find_poor_drivers"))
+    assert ["body" in scan for scan in scans] == [False, True]
+    for scan in scans:
+        assert f"EqualTo(kpi_type,{read_kpi_type(spark, tiny_dir)})" in scan
+        assert "LessThan(status,400)" in scan
+        assert "GreaterThanOrEqual(observed_at" in scan and "LessThan(observed_at" in scan
 
 
 @pytest.mark.parametrize(

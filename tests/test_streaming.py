@@ -3,6 +3,8 @@
 import re
 import shutil
 from datetime import date
+from os.path import getsize
+from pathlib import Path
 from string import ascii_lowercase
 
 import pyarrow.parquet as pq
@@ -14,9 +16,11 @@ from airgauge.plans import streams, streams_sql
 from airgauge.settings import HISTORY_TABLE, SNAPSHOT_PREFIX
 from airgauge.sources.tables import read_stream
 from airgauge.streaming.alerts import CriticalIncidents, FetchOutages
-from airgauge.streaming.daily import ClosedDays, DailySnapshots, PoorDriverWindows
-from airgauge.streaming.headlines import CriticalTime, Scorecard
+from airgauge.streaming.daily import ClosedDays, DailySnapshots
+from airgauge.streaming.headlines import CriticalTime, HistoryScorecard, Scorecard
 from airgauge.streaming.ingest import ResponseIngest
+from airgauge.streaming.retention import TelemetryRetention
+from airgauge.streaming.windows import PoorDriverWindows, current_rows
 from tests.support import (
     assert_same_table,
     at,
@@ -30,6 +34,7 @@ from tests.support import (
     result,
     rows_of,
     run_sql,
+    table_file,
 )
 
 STREAMS = {
@@ -40,7 +45,9 @@ STREAMS = {
     "stream_critical_incidents": (CriticalIncidents, "telemetry"),
     "stream_fetch_outages": (FetchOutages, "kpi_responses"),
     "stream_critical_time": (CriticalTime, "snapshot_files"),
-    "stream_scorecard": (Scorecard, HISTORY_TABLE),
+    "stream_scorecard": (Scorecard, "snapshot_deliveries"),
+    "stream_history_scorecard": (HistoryScorecard, HISTORY_TABLE),
+    "telemetry_retention": (TelemetryRetention, "telemetry"),
 }
 
 
@@ -53,8 +60,7 @@ def deliver(job, schema, rows):
     """Land rows in the job's inbox, then start it afresh and let it catch up."""
     inbox = f"{job.output_dir}/landing"
     frame(job.spark, schema, rows).coalesce(1).write.parquet(inbox, mode="append")
-    job.start(read_stream(job.spark, inbox, schema, batch_bytes=1_000_000)).awaitTermination()
-    return job.result()
+    return job.run(read_stream(job.spark, inbox, schema, batch_bytes=1_000_000))
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -73,7 +79,7 @@ def test_later_calls_count_new_files_once_even_after_a_stop(
     monkeypatch.setattr(job_class, "apply_batch", stop_once)
     for static in ("accounts", "denylist"):
         shutil.copy(f"{tiny_dir}/{static}.parquet", tmp_path)
-    rows = pq.read_table(f"{tiny_dir}/{table}.parquet").to_pylist()
+    rows = pq.read_table(table_file(tiny_dir, table)).to_pylist()
     third = len(rows) // 3
 
     job(spark, land(tmp_path, table, rows[:third]), out)
@@ -94,11 +100,10 @@ def test_a_stop_between_the_readings_and_their_ids_doubles_nothing(
     assert deliver(job, schemas.RESPONSES, landed).count() == job.quarantine.read().count() == 1
 
 
-@pytest.mark.parametrize("job_class", [PoorDriverWindows, CriticalIncidents, FetchOutages])
+@pytest.mark.parametrize("job_class", [CriticalIncidents, FetchOutages])
 def test_a_batch_for_one_account_leaves_the_other_buckets_alone(spark, out, job_class):
     names = list(ascii_lowercase)
-    roster = [frame(spark, schemas.ACCOUNTS, zip(names, names))] * (job_class is PoorDriverWindows)
-    job = job_class(spark, out, *roster, buckets=3)
+    job = job_class(spark, out, buckets=3)
 
     def deliver_trouble(first_id, accounts):
         if job_class is not FetchOutages:
@@ -114,7 +119,7 @@ def test_a_batch_for_one_account_leaves_the_other_buckets_alone(spark, out, job_
     assert len(set(re.findall(r"bucket=\d", str(before)))) == 3
     assert len(set(re.findall(r"bucket=\d", str(before ^ data_files(out))))) == 1
     with pytest.raises(ValueError, match="buckets"):
-        job_class(spark, out, *roster, buckets=4)
+        job_class(spark, out, buckets=4)
 
 
 def test_a_redelivered_reply_is_ingested_and_quarantined_once(spark, out, accounts):
@@ -170,7 +175,42 @@ def test_a_driver_leaves_the_windows_in_which_it_recovers(spark, out, accounts):
 
     windows = deliver(job, schemas.TELEMETRY, [reading(when="2024-07-03", good=10_000)])
     assert rows_of(windows, "window_end") == [(at("2024-07-02"),), (at("2024-07-03"),)]
-    assert spark.read.parquet(f"{out}/poor_drivers").count() == 2
+    assert current_rows(spark.read.parquet(f"{out}/poor_drivers")).count() == 2
+
+    closing = deliver(job, schemas.TELEMETRY, [reading(when="2024-07-12")])
+    assert closing.count() == spark.read.parquet(f"{out}/poor_drivers").count() == 2
+
+
+def test_what_a_batch_writes_follows_its_changes_even_if_it_touches_every_account(spark, out):
+    names = list(ascii_lowercase)
+    job = PoorDriverWindows(spark, out, frame(spark, schemas.ACCOUNTS, zip(names, names)))
+
+    def deliver_trouble(drivers):
+        before = set(Path(out).rglob("*"))
+        rows = [reading(name, critical=50, driver=str(n)) for name in names for n in range(drivers)]
+        assert deliver(job, schemas.TELEMETRY, [*rows, reading()]).count() == 26 * 100 * 10
+        after = set(Path(out).rglob("*"))
+        assert before <= after
+        parts = [file for file in data_files(f"{out}/poor_drivers") if file not in before]
+        state = [file for file in after - before if file.suffix == ".changelog"]
+        return sum(pq.read_metadata(file).num_rows for file in parts), sum(map(getsize, state))
+
+    (all_rows, all_state), (few_rows, little_state) = deliver_trouble(100), deliver_trouble(1)
+    assert (all_rows, few_rows) == (26 * 100 * 10, 26 * 10) and 0 < little_state < all_state / 20
+
+
+def test_landing_times_alone_drop_old_state_and_no_row_is_lost_in_silence(spark, out, accounts):
+    job = PoorDriverWindows(spark, out, accounts, days=1, disorder_days=3)
+    trouble = reading(when="2024-07-01", critical=50)
+    wrong_clock = reading(when="2030-01-01", landed_at=at("2024-07-01"))
+    for rows in ([trouble, wrong_clock], [reading(when="2024-07-05")], [trouble, reading()]):
+        windows = deliver(job, schemas.TELEMETRY, rows)
+    assert rows_of(windows, "window_end", "critical_minutes") == [(at("2024-07-02"), 100)]
+
+    deliver(job, schemas.TELEMETRY, [reading()])
+    with pytest.raises(RuntimeError, match="older than the kept state"):
+        deliver(job, schemas.TELEMETRY, [trouble])
+    assert rows_of(job.result(), "critical_minutes") == [(100,)]
 
 
 def test_a_late_reading_joins_incidents_across_the_end_of_a_week(spark, out):

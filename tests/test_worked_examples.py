@@ -10,6 +10,8 @@ from airgauge.plans.steps import feeds, values
 from airgauge.settings import HISTORY_TABLE, SNAPSHOT_PREFIX
 from tests.support import (
     SNAPSHOT_HEADER,
+    at,
+    catalog_page,
     data_files,
     frame,
     land,
@@ -17,6 +19,7 @@ from tests.support import (
     reply,
     result,
     rows_of,
+    snapshot_text,
     write_tables,
 )
 
@@ -110,7 +113,7 @@ def test_adoption_counts_newcomers_and_has_no_share_without_minutes(spark, tmp_p
 
 def test_a_driver_joins_the_streamed_scorecard_with_its_ten_thousandth_minute(spark, tmp_path, out):
     def scorecard(*rows):
-        current = streams.stream_scorecard(spark, land(tmp_path, HISTORY_TABLE, rows), out)
+        current = streams.stream_history_scorecard(spark, land(tmp_path, HISTORY_TABLE, rows), out)
         return rows_of(current, "row_no", "driver", "good_pct")
 
     land(tmp_path, "denylist", [("3",)])
@@ -201,3 +204,48 @@ def test_reach_summaries_are_extended_by_date_and_answer_ranges_alone(spark, tmp
     assert rows_of(
         analyses.approx_reach_between(spark, "nowhere", out, last_date=DAY), "accounts"
     ) == [(1,)]
+
+
+def test_advice_follows_what_was_known_on_each_date(spark, tmp_path):
+    days = {
+        "2024-07-01": [("1", 9_000, 0)],
+        "2024-07-03": [("1", 1_000, 0)],
+        "2024-07-10": [("1", 9_900, 100)],
+        "2024-07-12": [("1", 20_000, 0)],
+        "2024-07-14": [("1", 60_000, 0)],
+        "2024-07-20": [("barred", 10_000, 0)],
+        "undated": [("1", 0, 99_999)],
+    }
+    files = [
+        (number, "c", f"{SNAPSHOT_PREFIX}_{day}.csv", snapshot_text(*days[day]))
+        for number, day in enumerate(days)
+    ]
+    found = {"05T23:59": ["1/1/2023"], "07": [], "16": ["2023-01-01"], "20": ["soon"]}
+    pages = [
+        (number, "W6 - 1", at(f"2024-07-{day}"), catalog_page(*dates))
+        for number, (day, dates) in enumerate([*found.items(), ("21", ["2/2/2024"])])
+    ]
+    data = write_tables(tmp_path, snapshot_files=files, catalog_pages=pages, denylist=[("barred",)])
+    runs, vintage = rows_of(analyses.recommendation_history(spark, data)), date(2023, 1, 1)
+    assert [(first.day, last.day, *rest) for _, first, last, *rest in runs] == [
+        (3, 4, True, None, 100.0, 10_000),
+        (5, 9, True, vintage, 100.0, 10_000),
+        (10, 11, False, vintage, 99.5, 20_000),
+        (12, 19, True, vintage, 99.9, 100_000),
+        (20, 20, True, None, 99.9, 100_000),
+    ]
+
+
+def test_a_change_of_score_is_split_into_use_and_quality(spark, tmp_path):
+    telemetry = [
+        reading(when="2024-06-24", driver="kept", good=90, critical=10),
+        reading(when="2024-07-03T23:59", driver="dropped", good=70, critical=30),
+        reading(when="2024-07-04", driver="kept", good=98, critical=2),
+        reading(driver="idle", good=0),
+        reading("only lately"),
+    ]
+    parts = analyses.score_change_breakdown(spark, write_tables(tmp_path, telemetry=telemetry))
+    assert rows_of(parts.drop("account_id", "provider")) == [
+        pytest.approx(("dropped", 15, 0, 80, 98)),
+        pytest.approx(("kept", -3, 6, 80, 98)),
+    ]
