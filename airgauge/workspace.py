@@ -7,8 +7,9 @@ executor never loses an intermediate result.
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SPARK_OUTPUT = ("part-*", "_*", ".*.crc", ".spark-staging-*")
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on storage that every executor can reach."""
@@ -36,13 +39,26 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder on shared storage. It goes away when the application ends."""
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{_SCOPE.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """The scratch folders that this thread makes within the block go away when it ends."""
+    folder = scratch_folder(spark, "scope")
+    outer = _SCOPE.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     file_system, path = _locate(spark, location)
