@@ -7,7 +7,7 @@ logistic curve, fitted to examples that the machine has not seen, turns its marg
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airgauge.llm.frames import pieces, stored, text_bytes
-from airgauge.llm.svm import fit_svm
+from airgauge.llm.frames import stored, text_bytes
+from airgauge.llm.svm import Vectorize, fit_svm
 from airgauge.llm.token_ngrams import HASH_BITS, NgramHasher
 from airgauge.operators.scaling import spread
 
@@ -31,15 +31,16 @@ CALIBRATION_STRIDE = 5
 # With few such examples the curve stays near this slope, at which a margin of 1 is 95% sure.
 PRIOR_SLOPE = 3.0
 
+_EXAMPLES_PER_TASK = 4000
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Sorted n-gram hashes with their ratios and weights, and the curve from margin to chance."""
+    """Sorted n-gram hashes, their ratios, their weights and the bias last, and the curve."""
 
     ngrams: np.ndarray
     ratios: np.ndarray
     weights: np.ndarray
-    bias: float
     slope: float = PRIOR_SLOPE
     offset: float = 0.0
 
@@ -53,7 +54,7 @@ class QualityModel:
                 vectors = (vectorize(text.as_py()) for text in texts)
                 yield pa.array([self.weights[at] @ values for at, values in vectors], pa.float64())
 
-        return margins(text_bytes()) + self.bias
+        return margins(text_bytes())
 
     def score(self) -> Column:
         """The chance that ``text`` is good."""
@@ -80,14 +81,15 @@ def train(
         counts[spare, label] = count
     if not counts[0].all():
         (bad, good), nothing = counts.sum(axis=0), np.zeros(0, np.int32)
-        return QualityModel(nothing, nothing, nothing, 0.0, offset=math.log((good + 1) / (bad + 1)))
+        return QualityModel(nothing, nothing, np.zeros(1), offset=math.log((good + 1) / (bad + 1)))
 
-    examples = spread(sample.where(~is_spare))
+    examples = sample.where(~is_spare)
     ngrams, ratios = log_count_ratios(examples)
-    weights = fit_svm(_vectors(examples, ngrams, ratios), len(ngrams) + 1, cost).weights
-    model = QualityModel(ngrams, ratios, weights[:-1], float(weights[-1]))
+    shared = docs.sparkSession.sparkContext.broadcast((ngrams, ratios))
+    fit = fit_svm(examples, lambda: _vectorizer(*shared.value), len(ngrams) + 1, cost)
+    model = QualityModel(ngrams, ratios, fit.weights)
 
-    unseen = spread(sample.where(is_spare)).select("number", model.margin(), "label").toArrow()
+    unseen = sample.where(is_spare).select("number", model.margin(), "label").toArrow()
     slope, offset = fit_curve(*(part.to_numpy() for part in unseen.sort_by("number").columns[1:]))
     return replace(model, slope=slope, offset=offset)
 
@@ -162,13 +164,12 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
         .withColumn("number", F.row_number().over(Window.orderBy(*by_hash)) - 1)
     )
     texts = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy("number", "label").agg(F.min("text").alias("text"))
+    sample = texts.groupBy("number", "label").agg(F.min("text").alias("text"))
+    return sample.repartition(math.ceil(max_rows / _EXAMPLES_PER_TASK), "number")
 
 
-def _vectorizer(
-    ngrams: np.ndarray, ratios: np.ndarray
-) -> Callable[[bytes], tuple[np.ndarray, np.ndarray]]:
-    """A function from a text to the positions and the values of the n-grams that it has."""
+def _vectorizer(ngrams: np.ndarray, ratios: np.ndarray) -> Vectorize:
+    """A function from a text to its n-grams' positions and values, and a last 1 for the bias."""
     ngrams_of, positions = NgramHasher(), np.full(1 << HASH_BITS, -1, np.int32)
     positions[ngrams] = np.arange(len(ngrams))
 
@@ -176,22 +177,7 @@ def _vectorizer(
         found = positions.take(ngrams_of(text))
         found = found[found >= 0]
         values = ratios.take(found)
-        return found, values / (math.sqrt(values @ values) or 1)
+        values = values / (math.sqrt(values @ values) or 1)
+        return np.append(found, len(ngrams)), np.append(values, 1.0)
 
     return vectorize
-
-
-def _vectors(examples: DataFrame, ngrams: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """The examples as the machine takes them. A last feature that is always 1 carries the bias."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectorize = _vectorizer(ngrams, ratios)
-        for piece in pieces(batches):
-            vectors = list(map(vectorize, piece["text"].to_pylist()))
-            features = [np.append(at, len(ngrams)).astype(np.int32) for at, _ in vectors]
-            values = [np.append(own, 1).astype(np.float32) for _, own in vectors]
-            columns = [piece["number"], piece["label"], pa.array(features), pa.array(values)]
-            yield pa.record_batch(columns, ["number", "label", "features", "values"])
-
-    schema = "number int, label int, features array<int>, values array<float>"
-    return stored(examples.mapInArrow(build, schema))

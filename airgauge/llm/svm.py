@@ -10,16 +10,14 @@ works on a bounded set: the examples on the margin and those with the largest sh
 block minimisation, after Chang and Roth). Tasks keep nothing between rounds and may be lost.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from airgauge.llm.frames import arrow_schema
+from airgauge.llm.frames import arrow_schema, pieces
 
 # A working set closes with the example that brings it to so many feature values.
 WORKING_VALUES = 1 << 21
@@ -28,9 +26,15 @@ MAX_ROUNDS = 100
 
 # A working set is settled once no multiplier's slope is steeper than this.
 _FLAT = 1e-3
+
+# What is left of a weight whose examples have all gone back to a multiplier of zero.
+_ROUNDING = 1e-14
+
+_MEASURED = "number int, size int, margin double"
 _STEP = "multipliers array<double>, features array<int>, weights array<double>"
 
 SparseRow = tuple[np.ndarray, np.ndarray]
+Vectorize = Callable[[bytes], SparseRow]
 
 
 @dataclass(frozen=True)
@@ -45,6 +49,7 @@ class Fit:
 
 def fit_svm(
     examples: DataFrame,
+    make_vectorizer: Callable[[], Vectorize],
     dimensions: int,
     cost: float = 1.0,
     tolerance: float = 0.01,
@@ -52,15 +57,17 @@ def fit_svm(
 ) -> Fit:
     """Fit a stored table of examples until the duality gap is within ``tolerance``.
 
-    An example has a ``number`` of its own, a ``label`` of 0 or 1, distinct ``features`` below
-    ``dimensions`` and their ``values``, not all zero. Only a few numbers per example and per
-    dimension are collected, never the examples. Without any, all weights are zero.
+    An example has a ``number`` of its own, a ``label`` of 0 or 1 and a binary ``text``. Each task
+    calls ``make_vectorizer`` for a function from a text to its distinct features below
+    ``dimensions`` and their values, not all zero. Vectors outweigh their texts, so they are never
+    stored or moved.
+
+    Only a few numbers per example and per dimension are collected. Without examples, all weights
+    are zero.
     """
-    listed = examples.select("number", F.size("features")).toArrow().sort_by("number")
-    numbers, sizes = (column.to_numpy() for column in listed.columns)
-    weights, (multipliers, margins) = np.zeros(dimensions), np.zeros((2, len(numbers)))
-    context = examples.sparkSession.sparkContext
-    shared = context.broadcast(weights)
+    passes, weights = _Passes(examples, make_vectorizer), np.zeros(dimensions)
+    numbers, sizes, margins = passes.measure(weights)
+    multipliers = np.zeros(len(numbers))
     for rounds in range(MAX_ROUNDS):
         losses = cost * np.maximum(0, 1 - margins)
         shares = losses + multipliers * (margins - 1)
@@ -70,11 +77,10 @@ def fit_svm(
 
         on_margin = (0 < multipliers) & (multipliers < cost)
         chosen = _working_set(shares, margins, on_margin, sizes, working_values)
-        step = _descend_on(examples, numbers[chosen], multipliers[chosen], shared, cost)
+        step = passes.descend_on(numbers[chosen], multipliers[chosen], weights, cost)
         multipliers[chosen], moved, new_weights = step
-        weights[moved] = new_weights
-        shared = context.broadcast(weights)
-        margins = _margins(examples, shared)
+        weights[moved] = np.where(np.abs(new_weights) > _ROUNDING * cost, new_weights, 0)
+        *_, margins = passes.measure(weights)
     raise RuntimeError(f"The duality gap was still {gap:.2g} after {MAX_ROUNDS} rounds.")
 
 
@@ -98,7 +104,7 @@ def descend(
             if old == 0 and slope > 0 or old == cost and slope < 0:
                 continue
             multipliers[at] = min(max(old - slope / curvatures[at], 0.0), cost)
-            weights[features] = own + values * np.float64(multipliers[at] - old)
+            weights[features] = own + values * (multipliers[at] - old)
             steepest = max(steepest, abs(slope))
             free.append(at)
         if steepest < _FLAT and len(active) == len(rows):
@@ -117,40 +123,57 @@ def _working_set(
     return np.sort(order[np.cumsum(sizes[order]) - sizes[order] < room])
 
 
-def _descend_on(
-    examples: DataFrame,
-    numbers: np.ndarray,
-    multipliers: np.ndarray,
-    weights: Broadcast,
-    cost: float,
-) -> list[np.ndarray]:
-    """These examples' new multipliers, the features whose weights moved, and their new weights."""
-    types = arrow_schema(_STEP)
-
-    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if rows := [row for batch in batches for row in _signed_rows(batch)]:
-            new_weights, new_multipliers = descend(rows, weights.value, multipliers, cost)
-            moved = np.flatnonzero(new_weights != weights.value).astype(np.int32)
-            yield pa.record_batch([[new_multipliers], [moved], [new_weights[moved]]], schema=types)
-
-    wanted = examples.sparkSession.createDataFrame(pa.table({"number": numbers}))
-    chosen = examples.join(wanted, "number", "left_semi").repartition(1)
-    step = chosen.sortWithinPartitions("number").mapInArrow(improve, _STEP).toArrow()
-    return [column[0].values.to_numpy() for column in step.columns]
-
-
-def _margins(examples: DataFrame, weights: Broadcast) -> np.ndarray:
-    """``y w·x`` of all examples, in the order of their numbers."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            margins = [weights.value.take(at) @ values for at, values in _signed_rows(batch)]
-            yield pa.record_batch({"number": batch["number"], "margin": np.array(margins)})
-
-    measured = examples.mapInArrow(measure, "number int, margin double").toArrow()
-    return measured.sort_by("number")["margin"].to_numpy()
-
-
-def _signed_rows(batch: pa.RecordBatch) -> Iterator[SparseRow]:
-    for label, features, values in zip(batch["label"], batch["features"], batch["values"]):
-        yield features.values.to_numpy(), values.values.to_numpy() * (2 * label.as_py() - 1)
+@dataclass(frozen=True)
+class _Passes:
+    """The two kinds of Spark job that a fit consists of."""
+
+    examples: DataFrame
+    make_vectorizer: Callable[[], Vectorize]
+
+    def measure(self, weights: np.ndarray) -> list[np.ndarray]:
+        """All examples' numbers in order, how many features each has, and its ``y w·x``."""
+        make_vectorizer, types = self.make_vectorizer, arrow_schema(_MEASURED)
+        unpack = _packed(weights)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vectorize, current = make_vectorizer(), unpack()
+            for piece in pieces(batches):
+                rows = list(_signed_rows(piece, vectorize))
+                margins = [current.take(at) @ values for at, values in rows]
+                sizes = [len(at) for at, _ in rows]
+                yield pa.record_batch([piece["number"], sizes, margins], schema=types)
+
+        measured = self.examples.mapInArrow(run, _MEASURED).toArrow().sort_by("number")
+        return [column.to_numpy() for column in measured.columns]
+
+    def descend_on(
+        self, numbers: np.ndarray, multipliers: np.ndarray, weights: np.ndarray, cost: float
+    ) -> list[np.ndarray]:
+        """These examples' new multipliers, the features whose weights moved, and those weights."""
+        make_vectorizer, types = self.make_vectorizer, arrow_schema(_STEP)
+        unpack = _packed(weights)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vectorize, current = make_vectorizer(), unpack()
+            if rows := [row for batch in batches for row in _signed_rows(batch, vectorize)]:
+                improved, new_multipliers = descend(rows, current, multipliers, cost)
+                moved = np.flatnonzero(improved != current).astype(np.int32)
+                yield pa.record_batch([[new_multipliers], [moved], [improved[moved]]], schema=types)
+
+        wanted = self.examples.sparkSession.createDataFrame(pa.table({"number": numbers}))
+        chosen = self.examples.join(wanted, "number", "left_semi").repartition(1)
+        step = chosen.sortWithinPartitions("number").mapInArrow(run, _STEP).toArrow()
+        return [column[0].values.to_numpy() for column in step.columns]
+
+
+def _packed(weights: np.ndarray) -> Callable[[], np.ndarray]:
+    """A function that gives a task the weights. Most are zero, and only the others travel."""
+    size, used = len(weights), np.flatnonzero(weights).astype(np.int32)
+    values = weights[used]
+    return lambda: np.bincount(used, values, size).astype(np.float64)
+
+
+def _signed_rows(batch: pa.RecordBatch, vectorize: Vectorize) -> Iterator[SparseRow]:
+    for label, text in zip(batch["label"].to_pylist(), batch["text"]):
+        features, values = vectorize(text.as_py())
+        yield features, values if label else -values

@@ -13,7 +13,7 @@ from tests.llm.support import ODD_ROWS, corpus, odd_corpus, prose
 from tests.support import assert_same_table, frame, rows_of
 
 LABELS = "doc_id bigint, quality int"
-EXAMPLES = "number int, label int, features array<int>, values array<float>"
+EXAMPLES = "number int, label int, text binary"
 
 
 def junk(seed, words):
@@ -82,13 +82,14 @@ def test_ratios_are_those_of_naive_bayes_on_indicators(spark):
 @pytest.mark.parametrize("working_values", [10_000, 500])
 def test_the_solver_reaches_the_optimum_of_a_dense_method(spark, working_values):
     generator, cost = np.random.default_rng(0), 0.05
-    x = generator.normal(size=(150, 40)).astype(np.float32) * (generator.random((150, 40)) < 0.2)
+    x = generator.normal(size=(150, 40)) * (generator.random((150, 40)) < 0.2)
     x[:, -1] = 1
     labels = (x[:, :5].sum(axis=1) + generator.normal(size=150) > 0).astype(int)
-    rows = [(n, labels[n], np.flatnonzero(own).tolist(), own[own != 0]) for n, own in enumerate(x)]
-    fit = svm.fit_svm(frame(spark, EXAMPLES, rows), 40, cost, 1e-3, working_values)
+    examples = frame(spark, EXAMPLES, [(n, labels[n], bytes([n])) for n in range(150)])
+    vectors = {bytes([n]): (own.nonzero()[0], own[own != 0]) for n, own in enumerate(x)}
+    fit = svm.fit_svm(examples, lambda: vectors.get, 40, cost, 1e-3, working_values)
 
-    signed = x.astype(float) * (2 * labels - 1)[:, None]
+    signed = x * (2 * labels - 1)[:, None]
     kernel, multipliers = signed @ signed.T, np.zeros(150)
     step = 1 / np.linalg.norm(kernel, 2)
     for _ in range(20_000):
@@ -104,8 +105,9 @@ def test_the_solver_reaches_the_optimum_of_a_dense_method(spark, working_values)
 
 def test_a_solver_that_does_not_settle_says_so(spark, monkeypatch):
     monkeypatch.setattr(svm, "MAX_ROUNDS", 1)
+    vectors = {b"": (np.zeros(1, int), np.ones(1))}
     with pytest.raises(RuntimeError, match="gap"):
-        svm.fit_svm(frame(spark, EXAMPLES, [(0, 1, [0], [1.0])]), 1)
+        svm.fit_svm(frame(spark, EXAMPLES, [(0, 1, b"")]), lambda: vectors.get, 1)
 
 
 def test_the_curve_is_recovered_from_many_examples_and_assumed_without_any():
@@ -124,7 +126,7 @@ def test_new_texts_of_any_length_get_the_score_of_the_formula(spark, model):
     assert predicted == (0,) * 6 + (1,) * 6
     for text, score in zip(texts, scores):
         vector = np.isin(model.ngrams, token_ngrams.NgramHasher()(text.encode())) * model.ratios
-        margin = model.weights @ vector / np.linalg.norm(vector) + model.bias
+        margin = model.weights @ np.append(vector / np.linalg.norm(vector), 1)
         assert score == pytest.approx(1 / (1 + np.exp(-model.slope * margin - model.offset)))
 
 
