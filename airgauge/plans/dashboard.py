@@ -18,7 +18,7 @@ from airgauge.settings import HISTORY_TABLE, MIN_SAMPLES
 from airgauge.sinks import reports
 from airgauge.sinks.page_stores import VintageCache
 from airgauge.sinks.tables import write_once
-from airgauge.sources.tables import read_kpi_type, read_naming, read_table
+from airgauge.sources.tables import read_naming, read_replies, read_table
 from airgauge.workspace import materialize, read_marker, scratch_folder, write_marker
 
 
@@ -103,7 +103,7 @@ def dashboard_refresh(
     keep, naming = partial(_keep_stage, run_folder), _naming_of_run(spark, data_dir, run_folder)
 
     def build_snapshots() -> DataFrame:
-        readings = usable_readings(table("kpi_responses"), read_kpi_type(spark, data_dir))
+        readings = usable_readings(*read_replies(spark, data_dir))
         return keep("snapshots", snapshots.daily_snapshot(readings, table("accounts")))
 
     new_days, digest, hits, release_notes = run_together(

@@ -9,14 +9,13 @@ from airgauge.operators import responses, snapshots
 from airgauge.operators.roster import keep_listed
 from airgauge.sinks.reports import write_snapshot
 from airgauge.sinks.tables import write_table
-from airgauge.sources.tables import read_kpi_type, read_naming, read_recent, read_table
+from airgauge.sources.tables import read_naming, read_replies, read_table
 from airgauge.workspace import materialize, scratch_folder
 
 
 def response_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the usable replies of listed accounts into flat readings."""
-    landed = read_table(spark, data_dir, "kpi_responses")
-    readings = responses.usable_readings(landed, read_kpi_type(spark, data_dir))
+    readings = responses.usable_readings(*read_replies(spark, data_dir))
     return keep_listed(readings, read_table(spark, data_dir, "accounts"), ["response_id"])
 
 
@@ -25,8 +24,8 @@ def response_validation(
 ) -> DataFrame:
     """Say for every reply whether it is usable, and write the broken ones to ``quarantine``."""
     output_dir = output_dir or scratch_folder(spark, "validation")
-    landed = read_table(spark, data_dir, "kpi_responses")
-    accounts, kpi_type = read_table(spark, data_dir, "accounts"), read_kpi_type(spark, data_dir)
+    landed, kpi_type = read_replies(spark, data_dir)
+    accounts = read_table(spark, data_dir, "accounts")
     judged = materialize(responses.validate_responses(landed, accounts, kpi_type))
     write_table(responses.broken_replies(judged), f"{output_dir}/quarantine")
     return judged.drop("observed_at", "status", "body")
@@ -45,14 +44,12 @@ def daily_snapshot(
     All dates are built unless ``before_date`` limits the run to the ``days`` before it.
     """
     output_dir = output_dir or scratch_folder(spark, "snapshots")
-    if before_date:
-        landed = read_recent(spark, data_dir, "kpi_responses", before_date, days)
-    else:
-        landed = read_table(spark, data_dir, "kpi_responses")
-    readings = responses.usable_readings(landed, read_kpi_type(spark, data_dir))
-    summed = snapshots.daily_snapshot(readings, read_table(spark, data_dir, "accounts"))
-    rows, naming = run_together(
-        spark, lambda: materialize(summed), lambda: read_naming(spark, data_dir)
-    )
+
+    def build() -> DataFrame:
+        readings = responses.usable_readings(*read_replies(spark, data_dir, before_date, days))
+        accounts = read_table(spark, data_dir, "accounts")
+        return materialize(snapshots.daily_snapshot(readings, accounts))
+
+    rows, naming = run_together(spark, build, lambda: read_naming(spark, data_dir))
     write_snapshot(rows, f"{output_dir}/snapshots", naming)
     return rows

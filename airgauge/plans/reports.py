@@ -25,7 +25,7 @@ from airgauge.sinks.reports import (
     write_kept_impact_reports,
 )
 from airgauge.sinks.tables import WholeTable, write_once, write_table
-from airgauge.sources.tables import read_kpi_type, read_naming, read_recent, read_table
+from airgauge.sources.tables import read_naming, read_replies, read_table
 from airgauge.workspace import materialize, scratch_folder
 
 SYNC_INTERVAL_DAYS = 7
@@ -38,9 +38,8 @@ def account_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_driver_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total every account's minutes per driver over the replies and the telemetry feed."""
-    landed = read_table(spark, data_dir, "kpi_responses")
     return poor.account_driver_rollup(
-        usable_readings(landed, read_kpi_type(spark, data_dir)),
+        usable_readings(*read_replies(spark, data_dir)),
         read_table(spark, data_dir, "telemetry"),
         read_table(spark, data_dir, "accounts"),
     )
@@ -192,5 +191,4 @@ def upgrade_savings(
 
 
 def _recent_readings(spark: SparkSession, data_dir: str, as_of: datetime, days: int) -> DataFrame:
-    landed = read_recent(spark, data_dir, "kpi_responses", as_of, days)
-    return usable_readings(landed, read_kpi_type(spark, data_dir))
+    return usable_readings(*read_replies(spark, data_dir, as_of, days))

@@ -20,7 +20,7 @@ from airgauge.operators.headers import normalize_headers, resolve_column
 from airgauge.operators.readings import union_by_name
 from airgauge.settings import LOOKBACK_DAYS, REPORT_PREFIX, SNAPSHOT_PREFIX
 from airgauge.sources.folders import Folder
-from airgauge.sources.tables import find_setting, load_window
+from airgauge.sources.tables import find_setting, load_feed
 
 _CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 
@@ -35,9 +35,7 @@ def scan_responses(
     lie in folders ``observed_date=<date>``, no line of another date is read.
     """
     reader = spark.read.format("json").schema(schemas.RESPONSES).option("mode", "FAILFAST")
-    if as_of is None:
-        return reader.load(path, recursiveFileLookup=True)
-    return load_window(spark, reader, path, as_of, days)
+    return load_feed(spark, reader, path, as_of, days)
 
 
 def scan_accounts(spark: SparkSession, path: str) -> DataFrame:

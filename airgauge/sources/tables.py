@@ -29,7 +29,7 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return _reader(spark, name).load(table_location(spark, data_dir, name))
+    return load_feed(spark, _reader(spark, name), table_location(spark, data_dir, name))
 
 
 def read_recent(
@@ -37,20 +37,45 @@ def read_recent(
 ) -> DataFrame:
     """The rows of a feed that were observed in the ``days`` before ``as_of``."""
     location = table_location(spark, data_dir, name)
-    return load_window(spark, _reader(spark, name), location, as_of, days)
+    return load_feed(spark, _reader(spark, name), location, as_of, days)
 
 
-def load_window(
-    spark: SparkSession, reader: DataFrameReader, location: str, as_of: date | datetime, days: int
+def read_replies(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date | datetime | None = None,
+    days: int = LOOKBACK_DAYS,
+) -> tuple[DataFrame, str]:
+    """The landed replies, all or those of the ``days`` before ``as_of``, and their KPI type.
+
+    If that type is not set, the days that are read decide it for a table that is divided by date.
+    """
+    location = table_location(spark, data_dir, "kpi_responses")
+    replies = load_feed(spark, _reader(spark, "kpi_responses"), location, as_of, days)
+    if _dated_folders(spark, location):
+        return replies, conventions.kpi_type_of(replies)
+    return replies, read_kpi_type(spark, data_dir)
+
+
+def load_feed(
+    spark: SparkSession,
+    reader: DataFrameReader,
+    location: str,
+    as_of: date | datetime | None = None,
+    days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
-    """As :func:`read_recent`, for a reader of any format that has a declared schema."""
-    dated = workspace.count_entries(spark, location, f"{DATE_COLUMN}=*")
-    places = [location]
-    # Whatever lies beside the dated folders may be of any date.
-    if dated and dated == workspace.count_entries(spark, location, "[!_.]*"):
+    """All rows or those of the ``days`` before ``as_of``, by a reader with a declared schema."""
+    dated = _dated_folders(spark, location)
+    if dated and dated < workspace.count_entries(spark, location, "[!_.]*"):
+        # What lies beside the dated folders may be of any date, and Spark would pass over it.
+        rows = reader.load(location, recursiveFileLookup=True)
+    elif dated and as_of:
         folders = [f"{location}/{DATE_COLUMN}={day}" for day in window_dates(as_of, days)]
-        places = [folder for folder in folders if workspace.exists(spark, folder)]
-    return filter_trailing_window(reader.load(places, recursiveFileLookup=True), as_of, days)
+        present = [folder for folder in folders if workspace.exists(spark, folder)]
+        rows = reader.load(present, basePath=location).drop(DATE_COLUMN)
+    else:
+        rows = reader.load(location).drop(DATE_COLUMN)
+    return filter_trailing_window(rows, as_of, days) if as_of else rows
 
 
 def read_stream(
@@ -97,10 +122,19 @@ def find_setting(
 def _commonest_in(
     spark: SparkSession, table: str, location: str, stamp: tuple, setting: str
 ) -> str | None:
-    """Jobs of one session share the answer for as long as the table keeps its ``stamp``."""
-    return conventions.commonest(_reader(spark, table).load(location), setting)
+    """Jobs of one session share the answer for as long as the table keeps its ``stamp``.
+
+    An inbox is no table, and may have its files at any depth.
+    """
+    in_table = load_feed(spark, _reader(spark, table), location)
+    return conventions.commonest(in_table, setting) or conventions.commonest(
+        _reader(spark, table).load(location, recursiveFileLookup=True), setting
+    )
 
 
 def _reader(spark: SparkSession, name: str) -> DataFrameReader:
-    reader = spark.read.format("parquet").schema(schemas.TABLES[name])
-    return reader.option("recursiveFileLookup", True)
+    return spark.read.format("parquet").schema(schemas.TABLES[name])
+
+
+def _dated_folders(spark: SparkSession, location: str) -> int:
+    return workspace.count_entries(spark, location, f"{DATE_COLUMN}=*")
