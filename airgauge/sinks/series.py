@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airgauge import workspace
-from airgauge.concurrency import run_together
+from airgauge.concurrency import request_each, run_together
 from airgauge.functions.columns import ColumnOrName
 from airgauge.layouts import Layout
 from airgauge.operators.headers import project_report_columns
@@ -29,7 +29,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_MOVES_AT_ONCE = 32
+_NAMES_AT_ONCE = 1000
 
 
 class Series:
@@ -133,8 +133,8 @@ class Series:
             own = workspace.partition_name(self.spark, "file_name", name)
             workspace.move(self.spark, f"{self.folder}/{own}", f"{archive}/{own}")
 
-        for rows in batched(names.toLocalIterator(), _MOVES_AT_ONCE):
-            run_together(self.spark, *[partial(move, name) for (name,) in rows])
+        for rows in batched(names.toLocalIterator(), _NAMES_AT_ONCE):
+            request_each(move, [name for (name,) in rows])
 
     def _count(self) -> str:
         return str(workspace.count_entries(self.spark, self.folder, "file_name=*"))

@@ -9,12 +9,14 @@ import math
 import secrets
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airgauge import workspace
+from airgauge.concurrency import request_each
 
 Combine = Callable[[DataFrame], DataFrame]
 Part = date | int | tuple
@@ -146,13 +148,15 @@ class DividedTable(_ParquetTable):
 
     def replace(self, rows: DataFrame, parts: Collection[Part]) -> None:
         """Make ``rows`` the whole content of their own parts and of ``parts``."""
-        before = {path: workspace.entries(self.spark, path) for path in self._stored_folders(parts)}
+        folders = list(map(self.folder_of, parts))
+        list_files = partial(workspace.entries, self.spark)
+        before = request_each(list_files, folders)
         writer = self._by_part(rows).write.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.by).parquet(self.folder, mode="overwrite")
 
         # Spark leaves a part alone if it gets no rows, which shows in its file names not changing.
-        for folder, files in before.items():
-            if workspace.entries(self.spark, folder) == files:
+        for folder, files, after in zip(folders, before, request_each(list_files, folders)):
+            if files and after == files:
                 write_table(self._empty().drop(*self.by), folder)
 
     def stage(self, step: int, parts: Collection[Part], combine: Combine) -> DataFrame:
