@@ -3,13 +3,13 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airgauge.session import session_settings
-from airgauge.workspace import scratch_folder
+from airgauge.workspace import scratch_folder, scratch_scope
 
 ROW_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 
@@ -73,8 +73,18 @@ def stored(rows: DataFrame) -> DataFrame:
 
     The table outlives any executor, so the shuffle files that led to it are released at once.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'corpus')}/rows"
+    return _store_in(scratch_folder(rows.sparkSession, "corpus"), rows)
+
+
+def stored_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """As ``stored(build())``, after which the scratch tables that ``build`` made are removed."""
+    folder = scratch_folder(spark, "corpus")
+    with scratch_scope(spark):
+        return _store_in(folder, build())
+
+
+def _store_in(scratch: str, rows: DataFrame) -> DataFrame:
+    spark, folder = rows.sparkSession, f"{scratch}/rows"
     with session_settings(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -84,7 +84,7 @@ def repeated_passages(
     whether a document has any of over 50 words, and ``n_repeated_words`` how many those cover.
     """
     docs = read_table(spark, data_dir, "documents")
-    in_words = stored(repeats.find_repeated_words(docs, words))
+    in_words = repeats.find_repeated_words(docs, words)
     covered = in_words.groupBy("doc_id").agg(F.max("n_repeated_words").alias("n_repeated_words"))
     removed = repeats.remove_repeats(docs, length).select(
         "doc_id",

@@ -18,7 +18,7 @@ costs time but never changes the result.
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import groupby, zip_longest
-from operator import add, itemgetter
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +37,14 @@ from airgauge.llm.frames import (
     pieces,
     row_key,
     stored,
+    stored_alone,
     text_bytes,
 )
 from airgauge.operators.scaling import spread
 
 ANCHOR_BYTES = 64
 MIN_LENGTH = 16
+MAX_GROUP = 1024
 
 # Bytes that are hashed or merged at once. Arrays of this many entries stay in a core's cache.
 BLOCK_BYTES = 1 << 16
@@ -54,7 +56,7 @@ _RANGES = f"key {ROW_KEY}, first int, end int"
 _SEGMENTS = f"{_RANGES}, anchor bigint, copies bigint"
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, max_group: int = 1024) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, max_group: int = MAX_GROUP) -> DataFrame:
     """Cut every byte that a repeated ``length``-byte string covers out of all its occurrences.
 
     One row per input row: ``doc_id``, ``n_bytes``, ``spans`` (the removed runs, as byte offsets
@@ -65,15 +67,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, max_group: int = 1024) ->
     A null text is empty, and long ones are searched whole. Null ids are passed on, and repeated
     rows are copies of each other. Other columns are ignored, and an empty table gives no rows.
     """
-    if length < MIN_LENGTH:
-        raise ValueError(f"Repeats must be at least {MIN_LENGTH} bytes long.")
-    texts = spread(docs.select("doc_id", "text")).select(
-        row_key().alias("key"), text_bytes().alias("text")
-    )
-    lone = stored(_joined_up(_with_lone_anchors(texts, length)))
-    suspects = _with_stretches(texts, lone, length).where(F.size("stretches") > 0)
-    groups = _bounded_groups(_segments(suspects, length, with_text=True), length, max_group)
-    unique = lone.unionByName(_unique_by_merging(groups, length))
+    texts = _keyed_texts(docs)
+    unique = _unique_windows(texts, length, max_group)
 
     def cut_out(key: dict, text: bytes, stretches: list[dict]) -> tuple:
         starts, ends = [], []
@@ -98,19 +93,44 @@ def find_repeated_words(docs: DataFrame, words: int = 51) -> DataFrame:
     no difference. Odd rows and tables fare as in :func:`remove_repeats`.
     """
 
-    def coded(doc_id: int, text: bytes) -> tuple:
-        return doc_id, np.fromiter(map(xxh32_intdigest, text.split()), _WORD_CODE).tobytes()
+    def coded(key: dict, text: bytes) -> tuple:
+        codes = np.fromiter(map(xxh32_intdigest, text.split()), _WORD_CODE)
+        return key, codes.tobytes(), len(codes)
+
+    def with_stretch(so_far: Column, stretch: Column) -> Column:
+        # By chance, a match may take in some bytes of the words beside it.
+        first = F.greatest(F.ceil(stretch["first"] / size), so_far["end"])
+        end = F.floor((stretch["end"] + length - 1) / size)
+        return F.struct((so_far["words"] + end - first).alias("words"), end.alias("end"))
+
+    def search() -> DataFrame:
+        schema = f"key {ROW_KEY}, text binary, n_words bigint"
+        codes = stored(map_rows(_keyed_texts(docs), coded, schema))
+        unique = _edges_per_text(_unique_windows(codes, length, MAX_GROUP))
+        windows = F.greatest(F.col("n_words") * size - length + 1, F.lit(0)).cast("int")
+        nothing = F.struct(F.lit(0), F.lit(0)).cast("struct<words: bigint, end: bigint>")
+        covered = F.aggregate(_stretches(windows), nothing, with_stretch)["words"]
+        counted = codes.drop("text").join(unique, "key", "left")
+        return counted.select("key.doc_id", "n_words", covered.alias("n_repeated_words"))
 
-    texts = spread(docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text")))
-    codes = stored(map_rows(texts, coded, "doc_id bigint, text binary"))
     size = _WORD_CODE.itemsize
-    # By chance, a match may take in some bytes of the words beside it.
-    whole = F.transform("spans", lambda span: F.floor(span.end / size) - F.ceil(span.start / size))
-    return remove_repeats(codes, words * size).select(
-        "doc_id",
-        F.floor(F.col("n_bytes") / size).alias("n_words"),
-        F.aggregate(whole, F.lit(0).cast("bigint"), add).alias("n_repeated_words"),
-    )
+    length = words * size
+    return stored_alone(docs.sparkSession, search)
+
+
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    texts = spread(docs.select("doc_id", "text"))
+    return texts.select(row_key().alias("key"), text_bytes().alias("text"))
+
+
+def _unique_windows(texts: DataFrame, length: int, max_group: int) -> DataFrame:
+    """The ranges of the windows that start in one place only."""
+    if length < MIN_LENGTH:
+        raise ValueError(f"Repeats must be at least {MIN_LENGTH} bytes long.")
+    lone = stored(_joined_up(_with_lone_anchors(texts, length)))
+    suspects = _with_stretches(texts, lone, length).where(F.size("stretches") > 0)
+    groups = _bounded_groups(_segments(suspects, length, with_text=True), length, max_group)
+    return lone.unionByName(_unique_by_merging(groups, length))
 
 
 def _window_count(length: int) -> Column:
@@ -141,11 +161,14 @@ def _joined_up(ranges: DataFrame) -> DataFrame:
 
 def _with_stretches(texts: DataFrame, unique: DataFrame, length: int) -> DataFrame:
     """The texts with ``stretches``, the ranges of windows that are not among the unique ones."""
+    joined = texts.join(_edges_per_text(unique), "key", "left")
+    return joined.select("key", "text", _stretches(_window_count(length)).alias("stretches"))
+
+
+def _stretches(window_count: Column) -> Column:
+    """The ranges of a text's windows that lie between those of :func:`_edges_per_text`."""
     firsts = F.array_prepend(F.coalesce("end", F.array()), 0)
-    ends = F.array_append(F.coalesce("first", F.array()), _window_count(length))
-    return texts.join(_edges_per_text(unique), "key", "left").select(
-        "key", "text", _paired(firsts, ends).alias("stretches")
-    )
+    return _paired(firsts, F.array_append(F.coalesce("first", F.array()), window_count))
 
 
 def _with_lone_anchors(texts: DataFrame, length: int) -> DataFrame:
