@@ -38,19 +38,20 @@ def test_each_stage_acts_on_what_the_one_before_has_kept(spark, tiny_dir):
 
 
 @pytest.mark.parametrize(
-    "name, rows",
+    "name, rows, dropped",
     [
-        ("toxicity", 10),
-        ("exact_dedup", 7),
-        ("near_dedup", 9),
-        ("mix_sources", 25),
-        ("bpe_encode", 10),
+        ("toxicity", 10, set()),
+        ("exact_dedup", 7, {1, 2}),
+        ("near_dedup", 9, set()),
+        ("mix_sources", 25, {3}),
+        ("bpe_encode", 10, set()),
     ],
 )
-def test_odd_rows_and_an_empty_table(spark, tiny_dir, name, rows):
+def test_odd_rows_and_an_empty_table(spark, tiny_dir, name, rows, dropped):
     docs = odd_corpus(spark, ODD_ROWS)
     result = stored(STAGES[name](spark, docs, tiny_dir))
     assert result.count() == rows
+    assert {row[0] for row in ODD_ROWS} - {n for (n,) in rows_of(result, "doc_id")} == dropped
     if name != "bpe_encode":
         assert result.columns == docs.columns and result.subtract(docs).isEmpty()
     assert STAGES[name](spark, odd_corpus(spark, []), tiny_dir).isEmpty()
