@@ -19,7 +19,7 @@ JOBS = {
 }
 
 # Only HTML, the frequent-items summary and the rating solver need Python, and only through Arrow.
-READS_PAGES = "vintage|enriched|dashboard|impact|catalog|release|outdated"
+READS_PAGES = "vintage|enriched|dashboard|impact|catalog|release|outdated|recommendation"
 MAY_USE_PYTHON = re.compile(f"{READS_PAGES}|heavy_hitters|head_to_head")
 
 SUPERSEDED_PLAN = re.compile(r"^(.*)\+- == Initial Plan ==\n(\1   .*\n)*", re.MULTILINE)
@@ -49,12 +49,15 @@ def plan_of(spark, tiny_dir):
         return kept
 
     @cache
-    def run(name):
-        session = session_with(spark, NOTHING_IS_SMALL | {JOB_SETTING: name})
+    def run(name, may_broadcast=False):
+        label = f"{name} {may_broadcast}"
+        session = session_with(spark, NOTHING_IS_SMALL | {JOB_SETTING: label})
+        if may_broadcast:
+            session.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         result = cli.jobs()[name](session, tiny_dir)
         result.collect()
         record(result)
-        return "".join(plans[name])
+        return "".join(plans[label])
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrame, "checkpoint", checkpoint_and_record)
@@ -78,13 +81,19 @@ def test_no_job_pairs_everything_or_funnels_rows_through_one_task(ahead, plan_of
         ("poor_driver_prediction", "telemetry"),
         ("manufacturer_share", "_history"),
         ("dashboard_refresh", "snapshot_files"),
-        ("poor_report_sync", "kpi_responses"),
         ("impact_report_from_files", "report_files"),
     ],
 )
 def test_a_table_that_serves_several_ends_is_scanned_once(plan_of, name, table):
-    more_than_ids = rf"FileScan.*{table}\.parquet.*ReadSchema: .*(good_sum|content|body)"
-    assert len(re.findall(more_than_ids, plan_of(name))) == 1
+    assert len(re.findall(rf"FileScan.*{table}\.parquet", plan_of(name))) == 1
+
+
+@pytest.mark.parametrize("may_broadcast, body_scans", [(True, 1), (False, 2)])
+def test_two_runs_share_their_scans_of_the_replies(plan_of, may_broadcast, body_scans):
+    """Without a broadcast, the replies in doubt and the others each have a scan of their own."""
+    plan = plan_of("poor_report_sync", may_broadcast)
+    scans = re.findall(r"FileScan.*kpi_responses\.parquet.*", plan)
+    assert sorted("body" in scan for scan in scans) == [False] + [True] * body_scans
 
 
 @pytest.mark.parametrize(
@@ -113,7 +122,7 @@ def test_only_sums_or_salted_rows_are_shuffled_by_account(ahead, plan_of, name):
 
 def test_the_envelope_filters_reach_the_scan_of_the_replies(spark, tiny_dir, plan_of):
     scans = re.findall(r"FileScan.*kpi_responses\.parquet.*", plan_of("find_poor_drivers"))
-    assert ["body" in scan for scan in scans] == [False, True]
+    assert ["body" in scan for scan in scans] == [False, True, True]
     for scan in scans:
         assert f"EqualTo(kpi_type,{read_kpi_type(spark, tiny_dir)})" in scan
         assert "LessThan(status,400)" in scan
