@@ -29,6 +29,12 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# On a mounted disk, Hadoop would put a checksum beside every file. That costs as much as the file,
+# and makes a report unreadable once someone has edited it.
+_NO_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 _NAMES_AT_ONCE = 1000
 
 
@@ -122,7 +128,7 @@ class Series:
         ordered = together.sortWithinPartitions("file_name", *self.order)
         files = project_report_columns(ordered, self.layout, keep=["file_name"])
         writer = files.write.options(**CSV_OPTIONS, partitionOverwriteMode=overwrite_mode)
-        writer.partitionBy("file_name").csv(self.folder, mode="overwrite")
+        writer.options(**_NO_CHECKSUMS).partitionBy("file_name").csv(self.folder, mode="overwrite")
 
     def _retire(self, names: DataFrame) -> None:
         number = workspace.count_entries(self.spark, f"{self.folder}_retired")
