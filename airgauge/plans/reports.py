@@ -69,10 +69,10 @@ def poor_drivers(
 ) -> DataFrame:
     """Find the poor drivers and write one CSV per affected account to ``account_reports``."""
     output_dir = output_dir or scratch_folder(spark, "poor-drivers")
-    find = partial(find_poor_drivers, spark, data_dir, as_of=as_of, days=days, below=below)
+    flagged = find_poor_drivers(spark, data_dir, as_of=as_of, days=days, below=below)
     rows, names, naming = run_together(
         spark,
-        lambda: materialize(find()),
+        lambda: materialize(flagged),
         lambda: materialize(account_slugs(spark, data_dir)),
         lambda: read_naming(spark, data_dir),
     )

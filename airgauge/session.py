@@ -1,5 +1,6 @@
 """A Spark session tuned for these jobs. Results are the same on any other session."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -23,6 +24,9 @@ DEFAULTS = {
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a process for every local file that it writes.
+    DEFAULTS["spark.driver.defaultJavaOptions"] = "-Djdk.lang.Process.launchMechanism=vfork"
 
 
 def build_session(
