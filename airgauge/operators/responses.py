@@ -1,5 +1,7 @@
 """Decoding and validation of the KPI service's landed replies."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +24,18 @@ READINGS = """
 """
 
 # The names are read as variants, the only type that tells an explicit null from an absent field.
-BODY = """
-    struct<results: array<struct<
+RESULTS = """
+    array<struct<
         driverProvider: variant,
         driverVersion: variant,
         clientCount: bigint,
         types: array<struct<goodSum: bigint, criticalSum: bigint, warningSum: bigint>>
-    >>>
+    >>
 """
 
+# A field name that no body can know, and so none can imitate.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -56,20 +61,21 @@ def drop_failed_responses(responses: DataFrame) -> DataFrame:
 
 def decode_bodies(responses: DataFrame) -> DataFrame:
     """Add ``reply``: the decoded body, or null unless all of it is JSON of the declared shape."""
-    # Spark stops reading after the first JSON value. What may follow a value in an object may not
-    # follow the only element of an array, so a body that fits into both has nothing after it.
-    in_object = F.concat(F.lit('{"reply":'), "body", F.lit("}"))
-    in_array = F.concat(F.lit("["), "body", F.lit("]"))
+    # Spark stops reading after the first JSON value. The body is therefore put in a list before a
+    # seal, which can be the second and last element only if the body is exactly one value.
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f',{{"{_SEAL}":true}}]}}'))
 
     def if_sound(frame: Column) -> Column:
+        reply, seal = F.get(frame[_SEAL], 0), F.get(frame[_SEAL], 1)
         wrong_names = F.exists(
-            frame.reply.results,
+            reply.results,
             lambda result: _is_no_text(result.driverProvider) | _is_no_text(result.driverVersion),
         )
         has_shape = frame.corrupt.isNull() & ~F.coalesce(wrong_names, F.lit(False))
-        return F.when(has_shape & (F.json_array_length(in_array) == 1), frame.reply)
+        return F.when(has_shape & seal[_SEAL], reply.dropFields(_SEAL))
 
-    frame = F.from_json(in_object, f"reply {BODY}, corrupt string", _STRICT_JSON)
+    schema = f"{_SEAL} array<struct<results: {RESULTS}, {_SEAL}: boolean>>, corrupt string"
+    frame = F.from_json(sealed, schema, _STRICT_JSON)
     return evaluate_once(responses, "reply", using(frame, if_sound))
 
 

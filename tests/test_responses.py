@@ -25,6 +25,8 @@ BAD_BODIES = [
     '{"results":[{"types":[{}]}]}]',
     '{"results":[{"types":[{}]}]},{}',
     '{"results":[]}{"results":[]}',
+    '{"results":[{"types":[{}]}]}],"x":[{}',
+    '{"results":[{"types":[{}]}]},{}]}',
     '[{"results":[]}]',
     "{'results':[]}",
     '{"results":{}}',
