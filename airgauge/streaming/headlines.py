@@ -121,7 +121,11 @@ class Scorecard(_ScorecardJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.sums.apply(batch)
-        self._publish(self.sums.label_sums(), self.sums.lost_minutes())
+        run_together(
+            self.spark,
+            lambda: self._publish(self.sums.label_sums(), self.sums.lost_minutes()),
+            lambda: write_csv_report(self.rejected_files(), f"{self.output_dir}/rejected_files"),
+        )
 
     def rejected_files(self) -> DataFrame:
         """The files whose latest version cannot count, each with the reason."""

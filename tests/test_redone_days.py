@@ -110,6 +110,8 @@ def test_the_stream_equals_the_batch_scorecard_of_its_folder(spark, tmp_path, ou
     assert follow({f"_north/{MONDAY}": redone}) == ([("1", 100), ("2", 99)], 100)
     (history / TUESDAY).unlink()
     assert follow({f"_north/{MONDAY}": "Critical Sum\n7"}) == ([], 7)
+    _, rejected = csv_lines(f"{out}/stream_scorecard/rejected_files")
+    assert rejected[1:] == [f"{history}/_north", MONDAY, "no_percent"]
 
 
 def test_a_running_stream_notices_a_day_that_is_redone(spark, tmp_path, out):
