@@ -132,9 +132,9 @@ def impact_report(
 
     With an ``output_dir``, one CSV per account is written to ``impact_reports``.
     """
-    flagged = find_poor_drivers(spark, data_dir, as_of=as_of, days=days, below=below)
+    find = partial(find_poor_drivers, spark, data_dir, as_of=as_of, days=days, below=below)
     flagged, enriched = run_together(
-        spark, lambda: materialize(flagged), lambda: enriched_scorecard(spark, data_dir, output_dir)
+        spark, lambda: materialize(find()), lambda: enriched_scorecard(spark, data_dir, output_dir)
     )
     report = impact.impact_report(flagged, enriched, above, order)
     if output_dir:
