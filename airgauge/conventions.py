@@ -90,5 +90,5 @@ def _evidence(setting: str) -> Column:
     if setting == PREFIX_SETTING:
         return F.regexp_extract("file_name", r"\A(.*?)_[0-9]{4}-[0-9]{2}-[0-9]{2}", 1)
     cells = F.split(F.substring_index("content", "\n", 1), ",")
-    bare = F.transform(cells, lambda cell: F.btrim(cell, F.lit('﻿"\r')))
+    bare = F.transform(cells, lambda cell: F.btrim(cell, F.lit('\ufeff"\r')))
     return F.coalesce(F.get(F.filter(bare, lambda cell: cell.endswith("(%)")), 0), F.lit(""))

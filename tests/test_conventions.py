@@ -20,7 +20,7 @@ from tests.support import (
 )
 
 FILES = {
-    "day_sum_2024-07-01.csv": '﻿"Fine (%)",Driver\r\n9%,1',
+    "day_sum_2024-07-01.csv": '\ufeff"Fine (%)",Driver\r\n9%,1',
     "day_sum_2024-07-02_processed.csv": "Driver,Fine (%)\r\n1,9%",
     "day_sum_2024-07-03.csv": "driver,fine (%)\n1,9%",
     "a_copy_2024-07-01.csv": "Driver\n1",
