@@ -3,7 +3,8 @@
 Rows count however late they come, and a late one may join or split stretches found earlier. Both
 jobs therefore file what they know by bucket of accounts and by the week in which it was settled. A
 row can only unsettle what was settled for its account at or after its own time, so a batch redoes
-those weeks of its own accounts and leaves the files of other buckets and older weeks alone.
+those weeks of its own accounts. Of the evidence, it appends just the rows that came out differently.
+The much smaller table of alerts keeps no superseded rows, and is rewritten where an alert changed.
 """
 
 from abc import abstractmethod
@@ -20,6 +21,7 @@ from airgauge.operators.readings import union_by_name
 from airgauge.operators.responses import has_failed
 from airgauge.operators.scaling import join_lookup
 from airgauge.operators.sequences import count_so_far, with_next_match
+from airgauge.sinks.change_log import ChangeLog, changes_between, rows_holding
 from airgauge.sinks.tables import DividedTable, key_bucket
 from airgauge.streaming.job import StreamJob
 from airgauge.workspace import materialize
@@ -47,15 +49,15 @@ OUTAGES = """
 
 
 class _AlertJob(StreamJob):
-    """Keeps a table of evidence and a table of the alerts that follow from it, week by week."""
+    """Keeps a log of evidence and a table of the alerts that follow from it, week by week."""
 
     def _keep(
         self, evidence: tuple[str, str], alerts: tuple[str, str], buckets: int | None
     ) -> None:
         """Open the two tables, each given by its name and its columns."""
         self.evidence, self.alerts = [
-            DividedTable(self.spark, f"{self.output_dir}/{name}", schema, "bucket", "settled_week")
-            for name, schema in (evidence, alerts)
+            table(self.spark, f"{self.output_dir}/{name}", schema, "bucket", "settled_week")
+            for table, (name, schema) in ((ChangeLog, evidence), (DividedTable, alerts))
         ]
         self._bucket = key_bucket(self.spark, self.alerts.folder, "account_id", buckets)
 
@@ -72,30 +74,32 @@ class _AlertJob(StreamJob):
         """The alerts, each under the week of its evidence."""
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.evidence.fold_if_due(batch_id)
         first_week = utc_week(F.min(self._reach())).alias("since")
         touched = materialize(batch.groupBy("account_id").agg(first_week))
         reaches = touched.groupBy(self._bucket).agg(F.min("since")).collect()
         if not reaches:
             return
 
-        def unsettled(table: DividedTable) -> list[tuple[int, date]]:
-            return [(at, week) for at, since in reaches for week in table.dates(since, within=at)]
+        weeks = [(at, week) for at, since in reaches for week in self.evidence.dates(since, at)]
+        stored = self.evidence.entries(weeks, before=batch_id)
+        marked = join_lookup(stored, touched, ["account_id"], stored.columns)
+        in_reach = marked.where(F.col("settled_week") >= F.col("since")).drop("since")
+        reopened = materialize(rows_holding(in_reach))
+        redone = self._settle(union_by_name(reopened.drop("bucket"), batch))
+        redone = materialize(redone.withColumn("bucket", self._bucket).select(reopened.columns))
 
-        def settle(stored: DataFrame) -> DataFrame:
-            marked = join_lookup(stored, touched, ["account_id"], stored.columns, how="left")
-            is_open = F.coalesce(F.col("settled_week") >= F.col("since"), F.lit(False))
-            reopened = marked.where(is_open).drop("bucket", "since")
-            redone = self._settle(union_by_name(reopened, batch))
-            return union_by_name(marked.where(~is_open), redone.withColumn("bucket", self._bucket))
+        def alerts_in(evidence: DataFrame) -> DataFrame:
+            return self._alerts_in(evidence).withColumn("bucket", self._bucket)
 
-        weeks = unsettled(self.evidence)
-        settled = self.evidence.stage(batch_id, weeks, settle)
-        alerts = self._alerts_in(settled).withColumn("bucket", self._bucket)
-        run_together(
+        changed, _ = run_together(
             self.spark,
-            lambda: self.evidence.replace(settled, weeks),
-            lambda: self.alerts.replace(alerts, unsettled(self.alerts)),
+            lambda: self.alerts.parts_of(changes_between(alerts_in(reopened), alerts_in(redone))),
+            lambda: self.evidence.record(changes_between(reopened, redone), batch_id),
         )
+        if changed:
+            current = rows_holding(self.evidence.entries(changed, before=batch_id + 1))
+            self.alerts.replace(alerts_in(current), changed)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("bucket", "settled_week")
