@@ -6,22 +6,33 @@ longest prefix that it shares with the query, and then ascends all trees in step
 scoring the vectors that come into range. It stops once a vector as near as its last neighbour would
 have come up with the chance ``recall``, so that chance holds on any data and at any size.
 
-The vectors are dealt into shards of bounded size, and every block of queries visits every shard.
+The vectors are divided into shards by a hash prefix, and each shard has a forest of its own. A query
+starts in its own shard. In further passes it visits more and more others, but only those in which
+something nearer than its last neighbour is still likely; see :mod:`airgauge.llm.routing`. The closer
+the neighbours, the fewer those are. Among vectors without any structure, they are most shards.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from airgauge.llm.arrays import distinct, ranges
-from airgauge.llm.frames import arrow_schema
+from airgauge.llm.frames import arrow_schema, map_rows, pieces, stored
+from airgauge.llm.routing import leanings_of, likeliest_prefixes, prefix_bits, prefix_of
+from airgauge.operators.scaling import join_lookup
 
 HASH_BITS = 48
 QUERY_BLOCK_ROWS = 8192
 
+# With every pass, the number of shards that a query may have visited grows by this factor.
+WIDENING = 8
+
+_SHARD = ["dimensions", "prefix"]
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -43,9 +54,18 @@ class Forest:
         return hashes | np.arange(self.trees)[:, None] << HASH_BITS
 
     def search(
-        self, own_id: int, query: np.ndarray, hashes: np.ndarray, k: int, recall: float
+        self,
+        own_id: int,
+        query: np.ndarray,
+        hashes: np.ndarray,
+        k: int,
+        recall: float,
+        to_beat: float = -math.inf,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the ``k`` nearest vectors found for a query with these hashes."""
+        """The ids and cosines of the ``k`` nearest vectors found for a query with these hashes.
+
+        Vectors with a cosine below ``to_beat`` are neither looked for nor returned.
+        """
         low = high = np.searchsorted(self.sorted, hashes)
         beside = self.sorted.take(np.array([low - 1, low]), mode="clip")
         unmatched = min(HASH_BITS, int((beside ^ hashes).min()).bit_length())
@@ -61,11 +81,12 @@ class Forest:
 
             # Unlike a matrix product, this gives equal vectors exactly equal scores.
             cosines = np.einsum("ij,j->i", self.vectors[rows], query) / (self.norms[rows] * norm)
-            near = cosines >= (scores[-1] if len(scores) == k else -np.inf)
+            near = cosines >= to_beat
             ids, scores = np.append(ids, self.ids[rows[near]]), np.append(scores, cosines[near])
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-            if len(ids) == k and self._miss_chance(scores[-1], HASH_BITS - free_bits) < 1 - recall:
+            to_beat = scores[-1] if len(ids) == k else to_beat
+            if self._miss_chance(to_beat, HASH_BITS - free_bits) < 1 - recall:
                 break
         return ids, scores
 
@@ -85,44 +106,39 @@ def nearest_neighbours(
     """Each query's ``k`` nearest other vectors: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. The score is the cosine in double precision, and
-    ties go to the smaller id. With ``recall`` 1 every vector is scored, and the result is exact.
+    ties go to the smaller id. With ``recall`` 1 every vector is scored, and the result is exact. A
+    shard with more than ``shard_rows`` vectors, such as a crowd of copies, is searched in parts.
 
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite number,
     take no part. Only vectors of equal length are compared. Of rows that share an id, the greatest
     vector counts. Other columns are ignored, and an empty table gives no rows.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
-    shards = max(1, math.ceil(vectors.count() / shard_rows))
-    blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK_ROWS))
-    types = arrow_schema(_FOUND)
-
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> GroupedData:
-        rows = rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-        return rows.select(
-            "*",
-            F.size("embedding").alias("dimensions"),
-            F.pmod(F.hash("vec_id"), F.lit(parts)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other),
-        ).groupBy("dimensions", "shard", "block")
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not shard.num_rows or not block.num_rows:
-            return types.empty_table()
-        forest = Forest(shard["vec_id"].to_numpy(), _matrix(shard), trees)
-        own_ids, asked = block["vec_id"].to_numpy(), _matrix(block)
-        searches = zip(own_ids, asked, forest.hashes(asked).T)
-        ids, scores = zip(*(forest.search(*query, k, recall) for query in searches))
-        query_ids = np.repeat(own_ids, list(map(len, ids)))
-        return pa.table([query_ids, np.concatenate(ids), np.concatenate(scores)], schema=types)
+    bits = prefix_bits(_usable(vectors).count(), shard_rows)
+    index = stored(_placed(vectors, bits).drop("leanings"))
+    shards = stored(index.groupBy(_SHARD).agg(F.ceil(F.count("*") / shard_rows).alias("parts")))
+    asked = stored(_placed(queries, bits).drop("prefix"))
 
+    # A neighbour is found if its shard is visited and the search there reaches it.
+    step_recall = math.sqrt(recall)
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        dealt(vectors, "shard", shards, "block", blocks)
-        .cogroup(dealt(queries, "block", blocks, "shard", shards))
-        .applyInArrow(search, _FOUND)
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    rank = F.row_number().over(nearest_first).alias("rank")
+    best = vectors.sparkSession.createDataFrame(arrow_schema(f"{_FOUND}, rank int").empty_table())
+    unfinished, visited = asked, 0
+    while visited < 1 << bits:
+        limit = max(1, visited * WIDENING)
+        last = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS to_beat")
+        unfinished = unfinished.join(last, "vec_id", "left")
+        routes = stored(_routes(unfinished, visited, limit, step_recall))
+        if routes.isEmpty():
+            break
+        visits = routes.join(asked, "vec_id").select(
+            "vec_id", "embedding", "floor", "dimensions", F.explode("prefixes").alias("prefix")
+        )
+        found = _search_shards(index, shards, visits, k, step_recall, trees)
+        found = found.unionByName(best.drop("rank"))
+        best = stored(found.select("*", rank).where(F.col("rank") <= k))
+        unfinished, visited = routes.where(F.size("prefixes") == limit - visited), limit
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -132,6 +148,66 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
     return exact.join(hits, ["query_id", "vec_id"], "left").agg(share).first()[0]
 
 
+def _placed(rows: DataFrame, bits: int) -> DataFrame:
+    """Each id's vector with its ``leanings`` and its shard, ``dimensions`` and ``prefix``."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            for dimensions in piece["dimensions"].unique():
+                alike = pa.table(piece.filter(pc.equal(piece["dimensions"], dimensions)))
+                vectors = _matrix(alike)
+                leanings = leanings_of(vectors / _norms(vectors)[:, None], bits)
+                lists = pa.ListArray.from_arrays(np.arange(len(alike) + 1) * bits, leanings.ravel())
+                alike = alike.append_column("prefix", pa.array(prefix_of(leanings)))
+                yield from alike.append_column("leanings", lists).to_batches()
+
+    once = _usable(rows).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    sized = once.withColumn("dimensions", F.size("embedding"))
+    return sized.mapInArrow(place, f"{sized.schema.toDDL()}, prefix bigint, leanings array<double>")
+
+
+def _routes(queries: DataFrame, visited: int, limit: int, recall: float) -> DataFrame:
+    """The queries that have more shards to visit, with the ``prefixes`` of the next ones."""
+
+    def route(vec_id: int, leanings: list[float], to_beat: float | None) -> tuple:
+        prefixes = likeliest_prefixes(np.array(leanings), to_beat, recall, limit)
+        return vec_id, leanings, to_beat, prefixes[visited:]
+
+    schema = "vec_id bigint, leanings array<double>, floor double, prefixes array<bigint>"
+    routes = map_rows(queries.select("vec_id", "leanings", "to_beat"), route, schema)
+    return routes.where(F.size("prefixes") > 0)
+
+
+def _search_shards(
+    index: DataFrame, shards: DataFrame, visits: DataFrame, k: int, recall: float, trees: int
+) -> DataFrame:
+    """What each visit finds. A task gets one part of a shard and one block of its visitors."""
+    types = arrow_schema(_FOUND)
+    blocks = F.ceil(F.count("*") / QUERY_BLOCK_ROWS).alias("blocks")
+    visited = stored(visits.groupBy(_SHARD).agg(blocks).join(shards, _SHARD))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        return join_lookup(rows, visited, _SHARD, ["vec_id"]).select(
+            *rows.columns,
+            F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+        ).groupBy(*_SHARD, "part", "block")
+
+    def search(part: pa.Table, block: pa.Table) -> pa.Table:
+        if not part.num_rows or not block.num_rows:
+            return types.empty_table()
+        forest = Forest(part["vec_id"].to_numpy(), _matrix(part), trees)
+        own_ids, asked = block["vec_id"].to_numpy(), _matrix(block)
+        floors = block["floor"].fill_null(-math.inf).to_numpy()
+        searches = zip(own_ids, asked, forest.hashes(asked).T, floors)
+        ids, scores = zip(*(forest.search(*query, k, recall, floor) for *query, floor in searches))
+        query_ids = np.repeat(own_ids, list(map(len, ids)))
+        return pa.table([query_ids, np.concatenate(ids), np.concatenate(scores)], schema=types)
+
+    together = dealt(index, "part", "block").cogroup(dealt(visits, "block", "part"))
+    return together.applyInArrow(search, _FOUND)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     not_zero = F.exists("embedding", lambda value: value != 0)

@@ -1,9 +1,11 @@
 """Nearest neighbours, against brute force."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from airgauge.llm import forest, queries
+from airgauge.llm import forest, queries, routing
 from airgauge.llm.tables import read_table
 from tests.support import assert_same_table, frame, rows_of
 
@@ -51,6 +53,40 @@ def test_a_search_among_clusters_scores_few_vectors(monkeypatch):
     assert set(ids) < set(range(1, 10)) and len(scored) < 200
 
 
+def test_queries_among_clusters_visit_few_of_the_shards(spark, monkeypatch):
+    generator, ids = np.random.default_rng(3), np.arange(8000)
+    vectors = np.repeat(generator.normal(size=(400, 32)), 20, axis=0)
+    vectors += 0.15 * generator.normal(size=vectors.shape)
+    search_shards, visits = forest._search_shards, []
+
+    def count_and_search(*arguments):
+        visits.append(arguments[2].count())
+        return search_shards(*arguments)
+
+    monkeypatch.setattr(forest, "_search_shards", count_and_search)
+    table = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": list(vectors)}))
+    found = forest.nearest_neighbours(table, table.where("vec_id % 50 = 0"), shard_rows=64)
+    exact = frame(spark, NEIGHBOURS, brute_force(ids, vectors, ids[::50]))
+    assert forest.measure_recall(found, exact) >= 0.95
+    assert 2 ** routing.prefix_bits(8000, 64) == 128 and sum(visits) / 160 < 8
+
+
+@pytest.mark.parametrize("cosine", [-0.3, 0.5, 0.9, 0.99])
+def test_the_chosen_shards_hold_a_neighbour_as_often_as_promised(cosine):
+    along, across = np.random.default_rng(4).normal(size=(2, 2000, 8))
+    neighbours = routing.prefix_of(cosine * along + (1 - cosine**2) ** 0.5 * across)
+    chosen = [routing.likeliest_prefixes(leanings, cosine, 0.9, 256) for leanings in along]
+    assert 0.88 < np.mean([own in shards for own, shards in zip(neighbours, chosen)]) < 0.98
+
+
+def test_a_higher_limit_continues_the_list_of_shards_despite_ties():
+    leanings = np.array([0.5, -0.5, 0, 1, 0, -1])
+    everything = routing.likeliest_prefixes(leanings, 1.0, 1, 512).tolist()
+    assert sorted(everything) == list(range(64)) and everything[0] == routing.prefix_of(leanings)
+    for limit in range(1, 64):
+        assert routing.likeliest_prefixes(leanings, None, 0.9, limit).tolist() == everything[:limit]
+
+
 def test_odd_rows_and_an_empty_table(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [1, -float("inf")]]
     usable = [(0, [1, 0]), (0, [1, 0]), (1, [1e300, 0]), (2, [1e-300, 0]), (3, [-1, 0]), (4, [1])]
