@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from airgauge.llm import mixing, queries
 from airgauge.llm.tables import read_table
@@ -49,6 +50,27 @@ def test_two_margins_are_met_by_tilted_rates_that_round_to_near_them(sized):
     assert qualities.taken.to_numpy() == pytest.approx(qualities.due.to_numpy(), rel=0.05)
 
 
+@pytest.mark.parametrize("bins", [3, mixing.DRAW_BINS])
+def test_the_copies_are_those_of_one_sorted_queue_per_source(sized, monkeypatch, bins):
+    def place(row):
+        draw = xxh64_intdigest(row.doc_id.to_bytes(8, "little"), xxh64_intdigest(b"mix", 42))
+        uniform, fraction = ((draw >> 12) + 0.5) / 2**52, row.rate % 1
+        return uniform / (1 - uniform) * (1 - fraction) / fraction
+
+    monkeypatch.setattr(mixing, "DRAW_BINS", bins)
+    targets = {"a": 1e5, "b": 5e5, None: 2e5}
+    mix = mixing.balance(sized, {"source": targets}, base_rate="quality")
+    rows = mix.with_copies(sized).collect()
+    expected = {row.doc_id: int(row.rate) for row in rows}
+    for source in targets:
+        queue = sorted((row for row in rows if row.source == source and row.rate % 1), key=place)
+        left = sum(row.rate % 1 * row.size for row in queue)
+        for row in queue:
+            expected[row.doc_id] += row.size / 2 <= left
+            left -= row.size
+    assert {row.doc_id: row.copies for row in rows} == expected
+
+
 def test_a_mix_does_not_depend_on_partitioning_and_a_zero_target_takes_nothing(sized):
     targets = {"source": {"a": 0, "b": 3e5}}
     one, other = (mixing.balance(d, targets).sample(d) for d in (sized, sized.repartition(5)))

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -29,6 +30,47 @@ def known_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def plain_p_value(token, alphabet):
+    """The battery's p-value, worked out symbol by symbol."""
+
+    def tail(z):
+        return math.erfc(z / math.sqrt(2)) / 2
+
+    def chi_squared(cells):
+        seen = np.array([sum(symbol in cell for symbol in token) for cell in cells])
+        expected = np.array([len(token) * len(cell) / size for cell in cells])
+        freedom = max(1, len(cells) - 1)
+        root = (((seen - expected) ** 2 / expected).sum() / freedom) ** (1 / 3)
+        return tail((root - 1 + 2 / (9 * freedom)) / math.sqrt(2 / (9 * freedom)))
+
+    size, pairs, count = len(alphabet), len(token) - 1, min(len(alphabet), len(token) // 4)
+    fine = [alphabet[n * size // count : (n + 1) * size // count] for n in range(count)]
+    classes = re.findall("[^A-Za-z]+|[A-Z]+|[a-z]+", alphabet)
+    centred = np.array([alphabet.index(symbol) for symbol in token]) - (size - 1) / 2
+    products = centred[:-1] * centred[1:]
+    tests = [
+        min(1, 2 * chi_squared(fine), 2 * chi_squared(classes)),
+        2 * tail(abs(2 * (products < 0).sum() - pairs) / math.sqrt(pairs)),
+        2 * tail(abs(products.sum()) / np.arange(size).var() / math.sqrt(pairs)),
+    ]
+    return max(1e-30, min(3 * p / rank for rank, p in enumerate(sorted(tests), 1)))
+
+
+def plain_random_tokens(tokens, rate=0.01):
+    """The tokens that the Benjamini-Hochberg rule, on a full sort of each stratum, lets stand."""
+    strata, standing = defaultdict(list), set()
+    for token in tokens:
+        shapes = secret_scan.ENCODINGS.values()
+        alphabet = next(symbols for shape, symbols in shapes if re.fullmatch(shape, token))
+        if len(alphabet) ** len(token) >= 2**80:
+            rounded_up = 10 ** (math.ceil(20 * math.log10(plain_p_value(token, alphabet))) / 20)
+            strata[alphabet, len(token).bit_length()].append((rounded_up, token))
+    for tested in map(sorted, strata.values()):
+        passing = [p for rank, (p, _) in enumerate(tested, 1) if p <= rate * rank / len(tested)]
+        standing |= {token for p, token in tested if p > max(passing, default=0)}
+    return standing
+
+
 def scan(spark, texts):
     rows = sorted(secret_scan.find_secrets(corpus(spark, texts)).collect())
     return [[tuple(span) for span in row.spans] for row in rows]
@@ -70,6 +112,23 @@ def test_random_tokens_are_added_and_natural_ones_are_not(spark):
     assert found[len(keys) :] == [[]] * len(natural)
 
 
+def test_the_added_spans_are_those_of_a_plain_battery_and_sort(spark):
+    generator, tokens = random.Random(3), []
+    for name in ("upper hex", "base32", "base36", "base62", "base64", "mixed"):
+        alphabet = secret_scan.ENCODINGS[name][1]
+        for _ in range(120):
+            lean = generator.choice([0, 1, 2, 4])
+            weights = [math.exp(lean * at / len(alphabet)) for at in range(len(alphabet))]
+            symbols = generator.choices(alphabet, weights, k=generator.randint(20, 200))
+            in_order = generator.choice([0, 0, len(symbols) // 2])
+            tokens.append("".join(sorted(symbols[:in_order]) + symbols[in_order:]))
+    tokens = [token for token in tokens if not known_spans(token)]
+    standing = plain_random_tokens(tokens)
+    assert 0.2 < len(standing) / len(tokens) < 0.8
+    expected = [[("random", 2, 2 + len(token))] * (token in standing) for token in tokens]
+    assert scan(spark, [f"é {token}." for token in tokens]) == expected
+
+
 def test_a_token_that_a_rule_covers_is_reported_once(spark):
     key = hashlib.sha1(b"made up").hexdigest()
     assert scan(spark, [f"see {key}"]) == [[("hex", 4, 44)]]
