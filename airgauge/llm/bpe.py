@@ -12,7 +12,8 @@ import struct
 import sys
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airgauge.llm.frames import map_rows, pieces, whole_text
-from airgauge.llm.splitting import first_firm_end, last_firm_end, split
+from airgauge.llm.splitting import first_firm_end, last_firm_end, slices, split
 from airgauge.operators.scaling import spread
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -158,15 +159,8 @@ class Tokenizer:
 
     def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The packed ids of each text. Their distinct pieces are gathered and encoded once."""
-        waiting, size = [], 0
-        for text in texts:
-            waiting.append(split(text))
-            size += waiting[-1].get_total_buffer_size()
-            if size >= MAX_WAITING_BYTES:
-                yield from self._assemble(waiting)
-                waiting, size = [], 0
-        if waiting:
-            yield from self._assemble(waiting)
+        for _, own in groupby(self._encode_slices(texts), itemgetter(0)):
+            yield b"".join(ids for _, ids in own)
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for. An id outside the vocabulary is an error."""
@@ -185,6 +179,20 @@ class Tokenizer:
         first, last = np.searchsorted(offsets, untouched) * ID_TYPE.itemsize
         return ids[:first] + redone + ids[last:]
 
+    def _encode_slices(self, texts: Iterable[str]) -> Iterator[tuple[int, bytes]]:
+        """The packed ids of every slice, each with the number of its text."""
+        numbers, waiting, size = [], [], 0
+        for number, text in enumerate(texts):
+            for part in map(split, slices(text)):
+                numbers.append(number)
+                waiting.append(part)
+                size += part.get_total_buffer_size()
+                if size >= MAX_WAITING_BYTES:
+                    yield from zip(numbers, self._assemble(waiting))
+                    numbers, waiting, size = [], [], 0
+        if waiting:
+            yield from zip(numbers, self._assemble(waiting))
+
     def _assemble(self, texts: list[pa.Array]) -> Iterator[bytes]:
         numbered = pa.concat_arrays(texts).dictionary_encode()
         order = pc.sort_indices(numbered.dictionary)

@@ -6,6 +6,7 @@ character beyond ASCII gets an ASCII stand-in of its class, and the pattern runs
 """
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,10 @@ _OTHER = "?"
 # Where white space follows anything else, a piece ends whatever comes before and after.
 _FIRM_END = rb"\S(?=\s)"
 
+# So it does after a run of letters or numbers, which lets texts without spaces be sliced too.
+_SLICE_END = re.compile(_FIRM_END + rb"|[A-Za-z](?=[^A-Za-z])|\d(?=\D)")
+SLICE_LENGTH = 1 << 18
+
 # Filled on first use. A functools cache would be pickled by name and not travel with a task.
 _TABLE: list[np.ndarray] = []
 
@@ -37,6 +42,16 @@ def split(text: str) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(found), buffers)
 
 
+def slices(text: str) -> Iterator[str]:
+    """The text in parts of about ``SLICE_LENGTH`` that have the same pieces as the whole."""
+    start = 0
+    for at in range(SLICE_LENGTH, len(text), SLICE_LENGTH):
+        if found := _SLICE_END.search(_in_ascii(text[at : at + SLICE_LENGTH])):
+            yield text[start : at + found.end()]
+            start = at + found.end()
+    yield text[start:]
+
+
 def first_firm_end(text: str) -> int:
     """The first offset at which a piece ends in any surroundings; the length if there is none."""
     found = re.search(_FIRM_END, _in_ascii(text))
