@@ -34,6 +34,9 @@ MIN_CHUNK, MAX_CHUNK = 256, 8192
 CUT_BITS = 10
 WINDOW = 8
 
+# Cuts are looked for in so many bytes at a time. It must be more than the largest chunk.
+SLICE_BYTES = 1 << 18
+
 
 def find_exact_copies(docs: DataFrame, id_bytes: int = 12) -> DataFrame:
     """Group the texts that are equal once their ASCII white space is deleted.
@@ -62,6 +65,15 @@ def drop_exact_copies(docs: DataFrame, id_bytes: int = 12) -> DataFrame:
 
 def cut_chunks(data: bytes) -> Iterator[bytes]:
     """Split where a hash of the last few bytes is small, so that an edit moves no distant cut."""
+    start = 0
+    while len(data) - start > SLICE_BYTES:
+        *whole, unfinished = _cut_slice(data[start : start + SLICE_BYTES])
+        yield from whole
+        start += SLICE_BYTES - len(unfinished)
+    yield from _cut_slice(data[start:])
+
+
+def _cut_slice(data: bytes) -> Iterator[bytes]:
     cuts = []
     if len(data) > MIN_CHUNK:
         windows = np.ndarray(len(data) - WINDOW + 1, "<u8", data, strides=(1,))
