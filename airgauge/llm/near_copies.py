@@ -27,7 +27,13 @@ from airgauge.llm.frames import (
     stored,
     text_bytes,
 )
-from airgauge.llm.sketches import band_keys, parity_bitmap, rows_per_band, shingle_hashes, shingles
+from airgauge.llm.sketches import (
+    band_keys,
+    parity_bitmap,
+    rows_per_band,
+    shingle_hashes,
+    shingle_overlap,
+)
 from airgauge.operators.scaling import might_contain, spread
 
 BANDS = 32
@@ -179,8 +185,7 @@ class _NearCopies:
         words = self.words
 
         def compared(node: int, other: int, text: bytes, other_text: bytes) -> tuple:
-            ours, theirs = shingles(text, words), shingles(other_text, words)
-            return node, other, len(ours & theirs), len(ours), len(theirs)
+            return node, other, *shingle_overlap(text, other_text, words)
 
         pairs = stored(pairs.select("node", "other").distinct())
         sides = pairs.select(F.explode(F.array("node", "other")).alias("node"))

@@ -7,31 +7,58 @@ with the sets' Jaccard similarity, and the agreements concentrate as for indepen
 """
 
 import math
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import chain, count
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
 from airgauge.llm.arrays import GOLDEN, distinct, scramble
 
+# So many bytes are split into words, and so many shingles are sketched, at a time.
+SLICE_LENGTH = 1 << 18
+
+_WHITE_SPACE = re.compile(rb"\s")
 _EMPTY = np.iinfo(np.uint64).max
 _VALUE_BITS = np.uint64(48)
 
 
-def shingles(text: bytes, size: int) -> set[tuple[bytes, ...]]:
-    """The distinct runs of ``size`` words, with A to Z in lower case. Fewer words make one run."""
-    words = text.lower().split()
-    return set(zip(*(words[at:] for at in range(min(size, len(words))))))
-
-
 def shingle_hashes(text: bytes, size: int) -> np.ndarray:
-    """The sorted 64-bit hashes of :func:`shingles`."""
-    words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
+    """The sorted 64-bit hashes of a text's shingles.
+
+    These are its distinct runs of ``size`` words, with A to Z in lower case. Fewer words make one.
+    """
+    words = _coded_words(text, xxh3_64_intdigest, np.uint64)
     hashes = words
     for at in range(1, min(size, len(words))):
         hashes = hashes[:-1] * GOLDEN + words[at:]
     return distinct(hashes)
 
 
+def shingle_overlap(text: bytes, other: bytes, size: int) -> tuple[int, int, int]:
+    """How many shingles two texts with words share, and how many each has, without any hashing.
+
+    The words are numbered from 1, and a shingle is the number that has them as its digits.
+    """
+    numbers = defaultdict(count(1).__next__)
+    ours, theirs = (_coded_words(side, numbers.__getitem__, np.int32) for side in (text, other))
+    border, base = max(len(ours), size), len(numbers) + 1
+    words = np.zeros(border + max(len(theirs), size), np.int32)
+    words[: len(ours)], words[border : border + len(theirs)] = ours, theirs
+
+    codes, bound = words.astype(np.int64), base
+    for at in range(1, size):
+        if bound * base >= 1 << 63:
+            codes, bound = np.searchsorted(distinct(codes), codes), len(codes)
+        codes, bound = codes[:-1] * base + words[at:], bound * base
+    ours, theirs = distinct(codes[: border - size + 1]), distinct(codes[border:])
+    shared = theirs.take(np.searchsorted(theirs, ours), mode="clip") == ours
+    return int(shared.sum()), len(ours), len(theirs)
+
+
 def fast_sketch(hashes: np.ndarray, bins: int) -> np.ndarray:
     """The sketch of a set that is not empty. Values carry their round in the top bits."""
     sketch = np.full(bins, _EMPTY)
@@ -51,7 +78,9 @@ def band_keys(hashes: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One key for each band of ``rows`` bins of a set's sketch; none for an empty set."""
     if not len(hashes):
         return np.zeros(0, np.int64)
-    sketch = fast_sketch(hashes, bands * rows)
+    # The sketch of a union has the least of its parts' values in every bin.
+    parts = (hashes[at : at + SLICE_LENGTH] for at in range(0, len(hashes), SLICE_LENGTH))
+    sketch = reduce(np.minimum, (fast_sketch(part, bands * rows) for part in parts))
     return scramble(sketch).reshape(bands, rows).sum(axis=1).view(np.int64)
 
 
@@ -69,6 +98,19 @@ def rows_per_band(similarity: float, bands: int, miss_chance: float) -> int:
     return fitting[-1]
 
 
+def _coded_words(text: bytes, code: Callable[[bytes], int], dtype: type) -> np.ndarray:
+    words = chain.from_iterable(part.lower().split() for part in _slices(text))
+    return np.fromiter(map(code, words), dtype)
+
+
+def _slices(text: bytes) -> Iterator[bytes]:
+    start = 0
+    while gap := _WHITE_SPACE.search(text, start + SLICE_LENGTH):
+        yield text[start : gap.end()]
+        start = gap.end()
+    yield text[start:]
+
+
 def _draw(hashes: np.ndarray, rounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rounds = rounds.astype(np.uint64)[:, None]
     draws = scramble(hashes + rounds * GOLDEN)
