@@ -6,10 +6,11 @@ longest prefix that it shares with the query, and then ascends all trees in step
 scoring the vectors that come into range. It stops once a vector as near as its last neighbour would
 have come up with the chance ``recall``, so that chance holds on any data and at any size.
 
-The vectors are divided into shards by a hash prefix, and each shard has a forest of its own. A query
-starts in its own shard. In further passes it visits more and more others, but only those in which
-something nearer than its last neighbour is still likely; see :mod:`airgauge.llm.routing`. The closer
-the neighbours, the fewer those are. Among vectors without any structure, they are most shards.
+The vectors are divided into shards by a hash prefix, and each shard has a forest of its own. A
+query starts in its own shard. In further passes it visits more and more others, but only those in
+which something nearer than its last neighbour is still likely; see :mod:`airgauge.llm.routing`. The
+closer the neighbours, the fewer those are. Among vectors without any structure, they are most
+shards.
 """
 
 import math
