@@ -3,8 +3,9 @@
 Rows count however late they come, and a late one may join or split stretches found earlier. Both
 jobs therefore file what they know by bucket of accounts and by the week in which it was settled. A
 row can only unsettle what was settled for its account at or after its own time, so a batch redoes
-those weeks of its own accounts. Of the evidence, it appends just the rows that came out differently.
-The much smaller table of alerts keeps no superseded rows, and is rewritten where an alert changed.
+those weeks of its own accounts. Of the evidence, it appends just the rows that came out
+differently. The much smaller table of alerts keeps no superseded rows, and is rewritten where an
+alert changed.
 """
 
 from abc import abstractmethod
