@@ -38,7 +38,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     kinds = [rule.kind for rule in secret_scan.RULES]
-    return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
+    docs = read_table(spark, data_dir, "documents")
+    return secret_scan.find_secrets(docs, whole_matches=True).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

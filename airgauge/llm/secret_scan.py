@@ -77,19 +77,22 @@ _TAIL_SCALE = 0.2316419
 _TAIL_COEFFICIENTS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, false_discovery_rate: float = 0.01, *, whole_matches: bool = False
+) -> DataFrame:
     """One row per input row: ``doc_id`` and ``spans``, an array of ``kind``, ``start`` and ``end``.
 
     Offsets count code points from 0, the end is exclusive, and spans are ordered by start and then
-    as in ``RULES``. A span covers the secret itself, not the name that it is assigned to. A token
-    that passes as random has the kind ``random``, unless a rule's span already covers it.
+    as in ``RULES``. A span covers the secret itself, and only with ``whole_matches`` also the name
+    that it is assigned to. A token that passes as random has the kind ``random``, unless a rule's
+    span already covers it.
 
     A null or empty text has no spans, and a long one is scanned whole. Null and repeated ids are
     passed on, other columns are ignored, and an empty table gives no rows.
     """
     text = F.col("text")
     known = [
-        F.transform(_matches(text, rule), lambda match: match.dropFields("secret"))
+        F.transform(_matches(text, rule, whole_matches), lambda match: match.dropFields("secret"))
         for rule in RULES
     ]
     tested = F.transform(_matches(text, RANDOM), _tested)
@@ -138,21 +141,21 @@ def randomness_tests(token: Column, alphabet: Column) -> Column:
     return using(F.transform(F.regexp_extract_all(token, F.lit(_PARTS), 1), sums_of), tests)
 
 
-def _matches(text: Column, rule: Rule) -> Column:
-    """A rule's leftmost non-overlapping matches that are long enough, with their offsets."""
+def _matches(text: Column, rule: Rule, whole: bool = False) -> Column:
+    """A rule's leftmost non-overlapping matches whose secret is long enough, with their offsets."""
 
     def located(found: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(found))
         steps = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
         spans = F.zip_with(using(steps, _running_sums), found, span)
-        long_enough = F.filter(spans, lambda s: s["end"] - s["start"] >= rule.min_length)
+        long_enough = F.filter(spans, lambda s: F.length(s["secret"]) >= rule.min_length)
         return F.when(F.size(found) > 0, long_enough).otherwise(F.array())
 
     def span(end: Column, match: Column) -> Column:
         secret = F.regexp_extract(match, rule.pattern, rule.group) if rule.group else match
         return F.struct(
             F.lit(rule.kind).alias("kind"),
-            (end - F.length(secret)).alias("start"),
+            (end - F.length(match if whole else secret)).alias("start"),
             end.alias("end"),
             secret.alias("secret"),
         )

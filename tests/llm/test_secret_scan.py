@@ -20,9 +20,9 @@ PLAIN_RULES = [
 ]
 
 
-def known_spans(text):
+def known_spans(text, whole=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, shortest in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -183,7 +183,23 @@ def test_the_query_digests_the_known_spans(spark, data_dir):
     rows = queries.secret_spans(spark, data_dir).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
-        spans = known_spans(texts[row.doc_id])
+        spans = known_spans(texts[row.doc_id], whole=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row[1:4] == tuple(listed.count(rule[0]) for rule in PLAIN_RULES)
+
+
+def test_the_query_spans_a_whole_assignment_and_measures_only_its_value(spark, tmp_path):
+    expected = {
+        "😀 Api_Key' : 'abcdef'": "assign:2:20",
+        "password = abcde": "",
+        "secret=" + "a" * 24: "assign:0:31,hex:7:31",
+        "token=AKIA" + "Z" * 16: "assign:0:26,access:6:26",
+        "0" * 23 + "apikey=ghijkl": "hex:0:24,assign:23:36",
+    }
+    corpus(spark, list(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    assert [row.spans for row in rows] == list(expected.values())
+    for row in rows:
+        assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+        assert row[1:4] == tuple(row.spans.count(rule[0]) for rule in PLAIN_RULES)
