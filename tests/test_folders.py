@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from airgauge.operators.scaling import broadcast_limit, is_small, spread
 from airgauge.settings import SNAPSHOT_PREFIX
 from airgauge.sources import files, folders
 from airgauge.sources.folders import Folder
+from airgauge.workspace import materialize
 from tests.support import rows_of, snapshot_text, write_files
 
 ODD_NAMES = [".DS_Store", "_notes.txt", "a:b.csv", "50% [of] {it}*?.csv", "two\nlines", ".lone.crc"]
@@ -83,3 +85,10 @@ def test_a_single_file_an_empty_folder_and_a_folder_that_is_gone(spark, tmp_path
     (tmp_path / "empty").rmdir()
     with pytest.raises(PythonException, match="FileNotFoundError"):
         folder.manifest()
+
+
+def test_a_folders_files_are_not_taken_for_small_before_they_are_read(spark, tmp_path):
+    folder = Folder(spark, write_files(tmp_path, {"large.csv": "x" * (broadcast_limit(spark) + 1)}))
+    contents = folder.read(folder.manifest())
+    assert not is_small(contents) and not is_small(materialize(contents))
+    assert spread(contents) is contents

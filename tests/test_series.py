@@ -1,12 +1,14 @@
 """Series of reports, of which a run writes only those that have changed."""
 
+from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from airgauge import layouts, workspace
 from airgauge.sinks.series import Series
-from tests.support import data_files, frame, series
+from tests.support import data_files, frame, series, session_with
 
 LINES = "file_name string, row_no int, driver string"
 FIRST = {"r_a": ["1", "2"], "r_b": ["3"], "r_c:d": ["4"]}
@@ -66,3 +68,30 @@ def test_a_folder_with_other_peoples_files_is_refused(spark, out):
     Path(out, "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
         publish(spark, out, {})
+
+
+def test_tasks_write_the_same_folders_and_bytes_as_sparks_writer(spark, tmp_path, monkeypatch):
+    # These names and cells are made up to need escaping and quoting.
+    names = ["r_Süd 5%+.csv", "r_" + "".join(map(chr, range(1, 48))), "r_:=?[\\]^{|}~\x7f"]
+    cells = [None, "", " a\t", '"b", c', "d\ne", "f\r\ng", "h\r", "\\", "#1 霧"]
+    rows = [(name, n, *pair) for name in names for n, pair in enumerate(product(cells, cells))]
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    lines = frame(session, f"{LINES}, adapter string", rows)
+
+    def written(folder):
+        layout = layouts.DRIVER, layouts.ADAPTER._replace(header='A, "B"')
+        Series(session, str(folder), "r_", layout, ["row_no"]).replace(lines)
+        return sorted((part.parent.name, part.read_bytes()) for part in data_files(folder))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "csv", None)
+        by_tasks = written(tmp_path / "by tasks")
+    monkeypatch.setattr("airgauge.sinks.series.can_reach", lambda uri: False)
+    assert by_tasks == written(tmp_path / "by the writer") and len(by_tasks) == len(names)
+    assert [path.name for path in (tmp_path / "by tasks").glob("_*")] == ["_SUCCESS"]
+
+
+def test_a_file_with_a_second_part_is_replaced_whole(spark, out):
+    publish(spark, out, FIRST)
+    Path(out, "file_name=r_b", "part-9.csv").write_text("Driver\n9\n")
+    assert publish(spark, out, FIRST | {"r_b": ["5"]}) == ["r_b"] and contents(out)["r_b"] == ["5"]
