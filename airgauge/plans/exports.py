@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airgauge import layouts
 from airgauge.operators import snapshots
 from airgauge.plans import dashboard, reports
+from airgauge.settings import IMPACT_REPORT_PREFIX
 from airgauge.sinks.reports import (
     write_csv_report,
     write_json_records,
@@ -80,4 +81,4 @@ def export_impact_reports(
     output_dir = output_dir or scratch_folder(spark, "export")
     reports.impact_report(spark, data_dir, output_dir)
     layout = read_naming(spark, data_dir).titled(layouts.IMPACT_REPORT)
-    return files.scan_stage_csv(spark, f"{output_dir}/impact_reports", layout)
+    return files.scan_stage_csv(spark, f"{output_dir}/impact_reports", layout, IMPACT_REPORT_PREFIX)

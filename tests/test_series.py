@@ -4,11 +4,13 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from airgauge import layouts, workspace
 from airgauge.sinks.series import Series
-from tests.support import data_files, frame, series, session_with
+from airgauge.sources.files import scan_stage_csv
+from tests.support import data_files, frame, rows_of, series, session_with
 
 LINES = "file_name string, row_no int, driver string"
 FIRST = {"r_a": ["1", "2"], "r_b": ["3"], "r_c:d": ["4"]}
@@ -95,3 +97,11 @@ def test_a_file_with_a_second_part_is_replaced_whole(spark, out):
     publish(spark, out, FIRST)
     Path(out, "file_name=r_b", "part-9.csv").write_text("Driver\n9\n")
     assert publish(spark, out, FIRST | {"r_b": ["5"]}) == ["r_b"] and contents(out)["r_b"] == ["5"]
+
+
+def test_a_series_reads_back_without_its_paths_being_gathered(spark, out):
+    publish(spark, out, {"r_a.csv": ["1", 'two\n"lines"'], "r_b.csv": ["3"]})
+    rows = scan_stage_csv(spark, out, (layouts.DRIVER,), "r_")
+    assert rows_of(rows) == [("1",), ("3",), ('two\n"lines"',)] and not rows.inputFiles()
+    with pytest.raises(PySparkException, match="no readable CSV"):
+        scan_stage_csv(spark, out, (layouts.ADAPTER,), "r_").collect()
