@@ -96,11 +96,20 @@ def scan_history(spark: SparkSession, folder: str, naming: Naming | None = None)
     layout = naming.titled(layouts.SNAPSHOT)
     reader = spark.read.schema(_text_schema(layout))
     cells = reader.options(**_CSV_OPTIONS, recursiveFileLookup=True).csv(folder)
+
+    # Decoding a name costs far more than reading a record, so it is done once per file. This
+    # listing opens no file, and is no longer than the one that the reader above already holds.
+    path, is_snapshot = F.col("_metadata.file_path"), csv_files.is_named(naming.prefix)
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    names = listing.select(path.alias("path"), _file_name(_unescaped(path)).alias("file_name"))
+    dates = names.select("path", date_in_name("file_name").alias("snapshot_date"))
+    others = [row.path for row in names.where(~is_snapshot.eqNullSafe(True)).collect()]
     return (
-        cells.withColumn("file_name", _file_name(_unescaped(F.col("_metadata.file_path"))))
-        .where(csv_files.is_named(naming.prefix))
+        cells.withColumn("path", path)
+        .where(~F.col("path").isin(others))
+        .join(F.broadcast(dates), "path", "left")
         .select(
-            date_in_name("file_name").alias("snapshot_date"),
+            "snapshot_date",
             *[coerce(f"`{field.header}`", field.type).alias(field.name) for field in layout],
         )
     )
