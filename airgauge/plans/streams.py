@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from airgauge import schemas
+from airgauge.operators.scaling import estimated_bytes
 from airgauge.settings import AS_OF, HISTORY_TABLE, LOOKBACK_DAYS
 from airgauge.sources.files import folder_naming
 from airgauge.sources.journal import FolderJournal
@@ -28,7 +29,7 @@ from airgauge.streaming.ingest import ResponseIngest
 from airgauge.streaming.job import StreamJob, await_any
 from airgauge.streaming.retention import TelemetryRetention
 from airgauge.streaming.windows import PoorDriverWindows
-from airgauge.workspace import scratch_folder
+from airgauge.workspace import exists, scratch_folder
 
 # A backlog is worked off in batches of this size.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -205,5 +206,9 @@ def _follow(
     job: StreamJob, data_dir: str, table: str, inbox: str | None, every: str | None = None
 ) -> DataFrame:
     inbox = inbox or table_location(job.spark, data_dir, table)
-    stream = read_stream(job.spark, inbox, schemas.TABLES[table], _batch_bytes(job.spark))
-    return job.run(stream, every)
+    schema, batch_bytes = schemas.TABLES[table], _batch_bytes(job.spark)
+    if job.keeps_state:
+        reader = job.spark.read.schema(schema).option("recursiveFileLookup", True)
+        backlog = estimated_bytes(reader.parquet(inbox)) if exists(job.spark, inbox) else 0
+        batch_bytes = min(batch_bytes, job.size_state(backlog))
+    return job.run(read_stream(job.spark, inbox, schema, batch_bytes), every)

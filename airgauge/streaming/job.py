@@ -1,11 +1,13 @@
 """What all streaming jobs have in common."""
 
+import math
 from abc import ABC, abstractmethod
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airgauge import workspace
 from airgauge.session import session_settings
 
 # Jobs start one at a time, because a start may change a setting and put it back.
@@ -17,8 +19,17 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every partition keeps a buffer of its own, and an executor may have dozens of them.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+
+# A task holds all keys that a batch has for its partition of the state. The state therefore gets a
+# partition for so many bytes of the first backlog, and no batch brings more than the second figure.
+BACKLOG_BYTES_PER_PARTITION = 4 * 1024 * 1024
+BATCH_BYTES_PER_PARTITION = 16 * 1024 * 1024
+MAX_PARTITIONS_PER_CORE = 16
+
 _SECONDS_BETWEEN_LOOKS = 10
 
 
@@ -36,6 +47,23 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
         self.output_dir = output_dir
+        self._state_partitions = spark.sparkContext.defaultParallelism
+
+    def size_state(self, backlog_bytes: int) -> int:
+        """Divide the state to suit the waiting input, and return the most bytes for one batch.
+
+        The first batch fixes the number of partitions, so a larger backlog later on takes more
+        batches instead.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        marker = f"{self.output_dir}/state_partitions"
+        batches = f"{self.output_dir}/checkpoint/offsets"
+        if not workspace.count_entries(self.spark, batches, "[0-9]*"):
+            per_core = math.ceil(backlog_bytes / BACKLOG_BYTES_PER_PARTITION / cores)
+            partitions = cores * min(max(per_core, 1), MAX_PARTITIONS_PER_CORE)
+            workspace.write_marker(self.spark, marker, str(partitions))
+        self._state_partitions = int(workspace.read_marker(self.spark, marker) or cores)
+        return self._state_partitions * BATCH_BYTES_PER_PARTITION
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"5 minutes"``; without one, catch up and then stop."""
@@ -47,11 +75,9 @@ class StreamJob(ABC):
             .foreachBatch(self.apply_batch)
             .trigger(**trigger)
         )
-        # Every partition of the state commits files in every batch. One per core is plenty,
-        # whatever number the session has for large shuffles.
-        partitions = {
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)
-        }
+        # Every partition of the state commits files in every batch. So there are no more than the
+        # input calls for, whatever number the session has for large shuffles.
+        partitions = {"spark.sql.shuffle.partitions": str(self._state_partitions)}
         settings = _STATE_SETTINGS | partitions if self.keeps_state else {}
         with _STARTING, session_settings(stream.sparkSession, settings):
             return writer.start()

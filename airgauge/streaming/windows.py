@@ -82,6 +82,8 @@ class PoorDriverWindows(StreamJob):
                 "client_count",
                 total_minutes().alias("total_minutes"),
             )
+            # A task then sums its own drivers' windows, and not those of all in its input files.
+            .repartition(*ACCOUNT_DRIVER)
             .withColumn("days_later", F.explode(F.sequence(F.lit(1), F.lit(self.days))))
             .withColumn("window_end", window_end)
             .withMetadata("window_end", timed.schema["landed_at"].metadata)

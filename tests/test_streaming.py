@@ -199,6 +199,27 @@ def test_what_a_batch_writes_follows_its_changes_even_if_it_touches_every_accoun
     assert (all_rows, few_rows) == (26 * 100 * 10, 26 * 10) and 0 < little_state < all_state / 20
 
 
+def test_a_backlog_gets_more_state_partitions_at_first_and_more_batches_later(
+    spark, tmp_path, out, monkeypatch
+):
+    cores, trouble = spark.sparkContext.defaultParallelism, [reading(critical=50)]
+    land(tmp_path, "accounts", [("a", "A")])
+    data_dir = land(tmp_path, "telemetry", trouble)
+    share = getsize(f"{data_dir}/telemetry.parquet/0.parquet") // (2 * cores) + 1
+    for limit in ("BACKLOG_BYTES_PER_PARTITION", "BATCH_BYTES_PER_PARTITION"):
+        monkeypatch.setattr(f"airgauge.streaming.job.{limit}", share)
+
+    streams.stream_poor_drivers(spark, data_dir, out)
+    for _ in range(2):
+        land(tmp_path, "telemetry", trouble)
+    windows = streams.stream_poor_drivers(spark, data_dir, out)
+
+    checkpoint = Path(out, "stream_poor_drivers/checkpoint")
+    assert rows_of(windows, "critical_minutes") == [(150,)] * 10
+    assert len(list(checkpoint.glob("state/0/[0-9]*"))) == 2 * cores
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) == 3
+
+
 def test_landing_times_alone_drop_old_state_and_no_row_is_lost_in_silence(spark, out, accounts):
     job = PoorDriverWindows(spark, out, accounts, days=1, disorder_days=3)
     trouble = reading(when="2024-07-01", critical=50)
