@@ -49,7 +49,7 @@ def plan_of(spark, tiny_dir):
         return kept
 
     @cache
-    def run(name, may_broadcast=False):
+    def run(name, may_broadcast):
         label = f"{name} {may_broadcast}"
         session = session_with(spark, NOTHING_IS_SMALL | {JOB_SETTING: label})
         if may_broadcast:
@@ -61,7 +61,8 @@ def plan_of(spark, tiny_dir):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrame, "checkpoint", checkpoint_and_record)
-        yield run
+        # The cache tells a default from the same value passed, and would record that job twice.
+        yield lambda name, may_broadcast=False: run(name, may_broadcast)
 
 
 @pytest.mark.parametrize("name", JOBS)
